@@ -3,3 +3,25 @@
 A plan that has to store something works in scratch space and never changes its input. To keep the output,
 call the job that the plan uses with a lake or folder of your own.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def all_plans() -> dict[str, Plan]:
+    """The public functions of every package here, by name."""
+    packages = (importlib.import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}.") if found.ispkg)
+    return {
+        name: plan
+        for package in packages
+        for name, plan in vars(package).items()
+        if inspect.isfunction(plan) and plan.__module__ == package.__name__ and not name.startswith("_")
+    }

@@ -6,12 +6,27 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Applied unless the session names its own value.
+# Applied to any session unless it names its own value.
 PREFERRED_SETTINGS = {
     # Unlike the INT96 default, this encoding has statistics, so time ranges skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Prices compress well and touch many folders, so even a small shuffle is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # The streams emit updates at once; expired state can wait for the next batch that has data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+# These can only be given when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share many stages. These two let them, and the batches of a stream, share the compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -24,13 +39,18 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a prepared session. Without `master`, the one given to spark-submit applies."""
-    builder = (
-        SparkSession.builder.appName("wickline")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
-    return prepare((builder.master(master) if master else builder).getOrCreate())
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a prepared session on whatever master spark-submit names."""
+    return prepare(SparkSession.builder.appName("wickline").config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, sized for tables of up to a few gigabytes."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+    }
+    return build_session({**local, **(settings or {})})
