@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wickline.scratch import materialize_counted
+from wickline.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,8 @@ def store(job: str, rows: DataFrame, append: Callable[[DataFrame], None], **coun
 
     The batch is fixed first: it is usually defined by what the table lacks, which the append changes.
     """
-    batch, counts["stored"] = materialize_counted(rows, job)
+    batch = materialize(rows, job)
+    counts["stored"] = batch.count()
     if counts["stored"]:
         append(batch)
     log.info("%s: %s", job, counts)

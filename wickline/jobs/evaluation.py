@@ -15,7 +15,7 @@ from wickline.operators.layout import Layout, lookup_join
 from wickline.operators.rows import first_per, union_all
 from wickline.operators.strategies import Market, Strategy
 from wickline.schemas import MODEL, MODEL_SIGNALS, SERIES, conform
-from wickline.scratch import materialize, materialize_counted
+from wickline.scratch import materialize
 from wickline.sources import exports
 
 EVALUATION_START, EVALUATION_END = date(2024, 1, 1), date(2024, 9, 1)
@@ -60,7 +60,8 @@ def evaluate_models(
     `known` maps script names to strategies, and `fitted` to the models that these need. A strategy runs once per
     series however many models share it. Models that gave no signals are listed in a report, with the reason.
     """
-    models, count = materialize_counted(_with_scripts(files, list(known)), "models")
+    models = materialize(_with_scripts(files, list(known)), "models")
+    count = models.count()
 
     def run(script: str) -> DataFrame:
         series = models.where(F.col("script") == script).select(*SERIES).distinct()

@@ -13,7 +13,7 @@ from wickline.operators import coverage, refine
 from wickline.operators.rows import purge
 from wickline.schemas import BRONZE_BARS, BRONZE_RATES, SILVER, empty
 from wickline.scratch import materialize
-from wickline.sources.lake import AssetTypes, Lake
+from wickline.sources.lake import AssetTypes, Lake, split_table_name
 
 log = logging.getLogger(__name__)
 
@@ -51,17 +51,20 @@ def import_tables(
     return lake
 
 
-def purge_batch(lake: Lake, asset_type: str, audit_date: date, bar_date: date) -> Outcome:
+def purge_batch(lake: Lake, table: str, audit_date: date, bar_date: date) -> Outcome:
     """Remove one day's bars, as stored on one day, from a silver table, along with all exact duplicates.
 
     Returns the repaired table. Gold should be rebuilt afterwards if the batch lay at either end of a series.
     """
+    stage, asset_type = split_table_name(table)
+    if stage != coverage.SILVER:
+        raise ValueError(f"{table} is not a silver table")
     batch = (F.col("audit_time") == audit_date) & (F.col("date") == bar_date)
     counts = {}
 
-    def repair(table: DataFrame) -> DataFrame:
-        counts.update(table.agg(F.count("*").alias("before"), F.count_if(batch).alias("matched")).first().asDict())
-        return purge(table, batch)
+    def repair(stored: DataFrame) -> DataFrame:
+        counts.update(stored.agg(F.count("*").alias("before"), F.count_if(batch).alias("matched")).first().asDict())
+        return purge(stored, batch)
 
     lake.rewrite_silver(asset_type, repair)
     repaired = lake.silver([asset_type])

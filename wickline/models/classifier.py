@@ -11,12 +11,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.scratch import materialize_counted
+from wickline.scratch import materialize
 
 
 def fit_classifier(train: DataFrame, features: Sequence[str], label: str = "label", penalty: float = 1.0) -> PipelineModel:
     """Minimise the summed log loss plus `penalty` / 2 times the squared weights of the unscaled features."""
-    rows, count = materialize_counted(train.select(*features, label), "samples")
+    rows = materialize(train.select(*features, label), "samples")
+    count = rows.count()
     if not count:
         raise ValueError("there are no training rows")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")

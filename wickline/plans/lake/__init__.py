@@ -128,7 +128,7 @@ def silver_batch_purge(spark: SparkSession, tables: str) -> DataFrame:
     """The crypto table after removing the bars of 2024-03-31 that were stored again on 2024-09-21."""
     cryptos = read_table(spark, tables, "silver_bars").where("type = 'cryptos'")
     lake = maintenance.import_tables(_lake(spark), silver=cryptos, catalog=False)
-    return maintenance.purge_batch(lake, "cryptos", audit_date=date(2024, 9, 21), bar_date=date(2024, 3, 31)).rows
+    return maintenance.purge_batch(lake, "silver_t_cryptos", audit_date=date(2024, 9, 21), bar_date=date(2024, 3, 31)).rows
 
 
 def historic_backfill_workflow(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,6 +10,7 @@ The asset type is a folder level, so one job can read or write the tables of sev
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -28,6 +29,14 @@ AssetTypes = Sequence[str] | None
 _SILVER_ORDER = ("base_currency", "frequency", "datetime")
 
 
+def split_table_name(name: str) -> tuple[str, str]:
+    """The stage and asset type in a catalog name such as silver_t_cryptos."""
+    parts = re.fullmatch(rf"({coverage.BRONZE}|{coverage.SILVER})_t_(\w+)", name)
+    if not parts:
+        raise ValueError(f"unknown table {name!r}")
+    return parts[1], parts[2]
+
+
 @dataclass(frozen=True)
 class Lake:
     """Readers take the asset types to cover, by default all. A table that was never written is empty."""
@@ -66,13 +75,11 @@ class Lake:
         return self._read("gold", "type", GOLD, asset_types)
 
     def table(self, name: str) -> DataFrame:
-        """A table by its catalog name, such as silver_t_cryptos."""
-        stage, _, asset_type = name.partition("_t_")
+        """A table by its catalog name."""
+        stage, asset_type = split_table_name(name)
         if stage == coverage.SILVER:
             return self.silver([asset_type])
-        if stage == coverage.BRONZE:
-            return self.bronze_bars([asset_type]) if asset_type in BAR_TYPES else self.bronze_rates([asset_type])
-        raise ValueError(f"unknown table {name!r}")
+        return self.bronze_bars([asset_type]) if asset_type in BAR_TYPES else self.bronze_rates([asset_type])
 
     def marks(self, stage: str, asset_types: AssetTypes = None) -> DataFrame:
         """Each series' latest time in a stage, according to gold."""
