@@ -5,7 +5,7 @@ import pytest
 from support import at, bar_time, column_of, series, silver_bar, table, tuples
 
 from wickline.operators import bars, calendars, panels, quality, rows
-from wickline.schemas import MEASURES, SILVER
+from wickline.schemas import MEASURES, SERIES, SILVER
 
 NAN, INF = math.nan, math.inf
 
@@ -44,8 +44,8 @@ def copies(spark):
 
 
 def test_which_copy_counts(copies):
-    assert tuples(bars.close_series(copies), "datetime", "close") == [(bar_time(0), 6)]
-    assert tuples(bars.bucket_closes(copies), "close") == [(5,)]
+    assert tuples(bars.close_series(copies, SERIES), "datetime", "close") == [(bar_time(0), 6)]
+    assert tuples(bars.bucket_closes(copies, SERIES), "close") == [(5,)]
     assert tuples(bars.daily_closes(copies), "close") == [(6,)]
     assert tuples(bars.last_bar_of_day(copies), "datetime", "close") == [(bar_time(2), None)]
 
@@ -82,8 +82,8 @@ def test_predictor_bars_off_the_targets_times_are_not_carried(spark):
     target = series(spark, A=[1, 2, None, 3]).dropna()
     index = table(spark, SILVER, [silver_bar("Oak", bar_time(1), 5.0), silver_bar("Oak", bar_time(2), 7.0)])
     predictors = panels.pivot_closes(index, ["Oak", "Elm"])
-    assert column_of(panels.align(target, predictors, ["symbol"]), "oak_close") == [None, 5, 5]
-    labelled = panels.align(target, predictors, ["symbol"], ("forward", "backward"), horizon=1)
+    assert column_of(panels.align(target, ["symbol"], predictors), "oak_close") == [None, 5, 5]
+    labelled = panels.align(target, ["symbol"], predictors, ("forward", "backward"), horizon=1)
     assert tuples(labelled, "label", "oak_close", "elm_close") == [(2, 5, None), (3, 5, None)]
 
 

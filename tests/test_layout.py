@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, column_of, series, tuples
 
 from wickline.operators import association, calendars, diagnostics, indicators, layout, panels, performance, quality, rows, signals
+from wickline.operators.blocks import number_rows
 from wickline.operators.bracket import bracket_positions
-from wickline.operators.layout import Layout, lookup_join, number_rows
+from wickline.operators.layout import Layout, lookup_join
 from wickline.scratch import materialize
 
 KEYS = ["symbol"]
@@ -80,7 +81,7 @@ def test_only_long_series_are_split(whole, split):
 
 def test_no_block_exceeds_its_size_and_borrowed_rows(closes, split):
     blocks = split.split(closes, before=5, after=2)
-    assert blocks.pieces.groupBy(*blocks.group).count().agg(F.max("count")).first()[0] == BLOCK_ROWS + 7
+    assert blocks.rows.groupBy(*blocks.group).count().agg(F.max("count")).first()[0] == BLOCK_ROWS + 7
 
 
 def test_rows_are_numbered_across_tasks(spark):
@@ -93,6 +94,7 @@ def test_rows_are_numbered_across_tasks(spark):
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, closes, split, monkeypatch, how):
     facts = closes.where("symbol != 'warm'").groupBy("symbol").agg(F.max("close").alias("top"))
     monkeypatch.setattr(layout, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(layout, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(Layout, "measure", lambda *_: split)
     joined = lookup_join(closes, facts, KEYS, how)
     assert layout.SALT in joined._jdf.queryExecution().analyzed().toString()

@@ -51,6 +51,11 @@ def denoised(value: ColumnOrName, below: Column | float = NOISE) -> Column:
     return F.when(F.abs(value) < below, 0.0).otherwise(column(value))
 
 
+def to_decimals(value: ColumnOrName, places: int) -> Column:
+    """The nearest number with so many decimals. Far cheaper per row than Spark's way through decimal text."""
+    return F.rint(column(value) * 10.0**places) / 10.0**places
+
+
 def compare(left: ColumnOrName, right: ColumnOrName, tolerance: float = 1e-10) -> Column:
     """1, -1 or 0 as `left` is above, below or within a relative tolerance of `right`."""
     gap = column(left) - column(right)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.times import Instant
 from wickline.operators import catalog, performance, strategies
-from wickline.operators.layout import Layout, lookup_join
+from wickline.operators.layout import Layout, chain, lookup_join
 from wickline.operators.rows import first_per, union_all
 from wickline.operators.strategies import Market, Strategy
 from wickline.schemas import MODEL, MODEL_SIGNALS, SERIES, conform
@@ -61,12 +61,11 @@ def evaluate_models(
     series however many models share it. Models that gave no signals are listed in a report, with the reason.
     """
     models = materialize(_with_scripts(files, list(known)), "models")
-    count = models.count()
 
     def run(script: str) -> DataFrame:
         series = models.where(F.col("script") == script).select(*SERIES).distinct()
-        market = Market.between(lookup_join(bars, series, SERIES, "semi", count), start, end)
-        signals = known[script](market, (fitted or {}).get(script))
+        market = Market.between(lookup_join(bars, series, SERIES, "semi"), start, end)
+        signals = market.run(known[script], (fitted or {}).get(script))
         return signals.select(*SERIES, F.lit(script).alias("script"), "datetime", "close", "signal")
 
     signals = materialize(union_all(*map(run, known)), "signals")
@@ -81,8 +80,7 @@ def evaluate_models(
 
 def backtest_runs(signals: DataFrame) -> DataFrame:
     """The backtest figures of every run in a table of stored signals."""
-    layout = Layout.measure(signals, MODEL)
-    return performance.backtest(performance.clean_signals(signals, layout), layout)
+    return chain(signals, MODEL, performance.clean_signals, performance.backtest)
 
 
 def overview(files: DataFrame, signals: DataFrame) -> DataFrame:

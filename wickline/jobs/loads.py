@@ -125,11 +125,10 @@ def plan_refill(lake: Lake, run_date: date) -> DataFrame:
 def refill_cryptos(lake: Lake, pages: DataFrame, trades: DataFrame, run_date: date) -> Outcome:
     """Close each crypto's gap up to the run date: from candles if it is short, from raw trades if it is long."""
     plan = plan_refill(lake, run_date)
-    symbols = plan.count()
 
     def planned(rows: DataFrame, origin: str | None = None) -> DataFrame:
         chosen = plan if origin is None else plan.where(F.col("origin") == origin)
-        return lookup_join(rows, chosen.select("symbol", "mark"), ["symbol"], size=symbols)
+        return lookup_join(rows, chosen.select("symbol", "mark"), ["symbol"])
 
     sources = {
         coverage.FROM_CANDLES: feeds.decode_candles(planned(pages, coverage.FROM_CANDLES), run_date),

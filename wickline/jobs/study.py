@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from wickline.models.network import Trainer
 from wickline.models.selection import FOLDS, eliminate_backward
 from wickline.operators import diagnostics, panels, quality
 from wickline.operators.bars import close_series, slice_bars
+from wickline.operators.blocks import BACKWARD, FORWARD
 from wickline.operators.layout import Layout
 from wickline.operators.rows import draw, random_split, union_all
 from wickline.schemas import BAR_CURRENCY, INTRADAY
@@ -45,7 +47,8 @@ class Panel:
         coins = slice_bars(coins, *period)
         layout = Layout.measure(coins, COIN)
         predictors = panels.pivot_closes(slice_bars(macro, *period), indices)
-        rows = panels.align(close_series(coins, layout), predictors, layout, ("forward", "backward"), horizon=int(labelled))
+        align = partial(panels.align, predictors=predictors, fill=(FORWARD, BACKWARD), horizon=int(labelled))
+        rows = layout.apply(coins, close_series, align)
         return cls(rows.withColumn("draw", draw(COIN)) if labelled else rows, layout)
 
     def for_training(self, features: Sequence[str], test_percent: int = 30) -> Panel:

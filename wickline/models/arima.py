@@ -13,9 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from wickline.models.fitted import FittedModels, matrix, per_group, spread
+from wickline.schemas import extended
 from wickline.scratch import materialize
 
 Order = tuple[int, int, int]
@@ -116,8 +116,7 @@ class ArimaModels(FittedModels):
                 rows = rows.append_column(name, models[name].take(np.zeros(rows.num_rows, int)))
             return rows
 
-        schema = StructType(list(future.schema)).add("forecast", "double")
-        schema = StructType(schema.fields + self.table.select(*_COEFFICIENTS).schema.fields)
+        schema = extended(future, {"forecast": "double", **dict.fromkeys(_COEFFICIENTS, "array<double>")})
         return future.groupBy(*self.keys).cogroup(self.table.groupBy(*self.keys)).applyInArrow(extend, schema)
 
 

@@ -17,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wickline.models.fitted import FittedModels, matrix, spread
 from wickline.models.scaling import moments, standard_scores
 from wickline.models.selection import FOLDS
 from wickline.operators.diagnostics import regression_metrics
 from wickline.operators.layout import SALT, By, Layout
+from wickline.operators.rows import union_all
+from wickline.schemas import extended
 from wickline.scratch import materialize
 
 # Hidden layer sizes that the search tries, smallest first.
@@ -88,7 +89,7 @@ class Training:
 
 
 def _by_shard(
-    rows: DataFrame, networks: DataFrame, layout: Layout, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
+    rows: DataFrame, networks: DataFrame, layout: Layout, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Run `work` on each shard of a series' rows together with that series' networks."""
     shard = [*layout.keys, SALT]
@@ -119,7 +120,7 @@ class NetworkModels(FittedModels):
             scored = shard.select(columns).take(row_of).append_column("layers", networks["layers"].take(network_of))
             return scored.append_column("predicted", pa.array(np.concatenate(predictions), from_pandas=True))
 
-        schema = StructType(list(rows.schema)).add("layers", "string").add("predicted", "double")
+        schema = extended(rows, {"layers": "string", "predicted": "double"})
         return _by_shard(rows, self.table, Layout.of(rows, by or self.keys), score, schema)
 
 
@@ -147,7 +148,7 @@ class Trainer:
         # Single precision hides the order in which Spark summed, so reruns train the same networks.
         scores = (f"float(coalesce({score}, 0)) AS `{name}`" for name, score in zip(columns, standard_scores(columns)))
         points = layout.attach(merged, scales).selectExpr(*layout.keys, "fold", *scores, "_rows")
-        if layout.longest <= training.shard_points and layout.long_series is None:
+        if layout.longest <= training.shard_points and layout.all_short:
             return cls(rows, layout, features, label, training, scales, points, layout)
         points = materialize(points, "network-points")
         return cls(rows, layout, features, label, training, scales, points, Layout.measure(points, layout.keys, training.shard_points))
@@ -169,23 +170,27 @@ class Trainer:
                 trained += [network | {"weights": row, "rows": float(seen)} for network, row, seen in zip(alike, weights, shares.sum(axis=1))]
             return pa.Table.from_pylist(trained, started.schema)
 
-        return _by_shard(points, networks, self.shards, train, networks.schema)
+        return _by_shard(points, networks, self.shards, train, extended(networks, {}))
+
+    def _train_sharded(self, points: DataFrame, networks: DataFrame) -> DataFrame:
+        """Train a copy of each network on every shard, and at each stop replace the copies by their weighted mean."""
+        identity = networks.drop("weights", "rows").columns
+        for leg in range(self.training.stops):
+            copies = self._train_leg(points, networks, leg, self.training.stops)
+            weights = copies.selectExpr(*identity, "`rows`", "posexplode(weights)").groupBy(*identity, "pos")
+            means = weights.agg(F.expr("float(try_divide(sum(col * `rows`), sum(`rows`))) AS weight"))
+            vectors = F.expr("sort_array(collect_list(struct(pos, weight))).weight AS weights")
+            networks = materialize(means.groupBy(*identity).agg(vectors, F.expr("0D AS `rows`")), "network-weights")
+        return networks
 
     def _train(self, wanted: DataFrame) -> DataFrame:
         """Train a network for each row of (keys, layers, fold), on the points outside that fold."""
-        identity = wanted.columns
-        untrained = wanted.selectExpr("*", "CAST(NULL AS array<float>) AS weights", "double(NULL) AS `rows`")
-        (few, many), (small, large) = self.shards.separate(self.points), self.shards.separate(untrained)
-        trained = self._train_leg(few, small, 0, 1)
-        if many is not None:
-            for leg in range(self.training.stops):
-                copies = self._train_leg(many, large, leg, self.training.stops)
-                means = copies.selectExpr(*identity, "`rows`", "posexplode(weights)").groupBy(*identity, "pos")
-                means = means.agg(F.expr("float(try_divide(sum(col * `rows`), sum(`rows`))) AS weight"), F.sum("rows").alias("rows"))
-                weights = F.expr("sort_array(collect_list(struct(pos, weight))).weight AS weights")
-                large = materialize(means.groupBy(*identity).agg(weights, F.max("rows").alias("rows")), "network-weights")
-            trained = trained.unionByName(large)
-        return materialize(trained.drop("rows").join(self.scales, list(self.layout.keys)), "networks")
+        untrained = wanted.selectExpr("*", "CAST(NULL AS array<float>) AS weights", "0D AS `rows`")
+        trained = [
+            self._train_leg(points, networks, 0, 1) if layout.all_short else self._train_sharded(points, networks)
+            for (points, layout), (networks, _) in zip(self.shards.parts(self.points), self.shards.parts(untrained))
+        ]
+        return materialize(union_all(*trained).drop("rows").join(self.scales, list(self.layout.keys)), "networks")
 
     def fit(self, layers: str | DataFrame = SHAPES[-1]) -> NetworkModels:
         """Train on all rows: one shape for every series, or each series' own from a table of (keys, layers)."""

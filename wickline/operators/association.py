@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import varies
-from wickline.operators.layout import By, Layout
+from wickline.operators.layout import Layout, by_series
 
 
 def pearson(x: str, y: str) -> Column:
@@ -35,17 +35,17 @@ def correlations_with(daily: DataFrame, keys: Sequence[str], predictors: DataFra
     return shared.agg(F.count("*").alias("days"), pearson("close", "predictor_close").alias("correlation"))
 
 
-def hex_counts(points: DataFrame, by: By, x: str, y: str, width: int = 30, height: int = 17) -> DataFrame:
+@by_series
+def hex_counts(points: DataFrame, by: Layout, x: str, y: str, width: int = 30, height: int = 17) -> DataFrame:
     """Points per hexagonal cell, with each group scaled to its own range. Groups without spread are skipped.
 
     Cells are numbered in half steps, so `cell_x` and `cell_y` are both even or both odd. Every point lies in a
     half-step box with two such corners and goes to the nearer, or on a tie to the left one.
     """
-    layout = Layout.of(points, by)
-    points = points.select(*layout.keys, F.col(x).alias("x"), F.col(y).alias("y")).dropna(subset=["x", "y"])
-    ranged = layout.with_totals(points, x0=F.min("x"), x1=F.max("x"), y0=F.min("y"), y1=F.max("y"))
+    points = points.select(*by.keys, F.col(x).alias("x"), F.col(y).alias("y")).dropna(subset=["x", "y"])
+    ranged = by.with_totals(points, x0=F.min("x"), x1=F.max("x"), y0=F.min("y"), y1=F.max("y"))
     boxed = ranged.where("x0 < x1 AND y0 < y1").selectExpr(
-        *layout.keys,
+        *by.keys,
         f"{2 * width} * (x - x0) / (x1 - x0) AS u",
         f"{2 * height} * (y - y0) / (y1 - y0) AS v",
         "int(greatest(ceil(u - 1e-10) - 1, 0)) AS left_x",
@@ -58,9 +58,9 @@ def hex_counts(points: DataFrame, by: By, x: str, y: str, width: int = 30, heigh
         return f"rint(1e9 * (pow(u - {cell_x}, 2) + 3 * pow(v - {cell_y}, 2)) / 4)"
 
     cells = boxed.selectExpr(
-        *layout.keys,
+        *by.keys,
         f"{distance('left_x', 'left_y')} <= {distance('(left_x + 1)', 'right_y')} AS goes_left",
         "IF(goes_left, left_x, left_x + 1) AS cell_x",
         "IF(goes_left, left_y, right_y) AS cell_y",
     )
-    return cells.groupBy(*layout.keys, "cell_x", "cell_y").agg(F.count("*").alias("points"))
+    return cells.groupBy(*by.keys, "cell_x", "cell_y").agg(F.count("*").alias("points"))

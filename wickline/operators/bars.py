@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import finite, is_price
 from wickline.functions.times import QUARTER_HOUR, Instant, bucket_start, instant
-from wickline.operators.layout import By, Layout
+from wickline.operators.layout import Layout, by_series
 from wickline.operators.rows import drop_incomplete, first_per
 from wickline.schemas import INTRADAY, MEASURES, SERIES
 
@@ -98,18 +98,18 @@ def first_stored_closes(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFr
     return _priced(bars, keys).groupBy(*keys, "datetime").agg(F.expr(FIRST_STORED_CLOSE).alias("close"))
 
 
-def close_series(bars: DataFrame, by: By = SERIES) -> DataFrame:
+@by_series
+def close_series(bars: DataFrame, by: Layout) -> DataFrame:
     """`first_stored_closes`, partitioned so that windows over the same layout need no further shuffle."""
-    layout = Layout.of(bars, by)
-    return first_stored_closes(layout.gather(_priced(bars, layout.keys)), layout.keys)
+    return first_stored_closes(by.gather(_priced(bars, by.keys)), by.keys)
 
 
-def bucket_closes(bars: DataFrame, by: By = SERIES, step: timedelta = QUARTER_HOUR) -> DataFrame:
+@by_series
+def bucket_closes(bars: DataFrame, by: Layout, step: timedelta = QUARTER_HOUR) -> DataFrame:
     """The last usable close of each bucket, under its own time. The copy stored last counts."""
-    layout = Layout.of(bars, by)
-    buckets = layout.gather(_priced(bars, layout.keys)).groupBy(*layout.keys, bucket_start("datetime", step))
+    buckets = by.gather(_priced(bars, by.keys)).groupBy(*by.keys, bucket_start("datetime", step))
     last = buckets.agg(F.max(F.struct("datetime", "audit_time", "close")).alias("last"))
-    return last.select(*layout.keys, "last.datetime", "last.close")
+    return last.select(*by.keys, "last.datetime", "last.close")
 
 
 def daily_closes(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

@@ -12,15 +12,16 @@ traded in one task. A long run is still traded block by block in parallel, in th
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wickline.operators.layout import BLOCK, Blocks, By, Layout
+from wickline.operators.blocks import BLOCK, Blocks
+from wickline.operators.layout import Layout, by_series
+from wickline.schemas import extended
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ class _Trades:
 
 def _inherited_entries(blocks: Blocks, bracket: Bracket) -> DataFrame:
     """Per block of a long run, `_entry`: the price of the position open at its start, or NaN."""
-    group, keys = blocks.group, list(blocks.layout.keys)
+    group, keys = blocks.group, list(blocks.keys)
 
     def outcomes(block: pa.Table) -> pa.Table:
         trades = _Trades(block.sort_by("datetime"), bracket)
@@ -111,14 +112,15 @@ def _inherited_entries(blocks: Blocks, bracket: Bracket) -> DataFrame:
                     entry = ends[closing].as_py()
             yield batch.select(group).append_column("_entry", pa.array(inherited, pa.float64()))
 
-    rows = blocks.pieces.select(*group, "datetime", "predicted", "_previous")
+    rows = blocks.rows.select(*group, "datetime", "predicted", "_previous")
     identity = rows.select(*group).schema.toDDL()
     summaries = rows.groupBy(*group).applyInArrow(outcomes, f"{identity}, records array<double>, ends array<double>")
     in_order = summaries.repartition(*keys).sortWithinPartitions(*keys, BLOCK)
     return in_order.mapInArrow(hand_on, f"{identity}, _entry double")
 
 
-def bracket_positions(forecasts: DataFrame, by: By, bracket: Bracket = Bracket()) -> DataFrame:
+@by_series
+def bracket_positions(forecasts: DataFrame, by: Layout, bracket: Bracket = Bracket()) -> DataFrame:
     """Add `signal` to a table with one `predicted` price per run and datetime.
 
     When flat, a prediction above the previous one opens a position at the previous one. The position
@@ -132,13 +134,12 @@ def bracket_positions(forecasts: DataFrame, by: By, bracket: Bracket = Bracket()
         signals = trades.signals(-1 if np.isnan(entry) else bracket.exit(trades.prices, entry))
         return block.drop_columns(["_previous", "_entry"]).append_column("signal", pa.array(signals))
 
-    def traded(rows: DataFrame) -> DataFrame:
-        schema = StructType(list(rows.drop("_previous", "_entry").schema)).add("signal", "integer")
-        return rows.groupBy(*group).applyInArrow(trade, schema)
-
-    blocks = Layout.of(forecasts, by).split(forecasts, before=1)
+    blocks = by.split(forecasts, before=1)
     blocks = blocks.add(_previous=F.lag("predicted").over(blocks.window)).owned()
-    group = blocks.group
-    whole = blocks.whole.withColumn("_entry", F.lit(np.nan))
-    pieces = None if blocks.pieces is None else blocks.pieces.join(_inherited_entries(blocks, bracket), group)
-    return replace(blocks, whole=whole, pieces=pieces).transform(traded).merge()
+    schema = extended(blocks.rows.drop("_previous"), {"signal": "int"})
+    if blocks.is_cut:
+        entries = _inherited_entries(blocks, bracket)
+        started = blocks.transform(lambda rows: rows.join(entries, blocks.group))
+    else:
+        started = blocks.add(_entry=F.lit(np.nan))
+    return started.per_block(lambda groups: groups.applyInArrow(trade, schema)).merge()

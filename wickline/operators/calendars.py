@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from wickline.functions.times import month_starts
 from wickline.operators.bars import daily_closes
-from wickline.operators.layout import By, Layout
+from wickline.operators.blocks import BACKWARD, FORWARD
+from wickline.operators.layout import Layout, by_series
 from wickline.schemas import SERIES
 
 
@@ -27,14 +28,16 @@ def daily_layout(daily: DataFrame, keys: Sequence[str]) -> Layout:
     return Layout.bounded(daily, keys, date.max.toordinal())
 
 
-def fill_forward(rows: DataFrame, by: By, columns: Sequence[str], order: str = "datetime") -> DataFrame:
+@by_series
+def fill_forward(rows: DataFrame, by: Layout, columns: Sequence[str], order: str = "datetime") -> DataFrame:
     """Replace nulls with the nearest earlier value of the same series."""
-    return Layout.of(rows, by).split(rows, [order]).fill_forward(*columns).merge()
+    return by.split(rows, [order]).filled(columns, [FORWARD]).merge()
 
 
-def fill_backward(rows: DataFrame, by: By, columns: Sequence[str], order: str = "datetime") -> DataFrame:
+@by_series
+def fill_backward(rows: DataFrame, by: Layout, columns: Sequence[str], order: str = "datetime") -> DataFrame:
     """Replace nulls with the nearest later value of the same series."""
-    return Layout.of(rows, by).split(rows, [order]).fill_backward(*columns).merge()
+    return by.split(rows, [order]).filled(columns, [BACKWARD]).merge()
 
 
 def regularize(daily: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.distributions import normal_cdf, normal_quantile
 from wickline.functions.numbers import denoised, has_distinct, polynomial, varies
-from wickline.operators.layout import By, Layout
+from wickline.operators.layout import Layout, by_series
 
 # The probability at which a Q-Q plot places the value at `position` of `n`.
 PLOTTING_POSITIONS = {
@@ -53,16 +53,16 @@ def holdout_metrics(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sides.groupBy(*keys).agg(*map(F.expr, figures))
 
 
-def histogram(rows: DataFrame, by: By, column: str, bins: int = 30) -> DataFrame:
+@by_series
+def histogram(rows: DataFrame, by: Layout, column: str, bins: int = 30) -> DataFrame:
     """`rows` per equal-width bin between each group's extremes, empty bins included. No spread gives one bin."""
-    layout = Layout.of(rows, by)
-    values = rows.select(*layout.keys, F.col(column).alias("value")).dropna(subset="value")
-    ranged = layout.with_totals(values, low=F.min("value"), high=F.max("value"))
+    values = rows.select(*by.keys, F.col(column).alias("value")).dropna(subset="value")
+    ranged = by.with_totals(values, low=F.min("value"), high=F.max("value"))
     place = f"int(IF(low = high, 0, least(floor(round({bins} * (value - low) / (high - low), 9)), {bins - 1})))"
-    counts = ranged.groupBy(*layout.keys, "low", "high", F.expr(place).alias("bin")).count()
-    groups = counts.groupBy(*layout.keys, "low", "high").agg(F.expr("map_from_entries(collect_list(struct(bin, `count`))) AS counts"))
+    counts = ranged.groupBy(*by.keys, "low", "high", F.expr(place).alias("bin")).count()
+    groups = counts.groupBy(*by.keys, "low", "high").agg(F.expr("map_from_entries(collect_list(struct(bin, `count`))) AS counts"))
     return groups.withColumn("bin", F.expr(f"explode(sequence(0, IF(low = high, 0, {bins - 1})))")).selectExpr(
-        *layout.keys,
+        *by.keys,
         "bin",
         f"low + (high - low) * bin / {bins} AS bin_start",
         f"IF(bin = {bins - 1}, high, low + (high - low) * (bin + 1) / {bins}) AS bin_end",
@@ -70,9 +70,10 @@ def histogram(rows: DataFrame, by: By, column: str, bins: int = 30) -> DataFrame
     )
 
 
-def qq_points(rows: DataFrame, by: By, column: str, tiebreak: str = "datetime", positions: str = "uniform") -> DataFrame:
+@by_series
+def qq_points(rows: DataFrame, by: Layout, column: str, tiebreak: str = "datetime", positions: str = "uniform") -> DataFrame:
     """Add each value's `position` among the `n` of its group, and the `normal_quantile` to plot it against."""
-    ranked = Layout.of(rows, by).split(rows, [column, tiebreak]).numbered().merge()
+    ranked = by.split(rows, [column, tiebreak]).numbered().merge()
     placed = ranked.withColumn("_share", F.expr(f"IF(2 * position = n + 1, 0.5D, {PLOTTING_POSITIONS[positions]})"))
     return placed.withColumn("normal_quantile", normal_quantile("_share")).drop("_share")
 
@@ -81,17 +82,17 @@ def _errors(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     return rows.select(*keys, "datetime", F.col(column).alias("error")).where("error IS NOT NULL")
 
 
-def _with_steps(errors: DataFrame, layout: Layout) -> DataFrame:
-    blocks = layout.split(errors, before=1)
+def _with_steps(errors: DataFrame, by: Layout) -> DataFrame:
+    blocks = by.split(errors, before=1)
     return blocks.add(step=F.col("error") - F.lag("error").over(blocks.window)).merge()
 
 
-def _with_normal_gap(errors: DataFrame, layout: Layout, standardize: bool = True) -> DataFrame:
+def _with_normal_gap(errors: DataFrame, by: Layout, standardize: bool = True) -> DataFrame:
     """Add how far the normal distribution lies from the empirical one, on the worse side of each step."""
     if standardize:
-        errors = layout.with_totals(errors, centre=F.avg("error"), spread=F.stddev_pop("error"))
+        errors = by.with_totals(errors, centre=F.avg("error"), spread=F.stddev_pop("error"))
     scored = errors.withColumn("z", F.expr("try_divide(error - centre, spread)" if standardize else "error"))
-    ranked = layout.split(scored.drop("centre", "spread"), ["error", "datetime"]).numbered().merge()
+    ranked = by.split(scored.drop("centre", "spread"), ["error", "datetime"]).numbered().merge()
     expected = ranked.withColumn("expected", normal_cdf("z"))
     return expected.withColumn("gap", F.expr("greatest(position / n - expected, expected - (position - 1) / n)"))
 
@@ -110,10 +111,10 @@ def _shape() -> list[Column]:
     ]
 
 
-def durbin_watson(rows: DataFrame, by: By, column: str = "error") -> DataFrame:
+@by_series
+def durbin_watson(rows: DataFrame, by: Layout, column: str = "error") -> DataFrame:
     """Near 2 if errors that follow each other in time are unrelated, near 0 if they move together."""
-    layout = Layout.of(rows, by)
-    return _with_steps(_errors(rows, layout.keys, column), layout).groupBy(*layout.keys).agg(F.expr(_DURBIN_WATSON))
+    return _with_steps(_errors(rows, by.keys, column), by).groupBy(*by.keys).agg(F.expr(_DURBIN_WATSON))
 
 
 def jarque_bera(rows: DataFrame, keys: Sequence[str], column: str = "error") -> DataFrame:
@@ -121,18 +122,18 @@ def jarque_bera(rows: DataFrame, keys: Sequence[str], column: str = "error") ->
     return _errors(rows, keys, column).groupBy(*keys).agg(*_shape())
 
 
-def ks_normal(rows: DataFrame, by: By, column: str = "error", standardize: bool = True) -> DataFrame:
+@by_series
+def ks_normal(rows: DataFrame, by: Layout, column: str = "error", standardize: bool = True) -> DataFrame:
     """The largest gap between the distribution of the errors and the standard normal one."""
-    layout = Layout.of(rows, by)
-    gaps = _with_normal_gap(_errors(rows, layout.keys, column), layout, standardize)
-    return gaps.groupBy(*layout.keys).agg(F.expr(_KOLMOGOROV_SMIRNOV))
+    gaps = _with_normal_gap(_errors(rows, by.keys, column), by, standardize)
+    return gaps.groupBy(*by.keys).agg(F.expr(_KOLMOGOROV_SMIRNOV))
 
 
-def error_tests(rows: DataFrame, by: By, column: str = "error") -> DataFrame:
+@by_series
+def error_tests(rows: DataFrame, by: Layout, column: str = "error") -> DataFrame:
     """Durbin-Watson, Jarque-Bera and Kolmogorov-Smirnov together, for groups with three or more different errors."""
-    layout = Layout.of(rows, by)
-    prepared = _with_normal_gap(_with_steps(_errors(rows, layout.keys, column), layout), layout)
-    tests = prepared.groupBy(*layout.keys).agg(
+    prepared = _with_normal_gap(_with_steps(_errors(rows, by.keys, column), by), by)
+    tests = prepared.groupBy(*by.keys).agg(
         F.count("*").alias("n"),
         F.expr(_DURBIN_WATSON),
         *_shape(),
@@ -142,15 +143,15 @@ def error_tests(rows: DataFrame, by: By, column: str = "error") -> DataFrame:
     return tests.where("_testable").drop("_testable")
 
 
-def shapiro_wilk(rows: DataFrame, by: By, column: str = "error") -> DataFrame:
+@by_series
+def shapiro_wilk(rows: DataFrame, by: Layout, column: str = "error") -> DataFrame:
     """The Shapiro-Wilk statistic `w` of groups with at least 12 errors that are not all equal.
 
     `p_value` is null above 5000 errors, where its approximation no longer holds.
     """
-    layout = Layout.of(rows, by)
-    ranked = qq_points(_errors(rows, layout.keys, column), layout, "error", positions="blom")
-    scores = ranked.selectExpr(*layout.keys, "error", "normal_quantile AS m", "least(position, n + 1 - position) AS depth")
-    sums = scores.groupBy(*layout.keys).agg(
+    ranked = qq_points(_errors(rows, by.keys, column), by, "error", positions="blom")
+    scores = ranked.selectExpr(*by.keys, "error", "normal_quantile AS m", "least(position, n + 1 - position) AS depth")
+    sums = scores.groupBy(*by.keys).agg(
         varies("error").alias("varies"),
         F.expr("count(*) AS n"),
         F.expr("var_pop(error) * count(*) AS squares"),
@@ -171,4 +172,4 @@ def shapiro_wilk(rows: DataFrame, by: By, column: str = "error") -> DataFrame:
     tested = weighted.withColumn("w", F.expr(f"pow({slope}, 2) / squares"))
     z = (polynomial(log, LOG_GAP_MEAN) - F.expr("ln(greatest(1 - w, 1e-300))")) / F.exp(polynomial(log, LOG_GAP_SPREAD))
     p_value = F.when(F.col("n") <= SHAPIRO_MOST, denoised(normal_cdf("z"), 1e-6))
-    return tested.withColumn("z", z).select(*layout.keys, "n", "w", p_value.alias("p_value"))
+    return tested.withColumn("z", z).select(*by.keys, "n", "w", p_value.alias("p_value"))

@@ -1,7 +1,7 @@
 """Technical indicators over tables with one row per series and datetime.
 
-Frames count rows, so gaps in time do not matter. The `with_` functions work on split series and are
-shared with the strategies; the others take and return plain tables.
+Frames count rows, so gaps in time do not matter. The `with_` functions work on blocks and are shared with
+the trading rules; the others take and return plain tables.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wickline.functions.numbers import compare, denoised, total
-from wickline.operators.layout import Blocks, By, Layout
+from wickline.operators.blocks import Blocks
+from wickline.operators.layout import Layout, by_series
+from wickline.schemas import extended
 
 PEAK, TROUGH = "Peak", "Trough"
 UP, DOWN = "up", "down"
@@ -55,12 +56,12 @@ def with_averages(blocks: Blocks, lengths: Mapping[str, int], column: str = "clo
         parts = [F.col("_part"), *(F.lag("_part", stride * back).over(window) for back in range(1, strides))]
         return total(parts + ([frame_sum(rest, strides * stride)] if rest else [])) / length
 
-    averaged = blocks.add(_part=frame_sum(stride)).add(**{name: mean(length) for name, length in lengths.items()})
-    return averaged.transform(lambda rows: rows.drop("_part"))
+    means = {name: mean(length) for name, length in lengths.items()}
+    return blocks.add(_part=frame_sum(stride)).add(**means).drop("_part")
 
 
 def with_rsi(blocks: Blocks, length: int = 2) -> Blocks:
-    """Add `rsi` from `change`: rises as a share of all movement in the last `length` changes, 50 if there is none."""
+    """Add `rsi` from `change`: the rises' share of all movement in the last `length` changes, 50 without any."""
     frame = blocks.window.rowsBetween(1 - length, 0)
     rises = F.expr("sum(greatest(change, 0D))").over(frame)
     falls = F.expr("sum(greatest(-change, 0D))").over(frame)
@@ -105,10 +106,8 @@ def _with_recursive(
             block = block.append_column(name, pa.array(values, pa.float64(), from_pandas=True))
         return block
 
-    added = [StructField(name, DoubleType()) for name in names]
-    return blocks.transform(
-        lambda rows: rows.groupBy(*blocks.group).applyInArrow(extend, StructType(rows.schema.fields + added))
-    )
+    schema = extended(blocks.rows, dict.fromkeys(names, "double"))
+    return blocks.per_block(lambda groups: groups.applyInArrow(extend, schema))
 
 
 def with_trix(blocks: Blocks, span: int = 14, column: str = "close") -> Blocks:
@@ -123,51 +122,58 @@ def with_trix(blocks: Blocks, span: int = 14, column: str = "close") -> Blocks:
     return _with_recursive(blocks, column, ["ema", "trix", "trix_signal"], compute)
 
 
-def changes(closes: DataFrame, by: By, column: str = "close") -> DataFrame:
+@by_series
+def changes(closes: DataFrame, by: Layout, column: str = "close") -> DataFrame:
     """Add `change` and `pct_change`."""
-    return with_changes(Layout.of(closes, by).split(closes, before=1), column).merge()
+    return with_changes(by.split(closes, before=1), column).merge()
 
 
-def moving_averages(closes: DataFrame, by: By, lengths: Sequence[int], column: str = "close") -> DataFrame:
+@by_series
+def moving_averages(closes: DataFrame, by: Layout, lengths: Sequence[int], column: str = "close") -> DataFrame:
     """Add `sma_<length>` for each length."""
-    blocks = Layout.of(closes, by).split(closes, before=max(lengths) - 1)
+    blocks = by.split(closes, before=max(lengths) - 1)
     return with_averages(blocks, {f"sma_{length}": length for length in lengths}, column).merge()
 
 
-def rsi(closes: DataFrame, by: By, length: int = 2) -> DataFrame:
+@by_series
+def rsi(closes: DataFrame, by: Layout, length: int = 2) -> DataFrame:
     """Add `rsi`, from simple rather than smoothed means."""
-    blocks = Layout.of(closes, by).split(closes, before=length)
-    return with_rsi(with_changes(blocks), length).merge().drop("change", "pct_change")
+    return with_rsi(with_changes(by.split(closes, before=length)), length).merge().select(*closes.columns, "rsi")
 
 
-def momentum(closes: DataFrame, by: By, lengths: Sequence[int] = (14, 50, 200), rsi_length: int = 2) -> DataFrame:
+@by_series
+def momentum(closes: DataFrame, by: Layout, lengths: Sequence[int] = (14, 50, 200), rsi_length: int = 2) -> DataFrame:
     """Changes, moving averages and RSI in a single pass."""
-    blocks = with_changes(Layout.of(closes, by).split(closes, before=max(*lengths, rsi_length)))
+    blocks = with_changes(by.split(closes, before=max(*lengths, rsi_length)))
     return with_rsi(with_averages(blocks, {f"sma_{length}": length for length in lengths}), rsi_length).merge()
 
 
-def ema(closes: DataFrame, by: By, span: int, column: str = "close") -> DataFrame:
+@by_series
+def ema(closes: DataFrame, by: Layout, span: int, column: str = "close") -> DataFrame:
     """Add `ema`: an exponential mean that starts at the first value and shows from the `span`-th on."""
-    blocks = Layout.of(closes, by).split(closes, before=smoothing_memory(span))
+    blocks = by.split(closes, before=smoothing_memory(span))
     return _with_recursive(blocks, column, ["ema"], lambda values: [_smooth(values, span)]).merge()
 
 
-def trix(closes: DataFrame, by: By, span: int = 14) -> DataFrame:
+@by_series
+def trix(closes: DataFrame, by: Layout, span: int = 14) -> DataFrame:
     """Add `ema`, `trix` and `trix_signal`."""
-    blocks = with_trix(Layout.of(closes, by).split(closes, before=smoothing_memory(span)), span)
+    blocks = with_trix(by.split(closes, before=smoothing_memory(span)), span)
     return blocks.merge().withColumns({name: denoised(name) for name in ("trix", "trix_signal")})
 
 
-def peaks_and_troughs(closes: DataFrame, by: By) -> DataFrame:
+@by_series
+def peaks_and_troughs(closes: DataFrame, by: Layout) -> DataFrame:
     """The bars that are turning points, with `pattern` and `known_at`, the time of the bar that confirms it."""
-    blocks = Layout.of(closes, by).split(closes, before=1, after=1)
+    blocks = by.split(closes, before=1, after=1)
     marked = blocks.add(pattern=turning_point("close", blocks.window), known_at=F.lead("datetime").over(blocks.window))
     return marked.merge().where("pattern IS NOT NULL")
 
 
-def crossovers(closes: DataFrame, by: By, short: int = 50, long: int = 200) -> DataFrame:
+@by_series
+def crossovers(closes: DataFrame, by: Layout, short: int = 50, long: int = 200) -> DataFrame:
     """The bars at which the short moving average crosses the long one, with `direction` and both averages."""
     fast, slow = f"sma_{short}", f"sma_{long}"
-    blocks = Layout.of(closes, by).split(closes, before=max(short, long))
-    blocks = with_averages(blocks, {fast: short, slow: long}).add(_side=compare(fast, slow))
-    return blocks.add(direction=crossing("_side", blocks.window)).merge().where("direction IS NOT NULL").drop("_side")
+    blocks = with_averages(by.split(closes, before=max(short, long)), {fast: short, slow: long})
+    blocks = blocks.add(_side=compare(fast, slow)).add(direction=crossing("_side", blocks.window))
+    return blocks.merge().where("direction IS NOT NULL").drop("_side")

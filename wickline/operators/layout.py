@@ -1,56 +1,42 @@
-"""Ordered work on series of any length.
+"""Work by series, when one series may hold a large share of the table.
 
-A window partitioned by series gives each series to one task. That is the cheapest plan while all
-series are short, and fails when one of them holds a large share of the table. `Layout.measure`
-counts rows per series once. Short series then get plain windows. Long ones are cut into blocks of
-equal row count, which borrow a few rows from their neighbours for sliding frames and hand running
-values on through a table with one row per block. The results are the same either way.
+A window partitioned by series gives each series to one task. That is the cheapest plan for short series,
+and hopeless for a very long one. `Layout.measure` counts rows per series once. Operators then run on the
+short series with plain windows, and on the long ones in blocks (see `blocks`). The results are the same.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from functools import reduce, wraps
+from typing import Concatenate, ParamSpec
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.operators.blocks import Blocks
 from wickline.scratch import materialize
 
 BLOCK_ROWS_SETTING = "spark.wickline.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
-# The most that one task is given, in blocks.
+# The most that a task's even share of a table may be, in blocks.
 TASK_BLOCKS = 20
-# The most rows of a narrow table that may be sent to every executor.
+
+# A narrow table may be sent to every executor if it has at most this many rows, or is stored in this many bytes.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 2**20
 
-BLOCK = "_block"
-ROW = "_row"
 SALT = "_salt"
-_BORROWED = "_borrowed"
 _PIECES = "_pieces"
 
-
-def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> tuple[DataFrame, int]:
-    """Number a whole table from 0 without passing it through one task; also return its row count.
-
-    The table is sorted by range and stored, which fixes each row's task and place in it. Only the
-    row count of each task is collected.
-    """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(ordered.withColumns({"_task": F.spark_partition_id(), name: F.monotonically_increasing_id()}), "sorted")
-    sizes = dict(stored.groupBy("_task").count().collect())
-    starts = accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0))), initial=0)
-    # The generated ids hold the task above bit 33 and the place within the task below it.
-    number = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_task] + (`{name}` & {2**33 - 1})")
-    return stored.withColumn(name, number).drop("_task"), sum(sizes.values())
+Options = ParamSpec("Options")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Which series of a table are too long for one task.
+    """How many series a table has, and which of them are too long for one task.
 
     A layout stays valid for anything derived from the measured table that has no more rows per
     series, so a job measures its raw input once and passes the layout to every step.
@@ -62,6 +48,7 @@ class Layout:
     tasks: int
     block_rows: int
     long_series: DataFrame | None = None
+    all_long: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], block_rows: int | None = None) -> Layout:
@@ -69,17 +56,18 @@ class Layout:
         spark = rows.sparkSession
         block_rows = block_rows or int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        series, total, longest = (value or 0 for value in sizes.selectExpr("count(*)", "sum(_rows)", "max(_rows)").first())
+        figures = sizes.selectExpr("count(*)", "sum(_rows)", "min(_rows)", "max(_rows)").first()
+        series, total, shortest, longest = (figure or 0 for figure in figures)
         tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / (block_rows * TASK_BLOCKS)))
-        limit = max(block_rows, total // tasks)
+        layout, limit = cls(tuple(keys), series, longest, tasks, block_rows), max(block_rows, total // tasks)
         if longest <= limit:
-            return cls(tuple(keys), series, longest, tasks, block_rows)
-        pieces = F.ceil(F.col("_rows") / block_rows).alias(_PIECES)
-        long_series = materialize(sizes.where(F.col("_rows") > limit).select(*keys, pieces), "long-series")
+            return layout
+        long_series = sizes.where(f"_rows > {limit}").selectExpr(*keys, f"ceil(_rows / {block_rows}) AS {_PIECES}")
+        long_series = materialize(long_series, "long-series")
         # Each long series exceeds a task's share, so there are no more of them than tasks.
         if tasks <= BROADCAST_ROWS:
             long_series = F.broadcast(long_series)
-        return cls(tuple(keys), series, longest, tasks, block_rows, long_series)
+        return replace(layout, long_series=long_series, all_long=shortest > limit)
 
     @classmethod
     def bounded(cls, rows: DataFrame, keys: Sequence[str], longest: int) -> Layout:
@@ -91,26 +79,45 @@ class Layout:
         """`by` itself if it is a layout; otherwise the layout of `rows` under those key columns."""
         return by if isinstance(by, Layout) else cls.measure(rows, by)
 
+    @property
+    def all_short(self) -> bool:
+        return self.long_series is None
+
     def within(self, *columns: str) -> Layout:
-        """The layout of finer groups inside each series."""
+        """The layout of a handful of finer groups inside each series."""
         return replace(self, keys=(*self.keys, *columns))
 
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.long_series, self.long_series.drop(_PIECES).columns, how)
+
+    def parts(self, rows: DataFrame) -> list[tuple[DataFrame, Layout]]:
+        """The rows of the short series and those of the long ones, where there are any, each with its layout."""
+        if self.all_short or self.all_long:
+            return [(rows, self)]
+        short, long = (self._match(rows, how).select(rows.columns) for how in ("anti", "semi"))
+        return [(short, replace(self, long_series=None)), (long, replace(self, all_long=True))]
+
+    def apply(self, rows: DataFrame, *steps: Callable[[DataFrame, Layout], DataFrame]) -> DataFrame:
+        """Run a chain of operators. Short series go through all of them on one shuffle, whatever long ones need."""
+        results = []
+        for part, layout in self.parts(rows):
+            for step in steps:
+                part = step(part, layout)
+            results.append(part)
+        return reduce(DataFrame.unionByName, results)
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each series into one task if all fit, so that later steps by series share this one shuffle."""
-        return rows.repartition(self.tasks, *self.keys) if self.long_series is None else rows
-
-    def _match(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(self.long_series, [key for key in self.long_series.columns if key != _PIECES], how)
+        return rows.repartition(self.tasks, *self.keys) if self.all_short else rows
 
-    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of short series, and those of long series if there are any."""
-        if self.long_series is None:
-            return rows, None
-        return self._match(rows, "anti").select(rows.columns), self._match(rows, "semi").select(rows.columns)
+    def split(self, rows: DataFrame, order: Sequence[str] = ("datetime",), before: int = 0, after: int = 0) -> Blocks:
+        """Prepare for windows that reach `before` rows back and `after` rows ahead. `order` must be unique."""
+        blocks = Blocks(rows, self.keys, tuple(order))
+        return blocks if self.all_short else blocks.cut(self.block_rows, self.tasks, before, after)
 
     def _with_salt(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
-        if self.long_series is None:
-            return rows.withColumn(SALT, F.lit(0).cast("bigint"))
+        if self.all_short:
+            return rows.withColumn(SALT, F.expr("0L"))
         return self._match(rows, "left").select(*rows.columns, salt(F.coalesce(_PIECES, F.lit(1))).alias(SALT))
 
     def salted(self, rows: DataFrame) -> DataFrame:
@@ -123,7 +130,7 @@ class Layout:
 
     def salted_join(self, rows: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
         """A shuffle join on the keys in which no task receives a whole long series."""
-        if self.long_series is None:
+        if self.all_short:
             return rows.join(per_series, list(self.keys), how)
         return self.salted(rows).join(self.replicated(per_series), [*self.keys, SALT], how).drop(SALT)
 
@@ -135,147 +142,43 @@ class Layout:
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of the whole series to each of its rows."""
-        if self.long_series is None:
+        if self.all_short:
             series = Window.partitionBy(*self.keys)
             return rows.withColumns({name: value.over(series) for name, value in aggregates.items()})
-        totals = rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-        return self.attach(rows, totals)
+        rows = materialize(rows, "long-rows")
+        return self.attach(rows, rows.groupBy(*self.keys).agg(*(aggregates[name].alias(name) for name in aggregates)))
 
-    def split(self, rows: DataFrame, order: Sequence[str] = ("datetime",), before: int = 0, after: int = 0) -> Blocks:
-        """Prepare `rows` for windows whose frames reach `before` rows back and `after` rows ahead.
 
-        `order` must be unique within a series.
-        """
-        short, long = self.separate(rows)
-        if long is None:
-            return Blocks(self, tuple(order), short, None)
-        numbered, _ = number_rows(long, [*self.keys, *order], ROW)
-        size = self.block_rows
-        needed_by = F.expr(f"sequence(greatest({ROW} - {after}, 0) DIV {size}, ({ROW} + {before}) DIV {size})")
-        pieces = numbered.withColumn(BLOCK, F.explode(needed_by))
-        pieces = pieces.withColumn(_BORROWED, F.expr(f"{BLOCK} != {ROW} DIV {size}"))
-        return Blocks(self, tuple(order), short.withColumn(BLOCK, F.lit(0).cast("bigint")), pieces)
+By = Layout | Sequence[str]
 
 
-By = Layout | Sequence[str]
+def by_series(
+    operator: Callable[Concatenate[DataFrame, Layout, Options], DataFrame],
+) -> Callable[Concatenate[DataFrame, By, Options], DataFrame]:
+    """Let an operator be called with key columns in place of a layout, and run it on short and long series apart."""
 
+    @wraps(operator)
+    def run(rows: DataFrame, by: By, *args: Options.args, **kwargs: Options.kwargs) -> DataFrame:
+        return Layout.of(rows, by).apply(rows, lambda part, layout: operator(part, layout, *args, **kwargs))
 
-@dataclass(frozen=True)
-class Blocks:
-    """Short series whole and long series in blocks, treated as one table.
+    return run
 
-    Sliding expressions over `window` come first, while blocks still hold their borrowed rows. The
-    running operations give those rows back before they start.
-    """
 
-    layout: Layout
-    order: tuple[str, ...]
-    whole: DataFrame
-    pieces: DataFrame | None
+def chain(rows: DataFrame, keys: Sequence[str], *steps: Callable[[DataFrame, Layout], DataFrame]) -> DataFrame:
+    """Measure a table once and pass it through several operators."""
+    return Layout.measure(rows, keys).apply(rows, *steps)
 
-    @property
-    def group(self) -> list[str]:
-        """The columns that identify a block."""
-        return [*self.layout.keys] if self.pieces is None else [*self.layout.keys, BLOCK]
 
-    @property
-    def window(self) -> WindowSpec:
-        return Window.partitionBy(*self.group).orderBy(*self.order)
-
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Blocks:
-        return replace(self, whole=step(self.whole), pieces=None if self.pieces is None else step(self.pieces))
-
-    def add(self, **columns: Column) -> Blocks:
-        return self.transform(lambda rows: rows.withColumns(columns))
-
-    def owned(self) -> Blocks:
-        """Without the rows that blocks borrowed from their neighbours."""
-        if self.pieces is None or _BORROWED not in self.pieces.columns:
-            return self
-        return replace(self, pieces=self.pieces.where(~F.col(_BORROWED)).drop(_BORROWED))
-
-    def merge(self) -> DataFrame:
-        """Back to one plain table."""
-        if self.pieces is None:
-            return self.whole
-        return self.whole.drop(BLOCK).unionByName(self.owned().pieces.drop(BLOCK, ROW))
-
-    def _across(self, start: int = Window.unboundedPreceding, end: int = Window.unboundedFollowing) -> WindowSpec:
-        return Window.partitionBy(*self.layout.keys).orderBy(BLOCK).rowsBetween(start, end)
-
-    def _scan(
-        self,
-        local: Mapping[str, Column],
-        carried: Mapping[str, Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> Blocks:
-        """Compute `local` inside each block and combine it with `carried`, a window over block aggregates."""
-        owned = self.owned()
-        result = owned.add(**local)
-        if owned.pieces is None:
-            return result
-        aliases = {name: f"_carried_{index}" for index, name in enumerate(carried)}
-        carries = owned.pieces.groupBy(*self.group).agg(*(carried[name].alias(aliases[name]) for name in carried))
-        combined = {name: combine(F.col(alias), F.col(name)) for name, alias in aliases.items()}
-        pieces = result.pieces.join(carries, self.group).withColumns(combined).drop(*aliases.values())
-        return replace(result, pieces=pieces)
-
-    def _running(self, name: str, source: str, aggregate: Callable, combine: Callable) -> Blocks:
-        local = aggregate(source).over(self.window.rowsBetween(Window.unboundedPreceding, 0))
-        carried = aggregate(aggregate(source)).over(self._across(end=-1))
-        return self._scan({name: local}, {name: carried}, lambda a, b: F.coalesce(combine(a, b), a, b))
-
-    def running_sum(self, name: str, source: str) -> Blocks:
-        return self._running(name, source, F.sum, lambda a, b: a + b)
-
-    def running_product(self, name: str, source: str) -> Blocks:
-        return self._running(name, source, F.product, lambda a, b: a * b)
-
-    def running_max(self, name: str, source: str) -> Blocks:
-        return self._running(name, source, F.max, F.greatest)
-
-    def numbered(self, position: str = "position", size: str = "n") -> Blocks:
-        """Add each row's place in its series, from 1, and the series' row count."""
-        everything = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        rows = F.count("*")
-        return self._scan(
-            {position: F.row_number().over(self.window).cast("bigint"), size: rows.over(everything)},
-            {position: F.sum(rows).over(self._across(end=0)) - rows, size: F.sum(rows).over(self._across()) - rows},
-            lambda others, own: others + own,
-        )
-
-    def fill_forward(self, *columns: str) -> Blocks:
-        """Replace nulls with the nearest earlier value of the series."""
-        so_far, earlier = self.window.rowsBetween(Window.unboundedPreceding, 0), self._across(end=-1)
-        return self._scan(
-            {name: F.last(name, True).over(so_far) for name in columns},
-            {name: F.last(F.expr(_edge("max_by", name)), True).over(earlier) for name in columns},
-            lambda carried, own: F.coalesce(own, carried),
-        )
-
-    def fill_backward(self, *columns: str) -> Blocks:
-        """Replace nulls with the nearest later value. Unlike a frame to the end, `lead` takes linear time."""
-        window, blocks = self.window, Window.partitionBy(*self.layout.keys).orderBy(BLOCK)
-        return self._scan(
-            {name: F.coalesce(name, F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)) for name in columns},
-            {name: F.expr(f"lead({_edge('min_by', name)}) IGNORE NULLS").over(blocks) for name in columns},
-            lambda carried, own: F.coalesce(own, carried),
-        )
-
-
-def _edge(aggregate: str, name: str) -> str:
-    """SQL for a block's first (min_by) or last (max_by) value that is not null."""
-    return f"{aggregate}(`{name}`, IF(`{name}` IS NULL, NULL, {ROW}))"
-
-
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: int | None = None
-) -> DataFrame:
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    estimated_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_bytes <= BROADCAST_BYTES or lookup.count() <= BROADCAST_ROWS
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a narrow table with a few rows per key to a large one in which any key may be hot.
 
-    The lookup is broadcast if its row count allows; pass `size` if that is known already. Beyond
-    that, hot keys are found and salted.
+    The lookup is broadcast if its size allows. Beyond that, hot keys are found and salted.
     """
-    if (lookup.count() if size is None else size) <= BROADCAST_ROWS:
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return Layout.measure(rows, keys).salted_join(rows, lookup, how)

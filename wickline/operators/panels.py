@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import has_distinct, is_price
-from wickline.operators.calendars import by_date
-from wickline.operators.layout import Blocks, By, Layout
-
-FILLS = {"forward": Blocks.fill_forward, "backward": Blocks.fill_backward}
+from wickline.operators.blocks import FORWARD, Blocks
+from wickline.operators.calendars import daily_layout, fill_backward, regularize
+from wickline.operators.layout import Layout, by_series
 
 
 def close_column(symbol: str) -> str:
@@ -36,37 +35,38 @@ def pivot_daily_closes(bars: DataFrame, symbols: Sequence[str]) -> DataFrame:
     return _pivot(bars, symbols, F.to_date("datetime").alias("date"), latest)
 
 
-def lead_label(closes: DataFrame, by: By, horizon: int = 1) -> DataFrame:
+def _labelled(blocks: Blocks, horizon: int) -> Blocks:
+    return blocks.add(label=F.lead("close", horizon).over(blocks.window))
+
+
+@by_series
+def lead_label(closes: DataFrame, by: Layout, horizon: int = 1) -> DataFrame:
     """Add `label`, the close `horizon` rows ahead, and drop the rows that have none."""
-    blocks = Layout.of(closes, by).split(closes, after=horizon)
-    return blocks.add(label=F.lead("close", horizon).over(blocks.window)).merge().where("label IS NOT NULL")
+    return _labelled(by.split(closes, after=horizon), horizon).merge().where("label IS NOT NULL")
 
 
+@by_series
 def align(
-    closes: DataFrame, predictors: DataFrame, by: By, fill: Sequence[str] = ("forward",), horizon: int = 0
+    closes: DataFrame, by: Layout, predictors: DataFrame, fill: Sequence[str] = (FORWARD,), horizon: int = 0
 ) -> DataFrame:
     """Put pivoted predictor closes beside each target bar of exactly the same datetime, and fill the gaps.
 
     Gaps are filled from the target's own matched rows, in the directions and order of `fill`. Backward
     filling uses the future, so it is never the default. A `horizon` adds a label as `lead_label` does.
     """
-    layout = Layout.of(closes, by)
-    blocks = layout.split(closes.join(predictors, "datetime", "left"), after=horizon)
-    if horizon:
-        blocks = blocks.add(label=F.lead("close", horizon).over(blocks.window))
-    for way in fill:
-        blocks = FILLS[way](blocks, *predictors.drop("datetime").columns)
-    return blocks.merge().where("label IS NOT NULL") if horizon else blocks.merge()
+    blocks = by.split(closes.join(predictors, "datetime", "left"), after=horizon)
+    columns = predictors.drop("datetime").columns
+    if not horizon:
+        return blocks.filled(columns, fill).merge()
+    return _labelled(blocks, horizon).filled(columns, fill).merge().where("label IS NOT NULL")
 
 
-def align_daily(closes: DataFrame, predictors: DataFrame, keys: Sequence[str]) -> DataFrame:
+def align_daily(closes: DataFrame, keys: Sequence[str], predictors: DataFrame) -> DataFrame:
     """Each target's daily close as `label` on the predictors' dates within its span; gaps take the next value."""
-    window, columns = by_date(keys), predictors.drop("date").columns
-    following = closes.withColumn("_next", F.lead("date").over(window))
-    days = following.withColumn("_day", F.expr("explode(sequence(date, coalesce(date_sub(_next, 1), date)))"))
-    panel = days.selectExpr(*keys, "_day AS date", "IF(_day = date, close, NULL) AS label").join(predictors, "date")
-    filled = (F.coalesce(name, F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)).alias(name) for name in ("label", *columns))
-    return panel.select(*keys, "date", *filled)
+    labels = regularize(closes, keys, ["close"]).selectExpr(*keys, "date", "close AS label")
+    columns = ["label", *predictors.drop("date").columns]
+    panel = labels.join(predictors, "date").select(*keys, "date", *columns)
+    return fill_backward(panel, daily_layout(panel, keys), columns, "date")
 
 
 def trainable_series(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import denoised, is_price
 from wickline.operators.calendars import regularize
-from wickline.operators.layout import By, Layout
+from wickline.operators.layout import Layout, by_series
 
 INITIAL_BALANCE = 10_000.0
 RISK_FREE_RATE = 0.01
@@ -19,33 +19,34 @@ PERIODS_PER_YEAR = 252
 LEAST_DEVIATION = 1e-12
 
 
-def clean_signals(signals: DataFrame, by: By) -> DataFrame:
+@by_series
+def clean_signals(signals: DataFrame, by: Layout) -> DataFrame:
     """One usable close and position per run and datetime: the lowest close, then the lowest signal.
 
     Any signal other than 1 and -1 means cash.
     """
-    layout = Layout.of(signals, by)
     usable = signals.where(F.col("datetime").isNotNull() & is_price("close"))
-    usable = usable.selectExpr(*layout.keys, "datetime", "close", "IF(signal IN (1, -1), signal, 0) AS signal")
-    chosen = layout.gather(usable).groupBy(*layout.keys, "datetime").agg(F.expr("min(struct(close, signal)) AS chosen"))
-    return chosen.select(*layout.keys, "datetime", "chosen.*")
+    usable = usable.selectExpr(*by.keys, "datetime", "close", "IF(signal IN (1, -1), signal, 0) AS signal")
+    chosen = by.gather(usable).groupBy(*by.keys, "datetime").agg(F.expr("min(struct(close, signal)) AS chosen"))
+    return chosen.select(*by.keys, "datetime", "chosen.*")
 
 
-def equity_curve(signals: DataFrame, by: By, initial: float = INITIAL_BALANCE) -> DataFrame:
+@by_series
+def equity_curve(signals: DataFrame, by: Layout, initial: float = INITIAL_BALANCE) -> DataFrame:
     """Add `portfolio_value`, `bar_return`, `peak` and `drawdown` to one close and signal per run and datetime.
 
     A bar pays for the position taken on the bar before: long earns the price ratio, short its reciprocal.
     """
-    blocks = Layout.of(signals, by).split(signals, before=1)
+    blocks = by.split(signals, before=1)
     blocks = blocks.add(_held=F.lag("signal").over(blocks.window), _paid=F.lag("close").over(blocks.window))
     blocks = blocks.add(_factor=F.expr("CASE _held WHEN 1 THEN close / _paid WHEN -1 THEN _paid / close ELSE 1D END"))
-    blocks = blocks.running_product("_growth", "_factor").add(portfolio_value=F.col("_growth") * initial)
-    return blocks.running_max("peak", "portfolio_value").merge().select(
+    grown = blocks.compounded("_factor", "_growth", "_peak").merge()
+    return grown.select(
         *signals.columns,
-        "portfolio_value",
+        (F.col("_growth") * initial).alias("portfolio_value"),
         F.expr("IF(_paid IS NULL, NULL, _factor - 1) AS bar_return"),
-        "peak",
-        denoised(F.expr("portfolio_value / peak - 1")).alias("drawdown"),
+        (F.col("_peak") * initial).alias("peak"),
+        denoised(F.expr("_growth / _peak - 1")).alias("drawdown"),
     )
 
 
@@ -84,11 +85,11 @@ def summarize(
     )
 
 
-def backtest(signals: DataFrame, by: By, initial: float = INITIAL_BALANCE) -> DataFrame:
+@by_series
+def backtest(signals: DataFrame, by: Layout, initial: float = INITIAL_BALANCE) -> DataFrame:
     """The summary of each run's equity curve. Figures that the caller does not select are not computed."""
-    layout = Layout.of(signals, by)
-    positions = signals.select(*layout.keys, "datetime", "close", "signal")
-    return summarize(equity_curve(positions, layout, initial), layout.keys, initial)
+    positions = signals.select(*by.keys, "datetime", "close", "signal")
+    return summarize(equity_curve(positions, by, initial), by.keys, initial)
 
 
 def end_of_day(curve: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import finite
 from wickline.functions.times import ONE_DAY, QUARTER_HOUR, microseconds
-from wickline.operators.layout import By, Layout
+from wickline.operators.layout import By, Layout, by_series
 from wickline.schemas import DAILY, MEASURES, SERIES
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -55,22 +55,22 @@ def column_summary(bars: DataFrame, keys: Sequence[str] = SERIES, columns: Seque
     return _long_form(bars, [*keys, "datetime"], columns).groupBy(*keys, "column_name").agg(*map(F.expr, figures))
 
 
-def exact_quartiles(rows: DataFrame, by: By, columns: Sequence[str]) -> DataFrame:
+@by_series
+def exact_quartiles(rows: DataFrame, by: Layout, columns: Sequence[str]) -> DataFrame:
     """Linearly interpolated quartiles of the finite values, per series and column.
 
     Distinct values are counted and ranked. Unlike `percentile`, this never holds a series in memory.
     """
-    series = Layout.of(rows, by)
-    layout = series.within("column_name")
-    values = _long_form(series.gather(rows.select(*series.keys, *columns)), series.keys, columns)
-    counts = values.where("value IS NOT NULL").groupBy(*layout.keys, "value").agg(F.count("*").alias("copies"))
-    ranked = layout.split(layout.with_totals(counts, n=F.sum("copies")), ["value"]).running_sum("reach", "copies").merge()
+    layout = by.within("column_name")
+    values = _long_form(by.gather(rows.select(*by.keys, *columns)), by.keys, columns).where("value IS NOT NULL")
+    counts = values.groupBy(*layout.keys, "value").agg(F.count("*").alias("copies"))
+    ranked = layout.split(counts, ["value"]).numbered("reach", copies="copies").merge()
 
-    def quantile(share: float) -> str:
+    def quantile(share: float) -> Column:
         below, above = (f"min(IF(reach > {side}({share}D * (n - 1)), value, NULL))" for side in ("floor", "ceil"))
-        return f"{below} + ({above} - {below}) * ({share}D * (max(n) - 1) % 1)"
+        return F.expr(f"{below} + ({above} - {below}) * ({share}D * (max(n) - 1) % 1)")
 
-    return ranked.groupBy(*layout.keys).agg(*(F.expr(quantile(share)).alias(name) for name, share in QUARTILES.items()))
+    return ranked.groupBy(*layout.keys).agg(*(quantile(share).alias(name) for name, share in QUARTILES.items()))
 
 
 def profile(bars: DataFrame, by: By = SERIES, columns: Sequence[str] = MEASURES) -> DataFrame:
@@ -93,11 +93,11 @@ def quick_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
     )
 
 
-def cadence(bars: DataFrame, by: By = SERIES) -> DataFrame:
+@by_series
+def cadence(bars: DataFrame, by: Layout) -> DataFrame:
     """How the gaps between a series' distinct times compare with the step that its frequency promises."""
-    layout = Layout.of(bars, by)
     step = F.expr(f"IF(frequency = '{DAILY}', {microseconds(ONE_DAY)}, {microseconds(QUARTER_HOUR)}) AS step")
-    blocks = layout.split(layout.gather(bars.select(*layout.keys, "datetime", step)).distinct(), before=1)
+    blocks = by.split(by.gather(bars.select(*by.keys, "datetime", step)).distinct(), before=1)
     micros = F.unix_micros("datetime")
     figures = (
         "count(*) AS bars",
@@ -108,4 +108,4 @@ def cadence(bars: DataFrame, by: By = SERIES) -> DataFrame:
         "max(gap) DIV 1000000 AS max_gap_seconds",
     )
     gaps = blocks.add(gap=micros - F.lag(micros).over(blocks.window)).merge()
-    return gaps.groupBy(*layout.keys).agg(*map(F.expr, figures))
+    return gaps.groupBy(*by.keys).agg(*map(F.expr, figures))

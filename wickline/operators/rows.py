@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from wickline.functions import ColumnOrName, column
 from wickline.functions.numbers import finite
 from wickline.functions.times import Instant, instant, to_epoch
-from wickline.operators.layout import By, Layout, number_rows
+from wickline.operators.blocks import number_rows
+from wickline.operators.layout import Layout, by_series
 
 PAGE_SIZE = 5
 
@@ -86,8 +87,9 @@ def split_at_time(rows: DataFrame, cutoff: Instant, order: str = "datetime") ->
     return rows.withColumn("split", F.when(F.col(order) <= instant(cutoff), "train").otherwise("test"))
 
 
-def split_at_row(rows: DataFrame, by: By, train_rows: int, order: str = "datetime") -> DataFrame:
+@by_series
+def split_at_row(rows: DataFrame, by: Layout, train_rows: int, order: str = "datetime") -> DataFrame:
     """Add `split`: train for the first `train_rows` rows of each series, test for the rest."""
-    numbered = Layout.of(rows, by).split(rows, [order]).numbered("_position", "_size").merge()
+    numbered = by.split(rows, [order]).numbered("_position", "_size").merge()
     split = F.when(F.col("_position") <= train_rows, "train").otherwise("test")
     return numbered.withColumn("split", split).drop("_position", "_size")

@@ -5,42 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.numbers import compare
+from wickline.functions.numbers import compare, to_decimals
 from wickline.operators import indicators
-from wickline.operators.layout import By, Layout
+from wickline.operators.layout import By, Layout, by_series
 
 
+@by_series
 def rsi_trend(
-    closes: DataFrame, by: By, short: int = 50, long: int = 200, rsi_length: int = 2, buy: float = 30, sell: float = 80
+    closes: DataFrame,
+    by: Layout,
+    short: int = 50,
+    long: int = 200,
+    rsi_length: int = 2,
+    buy: float = 30,
+    sell: float = 80,
 ) -> DataFrame:
     """Buy dips while the short average is above the long one, and sell spikes short while it is below.
 
-    Also adds `position_change`. RSI is cut to six decimals first, so that a value on a threshold does
+    Also adds `position_change`. RSI is taken to six decimals first, so that a value on a threshold does
     not fall to either side by floating-point chance.
     """
-    blocks = Layout.of(closes, by).split(closes, before=max(short, long, rsi_length + 1))
-    blocks = indicators.with_averages(indicators.with_changes(blocks), {"_short": short, "_long": long})
-    blocks = indicators.with_rsi(blocks, rsi_length).add(_trend=compare("_short", "_long"), rsi=F.round("rsi", 6))
-    blocks = blocks.add(
-        signal=F.expr(f"CASE WHEN _trend > 0 AND rsi < {buy} THEN 1 WHEN _trend < 0 AND rsi > {sell} THEN -1 ELSE 0 END")
-    )
-    blocks = blocks.add(position_change=F.col("signal") - F.lag("signal").over(blocks.window))
+    blocks = indicators.with_changes(by.split(closes, before=max(short, long, rsi_length + 1)))
+    blocks = indicators.with_rsi(indicators.with_averages(blocks, {"_short": short, "_long": long}), rsi_length)
+    blocks = blocks.add(_trend=compare("_short", "_long"), _rsi=to_decimals("rsi", 6))
+    position = f"CASE WHEN _trend > 0 AND _rsi < {buy} THEN 1 WHEN _trend < 0 AND _rsi > {sell} THEN -1 ELSE 0 END"
+    change = F.col("signal") - F.lag("signal").over(blocks.window)
+    blocks = blocks.add(signal=F.expr(position)).add(position_change=change)
     return blocks.merge().select(*closes.columns, "signal", "position_change")
 
 
-def trix_wave_variants(closes: DataFrame, by: By, span: int = 14) -> DataFrame:
+@by_series
+def trix_wave_variants(closes: DataFrame, by: Layout, span: int = 14) -> DataFrame:
     """Both readings of `trix_wave` from one pass, as the columns `looking_ahead` and `causal`."""
-    blocks = Layout.of(closes, by).split(closes, before=indicators.smoothing_memory(span) + 2, after=1)
-    window = blocks.window
-    blocks = indicators.with_trix(blocks, span).add(_gap=F.expr("round(trix - trix_signal, 9)"))
+    blocks = by.split(closes, before=indicators.smoothing_memory(span) + 2, after=1)
+    window, variants = blocks.window, ["looking_ahead", "causal"]
+    blocks = indicators.with_trix(blocks, span).add(_gap=to_decimals(F.expr("trix - trix_signal"), 9))
     blocks = blocks.add(_cross=indicators.crossing("_gap", window), _wave=indicators.turning_point("close", window))
     orders = f"""CASE
         WHEN _cross = '{indicators.UP}' AND _wave = '{indicators.TROUGH}' THEN 1
         WHEN _cross = '{indicators.DOWN}' AND _wave = '{indicators.PEAK}' THEN 0
     END"""
     blocks = blocks.add(looking_ahead=F.expr(orders)).add(causal=F.lag("looking_ahead").over(window))
-    held = blocks.fill_forward("looking_ahead", "causal").merge()
-    return held.select(*closes.columns, "looking_ahead", "causal").fillna(0, ["looking_ahead", "causal"])
+    return blocks.filled(variants).merge().select(*closes.columns, *variants).fillna(0, variants)
 
 
 def trix_wave(closes: DataFrame, by: By, *, causal: bool, span: int = 14) -> DataFrame:
@@ -53,9 +59,10 @@ def trix_wave(closes: DataFrame, by: By, *, causal: bool, span: int = 14) -> Dat
     return trix_wave_variants(closes, by, span).select(*closes.columns, signal)
 
 
-def direction(forecasts: DataFrame, by: By, column: str = "predicted") -> DataFrame:
+@by_series
+def direction(forecasts: DataFrame, by: Layout, column: str = "predicted") -> DataFrame:
     """Long whenever the forecast is above the previous one. A series' first row has no signal and is dropped."""
-    blocks = Layout.of(forecasts, by).split(forecasts, before=1)
+    blocks = by.split(forecasts, before=1)
     rising = F.col(column) > F.lag(column).over(blocks.window)
     blocks = blocks.add(signal=F.when(rising, 1).otherwise(0), _previous=F.lag("datetime").over(blocks.window))
     return blocks.merge().where("_previous IS NOT NULL").drop("_previous")

@@ -6,20 +6,20 @@ A strategy cuts the bars to the period first, so its warm-up lies inside the per
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wickline.functions.times import QUARTER_HOUR, Instant, bucket_start, instant
 from wickline.operators import signals
 from wickline.operators.bars import bucket_closes, close_series, slice_bars
 from wickline.operators.layout import Layout
 from wickline.operators.performance import backtest
-from wickline.schemas import SERIES
+from wickline.operators.rows import union_all
+from wickline.schemas import SERIES, extended
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,11 @@ class Market:
         bars = slice_bars(bars, start, instant(end) + QUARTER_HOUR, closed="left")
         return cls(bars, Layout.measure(bars, SERIES), start, end)
 
+    def run(self, strategy: Strategy, model: Any = None) -> DataFrame:
+        """Apply a strategy, to the short and the long series apart."""
+        parts = self.layout.parts(self.bars)
+        return union_all(*(strategy(replace(self, bars=bars, layout=layout), model) for bars, layout in parts))
+
     def closes(self) -> DataFrame:
         """One close per series and stored time in the period."""
         return close_series(slice_bars(self.bars, end=self.end), self.layout)
@@ -73,21 +78,22 @@ def from_pandas(rule: Callable[[pd.DataFrame, Any], pd.DataFrame], warm_up: int)
             closes = block[["datetime", "close"]].sort_values("datetime", ignore_index=True)
             return block.merge(rule(closes, model)[["datetime", "signal"]], on="datetime")
 
-        def evaluated(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*blocks.group).applyInPandas(evaluate, StructType(list(rows.schema)).add("signal", "integer"))
-
         blocks = market.layout.split(market.closes(), before=warm_up)
-        return blocks.transform(evaluated).merge()
+        schema = extended(blocks.rows, {"signal": "int"})
+        return blocks.per_block(lambda groups: groups.applyInPandas(evaluate, schema)).merge()
 
     return strategy
 
 
-def compare_rules(market: Market) -> DataFrame:
-    """Backtest the rule-based strategies on every series, with their `place` by final balance."""
-    layout = market.layout.within("strategy")
+def _backtest_rules(market: Market, model: None = None) -> DataFrame:
     waves = signals.trix_wave_variants(market.closes(), market.layout).selectExpr(
         *SERIES, "datetime", "close", "stack(2, 'trix', looking_ahead, 'trix_causal', causal) AS (strategy, signal)"
     )
     trends = backtest(rsi_trend(market), market.layout).withColumn("strategy", F.lit("rsi"))
+    return backtest(waves, market.layout.within("strategy")).unionByName(trends)
+
+
+def compare_rules(market: Market) -> DataFrame:
+    """Backtest the rule-based strategies on every series, with their `place` by final balance."""
     best_first = Window.partitionBy(*SERIES).orderBy(F.desc("final_balance"), "strategy")
-    return backtest(waves, layout).unionByName(trends).withColumn("place", F.row_number().over(best_first))
+    return market.run(_backtest_rules).withColumn("place", F.row_number().over(best_first))

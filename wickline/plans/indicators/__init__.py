@@ -6,32 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import indicators
 from wickline.operators.bars import close_series
-from wickline.operators.layout import Layout
+from wickline.operators.layout import chain
 from wickline.schemas import SERIES
 from wickline.sources.tables import read_table
 
 
-def _closes(spark: SparkSession, tables: str) -> tuple[DataFrame, Layout]:
-    bars = read_table(spark, tables, "silver_bars")
-    layout = Layout.measure(bars, SERIES)
-    return close_series(bars, layout), layout
-
-
 def moving_averages_rsi(spark: SparkSession, tables: str) -> DataFrame:
     """Changes, the 14, 50 and 200-bar averages and the two-bar RSI at every bar."""
-    return indicators.momentum(*_closes(spark, tables))
+    return chain(read_table(spark, tables, "silver_bars"), SERIES, close_series, indicators.momentum)
 
 
 def trix_indicator(spark: SparkSession, tables: str) -> DataFrame:
     """The 14-bar exponential average, TRIX and its signal line at every bar."""
-    return indicators.trix(*_closes(spark, tables))
+    return chain(read_table(spark, tables, "silver_bars"), SERIES, close_series, indicators.trix)
 
 
 def turning_points(spark: SparkSession, tables: str) -> DataFrame:
     """Local peaks and troughs, and when each became known."""
-    return indicators.peaks_and_troughs(*_closes(spark, tables))
+    return chain(read_table(spark, tables, "silver_bars"), SERIES, close_series, indicators.peaks_and_troughs)
 
 
 def average_crossovers(spark: SparkSession, tables: str) -> DataFrame:
     """The bars at which the 50-bar average crosses the 200-bar average."""
-    return indicators.crossovers(*_closes(spark, tables)).select(*SERIES, "datetime", "direction", "sma_50", "sma_200")
+    crosses = chain(read_table(spark, tables, "silver_bars"), SERIES, close_series, indicators.crossovers)
+    return crosses.select(*SERIES, "datetime", "direction", "sma_50", "sma_200")

@@ -29,7 +29,7 @@ def trade_profile_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 def series_cadence(spark: SparkSession, tables: str) -> DataFrame:
     """How regular each series is, and from when it keeps its nominal step."""
-    return quality.cadence(read_table(spark, tables, "silver_bars"))
+    return quality.cadence(read_table(spark, tables, "silver_bars"), SERIES)
 
 
 def resample_last_bars(spark: SparkSession, tables: str) -> DataFrame:

@@ -51,7 +51,7 @@ def daily_panel(spark: SparkSession, tables: str) -> DataFrame:
     """Each coin's daily close as label beside those of fifteen indices, currencies and commodities."""
     closes = bars.daily_closes(coin_bars(read_table(spark, tables, "silver_bars")), COIN)
     predictors = panels.pivot_daily_closes(_predictor_bars(spark, tables), (*INDICES, *CURRENCIES, *COMMODITIES))
-    return panels.align_daily(closes, predictors.where(F.col("date") > DAILY_PANEL_AFTER), COIN)
+    return panels.align_daily(closes, COIN, predictors.where(F.col("date") > DAILY_PANEL_AFTER))
 
 
 def cross_asset_correlations(spark: SparkSession, tables: str) -> DataFrame:

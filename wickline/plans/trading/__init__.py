@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.jobs.evaluation import backtest_runs
 from wickline.operators import performance, signals, strategies
 from wickline.operators.bars import trade_closes
-from wickline.operators.layout import Layout
+from wickline.operators.layout import chain
 from wickline.operators.strategies import Market
 from wickline.plans.settings import EVALUATION_PERIOD
 from wickline.schemas import MODEL, SERIES
+from wickline.scratch import materialize
 from wickline.sources.tables import read_table
 
 
@@ -20,17 +21,17 @@ def _market(spark: SparkSession, tables: str) -> Market:
 
 def rsi_trend_signals(spark: SparkSession, tables: str) -> DataFrame:
     """The RSI strategy on every series: buy dips in an uptrend, sell spikes short in a downtrend."""
-    return strategies.rsi_trend(_market(spark, tables))
+    return _market(spark, tables).run(strategies.rsi_trend)
 
 
 def trix_wave_signals(spark: SparkSession, tables: str) -> DataFrame:
     """The TRIX and wave strategy on every series. It looks one bar ahead."""
-    return strategies.trix_wave(_market(spark, tables))
+    return _market(spark, tables).run(strategies.trix_wave)
 
 
 def trix_wave_signals_causal(spark: SparkSession, tables: str) -> DataFrame:
     """The TRIX and wave strategy acting one bar later, once a peak or trough can be known."""
-    return strategies.causal_trix_wave(_market(spark, tables))
+    return _market(spark, tables).run(strategies.causal_trix_wave)
 
 
 def strategy_comparison(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,17 +42,14 @@ def strategy_comparison(spark: SparkSession, tables: str) -> DataFrame:
 
 def trades_to_rsi_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """From raw executions to a verdict: how the RSI strategy did on each symbol."""
-    closes = trade_closes(read_table(spark, tables, "trades"))
-    layout = Layout.measure(closes, ["symbol"])
-    result = performance.backtest(signals.rsi_trend(layout.gather(closes), layout), layout)
+    closes = materialize(trade_closes(read_table(spark, tables, "trades")), "closes")
+    result = chain(closes, ["symbol"], signals.rsi_trend, performance.backtest)
     return result.select("symbol", "bars", "long_bars", "short_bars", "final_balance", "max_drawdown_pct")
 
 
 def equity_curves(spark: SparkSession, tables: str) -> DataFrame:
     """Portfolio value, return, running peak and drawdown after every bar of every stored run."""
-    stored = read_table(spark, tables, "model_signals")
-    layout = Layout.measure(stored, MODEL)
-    return performance.equity_curve(performance.clean_signals(stored, layout), layout)
+    return chain(read_table(spark, tables, "model_signals"), MODEL, performance.clean_signals, performance.equity_curve)
 
 
 def backtest_summary(spark: SparkSession, tables: str) -> DataFrame:

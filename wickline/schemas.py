@@ -119,6 +119,11 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()))
 
 
+def extended(rows: DataFrame, added: Schema) -> str:
+    """The schema of a table with some more columns, as the output of a grouped function."""
+    return ddl({**dict(rows.dtypes), **added})
+
+
 def empty(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table without rows, which the optimizer drops from any plan."""
     return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())).limit(0)

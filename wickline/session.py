@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Applied to any session unless it names its own value.
@@ -41,7 +44,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a prepared session on whatever master spark-submit names."""
-    return prepare(SparkSession.builder.appName("wickline").config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+    builder = SparkSession.builder.appName("wickline").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return prepare(builder.getOrCreate())
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,8 +53,19 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:MetaspaceSize=512m",
     }
     return build_session({**local, **(settings or {})})
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps side by side, so that one's small stages leave no cores idle; return their results.
+
+    All steps have ended before a failure is raised. No two of them may write to the same folder.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
