@@ -95,8 +95,7 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, closes, split, monkeyp
     facts = closes.where("symbol != 'warm'").groupBy("symbol").agg(F.max("close").alias("top"))
     monkeypatch.setattr(layout, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(layout, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(Layout, "measure", lambda *_: split)
-    joined = lookup_join(closes, facts, KEYS, how)
+    joined = lookup_join(closes, facts, split, how)
     assert layout.SALT in joined._jdf.queryExecution().analyzed().toString()
     assert_same_rows(joined, closes.join(facts, KEYS, how))
 

@@ -83,16 +83,16 @@ def test_forest_finds_the_planted_order_and_repeats_itself(spark, forest):
 def test_network_learns_a_curve_whole_and_in_shards(spark, tmp_path, training):
     rows = panel(spark, lambda a, b, c: 1000 + 50 * np.abs(a) + 20 * b * b, size=2000)
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
-    Trainer.prepare(train, KEYS, FEATURES, training=training).fit().save(str(tmp_path))
+    Trainer(train, KEYS, FEATURES, training=training).fit().save(str(tmp_path))
     scored = NetworkModels.load(spark, str(tmp_path)).predict(test)
     assert diagnostics.regression_metrics(scored, KEYS).first().r2 > 0.97
-    again = Trainer.prepare(train.repartition(5), KEYS, FEATURES, training=training).fit()
+    again = Trainer(train.repartition(5), KEYS, FEATURES, training=training).fit()
     assert_same_rows(again.predict(test, Layout.measure(test, KEYS, block_rows=50)), scored)
 
 
 def test_network_scoring_of_gaps_and_unknown_series(spark):
     rows = panel(spark, lambda a, b, c: a, size=50)
-    networks = Trainer.prepare(rows, KEYS, FEATURES).fit("4,4,4")
+    networks = Trainer(rows, KEYS, FEATURES).fit("4,4,4")
     odd = rows.withColumn("a", F.expr("IF(fold = 0, NULL, a)")).union(rows.withColumn("symbol", F.lit("unknown")))
     scored = frame(networks.predict(odd))
     assert set(scored.symbol) == {"A"} and list(scored.predicted.isna()) == list(scored.fold == 0)

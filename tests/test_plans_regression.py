@@ -9,9 +9,10 @@ from support import defined, frame
 
 from wickline.models.network import SHAPES
 from wickline.plans import regression
-from wickline.plans.settings import INDEX_CLOSES, LINEAR_FEATURES, NETWORK_FEATURES
 
-LINEAR, NETWORK, ALL = list(LINEAR_FEATURES), list(NETWORK_FEATURES), list(INDEX_CLOSES)
+LINEAR = ["rowan_close", "birch_close", "alder_close"]
+NETWORK = [*LINEAR, "larch_close", "hazel_close"]
+ALL = [*NETWORK, "cedar_close", "maple_close"]
 
 
 def close_to(expected):

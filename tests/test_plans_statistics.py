@@ -7,7 +7,6 @@ import pytest
 from support import defined, frame
 
 from wickline.plans import forecasts, marketplace, quality, timeseries
-from wickline.plans.settings import ARIMAX_FEATURES
 from wickline.schemas import SCORING_RUN, SERIES
 
 
@@ -99,7 +98,7 @@ def test_arima_forecast(spark, tables):
 
 
 def test_arimax_forecast_and_its_signals(spark, tables):
-    features = list(ARIMAX_FEATURES)
+    features = ["alder_close", "orqusd_close", "birch_close", "usdqel_close"]
     coins = grouped(defined("daily_panel", tables).dropna(subset=["label", *features]).sort_values("date"), ["symbol"])
     long = {key: rows for key, rows in coins.items() if len(rows) > 592 and rows.label[:592].nunique() >= 30}
     result, ratios = frame(timeseries.arimax_forecast(spark, tables), "symbol", "date"), []

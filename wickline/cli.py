@@ -76,7 +76,7 @@ def command(job: Callable) -> Callable:
 @command
 def load_files(lake, source, asset_type, run_date):
     """Load historic crypto or index CSV files into bronze."""
-    loads.load_bar_files(lake, source, asset_type, run_date)
+    loads.load_bar_files(lake, {asset_type: source}, run_date)
 
 
 @command

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+COMPLETE = "_COMPLETE"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -49,6 +51,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Record that a folder was written in full. Spark's own marker can be switched off, so it is not relied on."""
+    write_text(spark, f"{folder}/{COMPLETE}", "")
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/{COMPLETE}")
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Make a new folder that goes away when the application ends. An existing one is refused."""
     system, location = _locate(spark, path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from wickline.operators.rows import first_per, union_all
 from wickline.operators.strategies import Market, Strategy
 from wickline.schemas import MODEL, MODEL_SIGNALS, SERIES, conform
 from wickline.scratch import materialize
+from wickline.session import concurrently
 from wickline.sources import exports
 
 EVALUATION_START, EVALUATION_END = date(2024, 1, 1), date(2024, 9, 1)
@@ -68,13 +70,16 @@ def evaluate_models(
         signals = market.run(known[script], (fitted or {}).get(script))
         return signals.select(*SERIES, F.lit(script).alias("script"), "datetime", "close", "signal")
 
-    signals = materialize(union_all(*map(run, known)), "signals")
+    spark = bars.sparkSession
+    signals = materialize(union_all(*concurrently(spark, *(partial(run, script) for script in known))), "signals")
     tagged = tag_signals(signals, models.where("script IS NOT NULL"))
-    exports.write_run_csv(tagged, f"{output}/signals")
-
     skipped = models.join(signals.select(*SERIES, "script").distinct(), [*SERIES, "script"], "anti")
     reason = "IF(script IS NULL, 'no known strategy', 'no bars in the period') AS reason"
-    exports.write_report(skipped.selectExpr(*MODEL, reason), output, "not_evaluated")
+    concurrently(
+        spark,
+        lambda: exports.write_run_csv(tagged, f"{output}/signals"),
+        lambda: exports.write_report(skipped.selectExpr(*MODEL, reason), output, "not_evaluated"),
+    )
     return tagged
 
 

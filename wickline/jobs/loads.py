@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,10 +14,12 @@ from wickline.functions.times import DATE_TIME_TEXT, lookback, parse_exactly, pa
 from wickline.jobs import Outcome, store
 from wickline.operators import coverage, refine
 from wickline.operators.bars import build_bars
+from wickline.operators.coverage import BRONZE, FROM_CANDLES, FROM_TRADES
 from wickline.operators.layout import lookup_join
 from wickline.operators.rows import union_all
 from wickline.schemas import DAILY, INTRADAY, SERIES, conform
 from wickline.scratch import materialize
+from wickline.session import concurrently
 from wickline.sources import exports, feeds
 from wickline.sources.bar_files import read_bar_files
 from wickline.sources.lake import AssetTypes, Lake
@@ -34,34 +36,44 @@ RATE_HOURS_BACK = 384
 REFILL_PLAN = {"symbol": "string", "mark": "timestamp", "days_behind": "int", "origin": "string"}
 
 
-def load_bar_files(lake: Lake, source: str, asset_type: str, run_date: date) -> None:
-    """Append a folder of historic CSV files to bronze, faulty and repeated lines included.
-
-    Lines are matched copy for copy against those of earlier loads, so only a surplus is added.
-    """
+def _unloaded_lines(lake: Lake, asset_type: str, folder: str, run_date: date) -> DataFrame:
     origin, symbol_of = FILE_SOURCES[asset_type]
-    lines = read_bar_files(lake.spark, source).withColumn("symbol", symbol_of("file_name"))
+    lines = read_bar_files(lake.spark, folder).withColumn("symbol", symbol_of("file_name"))
     rows = refine.to_bronze_bars(lines, asset_type, origin, run_date)
     stored = lake.bronze_bars([asset_type]).where(F.col("origin") == origin)
-    if not stored.isEmpty():
-        rows = rows.exceptAll(stored.withColumn("load_date", F.lit(run_date)))
-    lake.append_bronze_bars(rows)
+    return rows if stored.isEmpty() else rows.exceptAll(stored.withColumn("load_date", F.lit(run_date)))
+
+
+def load_bar_files(lake: Lake, folders: Mapping[str, str], run_date: date) -> None:
+    """Append a folder of historic CSV files per asset type to bronze, faulty and repeated lines included.
+
+    Lines are matched copy for copy against those of earlier loads, so only a surplus is added.
+    """
+    if unknown := set(folders) - set(FILE_SOURCES):
+        raise ValueError(f"only {' and '.join(FILE_SOURCES)} come as files, not {', '.join(unknown)}")
+    lake.append_bronze_bars(union_all(*(_unloaded_lines(lake, *source, run_date) for source in folders.items())))
+
+
+def _spans(bars: DataFrame) -> DataFrame:
+    ends = {"first": F.min("datetime"), "last": F.max("datetime")}
+    return bars.groupBy("symbol").agg(
+        *(moment.alias(f"{end}_datetime") for end, moment in ends.items()),
+        *(to_epoch(moment).alias(f"{end}_timestamp") for end, moment in ends.items()),
+    )
 
 
 def load_charts(lake: Lake, pages: DataFrame, run_date: date, mode: str = "daily") -> Outcome:
     """Append index bars from chart responses; report each symbol's span and the pages that could not be used."""
     bars = materialize(feeds.decode_charts(pages, lookback(run_date, **CHART_MODES[mode]), run_date), "charts")
-    rows = refine.to_bronze_bars(bars, "indices", coverage.FROM_CANDLES, run_date)
+    rows = refine.to_bronze_bars(bars, "indices", FROM_CANDLES, run_date)
     loaded_today = lake.bronze_bars(["indices"]).where(F.col("load_date") == run_date)
     fresh = rows.join(loaded_today, ["symbol", "datetime", "origin"], "anti").select(rows.columns)
-    outcome = store("chart-load", fresh, lake.append_bronze_bars)
-    ends = {"first": F.min("datetime"), "last": F.max("datetime")}
-    summary = bars.groupBy("symbol").agg(
-        *(moment.alias(f"{end}_datetime") for end, moment in ends.items()),
-        *(to_epoch(moment).alias(f"{end}_timestamp") for end, moment in ends.items()),
+    outcome, *_ = concurrently(
+        lake.spark,
+        lambda: store("chart-load", fresh, lake.append_bronze_bars),
+        lambda: exports.write_report(_spans(bars), lake.root, "chart_summary"),
+        lambda: exports.write_report(feeds.problem_pages(pages, "chart"), lake.root, "chart_problem_pages"),
     )
-    exports.write_report(summary, lake.root, "chart_summary")
-    exports.write_report(feeds.problem_pages(pages, "chart"), lake.root, "chart_problem_pages")
     return outcome
 
 
@@ -70,9 +82,11 @@ def _chosen_pages(pages: DataFrame, symbols: Sequence[str] | None, asset_types:
     return pages if asset_types is None else pages.where(F.lower("asset_type").isin(*asset_types))
 
 
-def _store_rates(job: str, lake: Lake, records: DataFrame, stored: DataFrame, run_date: date) -> Outcome:
+def _store_rates(job: str, lake: Lake, records: DataFrame, first_day: date, run_date: date) -> Outcome:
+    """Append the newest record of each bar that bronze lacks. No load before a bar's own day can hold it."""
     keys = [*SERIES, "datetime"]
-    fresh = feeds.newest_records(records, keys).join(refine.from_bronze_rates(stored), keys, "anti")
+    stored = refine.from_bronze_rates(lake.bronze_rates().where(F.col("load_date") >= min(first_day, run_date)))
+    fresh = feeds.newest_records(records, keys).join(stored, keys, "anti")
     return store(job, refine.to_bronze_rates(fresh, run_date), lake.append_bronze_rates)
 
 
@@ -80,10 +94,11 @@ def load_historic_rates(
     lake: Lake, pages: DataFrame, start: date, end: date, run_date: date, symbols: Sequence[str] | None = None
 ) -> Outcome:
     """Append the 15-minute rate bars of every month that the range touches, and back up the commodities as CSV."""
+    first_day = start.replace(day=1)
     records = feeds.bar_records(_chosen_pages(pages, symbols), INTRADAY)
     records = records.withColumn("datetime", parse_exactly("time_text", DATE_TIME_TEXT))
-    in_months = records.where(F.trunc("datetime", "month").between(start.replace(day=1), end))
-    outcome = _store_rates("historic-rates", lake, in_months, lake.bronze_rates(), run_date)
+    in_months = records.where(F.trunc("datetime", "month").between(first_day, end))
+    outcome = _store_rates("historic-rates", lake, in_months, first_day, run_date)
     commodities = lake.bronze_rates(["commodities"]).where(F.col("load_date") == run_date)
     exports.write_csv(commodities, f"{lake.root}/backups/commodities/{run_date}")
     return outcome
@@ -105,9 +120,9 @@ def load_new_rates(
     first_day = lookback(run_date, hours=hours).date()
     chosen = _chosen_pages(pages, symbols, asset_types)
     records = union_all(*(feeds.bar_records(chosen, frequency) for frequency in frequencies))
-    recent = records.withColumn("datetime", parse_time("time_text")).where(F.to_date("datetime").between(first_day, run_date))
-    stored = lake.bronze_rates(asset_types).where(F.col("load_date") >= first_day)
-    return _store_rates("new-rates", lake, coverage.newer_than(recent, lake.marks(coverage.BRONZE)), stored, run_date)
+    records = records.withColumn("datetime", parse_time("time_text"))
+    recent = records.where(F.to_date("datetime").between(first_day, run_date))
+    return _store_rates("new-rates", lake, coverage.newer_than(recent, lake.marks(BRONZE)), first_day, run_date)
 
 
 def plan_refill(lake: Lake, run_date: date) -> DataFrame:
@@ -117,8 +132,9 @@ def plan_refill(lake: Lake, run_date: date) -> DataFrame:
     gaps shorter, switch sources and add bars that the first attempt left out.
     """
     path = f"{lake.root}/reports/refill_plan/{run_date}"
-    if not files.exists(lake.spark, f"{path}/_SUCCESS"):
-        exports.write_csv(conform(coverage.staleness(lake.marks(coverage.BRONZE, ["cryptos"]), run_date), REFILL_PLAN), path)
+    if not files.is_complete(lake.spark, path):
+        exports.write_csv(conform(coverage.staleness(lake.marks(BRONZE, ["cryptos"]), run_date), REFILL_PLAN), path)
+        files.mark_complete(lake.spark, path)
     return exports.read_csv(lake.spark, path, REFILL_PLAN)
 
 
@@ -126,14 +142,15 @@ def refill_cryptos(lake: Lake, pages: DataFrame, trades: DataFrame, run_date: da
     """Close each crypto's gap up to the run date: from candles if it is short, from raw trades if it is long."""
     plan = plan_refill(lake, run_date)
 
-    def planned(rows: DataFrame, origin: str | None = None) -> DataFrame:
+    def with_marks(rows: DataFrame, origin: str | None = None) -> DataFrame:
         chosen = plan if origin is None else plan.where(F.col("origin") == origin)
         return lookup_join(rows, chosen.select("symbol", "mark"), ["symbol"])
 
     sources = {
-        coverage.FROM_CANDLES: feeds.decode_candles(planned(pages, coverage.FROM_CANDLES), run_date),
-        coverage.FROM_TRADES: build_bars(planned(trades, coverage.FROM_TRADES).where("time > mark"), before=run_date),
+        FROM_CANDLES: feeds.decode_candles(with_marks(pages, FROM_CANDLES), run_date),
+        FROM_TRADES: build_bars(with_marks(trades, FROM_TRADES).where("time > mark"), before=run_date),
     }
     bars = union_all(*(refine.to_bronze_bars(rows, "cryptos", origin, run_date) for origin, rows in sources.items()))
-    after_mark, stored = (planned(rows).where("datetime > mark") for rows in (bars, lake.bronze_bars(["cryptos"])))
-    return store("crypto-refill", after_mark.join(stored, ["symbol", "datetime"], "anti").select(bars.columns), lake.append_bronze_bars)
+    wanted, stored = (with_marks(rows).where("datetime > mark") for rows in (bars, lake.bronze_bars(["cryptos"])))
+    fresh = wanted.join(stored, ["symbol", "datetime"], "anti").select(bars.columns)
+    return store("crypto-refill", fresh, lake.append_bronze_bars)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.jobs import Outcome
 from wickline.operators import coverage, refine
-from wickline.operators.rows import purge
-from wickline.schemas import BRONZE_BARS, BRONZE_RATES, SILVER, empty
+from wickline.operators.coverage import BRONZE, SILVER
+from wickline.operators.rows import purge, union_all
 from wickline.scratch import materialize
+from wickline.session import concurrently
 from wickline.sources.lake import AssetTypes, Lake, split_table_name
 
 log = logging.getLogger(__name__)
@@ -36,18 +38,19 @@ def import_tables(
     bronze_rates: DataFrame | None = None,
     silver: DataFrame | None = None,
     archived_silver: DataFrame | None = None,
-    catalog: bool = True,
 ) -> Lake:
     """Start an empty lake from existing tables. Archived history stays where it is and only enters the catalog."""
-    for rows, append in ((bronze_bars, lake.append_bronze_bars), (bronze_rates, lake.append_bronze_rates), (silver, lake.append_silver)):
-        if rows is not None:
-            append(rows)
-    if catalog:
-        bars, rates, stored, archived = (
-            empty(lake.spark, schema) if rows is None else rows
-            for rows, schema in ((bronze_bars, BRONZE_BARS), (bronze_rates, BRONZE_RATES), (silver, SILVER), (archived_silver, SILVER))
-        )
-        lake.replace_gold(coverage.to_gold(coverage.lake_census(refine.from_bronze(bars, rates), stored.unionByName(archived))))
+    copies, times = [], []
+    if bronze_bars is not None:
+        copies.append(partial(lake.append_bronze_bars, bronze_bars))
+        times.append(coverage.stage_times(refine.from_bronze_bars(bronze_bars), BRONZE))
+    if bronze_rates is not None:
+        copies.append(partial(lake.append_bronze_rates, bronze_rates))
+        times.append(coverage.stage_times(refine.from_bronze_rates(bronze_rates), BRONZE))
+    if silver is not None:
+        copies.append(partial(lake.append_silver, silver))
+    times += [coverage.stage_times(rows, SILVER) for rows in (silver, archived_silver) if rows is not None]
+    concurrently(lake.spark, *copies, lambda: lake.replace_gold(coverage.to_gold(coverage.census(union_all(*times)))))
     return lake
 
 
@@ -57,7 +60,7 @@ def purge_batch(lake: Lake, table: str, audit_date: date, bar_date: date) -> Out
     Returns the repaired table. Gold should be rebuilt afterwards if the batch lay at either end of a series.
     """
     stage, asset_type = split_table_name(table)
-    if stage != coverage.SILVER:
+    if stage != SILVER:
         raise ValueError(f"{table} is not a silver table")
     batch = (F.col("audit_time") == audit_date) & (F.col("date") == bar_date)
     counts = {}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wickline.operators import catalog
 from wickline.schemas import MODEL
 from wickline.scratch import materialize
+from wickline.session import concurrently
 from wickline.sources.model_store import ModelStore
 from wickline.sources.replacement import VersionedTable
 from wickline.sources.tables import read_if_present
@@ -28,8 +29,11 @@ def register(store: ModelStore, actions: DataFrame) -> DataFrame:
 def remove(store: ModelStore, actions: DataFrame) -> None:
     """Take the files and signals of every deleted version out of the store."""
     deleted = catalog.deleted_versions(actions)
-    store.files.rewrite(lambda files: catalog.without_versions(catalog.with_versions(files), deleted))
-    store.signals.rewrite(lambda signals: catalog.without_versions(signals, deleted))
+    concurrently(
+        store.spark,
+        lambda: store.files.rewrite(lambda files: catalog.without_versions(catalog.with_versions(files), deleted)),
+        lambda: store.signals.rewrite(lambda signals: catalog.without_versions(signals, deleted)),
+    )
 
 
 def rate(store: ModelStore, actions: DataFrame) -> DataFrame:

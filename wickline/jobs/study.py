@@ -1,96 +1,91 @@
-"""Explaining each coin's next price by stock indices: the panels, and the whole study built on them."""
+"""The whole modelling study, for every coin at once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.times import Instant
+from wickline.jobs.coin_panel import COIN, Panel, Period
 from wickline.models.forest import rank_predictors
-from wickline.models.linear import fit_linear
-from wickline.models.network import Trainer
-from wickline.models.selection import FOLDS, eliminate_backward
-from wickline.operators import diagnostics, panels, quality
-from wickline.operators.bars import close_series, slice_bars
-from wickline.operators.blocks import BACKWARD, FORWARD
+from wickline.models.linear import LinearModels, fit_linear
+from wickline.models.network import NetworkModels, Trainer
+from wickline.models.selection import eliminate_backward
+from wickline.operators import diagnostics, quality
+from wickline.operators.bars import slice_bars
 from wickline.operators.layout import Layout
-from wickline.operators.rows import draw, random_split, union_all
-from wickline.schemas import BAR_CURRENCY, INTRADAY
+from wickline.operators.rows import union_all
 from wickline.scratch import materialize
+from wickline.session import concurrently
 
-COIN = ("symbol",)
-Period = tuple[Instant, Instant]
-
-# Each coin has its own predictors, so the models read them from these neutral columns.
-REGRESSION_INPUTS = ("regression_1", "regression_2", "regression_3")
-NETWORK_INPUTS = ("network_1", "network_2", "network_3", "network_4", "network_5")
+Models = LinearModels | NetworkModels
 
+FAMILIES = ("linear", "polynomial", "network")
+COIN_MODEL = [*COIN, "model"]
 
-def coin_bars(silver: DataFrame) -> DataFrame:
-    return silver.where(f"type = 'cryptos' AND base_currency = '{BAR_CURRENCY}' AND frequency = '{INTRADAY}'")
+# Each coin has its own predictors, so the models read them from these neutral columns.
+INPUTS = {
+    "regression": ("regression_1", "regression_2", "regression_3"),
+    "network": ("network_1", "network_2", "network_3", "network_4", "network_5"),
+}
 
 
-@dataclass(frozen=True)
-class Panel:
-    """One row per coin and bar, with its close and a filled close column for each index."""
+def _data_checks(coins: DataFrame, layout: Layout) -> DataFrame:
+    repeats = quality.duplicates(coins, COIN, ()).groupBy(*COIN).agg(F.count("*").alias("repeated_times"))
+    cadence = quality.cadence(coins, layout).select(*COIN, "bars", "long_gaps")
+    return materialize(cadence.join(repeats, list(COIN), "left").fillna({"repeated_times": 0}), "checks")
 
-    rows: DataFrame
-    layout: Layout
 
-    @classmethod
-    def build(cls, coins: DataFrame, macro: DataFrame, indices: Sequence[str], period: Period, labelled: bool = True) -> Panel:
-        """A labelled panel also has the next close as `label`, and a `draw` for repeatable hold-outs."""
-        coins = slice_bars(coins, *period)
-        layout = Layout.measure(coins, COIN)
-        predictors = panels.pivot_closes(slice_bars(macro, *period), indices)
-        align = partial(panels.align, predictors=predictors, fill=(FORWARD, BACKWARD), horizon=int(labelled))
-        rows = layout.apply(coins, close_series, align)
-        return cls(rows.withColumn("draw", draw(COIN)) if labelled else rows, layout)
+def _choose_predictors(panel: Panel) -> DataFrame:
+    """Per coin: the predictors that survive backward elimination, and those that a forest ranks highest."""
+    subsets = eliminate_backward(panel.rows, panel.layout, panel.features)
+    survivors = subsets.where(f"subset_size = {len(INPUTS['regression'])}")
+    ranked = rank_predictors(panel.train, panel.layout, panel.features).where(f"place <= {len(INPUTS['network'])}")
+    strongest = ranked.groupBy(*COIN).agg(F.sort_array(F.collect_list("predictor")).alias("network"))
+    choices = survivors.select(*COIN, F.split("predictors", ",").alias("regression")).join(strongest, list(COIN))
+    return materialize(choices, "choices")
 
-    def for_training(self, features: Sequence[str], test_percent: int = 30) -> Panel:
-        """The coins with enough data for these features, stored for repeated passes, with `split` and `fold`."""
-        rows = materialize(self.rows.select(*COIN, "datetime", "label", *features, "draw"), "panel")
-        trainable = materialize(panels.trainable_series(rows, COIN, ["label", *features]), "trainable")
-        rows = random_split(self.layout.attach(rows, trainable, "semi"), test_percent)
-        return replace(self, rows=rows.withColumn("fold", F.col("draw") % FOLDS))
 
-    @property
-    def train(self) -> DataFrame:
-        return self.rows.where("split = 'train'")
+def _with_inputs(panel: Panel, choices: DataFrame) -> Panel:
+    closes = F.map_from_arrays(F.lit(list(panel.features)), F.array(*panel.features))
+    inputs = {name: closes[F.col(use)[place]] for use, names in INPUTS.items() for place, name in enumerate(names)}
+    rows = panel.layout.attach(panel.rows, choices).withColumns(inputs).drop(*INPUTS, *panel.features, "fold")
+    return replace(panel, rows=materialize(rows, "inputs"), features=list(inputs))
 
 
-def _data_checks(coins: DataFrame) -> DataFrame:
-    repeats = quality.duplicates(coins, COIN, ["close"]).groupBy(*COIN).agg(F.count("*").alias("repeated_times"))
-    cadence = quality.cadence(coins, COIN).select(*COIN, "bars", "long_gaps")
-    return cadence.join(repeats, list(COIN), "left").fillna({"repeated_times": 0})
+def _fit(family: str, panel: Panel) -> Models:
+    if family == "network":
+        return Trainer(panel.train, panel.layout, INPUTS["network"]).fit()
+    return fit_linear(panel.train, panel.layout, INPUTS["regression"], degree=2 if family == "polynomial" else 1)
 
 
-def _choose_predictors(panel: Panel, features: Sequence[str]) -> DataFrame:
-    """Per coin: the three predictors that survive backward elimination, and the five that a forest ranks highest."""
-    survivors = eliminate_backward(panel.rows, panel.layout, features).where(f"subset_size = {len(REGRESSION_INPUTS)}")
-    ranked = rank_predictors(panel.train, panel.layout, features).where(f"place <= {len(NETWORK_INPUTS)}")
-    strongest = ranked.groupBy(*COIN).agg(F.sort_array(F.collect_list("predictor")).alias("network"))
-    return survivors.select(*COIN, F.split("predictors", ",").alias("regression")).join(strongest, list(COIN))
+def _predictions(fitted: Sequence[Models], panel: Panel, *kept: str) -> DataFrame:
+    scored = (
+        models.predict(panel.rows, panel.layout).withColumn("model", F.lit(family))
+        for family, models in zip(FAMILIES, fitted)
+    )
+    return union_all(*(rows.select(*COIN_MODEL, *kept, "label", "predicted") for rows in scored))
 
 
-def _with_inputs(panel: Panel, choices: DataFrame, features: Sequence[str]) -> Panel:
-    closes = F.map_from_arrays(F.lit(list(features)), F.array(*features))
-    inputs = {
-        name: closes[F.col(family)[index]]
-        for family, names in (("regression", REGRESSION_INPUTS), ("network", NETWORK_INPUTS))
-        for index, name in enumerate(names)
-    }
-    rows = panel.layout.attach(panel.rows, choices).withColumns(inputs).drop("regression", "network", *features)
-    return replace(panel, rows=materialize(rows, "inputs"))
+def _diagnose(fitted: Sequence[Models], panel: Panel) -> DataFrame:
+    """Errors on both sides of the split, tests of the hold-out errors, and which model is `chosen`."""
+    scored = materialize(_predictions(fitted, panel, "datetime", "split"), "scored")
+    errors = scored.where("split = 'test'").withColumn("error", F.expr("predicted - label"))
+    tests = diagnostics.error_tests(errors, panel.layout.within("model"))
+    tests = tests.select(*COIN_MODEL, "durbin_watson", "jarque_bera_p", "ks_statistic")
+    metrics = diagnostics.holdout_metrics(scored, COIN_MODEL).drop("train_mse", "test_mse")
+    best_first = Window.partitionBy(*COIN).orderBy(F.asc_nulls_last("test_rmse"), "model")
+    verdicts = metrics.join(tests, COIN_MODEL, "left").withColumn("chosen", F.row_number().over(best_first) == 1)
+    return materialize(verdicts, "verdicts")
 
 
-def _predictions(families: dict, rows: DataFrame, *kept: str) -> DataFrame:
-    scored = (models.predict(rows).withColumn("model", F.lit(name)) for name, models in families.items())
-    return union_all(*(part.select(*COIN, "model", "datetime", *kept, "label", "predicted") for part in scored))
+def _keep_chosen(family: str, models: Models, verdicts: DataFrame, output: str) -> Models:
+    winners = verdicts.where(F.col("chosen") & (F.col("model") == family))
+    replace(models, table=models.table.join(winners, list(COIN), "semi")).save(f"{output}/{family}")
+    return type(models).load(verdicts.sparkSession, f"{output}/{family}")
 
 
 def study_coins(
@@ -101,33 +96,22 @@ def study_coins(
     The model with the lowest hold-out error is `chosen`, saved under `output`, reloaded and tried on the
     forward period. Gives one row per coin and model; the forward figures are null for those not chosen.
     """
-    features = [panels.close_column(name) for name in indices]
-    panel = Panel.build(coins, macro, indices, training).for_training(features)
-    choices = materialize(_choose_predictors(panel, features), "choices")
-    panel = _with_inputs(panel, choices, features)
-    families = {
-        "linear": fit_linear(panel.train, panel.layout, REGRESSION_INPUTS),
-        "polynomial": fit_linear(panel.train, panel.layout, REGRESSION_INPUTS, degree=2),
-        "network": Trainer.prepare(panel.train, panel.layout, NETWORK_INPUTS).fit(),
-    }
-
-    by_model = panel.layout.within("model")
-    keys = list(by_model.keys)
-    scored = materialize(_predictions(families, panel.rows, "split"), "scored")
-    errors = scored.where("split = 'test'").withColumn("error", F.expr("predicted - label"))
-    tests = diagnostics.error_tests(errors, by_model).select(*keys, "durbin_watson", "jarque_bera_p", "ks_statistic")
-    best_first = Window.partitionBy(*COIN).orderBy(F.asc_nulls_last("test_rmse"), "model")
-    verdicts = diagnostics.holdout_metrics(scored, keys).drop("train_mse", "test_mse").join(tests, keys, "left")
-    verdicts = materialize(verdicts.withColumn("chosen", F.row_number().over(best_first) == 1), "verdicts")
-
-    for name, models in families.items():
-        winners = verdicts.where(F.col("chosen") & (F.col("model") == name))
-        replace(models, table=models.table.join(winners, list(COIN), "semi")).save(f"{output}/{name}")
-    saved = {name: type(models).load(coins.sparkSession, f"{output}/{name}") for name, models in families.items()}
-    later = _with_inputs(Panel.build(coins, macro, indices, forward), choices, features)
-    trial = diagnostics.regression_metrics(_predictions(saved, later.rows), keys)
-    trial = trial.selectExpr(*keys, "n AS forward_rows", "rmse AS forward_rmse", "wape_pct AS forward_wape_pct")
-
-    checked = _data_checks(slice_bars(coins, *training)).join(choices, list(COIN)).join(verdicts, list(COIN))
-    named = checked.withColumn("regression", F.expr("array_join(IF(model = 'network', network, regression), ',')"))
-    return named.withColumnRenamed("regression", "predictors").drop("network").join(trial, keys, "left")
+    spark = coins.sparkSession
+    panel = Panel.build(coins, macro, indices, training).for_training()
+    checks, choices, later = concurrently(
+        spark,
+        partial(_data_checks, slice_bars(coins, *training), panel.layout),
+        partial(_choose_predictors, panel),
+        partial(Panel.build, coins, macro, indices, forward),
+    )
+    panel = _with_inputs(panel, choices)
+    fits = (partial(_fit, family, panel) for family in FAMILIES)
+    later, *fitted = concurrently(spark, partial(_with_inputs, later, choices), *fits)
+    verdicts = _diagnose(fitted, panel)
+    saved = concurrently(spark, *(partial(_keep_chosen, *fit, verdicts, output) for fit in zip(FAMILIES, fitted)))
+    trial = diagnostics.regression_metrics(_predictions(saved, later), COIN_MODEL)
+    trial = trial.selectExpr(*COIN_MODEL, "n AS forward_rows", "rmse AS forward_rmse", "wape_pct AS forward_wape_pct")
+
+    names = "array_join(IF(model = 'network', network, regression), ',') AS predictors"
+    named = verdicts.join(choices, list(COIN)).selectExpr(*COIN_MODEL, names, *verdicts.drop(*COIN_MODEL).columns)
+    return checks.join(named, list(COIN)).join(trial, COIN_MODEL, "left")

@@ -15,14 +15,19 @@ from wickline.jobs import loads, promotion
 from wickline.jobs.maintenance import rebuild_gold
 from wickline.operators import coverage, refine
 from wickline.schemas import RATE_TYPES
+from wickline.session import concurrently
 from wickline.sources.lake import Lake
 
 
-def historic_backfill(lake: Lake, folders: Mapping[str, str], pages: DataFrame, start: date, end: date, run_date: date) -> DataFrame:
+def historic_backfill(
+    lake: Lake, folders: Mapping[str, str], pages: DataFrame, start: date, end: date, run_date: date
+) -> DataFrame:
     """Build a lake from a folder of bar files per asset type and from rate responses; return its census."""
-    for asset_type, folder in folders.items():
-        loads.load_bar_files(lake, folder, asset_type, run_date)
-    loads.load_historic_rates(lake, pages, start, end, run_date)
+    concurrently(
+        lake.spark,
+        lambda: loads.load_bar_files(lake, folders, run_date),
+        lambda: loads.load_historic_rates(lake, pages, start, end, run_date),
+    )
     promotion.promote_all(lake, run_date)
     return rebuild_gold(lake)
 

@@ -2,8 +2,8 @@
 
 The trees split on binned predictors, so rows that share all their bins are interchangeable. Spark reduces
 each series to one weighted point per occupied cell of that grid, and a task grows the forest on those
-points. Every row counts, yet no task holds more than `most_cells` points: a series that occupies too
-many cells gets wider bins.
+points. Every row counts, yet no task holds much more than `most_cells` points: a series that occupies
+too many cells gets wider bins.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.models.fitted import matrix, per_group, spread
 from wickline.operators.layout import By, Layout
 
+# Trees are grown together until they cover about this many points.
+POINTS_AT_ONCE = 2**15
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -31,101 +34,109 @@ class Forest:
     most_cells: int = 2**16
     seed: int = 0
 
+    def _best_splits(self, node: np.ndarray, bins: np.ndarray, weight: np.ndarray, y: np.ndarray) -> tuple:
+        """Per node: the predictor and bin after which a split removes most squared error, and how much that is."""
+        width, nodes = 2**self.bin_bits, node.max() + 1
+        places = node * width + bins
+        left_count, left_total = (
+            np.stack([np.bincount(place, amount, nodes * width).reshape(nodes, width) for place in places], 1).cumsum(2)
+            for amount in (weight, weight * y)
+        )
+        count, total = left_count[:, :1, -1:], left_total[:, :1, -1:]
+        balance = left_count * (count - left_count) * count
+        gains = (left_total * count - total * left_count) ** 2 / np.where(balance > 0, balance, np.inf)
+        # In single precision equal splits tie exactly, and the first predictor wins.
+        gains = gains.reshape(nodes, -1).astype(np.float32)
+        return *np.divmod(gains.argmax(axis=1), width), gains.max(axis=1)
+
     def grow(self, bins: np.ndarray, y: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> tuple:
         """Grow one tree per row of bootstrap weights, level by level and all together.
 
-        `y` is standardised. Returns the squared error that each tree removes with each predictor, and
-        each tree's prediction for each point.
+        `bins` has a row per predictor, and `y` is standardised. Returns the squared error that each tree
+        removes with each predictor, and each tree's prediction for each point.
         """
-        (trees, points), width, features = weights.shape, 2**self.bin_bits, len(bins)
-        removed, predictions = np.zeros((trees, features)), np.zeros(trees * points)
-        slot = np.arange(trees * points)
-        node, tree_of = slot // points, np.arange(trees)
+        removed, predictions = np.zeros((len(weights), len(bins))), np.zeros(weights.shape)
+        tree, point = np.indices(weights.shape).reshape(2, -1)
+        node, owners, least_error = tree, np.arange(len(weights)), self.least_error * weights[0].sum()
         for level in range(self.depth + 1):
-            point, weight = slot % points, weights.ravel()[slot]
-            mass = weight * y[point]
-            count, total = np.bincount(node, weight), np.bincount(node, mass)
-            predictions[slot] = (total / count)[node]
-            open_nodes = np.bincount(node, mass * y[point]) - total**2 / count > self.least_error * weights[0].sum()
-            if level == self.depth or not open_nodes.any():
+            weight, value = weights[tree, point], y[point]
+            count, total, squares = (np.bincount(node, weight * value**power) for power in range(3))
+            predictions[tree, point] = (total / count)[node]
+            growing = squares - total**2 / count > least_error
+            if level == self.depth or not growing.any():
                 break
-            drawn = open_nodes[node] & (weight > 0)
-            cell, at = (np.cumsum(open_nodes)[node[drawn]] - 1) * width, point[drawn]
             # A fresh order of predictors on each level keeps ties from always favouring the same one.
-            order, size = random.permutation(features), open_nodes.sum() * width
-            left_count, left_total = (
-                np.stack([np.bincount(cell + bins[f, at], amount, size).reshape(-1, width) for f in order], axis=1).cumsum(axis=2)
-                for amount in (weight[drawn], mass[drawn])
-            )
-            count, total, tree_of = count[open_nodes, None, None], total[open_nodes, None, None], tree_of[open_nodes]
-            balance = left_count * (count - left_count)
-            gains = np.divide((left_total * count - total * left_count) ** 2, balance * count, np.zeros_like(balance), where=balance > 0)
-            gains = gains.reshape(len(tree_of), -1).astype(np.float32)
-            best, gain = gains.argmax(axis=1), gains.max(axis=1)
-            feature, threshold = order[best // width], best % width
-            np.add.at(removed, (tree_of, feature), gain)
-            open_nodes[open_nodes] = splits = gain > 0
-            moving = open_nodes[node]
-            slot, parent = slot[moving], np.cumsum(open_nodes)[node[moving]] - 1
-            node = 2 * parent + (bins[feature[splits][parent], point[moving]] > threshold[splits][parent])
-            tree_of = np.repeat(tree_of[splits], 2)
-        return removed, predictions.reshape(trees, points)
-
-
-def _cells(rows: DataFrame, layout: Layout, features: Sequence[str], label: str, forest: Forest) -> DataFrame:
-    """Per series and occupied cell: the bin of each feature, and the label's `rows`, `mean` and `squares`."""
-    complete = rows.select(*layout.keys, *features, label).dropna(subset=[*features, label])
-    bounds = (F.expr(f"array({', '.join(f'{end}(`{name}`)' for name in features)}) AS _{end}") for end in ("min", "max"))
+            order, drawn = random.permutation(len(bins)), growing[node] & (weight > 0)
+            numbers = np.cumsum(growing) - 1
+            sample = numbers[node[drawn]], bins[order][:, point[drawn]], weight[drawn], value[drawn]
+            choice, threshold, gain = self._best_splits(*sample)
+            np.add.at(removed, (owners[growing], order[choice]), gain)
+            growing[growing] = gain > 0
+            tree, point, node = (entries[growing[node]] for entries in (tree, point, node))
+            goes_right = bins[order[choice][numbers[node]], point] > threshold[numbers[node]]
+            node, owners = 2 * (np.cumsum(growing) - 1)[node] + goes_right, np.repeat(owners[growing], 2)
+        return removed, predictions
+
+    def explain(self, bins: np.ndarray, y: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each predictor's importance, and the forest's prediction for each point of `counts` rows."""
+        random, shares, predicted = np.random.default_rng(self.seed), np.zeros(len(bins)), np.zeros(len(y))
+        at_once = max(1, POINTS_AT_ONCE // len(y))
+        for first in range(0, self.trees, at_once):
+            weights = random.multinomial(counts.sum(), counts / counts.sum(), min(at_once, self.trees - first))
+            removed, predictions = self.grow(bins, y, weights.astype(float), random)
+            shares += (removed / removed.sum(axis=1, keepdims=True).clip(1e-300)).sum(axis=0)
+            predicted += predictions.sum(axis=0)
+        return shares / (shares.sum() or 1), predicted / self.trees
+
+
+def _binned(rows: DataFrame, layout: Layout, features: Sequence[str], forest: Forest) -> DataFrame:
+    """The rows with each feature replaced by the number of its bin."""
+    bounds = (F.array(*map(end, features)).alias(name) for name, end in (("_low", F.min), ("_high", F.max)))
     width = 2**forest.bin_bits
-    bins = (
-        f"int(least(coalesce(try_divide(`{name}` - _min[{i}], _max[{i}] - _min[{i}]), 0) * {width}, {width - 1})) AS `{name}`"
-        for i, name in enumerate(features)
-    )
-    binned = layout.attach(complete, complete.groupBy(*layout.keys).agg(*bounds)).selectExpr(*layout.keys, *bins, f"`{label}`")
+    shares = {name: f"try_divide(`{name}` - _low[{i}], _high[{i}] - _low[{i}])" for i, name in enumerate(features)}
+    bins = {name: F.expr(f"int(least({share} * {width}, {width - 1}))") for name, share in shares.items()}
+    binned = layout.attach(rows, rows.groupBy(*layout.keys).agg(*bounds)).withColumns(bins)
 
     # Dropping `enough` bits leaves so few cells that any series fits; most need to drop none.
     enough = max(0, forest.bin_bits - (forest.most_cells.bit_length() - 1) // len(features))
-    if layout.longest > forest.most_cells and enough:
-        fitting = (
-            F.when(F.approx_count_distinct(F.xxhash64(*(F.shiftright(name, bits) for name in features))) <= forest.most_cells, bits)
-            for bits in range(enough)
-        )
-        widths = binned.groupBy(*layout.keys).agg(F.coalesce(*fitting, F.lit(enough)).alias("_dropped"))
-        binned = layout.attach(binned, widths).withColumns({name: F.expr(f"shiftright(`{name}`, _dropped)") for name in features})
-    return binned.groupBy(*layout.keys, *features).agg(
-        F.count("*").alias("rows"), F.avg(label).alias("mean"), (F.var_pop(label) * F.count("*")).alias("squares")
-    )
+    if layout.longest <= forest.most_cells or not enough:
+        return binned
+
+    def fits_without(bits: int) -> Column:
+        cell = F.xxhash64(*(F.shiftright(name, bits) for name in features))
+        return F.when(F.approx_count_distinct(cell) <= forest.most_cells, bits)
 
+    fewest = F.coalesce(*map(fits_without, range(enough)), F.lit(enough)).alias("_dropped")
+    widened = {name: F.expr(f"shiftright(`{name}`, _dropped)") for name in features}
+    return layout.attach(binned, binned.groupBy(*layout.keys).agg(fewest)).withColumns(widened)
 
-def rank_predictors(rows: DataFrame, by: By, features: Sequence[str], label: str = "label", forest: Forest = Forest()) -> DataFrame:
-    """One row per series and predictor: its `importance` and `place`, with the series' `n` and the forest's `train_r2`.
+
+def rank_predictors(
+    rows: DataFrame, by: By, features: Sequence[str], label: str = "label", forest: Forest = Forest()
+) -> DataFrame:
+    """One row per series and predictor: `importance` and `place`, with the series' `n` and the forest's `train_r2`.
 
     Importance is the predictor's share of the squared error that a tree removes, averaged over the trees.
     """
     layout = Layout.of(rows, by)
 
-    def rank(group: pa.Table) -> Iterator[dict]:
-        group = group.sort_by([(name, "ascending") for name in features])
-        bins = matrix(group, features).T.astype(np.intp)
-        counts, means, squares = matrix(group, ["rows", "mean", "squares"]).T
-        n, centred = int(counts.sum()), means - np.average(means, weights=counts)
-        variance = (squares.sum() + counts @ centred**2) / n
-        if not variance > 0:
-            return
-        # Single precision hides the order in which Spark summed, so reruns grow the same trees.
-        y = (centred / np.sqrt(variance)).astype(np.float32).astype(float)
-        random, shares, predicted = np.random.default_rng(forest.seed), np.zeros(len(features)), np.zeros(len(y))
-        at_once = max(1, 2**16 // len(y))
-        for first in range(0, forest.trees, at_once):
-            weights = random.multinomial(n, counts / n, min(at_once, forest.trees - first)).astype(float)
-            removed, predictions = forest.grow(bins, y, weights, random)
-            shares += (removed / removed.sum(axis=1, keepdims=True).clip(1e-300)).sum(axis=0)
-            predicted += predictions.sum(axis=0) / forest.trees
-        r2 = 1 - (squares.sum() / variance + counts @ (y - predicted) ** 2) / n
-        for name, share in zip(features, shares):
-            yield {"predictor": name, "n": n, "importance": share / (shares.sum() or 1), "train_r2": r2}
+    def rank(cells: pa.Table) -> Iterator[dict]:
+        cells = cells.sort_by([(name, "ascending") for name in features])
+        counts, means, variances = (cells[name].to_numpy() for name in ("_rows", "_mean", "_variance"))
+        centred = means - np.average(means, weights=counts)
+        variance = np.average(variances + centred**2, weights=counts)
+        if variance > 0:
+            # Single precision hides the order in which Spark summed, so reruns grow the same trees.
+            y = (centred / np.sqrt(variance)).astype(np.float32).astype(float)
+            importances, predicted = forest.explain(matrix(cells, features).T.astype(np.intp), y, counts)
+            r2 = 1 - np.average(variances / variance + (y - predicted) ** 2, weights=counts)
+            for name, importance in zip(features, importances):
+                yield {"predictor": name, "n": counts.sum(), "importance": importance, "train_r2": r2}
 
-    cells = spread(_cells(rows, layout, features, label, forest), layout.keys)
-    ranked = per_group(cells, layout.keys, rank, "predictor string, n bigint, importance double, train_r2 double")
+    complete = rows.select(*layout.keys, *features, label).dropna(subset=[*features, label])
+    cells = _binned(complete, layout, features, forest).groupBy(*layout.keys, *features)
+    cells = cells.agg(F.count("*").alias("_rows"), F.avg(label).alias("_mean"), F.var_pop(label).alias("_variance"))
+    schema = "predictor string, n bigint, importance double, train_r2 double"
+    ranked = per_group(spread(cells, layout.keys), layout.keys, rank, schema)
     place = F.row_number().over(Window.partitionBy(*layout.keys).orderBy(F.desc("importance"), "predictor"))
     return ranked.select(*layout.keys, "predictor", "n", "importance", place.alias("place"), "train_r2")

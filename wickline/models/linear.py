@@ -118,9 +118,10 @@ class LinearModels(FittedModels):
     def _imperfect(self) -> DataFrame:
         return self.table.where(f"squared_error > {PERFECT_FIT} * squared_spread AND n > size(coefficients)")
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, by: By | None = None) -> DataFrame:
         """Add `predicted` to the rows of the series that have a model; null where a feature is null."""
-        return lookup_join(rows, self.table, self.keys).select(*rows.columns, F.expr(self._prediction()).alias("predicted"))
+        joined = lookup_join(rows, self.table, by or self.keys)
+        return joined.select(*rows.columns, F.expr(self._prediction()).alias("predicted"))
 
     def residuals(self, rows: DataFrame, label: str = "label") -> DataFrame:
         """Add `fitted`, `leverage` and the `studentized` residual to the training rows of imperfect fits."""

@@ -29,6 +29,10 @@ from wickline.scratch import materialize
 
 # Hidden layer sizes that the search tries, smallest first.
 SHAPES = ("4,4,4", "8,7,4", "10,8,5", "20,13,10")
+
+# How much of Adam's two running means survives a step, and over how many steps its rate warms up.
+MOMENTUM_DECAY, ENERGY_DECAY, WARM_UP_STEPS = 0.9, 0.99, 10
+
 _NO_FOLD = -1
 
 
@@ -43,6 +47,31 @@ def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
     return [part.reshape(len(weights), *shape) for part, shape in zip(parts, shapes)]
 
 
+def _gradient(layers: Sequence[np.ndarray], x: np.ndarray, y: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Backpropagation for stacked networks; `shares` weighs each point for each network."""
+    inputs = [x]
+    for layer in layers[:-1]:
+        inputs.append(np.maximum(inputs[-1] @ layer[:, :-1] + layer[:, -1:], 0))
+    error = (inputs[-1] @ layers[-1][:, :-1] + layers[-1][:, -1:] - y[:, None]) * shares[:, :, None]
+    slopes = []
+    for layer, values in zip(reversed(layers), reversed(inputs)):
+        slopes += [np.einsum("npo->no", error), (values.mT @ error).reshape(len(shares), -1)]
+        if values is not x:
+            error = error @ layer[:, :-1].mT * (values > 0)
+    return np.concatenate(slopes[::-1], axis=1)
+
+
+def _output(network: dict, inputs: np.ndarray) -> np.ndarray:
+    """A stored network's predictions. Unlike matrix products, sums taken term by term treat all rows alike."""
+    means, deviations = np.array(network["means"]), np.array(network["deviations"], float)
+    values = (inputs - means[:-1]) / np.nan_to_num(deviations[:-1], nan=np.inf)
+    layers = _layers(np.array([network["weights"]]), _sizes(inputs.shape[1], network["layers"]))
+    for depth, (layer,) in enumerate(layers):
+        values = np.maximum(values, 0) if depth else values
+        values = sum((value[:, None] * row for value, row in zip(values.T, layer)), layer[-1])
+    return values[:, 0] * np.nan_to_num(deviations[-1]) + means[-1]
+
+
 @dataclass(frozen=True)
 class Training:
     """A series gets as many passes over its points as it takes to make `steps` steps, within the limits."""
@@ -61,31 +90,28 @@ class Training:
         layers = (np.append(random.normal(0, math.sqrt(1 / a), a * b), np.full(b, 0.1)) for a, b in pairwise(sizes))
         return np.concatenate(list(layers))
 
-    def descend(
-        self, weights: np.ndarray, sizes: Sequence[int], x: np.ndarray, y: np.ndarray, shares: np.ndarray, leg: int, legs: int
-    ) -> None:
-        """Train stacked networks in place for one of `legs` parts of the schedule; `shares` weighs points per network."""
-        batches = math.ceil(len(y) / self.batch_points)
+    def schedule(self, points: int, leg: int, legs: int) -> list[tuple[np.ndarray, float]]:
+        """The points and learning rate of each step in one of `legs` parts. The rate fades over the second half."""
+        batches = math.ceil(points / self.batch_points)
         passes = max(1, min(self.most_passes // legs, max(self.least_passes // legs, math.ceil(self.steps / batches))))
         random = np.random.default_rng([self.seed, leg])
-        schedule = [batch for _ in range(passes) for batch in np.array_split(random.permutation(len(y)), batches)]
-        gradient, momentum, energy = (np.zeros_like(weights) for _ in range(3))
-        layers, slopes = _layers(weights, sizes), _layers(gradient, sizes)
-        for step, batch in enumerate(schedule, start=1):
-            inputs = [x[batch]]
-            for layer in layers[:-1]:
-                inputs.append(np.maximum(inputs[-1] @ layer[:, :-1] + layer[:, -1:], 0))
-            error = (inputs[-1] @ layers[-1][:, :-1] + layers[-1][:, -1:] - y[batch, None]) * shares[:, batch, None]
-            for depth in reversed(range(len(layers))):
-                slopes[depth][:, :-1] = inputs[depth].mT @ error
-                slopes[depth][:, -1] = np.einsum("nbo->no", error)
-                if depth:
-                    error = error @ layers[depth][:, :-1].mT * (inputs[depth] > 0)
-            momentum += 0.1 * (gradient - momentum)
-            energy += 0.01 * (gradient * gradient - energy)
-            progress = (leg + (step - 1) / len(schedule)) / legs
-            rate = self.learning_rate * min(1, step / 10, 2 * (1 - progress)) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            weights -= rate * momentum / (np.sqrt(energy) + 1e-8)
+        steps = [batch for _ in range(passes) for batch in np.array_split(random.permutation(points), batches)]
+        fading = (2 * (1 - (leg + step / len(steps)) / legs) for step in range(len(steps)))
+        rates = (self.learning_rate * min(1, fade, step / WARM_UP_STEPS) for step, fade in enumerate(fading, start=1))
+        return list(zip(steps, rates))
+
+
+def _descend(
+    weights: np.ndarray, sizes: Sequence[int], x: np.ndarray, y: np.ndarray, shares: np.ndarray, schedule: Sequence
+) -> None:
+    """Train stacked networks in place (Kingma and Ba 2015)."""
+    layers, momentum, energy = _layers(weights, sizes), np.zeros_like(weights), np.zeros_like(weights)
+    for step, (batch, rate) in enumerate(schedule, start=1):
+        gradient = _gradient(layers, x[batch], y[batch], shares[:, batch])
+        momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
+        energy += (1 - ENERGY_DECAY) * (gradient * gradient - energy)
+        unbiased_rate = rate * math.sqrt(1 - ENERGY_DECAY**step) / (1 - MOMENTUM_DECAY**step)
+        weights -= unbiased_rate * momentum / (np.sqrt(energy) + 1e-8)
 
 
 def _by_shard(
@@ -102,59 +128,50 @@ class NetworkModels(FittedModels):
     """Each row holds `layers`, the flat `weights`, and the training `means` and `deviations` (label last)."""
 
     def predict(self, rows: DataFrame, by: By | None = None) -> DataFrame:
-        """Add `layers` and `predicted` to the rows of the series that have a network; null where a feature is null."""
+        """Add `layers` and `predicted` to the rows of the series that have a network; null where a feature is null.
+
+        Equal features give bit-equal predictions, so a rule that compares predictions sees no false rises.
+        """
         features, columns = self.features, rows.columns
 
         def score(shard: pa.Table, networks: pa.Table) -> pa.Table:
-            # Scoring distinct inputs term by term gives equal inputs bit-equal outputs, which matrix products do not.
-            inputs, back = np.unique(matrix(shard, features), axis=0, return_inverse=True)
-            predictions = [np.empty(0)]
-            for network in networks.to_pylist():
-                means, deviations = np.array(network["means"]), np.array(network["deviations"], float)
-                values = (inputs - means[:-1]) / np.nan_to_num(deviations[:-1], nan=np.inf)
-                for depth, (layer,) in enumerate(_layers(np.array([network["weights"]]), _sizes(len(features), network["layers"]))):
-                    values = np.maximum(values, 0) if depth else values
-                    values = sum((value[:, None] * row for value, row in zip(values.T, layer)), layer[-1])
-                predictions.append(values[back, 0] * np.nan_to_num(deviations[-1]) + means[-1])
-            network_of, row_of = np.divmod(np.arange(networks.num_rows * shard.num_rows), max(shard.num_rows, 1))
+            chunks = np.array_split(matrix(shard, features), 1 + shard.num_rows // 2000)
+            predictions = [_output(network, chunk) for network in networks.to_pylist() for chunk in chunks]
+            network_of, row_of = np.indices([networks.num_rows, shard.num_rows]).reshape(2, -1)
             scored = shard.select(columns).take(row_of).append_column("layers", networks["layers"].take(network_of))
-            return scored.append_column("predicted", pa.array(np.concatenate(predictions), from_pandas=True))
+            return scored.append_column("predicted", pa.array(np.concatenate([[], *predictions]), from_pandas=True))
 
         schema = extended(rows, {"layers": "string", "predicted": "double"})
         return _by_shard(rows, self.table, Layout.of(rows, by or self.keys), score, schema)
 
 
-@dataclass(frozen=True)
 class Trainer:
-    """The training rows of every series, prepared once for any number of fits."""
-
-    rows: DataFrame
-    layout: Layout
-    features: Sequence[str]
-    label: str
-    training: Training
-    scales: DataFrame
-    points: DataFrame
-    shards: Layout
-
-    @classmethod
-    def prepare(cls, train: DataFrame, by: By, features: Sequence[str], label: str = "label", training: Training = Training()) -> Trainer:
-        """A `fold` column, numbered from 0, is only needed for `search`."""
-        layout, columns = Layout.of(train, by), [*features, label]
+    """The training rows of every series, prepared once for any number of fits.
+
+    A `fold` column, numbered from 0, is only needed for `search`.
+    """
+
+    def __init__(
+        self, train: DataFrame, by: By, features: Sequence[str], label: str = "label", training: Training = Training()
+    ):
+        self.layout, self.features, self.label, self.training = Layout.of(train, by), list(features), label, training
+        self.keys, columns = list(self.layout.keys), [*features, label]
         fold = F.col("fold") if "fold" in train.columns else F.lit(0).alias("fold")
-        rows = train.select(*layout.keys, fold, *columns).dropna(subset=columns)
-        scales = materialize(moments(rows, layout.keys, columns), "network-scales")
-        merged = rows.groupBy(*layout.keys, "fold", *features).agg(F.avg(label).alias(label), F.count("*").alias("_rows"))
+        self.rows = train.select(*self.keys, fold, *columns).dropna(subset=columns)
+        self.scales = materialize(moments(self.rows, self.keys, columns), "network-scales")
+
+        alike = self.rows.groupBy(*self.keys, "fold", *features)
+        merged = self.layout.attach(alike.agg(F.avg(label).alias(label), F.count("*").alias("_rows")), self.scales)
         # Single precision hides the order in which Spark summed, so reruns train the same networks.
         scores = (f"float(coalesce({score}, 0)) AS `{name}`" for name, score in zip(columns, standard_scores(columns)))
-        points = layout.attach(merged, scales).selectExpr(*layout.keys, "fold", *scores, "_rows")
-        if layout.longest <= training.shard_points and layout.all_short:
-            return cls(rows, layout, features, label, training, scales, points, layout)
-        points = materialize(points, "network-points")
-        return cls(rows, layout, features, label, training, scales, points, Layout.measure(points, layout.keys, training.shard_points))
+        self.points, self.shards = merged.selectExpr(*self.keys, "fold", *scores, "_rows"), self.layout
+        if self.layout.longest > training.shard_points or not self.layout.all_short:
+            self.points = materialize(self.points, "network-points")
+            self.shards = Layout.measure(self.points, self.keys, training.shard_points)
 
-    def _train_leg(self, points: DataFrame, networks: DataFrame, leg: int, legs: int) -> DataFrame:
-        features, label, training = list(self.features), self.label, self.training
+    def _train_leg(self, points: DataFrame, networks: DataFrame, leg: int = 0, legs: int = 1) -> DataFrame:
+        """Advance each network on each shard; `seen` counts the rows behind that copy."""
+        features, label, training = self.features, self.label, self.training
 
         def train(shard: pa.Table, started: pa.Table) -> pa.Table:
             started = started.drop_columns(SALT).sort_by([("layers", "ascending"), ("fold", "ascending")])
@@ -164,47 +181,49 @@ class Trainer:
             trained = []
             for layers, alike in groupby(started.to_pylist() if len(y) else (), itemgetter("layers")):
                 alike, sizes = list(alike), _sizes(len(features), layers)
-                weights = np.array([network["weights"] or training.first_weights(sizes) for network in alike], np.float32)
-                shares = np.array([counts * (fold != network["fold"]) for network in alike])
-                training.descend(weights, sizes, x, y, shares / counts.mean(), leg, legs)
-                trained += [network | {"weights": row, "rows": float(seen)} for network, row, seen in zip(alike, weights, shares.sum(axis=1))]
+                weights = np.array([net["weights"] or training.first_weights(sizes) for net in alike], np.float32)
+                shares = np.array([counts * (fold != net["fold"]) for net in alike])
+                _descend(weights, sizes, x, y, shares / counts.mean(), training.schedule(len(y), leg, legs))
+                for net, learned, seen in zip(alike, weights, shares.sum(axis=1, dtype=float)):
+                    trained.append(net | {"weights": learned, "seen": seen})
             return pa.Table.from_pylist(trained, started.schema)
 
         return _by_shard(points, networks, self.shards, train, extended(networks, {}))
 
     def _train_sharded(self, points: DataFrame, networks: DataFrame) -> DataFrame:
         """Train a copy of each network on every shard, and at each stop replace the copies by their weighted mean."""
-        identity = networks.drop("weights", "rows").columns
+        identity = [*self.keys, "layers", "fold"]
         for leg in range(self.training.stops):
             copies = self._train_leg(points, networks, leg, self.training.stops)
-            weights = copies.selectExpr(*identity, "`rows`", "posexplode(weights)").groupBy(*identity, "pos")
-            means = weights.agg(F.expr("float(try_divide(sum(col * `rows`), sum(`rows`))) AS weight"))
+            weights = copies.selectExpr(*identity, "seen", "posexplode(weights)").groupBy(*identity, "pos")
+            means = weights.agg(F.expr("float(try_divide(sum(col * seen), sum(seen))) AS weight"))
             vectors = F.expr("sort_array(collect_list(struct(pos, weight))).weight AS weights")
-            networks = materialize(means.groupBy(*identity).agg(vectors, F.expr("0D AS `rows`")), "network-weights")
+            networks = materialize(means.groupBy(*identity).agg(vectors, F.expr("0D AS seen")), "network-weights")
         return networks
 
     def _train(self, wanted: DataFrame) -> DataFrame:
         """Train a network for each row of (keys, layers, fold), on the points outside that fold."""
-        untrained = wanted.selectExpr("*", "CAST(NULL AS array<float>) AS weights", "0D AS `rows`")
+        blank = wanted.selectExpr(*self.keys, "layers", "fold", "CAST(NULL AS array<float>) AS weights", "0D AS seen")
         trained = [
-            self._train_leg(points, networks, 0, 1) if layout.all_short else self._train_sharded(points, networks)
-            for (points, layout), (networks, _) in zip(self.shards.parts(self.points), self.shards.parts(untrained))
+            self._train_leg(points, networks) if layout.all_short else self._train_sharded(points, networks)
+            for (points, layout), (networks, _) in zip(self.shards.parts(self.points), self.shards.parts(blank))
         ]
-        return materialize(union_all(*trained).drop("rows").join(self.scales, list(self.layout.keys)), "networks")
+        return materialize(union_all(*trained).drop("seen").join(self.scales, self.keys), "networks")
 
     def fit(self, layers: str | DataFrame = SHAPES[-1]) -> NetworkModels:
         """Train on all rows: one shape for every series, or each series' own from a table of (keys, layers)."""
-        keys = self.layout.keys
         shapes = self.scales.withColumn("layers", F.lit(layers)) if isinstance(layers, str) else layers
-        return NetworkModels(self._train(shapes.select(*keys, "layers", F.lit(_NO_FOLD).alias("fold"))).drop("fold"), keys, self.features)
+        networks = self._train(shapes.withColumn("fold", F.lit(_NO_FOLD)))
+        return NetworkModels(networks.drop("fold"), self.keys, self.features)
 
     def search(self, shapes: Sequence[str] = SHAPES, folds: int = FOLDS) -> DataFrame:
-        """Cross-validate shapes: per series and `layers`, `cv_r2` and whether it is `chosen`. Ties go to the earlier shape."""
-        keys, by_fold = self.layout.keys, self.layout.within("fold")
-        wanted = self.scales.select(*keys, F.explode(F.lit(list(shapes))).alias("layers"))
+        """Cross-validate: per series and `layers`, `cv_r2` and whether it is `chosen`. Ties go to the earlier shape."""
+        by_fold, candidates = self.layout.within("fold"), F.lit(list(shapes))
+        wanted = self.scales.withColumn("layers", F.explode(candidates))
         networks = self._train(wanted.withColumn("fold", F.explode(F.lit(list(range(folds))))))
         scored = NetworkModels(networks, by_fold.keys, self.features).predict(self.rows, by_fold)
-        scores = regression_metrics(scored, [*by_fold.keys, "layers"], self.label).groupBy(*keys, "layers")
+        scores = regression_metrics(scored, [*by_fold.keys, "layers"], self.label).groupBy(*self.keys, "layers")
         scores = scores.agg(F.sum("n").alias("train_rows"), F.avg("r2").alias("cv_r2"))
-        best_first = Window.partitionBy(*keys).orderBy(F.desc("cv_r2"), F.array_position(F.lit(list(shapes)), F.col("layers")))
-        return materialize(scores.withColumn("chosen", F.row_number().over(best_first) == 1), "network-search")
+        best_first = F.desc("cv_r2"), F.array_position(candidates, F.col("layers"))
+        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*best_first))
+        return materialize(scores.withColumn("chosen", place == 1), "network-search")

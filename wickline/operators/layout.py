@@ -174,11 +174,11 @@ def _fits_broadcast(lookup: DataFrame) -> bool:
     return estimated_bytes <= BROADCAST_BYTES or lookup.count() <= BROADCAST_ROWS
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, by: By, how: str = "inner") -> DataFrame:
     """Join a narrow table with a few rows per key to a large one in which any key may be hot.
 
     The lookup is broadcast if its size allows. Beyond that, hot keys are found and salted.
     """
     if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return Layout.measure(rows, keys).salted_join(rows, lookup, how)
+        return rows.join(F.broadcast(lookup), list(by.keys if isinstance(by, Layout) else by), how)
+    return Layout.of(rows, by).salted_join(rows, lookup, how)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.jobs import loads, maintenance, promotion, workflows
+from wickline.jobs.coin_panel import coin_bars
 from wickline.jobs.reader import read_bars
 from wickline.operators import coverage, refine
 from wickline.operators.calendars import monthly_inventory
 from wickline.plans.settings import RATE_HISTORY, RUN_DATE
-from wickline.schemas import AMOUNTS, BAR_CURRENCY, BAR_TYPES, INTRADAY, RATE_TYPES, SERIES, SILVER
+from wickline.schemas import AMOUNTS, BAR_TYPES, INTRADAY, RATE_TYPES, SERIES, SILVER
 from wickline.scratch import scratch_path
 from wickline.sources.bar_files import land_lines
 from wickline.sources.exports import write_snapshot
@@ -34,7 +35,7 @@ def _landed_files(spark: SparkSession, tables: str, asset_type: str) -> str:
 
 def _load_files(spark: SparkSession, tables: str, asset_type: str) -> DataFrame:
     lake = _lake(spark)
-    loads.load_bar_files(lake, _landed_files(spark, tables, asset_type), asset_type, RUN_DATE)
+    loads.load_bar_files(lake, {asset_type: _landed_files(spark, tables, asset_type)}, RUN_DATE)
     return lake.bronze_bars().drop("asset_type")
 
 
@@ -99,7 +100,7 @@ def crypto_gap_refill(spark: SparkSession, tables: str) -> DataFrame:
 
 def promote_latest_load(spark: SparkSession, tables: str) -> DataFrame:
     """Copy the newest crypto load and the newest index load to silver and read them back."""
-    lake = maintenance.import_tables(_lake(spark), bronze_bars=read_table(spark, tables, "bronze_bars"), catalog=False)
+    lake = maintenance.import_tables(_lake(spark), bronze_bars=read_table(spark, tables, "bronze_bars"))
     promotion.promote_newest_load(lake, RUN_DATE)
     return lake.silver()
 
@@ -127,7 +128,7 @@ def gold_coverage_rebuild(spark: SparkSession, tables: str) -> DataFrame:
 def silver_batch_purge(spark: SparkSession, tables: str) -> DataFrame:
     """The crypto table after removing the bars of 2024-03-31 that were stored again on 2024-09-21."""
     cryptos = read_table(spark, tables, "silver_bars").where("type = 'cryptos'")
-    lake = maintenance.import_tables(_lake(spark), silver=cryptos, catalog=False)
+    lake = maintenance.import_tables(_lake(spark), silver=cryptos)
     return maintenance.purge_batch(lake, "silver_t_cryptos", audit_date=date(2024, 9, 21), bar_date=date(2024, 3, 31)).rows
 
 
@@ -139,8 +140,7 @@ def historic_backfill_workflow(spark: SparkSession, tables: str) -> DataFrame:
 
 def crypto_daily_workflow(spark: SparkSession, tables: str) -> DataFrame:
     """The daily crypto run; each symbol's span, row count and added rows in bronze and silver."""
-    silver = read_table(spark, tables, "silver_bars")
-    silver = silver.where(f"type = 'cryptos' AND base_currency = '{BAR_CURRENCY}' AND frequency = '{INTRADAY}'")
+    silver = coin_bars(read_table(spark, tables, "silver_bars"))
     lake = maintenance.import_tables(_lake(spark), bronze_bars=_bronze_cryptos(spark, tables), silver=silver)
     pages, trades = (read_table(spark, tables, name) for name in ("feed_pages", "trades"))
     return workflows.daily_cryptos(lake, pages, trades, RUN_DATE).select("stage", "symbol", *_SPAN_AND_COUNTS)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.jobs.study import COIN, Panel, Period, coin_bars, study_coins
+from wickline.jobs.coin_panel import COIN, Panel, coin_bars
+from wickline.jobs.study import study_coins
 from wickline.models.forest import rank_predictors
 from wickline.models.linear import LinearModels, fit_linear
 from wickline.models.network import NetworkModels, Trainer
@@ -19,10 +20,9 @@ from wickline.operators.rows import random_split, top_k
 from wickline.plans.settings import (
     EVALUATION_PERIOD,
     FORWARD_PERIOD,
-    INDEX_CLOSES,
     INDICES,
-    LINEAR_FEATURES,
-    NETWORK_FEATURES,
+    LINEAR_INDICES,
+    NETWORK_INDICES,
     TRAINING_PERIOD,
 )
 from wickline.scratch import materialize, scratch_path
@@ -30,62 +30,60 @@ from wickline.sources import exports
 from wickline.sources.tables import read_table
 
 
-def _inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+def _bars(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     return coin_bars(read_table(spark, tables, "silver_bars")), read_table(spark, tables, "macro_bars")
 
 
-def _panel(spark: SparkSession, tables: str) -> Panel:
-    return Panel.build(*_inputs(spark, tables), INDICES, TRAINING_PERIOD)
-
-
-def _scoring_panel(spark: SparkSession, tables: str, period: Period, features: Sequence[str]) -> Panel:
-    panel = Panel.build(*_inputs(spark, tables), INDICES, period, labelled=False)
-    return Panel(panel.rows.select(*COIN, "datetime", "close", *features), panel.layout)
+def _panel(spark: SparkSession, tables: str, indices: Sequence[str] = INDICES) -> Panel:
+    return Panel.build(*_bars(spark, tables), indices, TRAINING_PERIOD)
 
 
 def training_panel(spark: SparkSession, tables: str) -> DataFrame:
     """Seven index closes on every coin's bar times, with the next close as label and a draw for hold-outs."""
-    return _panel(spark, tables).rows.select(*COIN, "datetime", "label", *INDEX_CLOSES, "draw")
+    panel = _panel(spark, tables)
+    return panel.rows.select(*COIN, "datetime", "label", *panel.features, "draw")
 
 
 def holdout_standardize(spark: SparkSession, tables: str) -> DataFrame:
-    """Split each panel 70/30 and standardise three predictors with statistics of the training rows, which are saved."""
-    rows = materialize(random_split(training_panel(spark, tables)).select(*COIN, "datetime", "split", *LINEAR_FEATURES), "panel")
-    scalers = fit_scalers(rows.where("split = 'train'"), COIN, LINEAR_FEATURES)
+    """Split each panel 70/30 and standardise three predictors with the saved statistics of the training rows."""
+    panel = _panel(spark, tables, LINEAR_INDICES)
+    rows = materialize(random_split(panel.rows).select(*COIN, "datetime", "split", *panel.features), "panel")
+    scalers = fit_scalers(rows.where("split = 'train'"), COIN, panel.features)
     scalers.save(scratch_path(spark, "scalers"))
-    return scalers.transform(rows, [name.replace("_close", "_z") for name in LINEAR_FEATURES]).drop(*LINEAR_FEATURES)
+    return scalers.transform(rows, [f"{name.lower()}_z" for name in LINEAR_INDICES]).drop(*panel.features)
 
 
 def panel_correlations(spark: SparkSession, tables: str) -> DataFrame:
     """Correlations among each panel's label and predictors, which reveal collinearity."""
-    return association.correlations(training_panel(spark, tables), COIN, ["label", *INDEX_CLOSES])
+    panel = _panel(spark, tables)
+    return association.correlations(panel.rows, COIN, ["label", *panel.features])
 
 
 def hex_density(spark: SparkSession, tables: str) -> DataFrame:
     """Counts per hexagonal cell of each coin's price against each linear predictor."""
-    panel = _panel(spark, tables)
-    points = panel.rows.unpivot([*COIN, "label"], list(LINEAR_FEATURES), "predictor", "value")
+    panel = _panel(spark, tables, LINEAR_INDICES)
+    points = panel.rows.unpivot([*COIN, "label"], panel.features, "predictor", "value")
     return association.hex_counts(points, panel.layout.within("predictor"), "value", "label")
 
 
 def backward_selection(spark: SparkSession, tables: str) -> DataFrame:
     """Each coin's best one to six predictors by backward elimination, ranked on the hold-out."""
-    panel = _panel(spark, tables).for_training(INDEX_CLOSES)
-    return eliminate_backward(panel.rows, panel.layout, INDEX_CLOSES)
+    panel = _panel(spark, tables).for_training()
+    return eliminate_backward(panel.rows, panel.layout, panel.features)
 
 
 def forest_importance(spark: SparkSession, tables: str) -> DataFrame:
     """The seven predictors of each coin ranked by random-forest importance."""
-    panel = _panel(spark, tables).for_training(INDEX_CLOSES)
-    return rank_predictors(panel.rows, panel.layout, INDEX_CLOSES)
+    panel = _panel(spark, tables).for_training()
+    return rank_predictors(panel.rows, panel.layout, panel.features)
 
 
 def linear_price_model(spark: SparkSession, tables: str) -> DataFrame:
     """Fit and save a linear model per coin; its coefficients and its errors on both sides of the split."""
-    panel = _panel(spark, tables).for_training(LINEAR_FEATURES)
-    models = fit_linear(panel.train, panel.layout, LINEAR_FEATURES)
+    panel = _panel(spark, tables, LINEAR_INDICES).for_training()
+    models = fit_linear(panel.train, panel.layout, panel.features)
     models.save(scratch_path(spark, "linear"))
-    names = ("intercept", *(name.replace("_close", "_coef") for name in LINEAR_FEATURES))
+    names = ("intercept", *(f"{name.lower()}_coef" for name in LINEAR_INDICES))
     coefficients = (F.col("coefficients")[index].alias(name) for index, name in enumerate(names))
     errors = (f"{side}_{name}" for side in ("train", "test") for name in ("mse", "rmse", "r2"))
     metrics = diagnostics.holdout_metrics(models.predict(panel.rows), COIN)
@@ -94,72 +92,72 @@ def linear_price_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def polynomial_price_model(spark: SparkSession, tables: str) -> DataFrame:
     """Fit a quadratic model per coin on an 80/20 split; its errors and their autocorrelation."""
-    panel = _panel(spark, tables).for_training(LINEAR_FEATURES, test_percent=20)
-    scored = fit_linear(panel.train, panel.layout, LINEAR_FEATURES, degree=2).predict(panel.rows)
+    panel = _panel(spark, tables, LINEAR_INDICES).for_training(test_percent=20)
+    scored = fit_linear(panel.train, panel.layout, panel.features, degree=2).predict(panel.rows)
     errors = scored.where("split = 'test'").withColumn("error", F.expr("predicted - label"))
-    figures = diagnostics.holdout_metrics(scored, COIN).join(diagnostics.durbin_watson(errors, panel.layout), list(COIN), "left")
-    return figures.selectExpr(
-        *COIN, "train_rows", "test_rows", "train_r2", "test_mse", "test_rmse", "test_r2", "durbin_watson AS test_durbin_watson"
-    )
+    tests = diagnostics.durbin_watson(errors, panel.layout).withColumnRenamed("durbin_watson", "test_durbin_watson")
+    figures = ("train_rows", "test_rows", "train_r2", "test_mse", "test_rmse", "test_r2")
+    return diagnostics.holdout_metrics(scored, COIN).select(*COIN, *figures).join(tests, list(COIN), "left")
 
 
 def ols_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The regression table of each coin's linear model, fitted on all its rows."""
-    panel = _panel(spark, tables).for_training(LINEAR_FEATURES)
-    return fit_linear(panel.rows, panel.layout, LINEAR_FEATURES).summary()
+    panel = _panel(spark, tables, LINEAR_INDICES).for_training()
+    return fit_linear(panel.rows, panel.layout, panel.features).summary()
 
 
 def studentized_residual_qq(spark: SparkSession, tables: str) -> DataFrame:
     """The studentized residuals of that model against normal quantiles, with each coin's three worst marked."""
-    panel = _panel(spark, tables).for_training(LINEAR_FEATURES)
-    residuals = fit_linear(panel.rows, panel.layout, LINEAR_FEATURES).residuals(panel.rows)
+    panel = _panel(spark, tables, LINEAR_INDICES).for_training()
+    residuals = fit_linear(panel.rows, panel.layout, panel.features).residuals(panel.rows)
     residuals = residuals.select(*COIN, "datetime", "fitted", "leverage", "studentized")
-    worst = top_k(residuals, COIN, [F.abs("studentized").desc(), "datetime"], 3).selectExpr(*COIN, "datetime", "true AS worst")
+    worst = top_k(residuals, COIN, [F.abs("studentized").desc(), "datetime"], 3)
     points = diagnostics.qq_points(residuals, panel.layout, "studentized").drop("n")
-    return points.join(worst, [*COIN, "datetime"], "left").fillna({"worst": False})
+    marked = points.join(worst.selectExpr(*COIN, "datetime", "true AS worst"), [*COIN, "datetime"], "left")
+    return marked.fillna({"worst": False})
 
 
 def linear_forward_test(spark: SparkSession, tables: str) -> DataFrame:
     """Score the months after training with the reloaded linear models, beside the real closes."""
-    panel, path = _panel(spark, tables).for_training(LINEAR_FEATURES), scratch_path(spark, "linear")
-    fit_linear(panel.train, panel.layout, LINEAR_FEATURES).save(path)
-    later = _scoring_panel(spark, tables, FORWARD_PERIOD, LINEAR_FEATURES)
-    scored = LinearModels.load(spark, path).predict(later.rows).drop(*LINEAR_FEATURES)
-    return scored.withColumn("difference", F.expr("close - predicted"))
+    panel, path = _panel(spark, tables, LINEAR_INDICES).for_training(), scratch_path(spark, "linear")
+    fit_linear(panel.train, panel.layout, panel.features).save(path)
+    later = Panel.build(*_bars(spark, tables), LINEAR_INDICES, FORWARD_PERIOD, labelled=False)
+    scored = LinearModels.load(spark, path).predict(later.rows)
+    return scored.selectExpr(*COIN, "datetime", "close", "predicted", "close - predicted AS difference")
 
 
 def network_grid_search(spark: SparkSession, tables: str) -> DataFrame:
     """Cross-validate four network shapes per coin, then refit and save the best."""
-    panel = _panel(spark, tables).for_training(NETWORK_FEATURES)
-    trainer = Trainer.prepare(panel.train, panel.layout, NETWORK_FEATURES)
+    panel = _panel(spark, tables, NETWORK_INDICES).for_training()
+    trainer = Trainer(panel.train, panel.layout, panel.features)
     scores = trainer.search()
     trainer.fit(scores.where("chosen")).save(scratch_path(spark, "networks"))
     return scores
 
 
-def _fit_networks(panel: Panel, path: str) -> NetworkModels:
-    Trainer.prepare(panel.train.drop("fold"), panel.layout, NETWORK_FEATURES).fit().save(path)
+def _saved_networks(panel: Panel, path: str) -> NetworkModels:
+    Trainer(panel.train.drop("fold"), panel.layout, panel.features).fit().save(path)
     return NetworkModels.load(panel.rows.sparkSession, path)
 
 
 def network_price_model(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save a network per coin, report its errors, and give its predictions on the hold-out."""
-    panel, output = _panel(spark, tables).for_training(NETWORK_FEATURES), scratch_path(spark, "networks")
-    scored = _fit_networks(panel, f"{output}/models").predict(panel.rows.drop("draw", "fold"), panel.layout)
+    panel, output = _panel(spark, tables, NETWORK_INDICES).for_training(), scratch_path(spark, "networks")
+    scored = _saved_networks(panel, f"{output}/models").predict(panel.rows, panel.layout)
     scored = materialize(scored.select(*COIN, "datetime", "label", "predicted", "split"), "scored")
     exports.write_report(diagnostics.holdout_metrics(scored, COIN), output, "errors")
     return scored.where("split = 'test'").drop("split")
 
 
 def network_strategy_signals(spark: SparkSession, tables: str) -> DataFrame:
-    """Score the evaluation period with the reloaded networks and trade with a stop-loss and take-profit; kept as CSV."""
+    """Score the evaluation period with the reloaded networks and trade inside a bracket; kept as CSV."""
     output = scratch_path(spark, "network-strategy")
-    networks = _fit_networks(_panel(spark, tables).for_training(NETWORK_FEATURES), f"{output}/models")
-    later = _scoring_panel(spark, tables, EVALUATION_PERIOD, NETWORK_FEATURES)
+    networks = _saved_networks(_panel(spark, tables, NETWORK_INDICES).for_training(), f"{output}/models")
+    later = Panel.build(*_bars(spark, tables), NETWORK_INDICES, EVALUATION_PERIOD, labelled=False)
     predictions = networks.predict(later.rows, later.layout).select(*COIN, "datetime", "close", "predicted")
     return exports.keep_as_csv(bracket_positions(predictions, later.layout), f"{output}/signals")
 
 
 def coin_model_study(spark: SparkSession, tables: str) -> DataFrame:
-    """The whole study per coin: data checks, predictor choice, three diagnosed models and a forward test of the best."""
-    return study_coins(*_inputs(spark, tables), INDICES, TRAINING_PERIOD, FORWARD_PERIOD, scratch_path(spark, "study"))
+    """The whole study per coin: data checks, predictor choice, three diagnosed models and a forward test."""
+    return study_coins(*_bars(spark, tables), INDICES, TRAINING_PERIOD, FORWARD_PERIOD, scratch_path(spark, "study"))

@@ -2,8 +2,6 @@
 
 from datetime import date
 
-from wickline.operators.panels import close_column
-
 RUN_DATE = date(2024, 9, 23)
 # The range of historic currency and commodity loads.
 RATE_HISTORY = (date(2023, 7, 1), date(2024, 8, 29))
@@ -13,10 +11,10 @@ INDICES = ("Alder", "Birch", "Cedar", "Hazel", "Larch", "Maple", "Rowan")
 CURRENCIES = ("USDQEL", "USDQFR", "USDQPD", "USDQYN")
 COMMODITIES = ("BRQUSD", "GSQUSD", "ORQUSD", "PTQUSD")
 
-INDEX_CLOSES = tuple(map(close_column, INDICES))
-LINEAR_FEATURES = ("rowan_close", "birch_close", "alder_close")
-NETWORK_FEATURES = ("alder_close", "rowan_close", "larch_close", "birch_close", "hazel_close")
-ARIMAX_FEATURES = ("alder_close", "orqusd_close", "birch_close", "usdqel_close")
+# The predictors of each kind of model.
+LINEAR_INDICES = ("Rowan", "Birch", "Alder")
+NETWORK_INDICES = ("Alder", "Rowan", "Larch", "Birch", "Hazel")
+ARIMAX_PREDICTORS = ("Alder", "ORQUSD", "Birch", "USDQEL")
 
 # Inclusive periods.
 TRAINING_PERIOD = ("2021-09-15 13:30", "2023-12-31 23:45")

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.jobs.coin_panel import COIN, coin_bars
 from wickline.jobs.forecasting import forecast_holdout
-from wickline.jobs.study import COIN, coin_bars
 from wickline.models import stationarity
 from wickline.operators import association, bars, diagnostics, panels, seasonality, signals
 from wickline.operators.calendars import daily_layout, daily_values
 from wickline.plans.settings import (
     ARIMA_ORDER,
-    ARIMAX_FEATURES,
+    ARIMAX_PREDICTORS,
     COMMODITIES,
     CURRENCIES,
     DAILY_PANEL_AFTER,
@@ -96,7 +96,7 @@ def arima_forecast(spark: SparkSession, tables: str) -> DataFrame:
 
 def arimax_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Forecasts of each coin's daily close from four other closes, with ARIMA errors."""
-    return _forecast(daily_panel(spark, tables), COIN, "label", ARIMAX_FEATURES)
+    return _forecast(daily_panel(spark, tables), COIN, "label", [panels.close_column(name) for name in ARIMAX_PREDICTORS])
 
 
 def arimax_strategy_signals(spark: SparkSession, tables: str) -> DataFrame:

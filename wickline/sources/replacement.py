@@ -10,26 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline import files
 from wickline.schemas import Schema, conform, ddl, empty
 
-_COMPLETE = "_COMPLETE"
 _RESTORED = "_RESTORED"
 
 
 def rewrite(
-    spark: SparkSession, staging: str, schema: Schema, compute: Callable[[], DataFrame], overwrite: Callable[[DataFrame], None]
+    spark: SparkSession,
+    staging: str,
+    schema: Schema,
+    compute: Callable[[], DataFrame],
+    overwrite: Callable[[DataFrame], None],
 ) -> None:
     """Overwrite a table with `compute()`, keeping a complete copy under `staging` until that has succeeded.
 
     If an earlier attempt stopped half-way, the table is first restored from the copy that it left.
     """
-    for marker in files.matches(spark, f"{staging}/*/{_COMPLETE}"):
-        left_behind = marker.removesuffix(_COMPLETE)
-        if not files.exists(spark, left_behind + _RESTORED):
-            overwrite(spark.read.schema(ddl(schema)).parquet(f"{left_behind}rows"))
-            files.write_text(spark, left_behind + _RESTORED, "")
+
+    def overwrite_from(copy: str) -> None:
+        overwrite(spark.read.schema(ddl(schema)).parquet(f"{copy}/rows"))
+
+    for left_behind in files.matches(spark, f"{staging}/*"):
+        if files.is_complete(spark, left_behind) and not files.exists(spark, f"{left_behind}/{_RESTORED}"):
+            overwrite_from(left_behind)
+            files.write_text(spark, f"{left_behind}/{_RESTORED}", "")
     with files.staging_folder(spark, staging) as copy:
         conform(compute(), schema).write.parquet(f"{copy}/rows")
-        files.write_text(spark, f"{copy}/{_COMPLETE}", "")
-        overwrite(spark.read.schema(ddl(schema)).parquet(f"{copy}/rows"))
+        files.mark_complete(spark, copy)
+        overwrite_from(copy)
 
 
 @dataclass(frozen=True)
@@ -48,7 +54,7 @@ class VersionedTable:
 
     def latest(self) -> int:
         """The newest version that was written completely, or -1."""
-        markers = files.matches(self.spark, f"{self.path}/*/{_COMPLETE}_*")
+        markers = files.matches(self.spark, f"{self.path}/*/{files.COMPLETE}_*")
         return max((int(marker.rsplit("_", 1)[1]) for marker in markers), default=-1)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -59,4 +65,4 @@ class VersionedTable:
 
     def write(self, rows: DataFrame, version: int) -> None:
         conform(rows, self.schema).write.mode("overwrite").parquet(self._folder(version))
-        files.write_text(self.spark, f"{self._folder(version)}/{_COMPLETE}_{version}", "")
+        files.write_text(self.spark, f"{self._folder(version)}/{files.COMPLETE}_{version}", "")
