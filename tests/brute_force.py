@@ -28,7 +28,9 @@ def rmse(y, predicted) -> float:
 
 
 def cross_validated_r2(x: np.ndarray, y: np.ndarray, fold: np.ndarray) -> float:
-    return np.mean([r2(y[fold == k], with_constant(x[fold == k]) @ least_squares(x[fold != k], y[fold != k])) for k in range(5)])
+    return np.mean(
+        [r2(y[fold == k], with_constant(x[fold == k]) @ least_squares(x[fold != k], y[fold != k])) for k in range(5)]
+    )
 
 
 def durbin_watson(errors) -> float:
@@ -83,7 +85,9 @@ def dickey_fuller(y: np.ndarray) -> tuple[int, float]:
 
     def fit(lags: int, first: int) -> tuple[np.ndarray, np.ndarray, float]:
         rows = np.arange(first, len(change))
-        design = with_constant(np.column_stack([y[rows] - y.mean(), *(change[rows - k] for k in range(1, lags + 1))]) / y.std())
+        design = with_constant(
+            np.column_stack([y[rows] - y.mean(), *(change[rows - k] for k in range(1, lags + 1))]) / y.std()
+        )
         coefficients = np.linalg.lstsq(design, change[rows])[0]
         return design, coefficients, np.sum((change[rows] - design @ coefficients) ** 2)
 
@@ -107,7 +111,9 @@ def correlogram(y: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def arma_run(changes: Sequence[float], ar: Sequence[float], ma: Sequence[float], horizon: int) -> tuple[np.ndarray, np.ndarray]:
+def arma_run(
+    changes: Sequence[float], ar: Sequence[float], ma: Sequence[float], horizon: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The shocks behind the changes, and the next `horizon` changes without new shocks."""
     values, shocks = [], []
     for step in range(len(changes) + horizon):

@@ -13,7 +13,9 @@ from wickline.sources.lake import Lake
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--scale", default="sf0.01", help="the folder under TEST_DATA_DIR that plans are tested on")
-    parser.addoption("--block-rows", default=str(DEFAULT_BLOCK_ROWS), help="a low value makes the plans split their series")
+    parser.addoption(
+        "--block-rows", default=str(DEFAULT_BLOCK_ROWS), help="a low value makes the plans split their series"
+    )
 
 
 @pytest.fixture(scope="session")

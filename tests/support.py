@@ -48,7 +48,13 @@ def series(spark: SparkSession, column: str = "close", **values: Sequence[float
 
 
 def silver_bar(symbol: str, moment: datetime, close: float | None = 1.0, **overrides) -> dict:
-    parts = {"date": moment.date(), "time": f"{moment:%H:%M:%S}", "year": moment.year, "month": moment.month, "day": moment.day}
+    parts = {
+        "date": moment.date(),
+        "time": f"{moment:%H:%M:%S}",
+        "year": moment.year,
+        "month": moment.month,
+        "day": moment.day,
+    }
     identity = {"symbol": symbol, "base_currency": "USD", "type": "cryptos", "frequency": "15min", "datetime": moment}
     return identity | parts | {"close": close, "audit_time": date(2024, 9, 1)} | overrides
 
@@ -70,7 +76,10 @@ def column_of(rows: DataFrame, name: str, *order: str) -> list:
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that floating-point noise cannot reorder rows that have a key."""
     arrow = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    fields = sorted((field for field in arrow.schema if not pa.types.is_nested(field.type)), key=lambda field: pa.types.is_floating(field.type))
+    fields = sorted(
+        (field for field in arrow.schema if not pa.types.is_nested(field.type)),
+        key=lambda field: pa.types.is_floating(field.type),
+    )
     return arrow.sort_by([(field.name, "ascending") for field in fields]) if fields else arrow
 
 
@@ -94,7 +103,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert got.is_null().equals(wanted.is_null()), f"nulls differ in {name}"
             np.testing.assert_allclose(got.to_numpy(), wanted.cast(got.type).to_numpy(), tolerance, 1e-11, err_msg=name)
         else:
-            assert got.equals(wanted.cast(got.type)), f"{name}: {got.combine_chunks().diff(wanted.cast(got.type).combine_chunks())[:300]}"
+            assert got.equals(
+                wanted.cast(got.type)
+            ), f"{name}: {got.combine_chunks().diff(wanted.cast(got.type).combine_chunks())[:300]}"
 
 
 @cache

@@ -39,8 +39,18 @@ def test_trades_make_bars(spark):
 @pytest.fixture(scope="module")
 def copies(spark):
     early, late = date(2024, 2, 1), date(2024, 3, 1)
-    stored = [(0, 5.0, late), (0, 7.0, early), (0, 6.0, early), (0, NAN, early), (1, INF, early), (1, 0.0, late), (2, None, late)]
-    return table(spark, SILVER, [silver_bar("A", bar_time(index), close, audit_time=day) for index, close, day in stored])
+    stored = [
+        (0, 5.0, late),
+        (0, 7.0, early),
+        (0, 6.0, early),
+        (0, NAN, early),
+        (1, INF, early),
+        (1, 0.0, late),
+        (2, None, late),
+    ]
+    return table(
+        spark, SILVER, [silver_bar("A", bar_time(index), close, audit_time=day) for index, close, day in stored]
+    )
 
 
 def test_which_copy_counts(copies):
@@ -62,11 +72,15 @@ def test_profile_and_duplicates_of_odd_values(copies):
 
 def test_resampling_takes_each_column_from_its_own_last_row(spark):
     stored = [("00:01", 1.0, 2.0), ("00:07", NAN, 3.0), ("00:20", None, 4.0)]
-    silver = table(spark, SILVER, [silver_bar("A", at(f"2024-01-01 {clock}"), close, open=first) for clock, first, close in stored])
+    silver = table(
+        spark, SILVER, [silver_bar("A", at(f"2024-01-01 {clock}"), close, open=first) for clock, first, close in stored]
+    )
     assert tuples(bars.resample_last(silver, ["symbol"], ["open", "close"])) == [("A", bar_time(0), 1, 3)]
 
 
-@pytest.mark.parametrize("closed, expected", [("both", [1, 2, 3]), ("left", [1, 2]), ("right", [2, 3]), ("neither", [2])])
+@pytest.mark.parametrize(
+    "closed, expected", [("both", [1, 2, 3]), ("left", [1, 2]), ("right", [2, 3]), ("neither", [2])]
+)
 def test_slice_bounds(spark, closed, expected):
     stored = series(spark, A=[0, 1, 2, 3, 4], B=[9, 9, 9])
     assert column_of(bars.slice_bars(stored, bar_time(1), bar_time(3), ["A"], closed=closed), "close") == expected

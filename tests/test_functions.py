@@ -27,7 +27,9 @@ def test_only_finite_decimal_text_is_a_number(spark):
 
 
 def test_prices_are_finite_and_positive(spark):
-    check(spark, "double", numbers.is_price("x"), {1e-9: True, 0.0: False, -1.0: False, math.inf: False, math.nan: False})
+    check(
+        spark, "double", numbers.is_price("x"), {1e-9: True, 0.0: False, -1.0: False, math.inf: False, math.nan: False}
+    )
 
 
 def test_has_distinct_is_exact_at_the_threshold(spark):
@@ -37,8 +39,22 @@ def test_has_distinct_is_exact_at_the_threshold(spark):
 
 def test_time_spellings(spark):
     midnight, morning = at("2024-02-29"), at("2024-02-29 10:15")
-    readable = {"2024-02-29": midnight, "29-02-2024": midnight, "2024-02-29 10:15:00": morning, "2024-02-29T10:15:00": morning}
-    refused = ["2023-02-29", "31-09-2024", "2024-2-9", "2024-02-29 24:00:00", "2024-02-29 10:15", " 2024-02-29", "0000-01-01", ""]
+    readable = {
+        "2024-02-29": midnight,
+        "29-02-2024": midnight,
+        "2024-02-29 10:15:00": morning,
+        "2024-02-29T10:15:00": morning,
+    }
+    refused = [
+        "2023-02-29",
+        "31-09-2024",
+        "2024-2-9",
+        "2024-02-29 24:00:00",
+        "2024-02-29 10:15",
+        " 2024-02-29",
+        "0000-01-01",
+        "",
+    ]
     check(spark, "string", times.parse_time("x"), readable | dict.fromkeys(refused))
     check(spark, "string", times.parse_epoch("x"), {"1704067200": at("2024-01-01"), "1704067200000": None, "-5": None})
 
@@ -49,7 +65,11 @@ def test_composed_times_must_be_real(spark):
 
 
 def test_buckets_include_their_start_even_before_1970(spark):
-    cases = {"2024-01-01 00:14:59.999999": "2024-01-01", "2024-01-01 00:15": "2024-01-01 00:15", "1969-12-31 23:59": "1969-12-31 23:45"}
+    cases = {
+        "2024-01-01 00:14:59.999999": "2024-01-01",
+        "2024-01-01 00:15": "2024-01-01 00:15",
+        "1969-12-31 23:59": "1969-12-31 23:45",
+    }
     check(spark, "timestamp", times.bucket_start("x"), {at(moment): at(start) for moment, start in cases.items()})
 
 
@@ -66,7 +86,12 @@ def test_each_touched_month_comes_once(spark):
 def test_names_and_lists(spark):
     check(spark, "string", text.symbol_without_suffix("x"), {"Ab_2USD_15.csv": "Ab_2USD"})
     check(spark, "string", text.symbol_before_underscore("x"), {"Oak30_15_2023.csv": "Oak30"})
-    check(spark, "string", text.partition_values("x"), {"lake/symbol=A/year=2024/f=1.parquet": [("symbol", "A"), ("year", "2024")]})
+    check(
+        spark,
+        "string",
+        text.partition_values("x"),
+        {"lake/symbol=A/year=2024/f=1.parquet": [("symbol", "A"), ("year", "2024")]},
+    )
     check(spark, "string", text.clean_list("x", "sdk"), {"a, sdk==1,\r\nSdk,,b": "a,Sdk,,b", "sdk": "", None: ""})
     check(spark, "string", text.lookup("x", {"Calm": 0, "Wild": 2}), {"Wild": 2, "wild": None, None: None})
 
@@ -76,12 +101,19 @@ def test_json_numbers_differ_from_strings(spark):
     others = dict.fromkeys(["[true]", "[null]", "[NaN]", "[1e999]", "[[1]]", "[1", "[1] x"])
     check(spark, "string", json_values.as_number(leaf), {"[1.5]": 1.5, "[2e3]": 2000.0, '["1.5"]': None, **others})
     check(spark, "string", json_values.as_loose_number(leaf), {"[1.5]": 1.5, '["1.5"]': 1.5, '["NaN"]': None, **others})
-    check(spark, "string", json_values.as_whole_number(leaf), {"[9007199254740993]": 2**53 + 1, "[4.0]": 4, "[4.5]": None})
+    check(
+        spark,
+        "string",
+        json_values.as_number(leaf, "bigint"),
+        {"[9007199254740993]": 2**53 + 1, "[4.0]": 4, "[4.5]": None},
+    )
 
 
 def test_normal_distribution_in_centre_and_tails(spark):
     shares = [1e-15, 1e-6, 0.07, 0.3, 0.5, 0.9, 0.99, 1 - 1e-12]
-    assert evaluate(spark, "double", shares, normal_quantile("x")) == pytest.approx(list(map(NORMAL.inv_cdf, shares)), rel=1e-13)
+    assert evaluate(spark, "double", shares, normal_quantile("x")) == pytest.approx(
+        list(map(NORMAL.inv_cdf, shares)), rel=1e-13
+    )
     scores = [-1e200, -9.0, -4.0, -0.3, 0.0, 1.0, 6.0, 50.0]
     assert evaluate(spark, "double", scores, normal_cdf("x")) == pytest.approx(list(map(NORMAL.cdf, scores)), abs=1e-14)
 

@@ -31,7 +31,9 @@ def stop_at(monkeypatch, owner, step, run):
 
 
 def rate_page(number, *times, **overrides):
-    return page(number, "intraday", json.dumps([{"date": time, "close": 1.5, "volume": 7.9} for time in times]), **overrides)
+    return page(
+        number, "intraday", json.dumps([{"date": time, "close": 1.5, "volume": 7.9} for time in times]), **overrides
+    )
 
 
 def rate_bar(time, close=1.0, **overrides):
@@ -42,27 +44,42 @@ def rate_bar(time, close=1.0, **overrides):
 def test_backfill_stores_no_row_twice_after_a_stop(spark, lake, tmp_path, monkeypatch):
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "A_B_15.csv").write_text("1704067200,1,1,1,1,1,1\n1704067200,1,1,1,1,1,1\nfaulty\n")
-    pages = table(spark, FEED_PAGES, [rate_page(1, "2024-01-31 10:00:00", "2024-02-01 00:00:00", asset_type="commodities")])
+    pages = table(
+        spark, FEED_PAGES, [rate_page(1, "2024-01-31 10:00:00", "2024-02-01 00:00:00", asset_type="commodities")]
+    )
 
     def backfill(run_date=RUN_DATE):
-        return workflows.historic_backfill(lake, {"cryptos": str(tmp_path / "files")}, pages, date(2024, 1, 5), date(2024, 1, 6), run_date)
+        return workflows.historic_backfill(
+            lake, {"cryptos": str(tmp_path / "files")}, pages, date(2024, 1, 5), date(2024, 1, 6), run_date
+        )
 
     stop_at(monkeypatch, promotion, "promote_all", backfill)
     assert lake.loaded().count() == 4 and lake.silver().isEmpty() and lake.gold().isEmpty()
     stop_at(monkeypatch, workflows, "rebuild_gold", backfill)
     census = backfill(date(2024, 9, 24))
-    assert tuples(census, "stage", "symbol", "row_count") == [("bronze", "AAA", 1), ("bronze", "A_B", 2), ("silver", "AAA", 1), ("silver", "A_B", 1)]
+    assert tuples(census, "stage", "symbol", "row_count") == [
+        ("bronze", "AAA", 1),
+        ("bronze", "A_B", 2),
+        ("silver", "AAA", 1),
+        ("silver", "A_B", 1),
+    ]
     assert lake.loaded().count() == 4 and lake.gold().count() == 4
     assert tuples(spark.read.csv(f"{lake.root}/backups/commodities/{RUN_DATE}", header=True), "volume") == [("7",)]
 
 
 def test_daily_cryptos_survive_stale_gold_and_a_second_run(spark, lake, monkeypatch):
     marks = {"RECENT": at("2024-09-17"), "BEHIND": at("2024-09-16 23:45")}
-    maintenance.import_tables(lake, bronze_bars=table(spark, BRONZE_BARS, [bronze_bar(*mark) for mark in marks.items()]))
+    maintenance.import_tables(
+        lake, bronze_bars=table(spark, BRONZE_BARS, [bronze_bar(*mark) for mark in marks.items()])
+    )
     candles = [[int(at(time).timestamp()), 1, 1, 1, 1, 1, 1, 1] for time in ("2024-09-17", "2024-09-23")]
     body = json.dumps({"error": [], "result": {"X": candles}})
     pages = table(spark, FEED_PAGES, [page(number, "candles", body, symbol) for number, symbol in enumerate(marks)])
-    trades = table(spark, TRADES, [{"symbol": symbol, "trade_id": 1, "time": at("2024-09-22 10:07"), "price": 2.0} for symbol in marks])
+    trades = table(
+        spark,
+        TRADES,
+        [{"symbol": symbol, "trade_id": 1, "time": at("2024-09-22 10:07"), "price": 2.0} for symbol in marks],
+    )
 
     def daily():
         return workflows.daily_cryptos(lake, pages, trades, RUN_DATE)
@@ -71,12 +88,17 @@ def test_daily_cryptos_survive_stale_gold_and_a_second_run(spark, lake, monkeypa
     for _ in range(2):
         assert tuples(daily(), "row_count", "rows_added") == [(2, 0)] * 4
     assert tuples(loads.plan_refill(lake, RUN_DATE), "days_behind", "origin") == [(6, "ApiOHLC"), (7, "ApiTrades")]
-    assert tuples(lake.marks("silver"), "symbol", "mark") == [("BEHIND", at("2024-09-22 10:00")), ("RECENT", at("2024-09-23"))]
+    assert tuples(lake.marks("silver"), "symbol", "mark") == [
+        ("BEHIND", at("2024-09-22 10:00")),
+        ("RECENT", at("2024-09-23")),
+    ]
 
 
 def test_daily_rates_survive_stale_gold_and_leave_other_types_alone(spark, lake, monkeypatch):
     bronze = table(spark, BRONZE_RATES, [rate_bar("20-09-2024")])
-    maintenance.import_tables(lake, bronze_rates=bronze, archived_silver=table(spark, SILVER, [silver_bar("COIN", bar_time(0))]))
+    maintenance.import_tables(
+        lake, bronze_rates=bronze, archived_silver=table(spark, SILVER, [silver_bar("COIN", bar_time(0))])
+    )
     times = ("2024-09-06 23:45:00", "2024-09-20 00:00:00", "2024-09-23 23:45:00", "2024-09-24 00:00:00")
     pages = table(spark, FEED_PAGES, [rate_page(1, *times), rate_page(2, *times, symbol="NEW")])
     stop_at(monkeypatch, workflows, "rebuild_gold", lambda: workflows.daily_rates(lake, pages, RUN_DATE))
@@ -113,7 +135,11 @@ def test_late_bars_fill_holes_once(spark, lake):
 
 def test_the_newest_load_is_found_per_type_over_all_rows(spark, lake):
     earlier = {"load_date": date(2024, 9, 1)}
-    loaded = [bronze_bar("A", None), bronze_bar("B", bar_time(0), **earlier), bronze_bar("Oak", bar_time(0), asset_type="indices", **earlier)]
+    loaded = [
+        bronze_bar("A", None),
+        bronze_bar("B", bar_time(0), **earlier),
+        bronze_bar("Oak", bar_time(0), asset_type="indices", **earlier),
+    ]
     lake.append_bronze_bars(table(spark, BRONZE_BARS, loaded))
     assert promotion.promote_newest_load(lake, RUN_DATE).counts == {"rejected": 1, "stored": 1}
     assert tuples(lake.silver(), "symbol") == [("Oak",)]
@@ -123,7 +149,9 @@ def test_chart_load_reports_spans_and_repeats_nothing(spark, lake):
     times = [int(at(day).timestamp()) for day in ("2024-09-21", "2024-09-22", "2024-09-23")]
     pages = table(spark, FEED_PAGES, [page(1, "chart", json.dumps({"t": times})), page(2, "chart", "{")])
     assert [loads.load_charts(lake, pages, RUN_DATE, mode).counts["stored"] for mode in ("daily", "historic")] == [2, 1]
-    summary, problems = (spark.read.csv(f"{lake.root}/reports/chart_{name}", header=True) for name in ("summary", "problem_pages"))
+    summary, problems = (
+        spark.read.csv(f"{lake.root}/reports/chart_{name}", header=True) for name in ("summary", "problem_pages")
+    )
     assert tuples(summary, "first_timestamp", "last_timestamp") == [(str(times[0]), str(times[2]))]
     assert tuples(problems, "page_id", "status") == [("2", "unreadable")]
 
@@ -144,7 +172,9 @@ def test_purge_empties_folders_and_recovers_from_a_failed_replacement(spark, lak
 
     write = lake_module.by_folder
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
-        patch.setattr(lake_module, "by_folder", lambda rows, *layout: write(rows.where("raise_error('made-up failure')"), *layout))
+        patch.setattr(
+            lake_module, "by_folder", lambda rows, *layout: write(rows.where("raise_error('made-up failure')"), *layout)
+        )
         purge()
     assert purge().counts == {"before": 2, "matched": 0, "after": 2}
     assert not list(Path(lake.root).glob("silver/**/symbol=GONE"))
@@ -155,7 +185,9 @@ def test_purge_empties_folders_and_recovers_from_a_failed_replacement(spark, lak
 @pytest.fixture
 def stocked(spark, lake):
     stored = [("A", "2019-05-01"), ("A", "2021-05-01"), ("B", "2024-05-01")]
-    return maintenance.import_tables(lake, silver=table(spark, SILVER, [silver_bar(symbol, at(day)) for symbol, day in stored]))
+    return maintenance.import_tables(
+        lake, silver=table(spark, SILVER, [silver_bar(symbol, at(day)) for symbol, day in stored])
+    )
 
 
 def test_reader_checks_requests_and_prunes_folders(stocked):

@@ -7,10 +7,23 @@ import pytest
 from pyspark.sql import functions as F
 from support import assert_same_rows, column_of, series, tuples
 
-from wickline.operators import association, calendars, diagnostics, indicators, layout, panels, performance, quality, rows, signals
+from wickline.operators import (
+    association,
+    calendars,
+    diagnostics,
+    indicators,
+    joins,
+    layout,
+    panels,
+    performance,
+    quality,
+    rows,
+    signals,
+)
 from wickline.operators.blocks import number_rows
 from wickline.operators.bracket import bracket_positions
-from wickline.operators.layout import Layout, lookup_join
+from wickline.operators.joins import lookup_join
+from wickline.operators.layout import Layout
 from wickline.scratch import materialize
 
 KEYS = ["symbol"]
@@ -93,12 +106,23 @@ def test_rows_are_numbered_across_tasks(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, closes, split, monkeypatch, how):
     facts = closes.where("symbol != 'warm'").groupBy("symbol").agg(F.max("close").alias("top"))
-    monkeypatch.setattr(layout, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(layout, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     joined = lookup_join(closes, facts, split, how)
     assert layout.SALT in joined._jdf.queryExecution().analyzed().toString()
     assert_same_rows(joined, closes.join(facts, KEYS, how))
 
 
+def test_handing_out_rows_equals_a_join_and_spreads_the_hot_key(spark, closes, monkeypatch):
+    monkeypatch.setattr(joins, "configured_block_rows", lambda _: 400)
+    recipients = spark.range(40).selectExpr(
+        "id", "CASE WHEN id < 20 THEN 'hot' WHEN id < 39 THEN 'short' END AS symbol"
+    )
+    handed = joins.hand_out(closes, recipients, KEYS)
+    assert_same_rows(handed, recipients.join(closes, KEYS))
+    per_task = [size for _, size in handed.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 2
+
+
 def test_an_empty_table_gives_an_empty_result(closes):
     assert performance.backtest(closes.where(F.col("close") > math.inf), KEYS).isEmpty()

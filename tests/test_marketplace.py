@@ -13,11 +13,20 @@ from wickline.schemas import MODEL, MODEL_ACTIONS, MODEL_FILES, MODEL_SIGNALS, S
 from wickline.sources import exports
 from wickline.sources.model_store import ModelStore
 
-FORM = {"description": " ", "model_type": "SCRIPTING", "symbol": "A", "base_currency": "USD", "frequency": "15min", "script_file": "run.py"}
+FORM = {
+    "description": " ",
+    "model_type": "SCRIPTING",
+    "symbol": "A",
+    "base_currency": "USD",
+    "frequency": "15min",
+    "script_file": "run.py",
+}
 
 
 def model(folder, *names, **metadata):
-    return {f"{folder}/metadata.json": json.dumps(metadata)} | {f"{folder}/{name}": None for name in names or ["run.py"]}
+    return {f"{folder}/metadata.json": json.dumps(metadata)} | {
+        f"{folder}/{name}": None for name in names or ["run.py"]
+    }
 
 
 def files_of(spark, contents):
@@ -26,7 +35,13 @@ def files_of(spark, contents):
 
 def actions_of(spark, *actions):
     records = (
-        {"action_id": number, "acted_at": bar_time(number), "kind": kind, **dict(zip(MODEL, folder.split("/"))), **fields}
+        {
+            "action_id": number,
+            "acted_at": bar_time(number),
+            "kind": kind,
+            **dict(zip(MODEL, folder.split("/"))),
+            **fields,
+        }
         for number, (kind, folder, fields) in enumerate(actions)
     )
     return table(spark, MODEL_ACTIONS, records)
@@ -43,14 +58,19 @@ def test_a_model_needs_readable_metadata_and_a_script_beside_it(spark):
     for name, document in {"cut": '{"ratings": [1, 2], "a": {}', "list": "[{}]", "null": None, "empty": ""}.items():
         contents |= model(f"u/{name}/1") | {f"u/{name}/1/metadata.json": document}
     models = catalog.published_models(files_of(spark, contents))
-    assert tuples(models, "model_name", "ratings", "mean_rating", "stars") == [("bare", [], None, None), ("ok", [5, 2], 3.5, 3)]
+    assert tuples(models, "model_name", "ratings", "mean_rating", "stars") == [
+        ("bare", [], None, None),
+        ("ok", [5, 2], 3.5, 3),
+    ]
 
 
 def test_search_takes_half_ratings_to_even(spark):
     contents = model("Ana/TREND a/1", ratings=[2, 3]) | model("ana/Trend b/1", ratings=[3, 4]) | model("ana/dip/1")
     models = catalog.published_models(files_of(spark, contents))
     assert tuples(catalog.search(models, min_rating=3), "model_name") == [("Trend b",)]
-    assert [catalog.search(models, **query).count() for query in ({}, {"name": "tRend", "user": "AN"}, {"owner": "Ana"})] == [3, 2, 1]
+    assert [
+        catalog.search(models, **query).count() for query in ({}, {"name": "tRend", "user": "AN"}, {"owner": "Ana"})
+    ] == [3, 2, 1]
 
 
 def test_registration_never_overwrites(spark, store):
@@ -68,15 +88,22 @@ def test_registration_never_overwrites(spark, store):
     assert verdicts[2][2:] == ("u_m_1.1_job", "numpy")
     assert marketplace.register(store, actions).where("status = 'accepted'").isEmpty()
     assert store.files.read().count() == 3
-    assert tuples(catalog.published_models(store.files.read()), "model_version", "frequency", "ratings") == [("1.1", "15min", [])]
+    assert tuples(
+        catalog.published_models(store.files.read()), "model_version", "frequency", "ratings"
+    ) == [("1.1", "15min", [])]
 
 
 def test_removal_spares_similar_names_and_stray_files(spark, store):
     store.files.append(files_of(spark, model("u/m/1", "deep/run.py") | model("u/m/10") | {"notes.txt": None}))
     store.signals.append(table(spark, MODEL_SIGNALS, [dict(zip(MODEL, (user, "m", "1"))) for user in "uUU"]))
     for _ in range(2):
-        marketplace.remove(store, actions_of(spark, ("delete", "u/m/1", {}), ("delete", "u/m/1", {}), ("rate", "u/m/10", {})))
-        assert tuples(catalog.holdings(store.files.read(), store.signals.read())) == [("U", "m", "1", 0, 2), ("u", "m", "10", 2, 0)]
+        marketplace.remove(
+            store, actions_of(spark, ("delete", "u/m/1", {}), ("delete", "u/m/1", {}), ("rate", "u/m/10", {}))
+        )
+        assert tuples(catalog.holdings(store.files.read(), store.signals.read())) == [
+            ("U", "m", "1", 0, 2),
+            ("u", "m", "10", 2, 0),
+        ]
     assert store.files.read().count() == 3
 
 
@@ -84,7 +111,9 @@ def test_votes_change_nothing_but_the_ratings(spark, store):
     metadata = {"description": 'say "ñ"\n', 'odd "key"': {"nested": [1, None, True]}, "nothing": None}
     store.files.append(files_of(spark, model("u/m/1", ratings=[1], **metadata) | model("u/m/2")))
     votes = [{"rating": 5, "acted_at": bar_time(99)}, {"rating": 3}, {"rating": 6}, {"rating": None}, {"rating": 2}]
-    rated = marketplace.rate(store, actions_of(spark, *(("rate", "u/m/1", vote) for vote in votes), ("rate", "u/m/9", {"rating": 1})))
+    rated = marketplace.rate(
+        store, actions_of(spark, *(("rate", "u/m/1", vote) for vote in votes), ("rate", "u/m/9", {"rating": 1}))
+    )
     assert tuples(rated, "model_version", "new_votes", "mean_rating") == [("1", 3, 2.75), ("2", 0, None)]
     stored = dict(tuples(store.files.read(), "path", "content"))
     assert len(stored) == 4 and json.loads(stored["models/u/m/1/metadata.json"]) == metadata | {"ratings": [1, 3, 2, 5]}
@@ -92,9 +121,14 @@ def test_votes_change_nothing_but_the_ratings(spark, store):
 
 def test_merging_in_parts_and_again_equals_one_replay(spark, tmp_path):
     chance, kinds = random.Random(5), ["publish", "rate", "rate", "rate", "delete"]
-    log = [(chance.choice(kinds), f"u/m/{chance.randrange(12)}", FORM | {"rating": chance.randrange(7)}) for _ in range(150)]
+    log = [
+        (chance.choice(kinds), f"u/m/{chance.randrange(12)}", FORM | {"rating": chance.randrange(7)})
+        for _ in range(150)
+    ]
     expected = {str(version): (None, [4]) for version in range(0, 14, 2)}
-    files = files_of(spark, {path: text for version in expected for path, text in model(f"u/m/{version}", ratings=[4]).items()})
+    files = files_of(
+        spark, {path: text for version in expected for path, text in model(f"u/m/{version}", ratings=[4]).items()}
+    )
     for number, (kind, folder, fields) in enumerate(log):
         version = folder.rpartition("/")[2]
         if kind == "publish":
@@ -108,23 +142,30 @@ def test_merging_in_parts_and_again_equals_one_replay(spark, tmp_path):
     for known in (actions.where("action_id < 120"), actions, actions):
         merged = marketplace.merge_log(str(tmp_path), files, known)
     assert tuples(merged, "model_version", "published_by", "votes", "mean_rating") == [
-        (version, by, len(votes), sum(votes) / len(votes) if votes else None) for version, (by, votes) in sorted(expected.items())
+        (version, by, len(votes), sum(votes) / len(votes) if votes else None)
+        for version, (by, votes) in sorted(expected.items())
     ]
 
 
-def test_evaluation_shares_signals_and_reports_the_rest(spark, tmp_path, monkeypatch):
+def test_evaluation_shares_signals_and_reports_the_rest(spark, tmp_path):
     def above(market, level):
         return market.closes().withColumn("signal", (F.col("close") > level).cast("int"))
 
-    monkeypatch.setattr(evaluation, "MODELS_PER_TASK", 1)
     series = {"symbol": "A", "base_currency": "USD", "frecuency": "15min"}
     contents = model("u/other/1", **series) | model("u/unlisted/1", "above.py", **series | {"symbol": "a"})
     for version in "123":
         contents |= model(f"u/m/{version}", "above.py", **series)
-    bars = table(spark, SILVER, [silver_bar("A", bar_time(1000 * index), close) for index, close in enumerate([1.0, 3.0])])
+    bars = table(
+        spark, SILVER, [silver_bar("A", bar_time(1000 * index), close) for index, close in enumerate([1.0, 3.0])]
+    )
     for level in (0, 2):
-        evaluation.evaluate_models(files_of(spark, contents), bars, str(tmp_path), known={"above.py": above}, fitted={"above.py": level})
+        evaluation.evaluate_models(
+            files_of(spark, contents), bars, str(tmp_path), known={"above.py": above}, fitted={"above.py": level}
+        )
     exported = exports.read_csv(spark, f"{tmp_path}/signals", MODEL_SIGNALS)
     assert tuples(exported, "model_version", "signal") == [(version, signal) for version in "123" for signal in (0, 1)]
     skipped = spark.read.csv(f"{tmp_path}/reports/not_evaluated", header=True)
-    assert tuples(skipped, "model_name", "reason") == [("other", "no known strategy"), ("unlisted", "no bars in the period")]
+    assert tuples(skipped, "model_name", "reason") == [
+        ("other", "no known strategy"),
+        ("unlisted", "no bars in the period"),
+    ]

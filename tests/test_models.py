@@ -27,11 +27,17 @@ def panel(spark, rule, size=600, symbol="A", noise=0.05):
     x = random.normal(size=(size, 3))
     label = rule(*x.T) + random.normal(0, noise, size)
     rows = [(symbol, bar_time(i), *x[i], label[i], i % 5, "test" if i % 7 < 2 else "train") for i in range(size)]
-    return table(spark, "symbol string, datetime timestamp, a double, b double, c double, label double, fold int, split string", rows)
+    return table(
+        spark,
+        "symbol string, datetime timestamp, a double, b double, c double, label double, fold int, split string",
+        rows,
+    )
 
 
 def days(spark, **columns):
-    rows = [("A", date(2020, 1, 1) + timedelta(i), *map(float, values)) for i, values in enumerate(zip(*columns.values()))]
+    rows = [
+        ("A", date(2020, 1, 1) + timedelta(i), *map(float, values)) for i, values in enumerate(zip(*columns.values()))
+    ]
     return table(spark, "symbol string, date date, " + ", ".join(f"{name} double" for name in columns), rows)
 
 
@@ -54,7 +60,9 @@ def test_degenerate_series_get_no_model_or_no_table(spark):
     rows = exact.union(collinear).union(constant)
     models = fit_linear(rows, KEYS, FEATURES)
     assert tuples(models.table, "symbol") == [("perfect",)] and models.summary().isEmpty()
-    assert tuples(eliminate_backward(rows, KEYS, FEATURES).where("place = 1"), "symbol", "predictors") == [("perfect", "a,b")]
+    assert tuples(
+        eliminate_backward(rows, KEYS, FEATURES).where("place = 1"), "symbol", "predictors"
+    ) == [("perfect", "a,b")]
 
 
 def test_polynomial_fit_finds_products(spark):
@@ -109,11 +117,19 @@ def test_arima_recovers_planted_coefficients(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "order, curve", [((0, 2, 0), lambda t: 3 * t), ((1, 0, 0), lambda t: 0.9**t), ((1, 2, 0), lambda t: t * t), ((2, 1, 6), lambda t: 5 + t)]
+    "order, curve",
+    [
+        ((0, 2, 0), lambda t: 3 * t),
+        ((1, 0, 0), lambda t: 0.9**t),
+        ((1, 2, 0), lambda t: t * t),
+        ((2, 1, 6), lambda t: 5 + t),
+    ],
 )
 def test_arima_continues_exact_curves(spark, order, curve):
     rows = days(spark, y=curve(np.arange(50.0)))
-    forecast = fit_arima(rows.where("date < '2020-02-10'"), KEYS, "y", order).forecast(rows.where("date >= '2020-02-10'"))
+    forecast = fit_arima(rows.where("date < '2020-02-10'"), KEYS, "y", order).forecast(
+        rows.where("date >= '2020-02-10'")
+    )
     assert column_of(forecast, "forecast", "date") == pytest.approx(curve(np.arange(40.0, 50)))
 
 
@@ -128,7 +144,9 @@ def test_unit_root_test(spark):
 @pytest.mark.parametrize("season", [[3, -1, 0, 2, -4, 1, -1], [1, -2, 3, -2]])
 def test_decomposition_recovers_a_planted_season(spark, season):
     planted = np.tile(season, 5)
-    parts = frame(seasonality.decompose(days(spark, value=50 + np.arange(len(planted)) + planted), KEYS, len(season)), "date")
+    parts = frame(
+        seasonality.decompose(days(spark, value=50 + np.arange(len(planted)) + planted), KEYS, len(season)), "date"
+    )
     np.testing.assert_allclose(parts.seasonal, planted, atol=1e-12)
     assert set(parts.residual.dropna()) == {0} and parts.trend.isna().sum() == len(season) // 2 * 2
 
@@ -150,8 +168,16 @@ def test_single_error_tests(spark):
 
 def test_requests_are_scored_by_functions_and_fitted_models(spark):
     # The cut-off and malformed bodies are made up.
-    bodies = ['{"inputs": [[10, 20, 30], [20, 10, 30, 0], [1, null, 3], [1, "2", 3], 7]}', '{"inputs": []}', '{"inputs": [[1,', "[]", None]
-    rows = scoring.request_rows(table(spark, "id int, body string", enumerate(bodies)), FEATURES).withColumn("symbol", F.lit("A"))
+    bodies = [
+        '{"inputs": [[10, 20, 30], [20, 10, 30, 0], [1, null, 3], [1, "2", 3], 7]}',
+        '{"inputs": []}',
+        '{"inputs": [[1,',
+        "[]",
+        None,
+    ]
+    rows = scoring.request_rows(
+        table(spark, "id int, body string", enumerate(bodies)), FEATURES
+    ).withColumn("symbol", F.lit("A"))
     assert column_of(rows, "status", "id", "row_no") == [200] * 5 + [400] * 4
     training = panel(spark, lambda a, b, c: a - b, noise=0)
     scorers = [
@@ -161,4 +187,6 @@ def test_requests_are_scored_by_functions_and_fitted_models(spark):
         (classifier.fit_classifier(training.withColumn("label", F.expr("int(label > 0)")), FEATURES), [0, 1]),
     ]
     for scorer, expected in scorers:
-        assert column_of(scoring.score(rows, scorer, FEATURES), "prediction", "id", "row_no") == pytest.approx(expected + [None] * 7)
+        assert column_of(
+            scoring.score(rows, scorer, FEATURES), "prediction", "id", "row_no"
+        ) == pytest.approx(expected + [None] * 7)

@@ -21,7 +21,9 @@ def close_to(expected):
 
 def trainable(tables, features):
     coins = defined("training_panel", tables).sort_values("datetime").groupby("symbol")
-    return {symbol: rows for symbol, rows in coins if len(rows) >= 100 and rows[["label", *features]].nunique().min() >= 20}
+    return {
+        symbol: rows for symbol, rows in coins if len(rows) >= 100 and rows[["label", *features]].nunique().min() >= 20
+    }
 
 
 def per_coin(result, tables, features):
@@ -69,7 +71,9 @@ def test_ols_summary(spark, tables):
         got, n, design = got.set_index("term").loc[["intercept", *LINEAR]], len(rows), bf.with_constant(rows[LINEAR])
         coefficients = bf.least_squares(rows[LINEAR], rows.label)
         deviation = bf.rmse(rows.label, design @ coefficients) * np.sqrt(n / (n - 4))
-        errors, r2 = deviation * np.linalg.norm(np.linalg.pinv(design), axis=1), bf.r2(rows.label, design @ coefficients)
+        errors, r2 = deviation * np.linalg.norm(np.linalg.pinv(design), axis=1), bf.r2(
+            rows.label, design @ coefficients
+        )
         assert got.coefficient.to_numpy() == close_to(coefficients)
         assert got.std_error.to_numpy() == close_to(errors)
         assert got.t_value.to_numpy() == close_to(coefficients / errors)
@@ -83,10 +87,14 @@ def test_studentized_residual_qq(spark, tables):
         basis, y, n = np.linalg.qr(bf.with_constant(rows[LINEAR])).Q, rows.label.to_numpy(), len(rows)
         fitted, leverage = basis @ (basis.T @ y), (basis**2).sum(axis=1)
         studentized = (y - fitted) / np.sqrt(np.sum((y - fitted) ** 2) / (n - 4) * (1 - leverage))
-        np.testing.assert_allclose(got[["fitted", "leverage", "studentized"]].T, [fitted, leverage, studentized], 1e-6, 1e-10)
+        np.testing.assert_allclose(
+            got[["fitted", "leverage", "studentized"]].T, [fitted, leverage, studentized], 1e-6, 1e-10
+        )
         ranked = got.sort_values(["studentized", "datetime"])
         assert list(ranked.position) == list(range(1, n + 1))
-        np.testing.assert_allclose(ranked.normal_quantile, [bf.NORMAL.inv_cdf(i / (n + 1)) for i in ranked.position], 1e-12)
+        np.testing.assert_allclose(
+            ranked.normal_quantile, [bf.NORMAL.inv_cdf(i / (n + 1)) for i in ranked.position], 1e-12
+        )
         assert set(np.flatnonzero(got.worst)) == set(np.argsort(-np.abs(got.studentized.to_numpy()), kind="stable")[:3])
 
 
@@ -95,7 +103,9 @@ def test_backward_selection(spark, tables):
         train, test, subset = rows[rows.draw >= 30], rows[rows.draw < 30], sorted(ALL)
         for step in got.sort_values("subset_size", ascending=False).itertuples():
             candidates = [[name for name in subset if name != dropped] for dropped in subset]
-            scores = [bf.cross_validated_r2(train[c].to_numpy(), train.label.to_numpy(), train.draw % 5) for c in candidates]
+            scores = [
+                bf.cross_validated_r2(train[c].to_numpy(), train.label.to_numpy(), train.draw % 5) for c in candidates
+            ]
             subset = candidates[np.argmax(scores)]
             held_out = bf.r2(test.label, bf.with_constant(test[subset]) @ bf.least_squares(train[subset], train.label))
             assert (step.subset_size, step.predictors) == (len(subset), ",".join(subset))
@@ -107,7 +117,9 @@ def test_linear_forward_test(spark, tables):
     result, coins = frame(regression.linear_forward_test(spark, tables), "datetime"), trainable(tables, LINEAR)
     assert set(result.symbol) <= set(coins)
     for symbol, rows in coins.items():
-        train, later, got = rows[rows.draw >= 30], forward_rows(tables, symbol, "2024-09-02"), result[result.symbol == symbol]
+        train, later, got = rows[rows.draw >= 30], forward_rows(
+            tables, symbol, "2024-09-02"
+        ), result[result.symbol == symbol]
         predicted = bf.with_constant(later[LINEAR]) @ bf.least_squares(train[LINEAR], train.label)
         assert list(got.datetime) == list(later.datetime)
         np.testing.assert_allclose(got.predicted, predicted, 1e-6)

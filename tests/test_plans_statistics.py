@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from support import defined, frame
 
-from wickline.plans import forecasts, marketplace, quality, timeseries
+from wickline.plans import forecasts, marketplace, quality, regression, timeseries, trading
 from wickline.schemas import SCORING_RUN, SERIES
 
 
@@ -39,7 +39,11 @@ def components(tables):
 
 def errors(tables, least_rows, least_distinct):
     runs = grouped(defined("prediction_errors", tables).sort_values("datetime"), SCORING_RUN)
-    return {key: run.miss.to_numpy() for key, run in runs.items() if len(run) >= least_rows and run.miss.nunique() >= least_distinct}
+    return {
+        key: run.miss.to_numpy()
+        for key, run in runs.items()
+        if len(run) >= least_rows and run.miss.nunique() >= least_distinct
+    }
 
 
 def test_daily_close_qq(spark, tables):
@@ -63,7 +67,9 @@ def test_stationarity_tests(spark, tables):
 
 
 def test_trend_autocorrelation(spark, tables):
-    for parts, got in side_by_side(components(tables), frame(timeseries.trend_autocorrelation(spark, tables), "lag"), SERIES):
+    for parts, got in side_by_side(
+        components(tables), frame(timeseries.trend_autocorrelation(spark, tables), "lag"), SERIES
+    ):
         for name, expected in bf.correlogram(parts["trend_diff"]).items():
             np.testing.assert_allclose(got[name], expected, 1e-6, 1e-10, err_msg=name)
 
@@ -88,7 +94,9 @@ def check_forecast(y, x, got, plain_design):
 
 
 def test_arima_forecast(spark, tables):
-    long = {key: rows for key, rows in daily(tables).items() if len(rows) > 592 and rows.close_forward[:592].nunique() >= 30}
+    long = {
+        key: rows for key, rows in daily(tables).items() if len(rows) > 592 and rows.close_forward[:592].nunique() >= 30
+    }
     ratios = []
     for rows, got in side_by_side(long, frame(timeseries.arima_forecast(spark, tables), "date"), SERIES):
         y = rows.close_forward.to_numpy()
@@ -111,21 +119,52 @@ def test_arimax_forecast_and_its_signals(spark, tables):
     period = result[result.datetime.between("2024-01-01", "2024-09-01")]
     expected = period.assign(rise=period.groupby("symbol").forecast.diff()).dropna(subset="rise")
     signals = frame(timeseries.arimax_strategy_signals(spark, tables), "symbol", "datetime")
-    assert signals.iloc[:, :4].to_numpy().tolist() == expected[["symbol", "datetime", "actual", "forecast"]].to_numpy().tolist()
+    assert signals.iloc[:, :4].to_numpy().tolist() == expected[
+        ["symbol", "datetime", "actual", "forecast"]
+    ].to_numpy().tolist()
     assert list(signals.signal) == list(expected.rise > 0)
 
 
+def test_arima_model_comparison(spark, tables):
+    coins = grouped(frame(timeseries.arimax_forecast(spark, tables)), ["symbol"])
+    for rows, got in side_by_side(coins, frame(timeseries.arima_model_comparison(spark, tables), "model"), ["symbol"]):
+        plain, informed = got.itertuples()
+        assert (plain.model, informed.model) == ("arima", "arimax") and plain.n == informed.n == len(rows)
+        assert informed.rmse == pytest.approx(bf.rmse(rows.actual, rows.forecast)) and plain.rmse != informed.rmse
+
+
+def test_model_strategy_backtest(spark, tables):
+    plans = {"network": regression.network_strategy_signals, "arimax": timeseries.arimax_strategy_signals}
+    signals = pd.concat(frame(plan(spark, tables), "datetime").assign(strategy=name) for name, plan in plans.items())
+    keys = ["symbol", "strategy"]
+    for rows, got in side_by_side(grouped(signals, keys), frame(trading.model_strategy_backtest(spark, tables)), keys):
+        growth = (rows.close / rows.close.shift())[rows.signal.shift() == 1].prod()
+        assert [got.bars.item(), got.final_balance.item()] == pytest.approx([len(rows), 10000 * growth], abs=0.006)
+
+
 def test_forecast_error_tests(spark, tables):
-    for miss, got in side_by_side(errors(tables, 3, 3), frame(forecasts.forecast_error_tests(spark, tables)), SCORING_RUN):
+    for miss, got in side_by_side(
+        errors(tables, 3, 3), frame(forecasts.forecast_error_tests(spark, tables)), SCORING_RUN
+    ):
         z = (miss - miss.mean()) / miss.std()
         skewness, kurtosis = np.mean(z**3), np.mean(z**4) - 3
         statistic = len(z) / 6 * (skewness**2 + kurtosis**2 / 4)
-        expected = [len(z), bf.durbin_watson(miss), skewness, kurtosis, statistic, np.exp(-statistic / 2), bf.ks_statistic(miss)]
+        expected = [
+            len(z),
+            bf.durbin_watson(miss),
+            skewness,
+            kurtosis,
+            statistic,
+            np.exp(-statistic / 2),
+            bf.ks_statistic(miss),
+        ]
         assert list(got.iloc[0, 2:]) == pytest.approx(expected, rel=1e-8, abs=1e-9)
 
 
 def test_forecast_error_shapiro(spark, tables):
-    for miss, got in side_by_side(errors(tables, 12, 2), frame(forecasts.forecast_error_shapiro(spark, tables)), SCORING_RUN):
+    for miss, got in side_by_side(
+        errors(tables, 12, 2), frame(forecasts.forecast_error_shapiro(spark, tables)), SCORING_RUN
+    ):
         w, p_value = bf.shapiro_wilk(miss)
         expected = [len(miss), w, np.nan if len(miss) > 5000 else p_value * (p_value >= 1e-6)]
         assert list(got.iloc[0, 2:]) == pytest.approx(expected, rel=1e-7, nan_ok=True)
@@ -136,16 +175,25 @@ def test_trade_profile_quartiles_are_within_one_percent_of_rank(spark, tables):
     keys = ["symbol", "column_name"]
     for rows, got in side_by_side(grouped(trades, keys), frame(quality.trade_profile_approx(spark, tables)), keys):
         values, got = rows.value[np.isfinite(rows.value)].to_numpy(), got.iloc[0]
-        assert (got.n, got.unusable, got.minimum, got.maximum) == (len(values), len(rows) - len(values), values.min(), values.max())
+        assert (got.n, got.unusable, got.minimum, got.maximum) == (
+            len(values),
+            len(rows) - len(values),
+            values.min(),
+            values.max(),
+        )
         for share, quartile in ((0.25, got.q25), (0.5, got.q50), (0.75, got.q75)):
-            assert quartile in values and np.mean(values < quartile) <= share + 0.01 and np.mean(values <= quartile) >= share - 0.01
+            assert quartile in values and np.mean(values < quartile) <= share + 0.01 and np.mean(
+                values <= quartile
+            ) >= share - 0.01
 
 
 def test_starter_classifier_is_close_to_the_exact_minimiser(spark, tables):
     lines = pd.read_parquet(f"{tables}/csv_lines.parquet").sort_values(["file_name", "line_no"])
     lines = lines[(lines.folder == "samples") & (lines.line.str.count(",") == 4)]
     fields = lines.line.str.split(",", expand=True).map(str.strip)
-    numbers = fields.iloc[:, :4].apply(pd.to_numeric, errors="coerce").assign(label=fields[4].map({"Calm": 0, "Choppy": 1, "Wild": 2}))
+    numbers = fields.iloc[:, :4].apply(pd.to_numeric, errors="coerce").assign(
+        label=fields[4].map({"Calm": 0, "Choppy": 1, "Wild": 2})
+    )
     usable = np.isfinite(numbers).all(axis=1)
     x, label = bf.with_constant(numbers[usable].iloc[:, :4]), numbers.label[usable].to_numpy(int)
     test = (lines.line_no[usable] % 5 == 0).to_numpy()

@@ -31,8 +31,14 @@ def test_candles(spark):
         spark,
         "candles",
         {"error": [], "result": {"A": [candle(T0, "1"), candle(T0 + 900, "n/a"), candle(T0 + 1800, "3")]}},
-        {"error": [], "result": {"last": 5, "Z": [candle(T0, "8"), candle(T0, "9"), [T0, "1"], 3], "B": [candle(T0, "4")]}},
-        {"error": [], "result": {"A": [candle(None, "1"), candle(T0 + 0.5, "1"), candle(str(T0), "1"), candle(10**17, "1")]}},
+        {
+            "error": [],
+            "result": {"last": 5, "Z": [candle(T0, "8"), candle(T0, "9"), [T0, "1"], 3], "B": [candle(T0, "4")]},
+        },
+        {
+            "error": [],
+            "result": {"A": [candle(None, "1"), candle(T0 + 0.5, "1"), candle(str(T0), "1"), candle(10**17, "1")]},
+        },
         {"error": ["partial answer"], "result": {"A": [candle(T0, "5")]}},
     )
     decoded = feeds.decode_candles(pages, end=bar_time(1))
@@ -42,8 +48,14 @@ def test_candles(spark):
 
 def test_overlapping_trade_pages(spark):
     first = [["1", "2", T0 + 0.25, "b", "m", "", 1], ["1", "x", T0 + 1, "s", "l", "", 2]]
-    second = [["3", "NaN", T0 + 1.000001, "s", "l", None, 2], ["1", "1", "soon", "b", "m", "", 3], ["1", "1", T0, "b", "m", "", 4.5]]
-    decoded = feeds.decode_trades(pages_of(spark, "trades", *({"error": [], "result": {"A": part}} for part in (first, second))))
+    second = [
+        ["3", "NaN", T0 + 1.000001, "s", "l", None, 2],
+        ["1", "1", "soon", "b", "m", "", 3],
+        ["1", "1", T0, "b", "m", "", 4.5],
+    ]
+    decoded = feeds.decode_trades(
+        pages_of(spark, "trades", *({"error": [], "result": {"A": part}} for part in (first, second)))
+    )
     assert tuples(decoded, "trade_id", "time", "price", "volume", "miscellaneous") == [
         (1, at("2024-01-01 00:00:00.250"), 1, 2, ""),
         (2, at("2024-01-01 00:00:01.000001"), 3, None, None),
@@ -51,37 +63,60 @@ def test_overlapping_trade_pages(spark):
 
 
 def test_chart_arrays_may_be_short_or_missing(spark):
-    pages = pages_of(spark, "chart", {"t": [T0, None, T0 + 900], "c": [1, 2], "o": [3, 4, 5, 6], "v": ["n/a", 1, 2]}, {"s": "no_data"})
+    pages = pages_of(
+        spark,
+        "chart",
+        {"t": [T0, None, T0 + 900], "c": [1, 2], "o": [3, 4, 5, 6], "v": ["n/a", 1, 2]},
+        {"s": "no_data"},
+    )
     decoded = feeds.decode_charts(pages, bar_time(0), bar_time(9))
-    assert tuples(decoded, "datetime", "open", "high", "close", "volume") == [(bar_time(0), 3, None, 1, None), (bar_time(1), 5, None, None, 2)]
+    assert tuples(decoded, "datetime", "open", "high", "close", "volume") == [
+        (bar_time(0), 3, None, 1, None),
+        (bar_time(1), 5, None, None, 2),
+    ]
 
 
 def test_daily_history_of_both_providers(spark):
     records = [{"date": day, "close": 2} for day in ("2024-01-02", "2024-02-30", "2023-12-31", "2024-01-03 00:00:00")]
     rates = {"2024-01-02": {"EUR": 0.9, "JPY": None}, "2024-01-03": 7}
-    pages = pages_of(spark, "daily", {"historical": records}, {}).union(pages_of(spark, "rate_history", {"response": rates}, {"response": []}))
+    pages = pages_of(spark, "daily", {"historical": records}, {}).union(
+        pages_of(spark, "rate_history", {"response": rates}, {"response": []})
+    )
     decoded = feeds.decode_daily(pages, date(2024, 1, 1), date(2024, 12, 31))
     assert tuples(decoded, "symbol", "close") == [("AAA", 2), ("USDEUR", 0.9), ("USDJPY", None)]
 
 
 def test_an_unusable_quote_does_not_hide_an_older_one(spark):
     rates = pages_of(spark, "rates", {"response": {"rates": {"EUR": 0.9, "JPY": 150}}})
-    quotes = pages_of(spark, "quotes", [], [{"symbol": "USDEUR", "price": None}, {"symbol": "USDJPY", "price": 151}, {"price": 1}])
+    quotes = pages_of(
+        spark, "quotes", [], [{"symbol": "USDEUR", "price": None}, {"symbol": "USDJPY", "price": 151}, {"price": 1}]
+    )
     assert tuples(feeds.decode_quotes(rates.union(quotes)), "symbol", "price") == [("USDEUR", 0.9), ("USDJPY", 151)]
 
 
-LINES = ["timestamp,open,high,low,close", f" {T0} , 1 ,2,3, 4e-1 ,NaN, 6 \r", "", " \t\r", ",,,", f'{T0}000,"1,2",3,4,5,6.5,extra', "#1"]
+LINES = [
+    "timestamp,open,high,low,close",
+    f" {T0} , 1 ,2,3, 4e-1 ,NaN, 6 \r",
+    "",
+    " \t\r",
+    ",,,",
+    f'{T0}000,"1,2",3,4,5,6.5,extra',
+    "#1",
+]
 
 
 @pytest.mark.parametrize("landed", [False, True])
 def test_bar_files_keep_every_line_that_is_not_blank(spark, tmp_path, landed):
     name, folder = "A b+c%_15.csv", tmp_path / "files"
     if landed:
-        bar_files.land_lines(table(spark, CSV_LINES, [(name, "cryptos", n, line) for n, line in enumerate(LINES)]), str(folder))
+        bar_files.land_lines(
+            table(spark, CSV_LINES, [(name, "cryptos", n, line) for n, line in enumerate(LINES)]), str(folder)
+        )
     else:
         folder.mkdir()
         (folder / name).write_bytes("\n".join(LINES).encode())
-    assert tuples(bar_files.read_bar_files(spark, str(folder)), "file_name", "timestamp", "datetime", "open", "close", "volume", "trades") == [
+    bars = bar_files.read_bar_files(spark, str(folder))
+    assert tuples(bars, "file_name", "timestamp", "datetime", "open", "close", "volume", "trades") == [
         (name, "#1", None, None, None, None, None),
         (name, str(T0), bar_time(0), 1, 0.4, None, 6),
         (name, f"{T0}000", None, None, 4, 5, None),
@@ -91,7 +126,15 @@ def test_bar_files_keep_every_line_that_is_not_blank(spark, tmp_path, landed):
 
 
 def test_samples_need_exactly_five_usable_fields(spark, tmp_path):
-    lines = ["x1,x2,x3,x4,class", "1,2,3, 4 , Wild\r", "1,2,3,4,Calm,", "1,2,3,Calm", "1,2,3,NaN,Calm", "1,2,3,4,calm", ""]
+    lines = [
+        "x1,x2,x3,x4,class",
+        "1,2,3, 4 , Wild\r",
+        "1,2,3,4,Calm,",
+        "1,2,3,Calm",
+        "1,2,3,NaN,Calm",
+        "1,2,3,4,calm",
+        "",
+    ]
     (tmp_path / "samples.csv").write_bytes("\n".join(lines).encode())
     landed = table(spark, CSV_LINES, [("samples.csv", "samples", n, line) for n, line in enumerate(lines, start=1)])
     assert tuples(bar_files.read_samples(spark, str(tmp_path))) == [(1, 2, 3, 4, 2)]
@@ -99,10 +142,28 @@ def test_samples_need_exactly_five_usable_fields(spark, tmp_path):
 
 
 def test_run_exports_lose_nothing_and_replace_only_their_own_run(spark, tmp_path):
-    names = ["a", "A", " a ", "", 'say "hi", twice', "two\nlines\r\n", "ñ/波\\", "#x", "null", "\\N", '""', "username", "x" * 400]
+    names = [
+        "a",
+        "A",
+        " a ",
+        "",
+        'say "hi", twice',
+        "two\nlines\r\n",
+        "ñ/波\\",
+        "#x",
+        "null",
+        "\\N",
+        '""',
+        "username",
+        "x" * 400,
+    ]
     closes = [0.1 + 0.2, math.nan, -math.inf, None, 5e-324]
     records = [
-        dict.fromkeys(MODEL, name) | {"symbol": name or None, "datetime": close and at("2024-01-01 00:00:00.000001"), "close": close}
+        dict.fromkeys(MODEL, name) | {
+            "symbol": name or None,
+            "datetime": close and at("2024-01-01 00:00:00.000001"),
+            "close": close,
+        }
         for name in names
         for close in closes * 2
     ]
@@ -115,7 +176,11 @@ def test_run_exports_lose_nothing_and_replace_only_their_own_run(spark, tmp_path
 
 
 def test_snapshots_replace_their_years_or_everything(spark, tmp_path):
-    old = table(spark, "symbol string, datetime timestamp, close double", [("A", at("2023-12-31 23:59"), 1.0), ("A", bar_time(0), 2.0)])
+    old = table(
+        spark,
+        "symbol string, datetime timestamp, close double",
+        [("A", at("2023-12-31 23:59"), 1.0), ("A", bar_time(0), 2.0)],
+    )
     yearly, flat = tmp_path / "yearly", tmp_path / "flat"
     exports.write_snapshot(old, str(yearly), "datetime")
     exports.write_snapshot(old, str(flat))

@@ -32,11 +32,20 @@ def deliver(spark, schema, deliveries, folders, job):
 
 
 def trade(number, bar, price):
-    return {"symbol": "A", "trade_id": number, "time": bar_time(bar) + timedelta(seconds=number), "price": price, "volume": 1.0}
+    return {
+        "symbol": "A",
+        "trade_id": number,
+        "time": bar_time(bar) + timedelta(seconds=number),
+        "price": price,
+        "volume": 1.0,
+    }
 
 
 def test_bars_take_in_repeated_and_late_trades(spark, folders):
-    deliveries = [[trade(5, 0, 10.0), trade(9, 3, 12.0)], [trade(5, 0, 10.0), trade(1, 0, 8.0), trade(2, 0, 0.0), trade(10, 3, 13.0)]]
+    deliveries = [
+        [trade(5, 0, 10.0), trade(9, 3, 12.0)],
+        [trade(5, 0, 10.0), trade(1, 0, 8.0), trade(2, 0, 0.0), trade(10, 3, 13.0)],
+    ]
     deliver(spark, TRADES, deliveries, folders, lambda: stream_bars(spark, *folders, lateness=timedelta(hours=1)))
     assert_same_rows(current_bars(spark, folders[1]), build_bars(table(spark, TRADES, deliveries[0] + deliveries[1])))
 
@@ -48,7 +57,9 @@ def test_promotion_adds_each_new_bar_once_and_keeps_gold_in_step(spark, lake, fo
         [bronze_bar("A", bar_time(0)), bronze_bar("A", bar_time(5), 5.0), bronze_bar("A", None)],
         [bronze_bar("A", bar_time(5), 4.0), bronze_bar("A", bar_time(3), 3.0), bronze_bar("B", bar_time(0), 7.0)],
     ]
-    deliver(spark, BRONZE_BARS, deliveries, folders, lambda: stream_promotion(lake, inbox, checkpoint, date(2024, 9, 23)))
+    deliver(
+        spark, BRONZE_BARS, deliveries, folders, lambda: stream_promotion(lake, inbox, checkpoint, date(2024, 9, 23))
+    )
     assert tuples(lake.silver(), "symbol", "close") == [("A", 1), ("A", 3), ("A", 5), ("B", 7)]
     spans = tuples(lake.gold(), "symbol", "init_datetime", "end_datetime")
     assert spans == [("A", bar_time(1), bar_time(5)), ("B", bar_time(0), bar_time(0))]

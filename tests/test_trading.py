@@ -23,7 +23,9 @@ def run(spark, closes, positions):
 
 
 def test_moving_average_waits_for_a_full_frame(spark):
-    assert column_of(indicators.moving_averages(series(spark, A=[1, 2, 3, 4]), KEYS, [3]), "sma_3") == [None, None, 2, 3]
+    assert column_of(
+        indicators.moving_averages(series(spark, A=[1, 2, 3, 4]), KEYS, [3]), "sma_3"
+    ) == [None, None, 2, 3]
 
 
 def test_a_huge_value_leaves_no_trace_in_later_averages(spark):
@@ -48,12 +50,18 @@ def test_trix_of_a_pegged_price_is_zero_once_it_shows(spark):
 
 def test_ends_and_plateaus_are_no_turning_points(spark):
     found = indicators.peaks_and_troughs(series(spark, A=[1, 3, 2, 2, 1, 4]), KEYS)
-    assert tuples(found, "datetime", "pattern", "known_at") == [(bar_time(1), "Peak", bar_time(2)), (bar_time(4), "Trough", bar_time(5))]
+    assert tuples(found, "datetime", "pattern", "known_at") == [
+        (bar_time(1), "Peak", bar_time(2)),
+        (bar_time(4), "Trough", bar_time(5)),
+    ]
 
 
 def test_touching_is_no_cross(spark):
     found = indicators.crossovers(series(spark, crossing=[3, 2, 3, 1], touching=[3, 2, 2, 3]), KEYS, short=1, long=2)
-    assert tuples(found, "symbol", "datetime", "direction") == [("crossing", bar_time(2), "up"), ("crossing", bar_time(3), "down")]
+    assert tuples(found, "symbol", "datetime", "direction") == [
+        ("crossing", bar_time(2), "up"),
+        ("crossing", bar_time(3), "down"),
+    ]
 
 
 def test_only_the_causal_wave_signal_ignores_later_bars(spark):
@@ -105,7 +113,9 @@ def test_runs_without_risk_have_no_ratios(spark):
 
 
 def test_faulty_and_conflicting_signals(spark):
-    stored = run(spark, [5, math.nan, 0, 7, 8], [2, 1, 1, None, 1]).union(run(spark, [5, None, -1, 6, 8], [1, 1, 1, 1, -1]))
+    stored = run(spark, [5, math.nan, 0, 7, 8], [2, 1, 1, None, 1]).union(
+        run(spark, [5, None, -1, 6, 8], [1, 1, 1, 1, -1])
+    )
     assert tuples(performance.clean_signals(stored, KEYS), "datetime", "close", "signal") == [
         (bar_time(0), 5, 0),
         (bar_time(3), 6, 1),
@@ -127,6 +137,8 @@ def test_a_pandas_rule_sees_its_warm_up_and_model(spark):
 
     bars = table(spark, SILVER, [silver_bar("A", bar_time(index), 1.0 + index * 7 % 11) for index in range(90)])
     strategy = strategies.from_pandas(breakout, warm_up=3)
-    whole, split = (strategies.Market(bars, Layout.measure(bars, SERIES, size), "2024-01-01", "2024-02-01") for size in (100, 8))
+    whole, split = (
+        strategies.Market(bars, Layout.measure(bars, SERIES, size), "2024-01-01", "2024-02-01") for size in (100, 8)
+    )
     assert set(column_of(strategy(whole, 2), "signal")) == {0, 1}
     assert_same_rows(strategy(split, 2), strategy(whole, 2))

@@ -203,7 +203,8 @@ def search_models(store, name="", user="", min_rating=0, owner=None, page=None):
 @command
 def evaluate_models(store, lake, target, start=evaluation.EVALUATION_START, end=evaluation.EVALUATION_END):
     """Run every published model's strategy and export its signals."""
-    evaluation.evaluate_models(store.files.read(), lake.silver(), target, start, end)
+    bars = lake.silver_between(start, end + timedelta(days=1))
+    evaluation.evaluate_models(store.files.read(), bars, target, start, end)
 
 
 @command
@@ -239,7 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.name != "spark":
                 flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
                 options.add_argument(flag, required=required, default=parameter.default, **OPTIONS[parameter.name])
-        options.add_argument("--output", help="write the result, if any, to this new Parquet folder instead of showing it")
+        options.add_argument("--output", help="write any result to this new Parquet folder instead of showing it")
     return parser
 
 

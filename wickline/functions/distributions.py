@@ -113,10 +113,11 @@ def normal_quantile(probability: str) -> Column:
     """The standard normal quantile at a column of probabilities strictly between 0 and 1."""
     p = f"`{probability}`"
     offset = f"({p} - 0.5D)"
+    nearness = f"(0.180625D - {offset} * {offset})"
     depth = f"sqrt(-ln(least({p}, 1D - {p})))"
     return F.expr(
         f"""CASE
-            WHEN abs({offset}) <= 0.425D THEN {offset} * {_ratio(f"(0.180625D - {offset} * {offset})", CENTRAL_QUANTILE)}
+            WHEN abs({offset}) <= 0.425D THEN {offset} * {_ratio(nearness, CENTRAL_QUANTILE)}
             WHEN {depth} <= 5D THEN signum({offset}) * {_ratio(f"({depth} - 1.6D)", TAIL_QUANTILE)}
             ELSE signum({offset}) * {_ratio(f"({depth} - 5D)", FAR_TAIL_QUANTILE)}
         END"""

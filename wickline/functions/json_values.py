@@ -15,8 +15,9 @@ from wickline.functions.numbers import parse_double
 
 def parse(body: ColumnOrName, schema: str) -> Column:
     """Parse strict JSON with a declared schema. Fields of an invalid document are null."""
-    body = F.btrim(body, F.lit(" \t\r\n"))
-    closed = F.when(F.right(body, F.lit(1)).isin("}", "]"), body)
+    body = column(body)
+    # The parser stops at the end of the document, so text after it has to be refused here.
+    closed = F.when(body.endswith("}") | body.endswith("]") | body.rlike(r"[}\]]\s+\z"), body)
     return F.from_json(closed, schema, {"allowSingleQuotes": "false"})
 
 
@@ -38,7 +39,10 @@ def as_text(value: ColumnOrName) -> Column:
 
 
 def as_number(value: ColumnOrName, kind: str = "double") -> Column:
-    """A finite JSON number. Written back as JSON, strings and non-finite values are quoted and so fail the cast."""
+    """A finite JSON number; for an integer `kind`, one without a fraction.
+
+    Written back as JSON, strings and non-finite values are quoted and so fail the cast.
+    """
     return F.to_json(value).try_cast(kind)
 
 
@@ -50,7 +54,3 @@ def as_loose_number(value: ColumnOrName) -> Column:
 def whole(number: Column, kind: str = "bigint") -> Column:
     """The number as an integer, or null if it has a fraction or does not fit."""
     return F.when(number % 1 == 0, number).try_cast(kind)
-
-
-def as_whole_number(value: ColumnOrName, kind: str = "bigint") -> Column:
-    return whole(as_number(value, "decimal(38, 12)"), kind)

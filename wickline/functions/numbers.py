@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions import ColumnOrName, column
 
-DECIMAL_TEXT = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+DECIMAL_TEXT = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d+)?\z"
 INTEGER_TEXT = r"\A[+-]?\d+\z"
 
 # Results smaller than this are floating-point residue.
@@ -24,8 +24,12 @@ def is_finite(value: ColumnOrName) -> Column:
 
 
 def finite(value: ColumnOrName) -> Column:
-    """The value, or null if it is NaN or infinite."""
-    return F.when(is_finite(value), column(value))
+    """The value, or null if it is NaN or infinite.
+
+    Zero times either is NaN. Unlike a conditional, this form lets Spark compute a costly value only once.
+    """
+    value = column(value)
+    return F.nanvl(value + value * 0.0, F.lit(None))
 
 
 def is_price(value: ColumnOrName) -> Column:
@@ -36,14 +40,12 @@ def is_price(value: ColumnOrName) -> Column:
 
 def parse_double(text: ColumnOrName) -> Column:
     """A finite decimal number, exponents allowed; anything else is null."""
-    text = column(text)
-    return finite(F.when(text.rlike(DECIMAL_TEXT), text).try_cast("double"))
+    return finite(F.regexp_extract(text, DECIMAL_TEXT, 0).try_cast("double"))
 
 
 def parse_int(text: ColumnOrName) -> Column:
     """A 32-bit integer; anything else is null."""
-    text = column(text)
-    return F.when(text.rlike(INTEGER_TEXT), text).try_cast("int")
+    return F.regexp_extract(text, INTEGER_TEXT, 0).try_cast("int")
 
 
 def denoised(value: ColumnOrName, below: Column | float = NOISE) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from wickline.functions.times import Instant
 from wickline.operators import catalog, performance, strategies
-from wickline.operators.layout import Layout, chain, lookup_join
+from wickline.operators.joins import hand_out, lookup_join
+from wickline.operators.layout import chain
 from wickline.operators.rows import first_per, union_all
 from wickline.operators.strategies import Market, Strategy
 from wickline.schemas import MODEL, MODEL_SIGNALS, SERIES, conform
@@ -25,9 +26,6 @@ EVALUATION_START, EVALUATION_END = date(2024, 1, 1), date(2024, 9, 1)
 # Uploaded code is never run. A script's name selects one of these, the first that a model holds.
 STRATEGIES: Mapping[str, Strategy] = {"rsi_trend.py": strategies.rsi_trend, "trix_wave.py": strategies.trix_wave}
 
-# How many models share one copy of a week of signals while these are handed out.
-MODELS_PER_TASK = 1000
-
 
 def _with_scripts(files: DataFrame, scripts: list[str]) -> DataFrame:
     held = catalog.with_versions(files).where(F.col("file").isin(scripts)).select(*MODEL, F.col("file").alias("script"))
@@ -35,19 +33,6 @@ def _with_scripts(files: DataFrame, scripts: list[str]) -> DataFrame:
     return catalog.published_models(files).select(*MODEL, "model_type", *SERIES).join(chosen, list(MODEL), "left")
 
 
-def tag_signals(signals: DataFrame, models: DataFrame) -> DataFrame:
-    """Give every model the signals of its series and script, tagged with its names.
-
-    The join runs week by week, so neither a long series nor a popular one lands in a single task.
-    """
-    shared = [*SERIES, "script"]
-    signals = signals.withColumn("week", F.trunc("datetime", "week"))
-    weeks = signals.groupBy(*shared).agg(F.collect_set("week").alias("week"))
-    wanted = lookup_join(models, weeks, shared).withColumn("week", F.explode("week"))
-    layout = Layout.measure(models, shared, MODELS_PER_TASK).within("week")
-    return conform(layout.salted_join(wanted, signals), MODEL_SIGNALS)
-
-
 def evaluate_models(
     files: DataFrame,
     bars: DataFrame,
@@ -72,15 +57,17 @@ def evaluate_models(
 
     spark = bars.sparkSession
     signals = materialize(union_all(*concurrently(spark, *(partial(run, script) for script in known))), "signals")
-    tagged = tag_signals(signals, models.where("script IS NOT NULL"))
-    skipped = models.join(signals.select(*SERIES, "script").distinct(), [*SERIES, "script"], "anti")
+    shared = [*SERIES, "script"]
+    tagged = hand_out(signals, exports.with_run_folder(models), shared)
+    tagged = conform(tagged, {**MODEL_SIGNALS, "run": "string"})
+    skipped = models.join(signals.select(shared).distinct(), shared, "anti")
     reason = "IF(script IS NULL, 'no known strategy', 'no bars in the period') AS reason"
     concurrently(
         spark,
-        lambda: exports.write_run_csv(tagged, f"{output}/signals"),
+        lambda: exports.write_run_folders(tagged, f"{output}/signals"),
         lambda: exports.write_report(skipped.selectExpr(*MODEL, reason), output, "not_evaluated"),
     )
-    return tagged
+    return tagged.drop("run")
 
 
 def backtest_runs(signals: DataFrame) -> DataFrame:

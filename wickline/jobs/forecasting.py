@@ -16,13 +16,19 @@ from wickline.sources.exports import write_report
 
 
 def forecast_holdout(
-    daily: DataFrame, keys: Sequence[str], label: str, order: Order, train_rows: int, output: str, features: Sequence[str] = ()
+    daily: DataFrame,
+    keys: Sequence[str],
+    label: str,
+    order: Order,
+    train_rows: int,
+    output: str,
+    features: Sequence[str] = (),
 ) -> DataFrame:
     """Fit each series on its first complete rows and forecast the later ones, beside their `actual` value.
 
     The models are saved under `<output>/models` and forecast from there. Their errors go to a report.
     """
-    complete = drop_incomplete(daily.select(*keys, "date", F.col(label).alias("actual"), *features), ["actual", *features])
+    complete = drop_incomplete(daily, [label, *features]).select(*keys, "date", F.col(label).alias("actual"), *features)
     days = materialize(split_at_row(complete, daily_layout(daily, keys), train_rows, "date"), "days")
     fit_arima(days.where("split = 'train'"), keys, "actual", order, features).save(f"{output}/models")
     models = ArimaModels.load(daily.sparkSession, f"{output}/models")

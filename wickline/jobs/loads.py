@@ -15,7 +15,7 @@ from wickline.jobs import Outcome, store
 from wickline.operators import coverage, refine
 from wickline.operators.bars import build_bars
 from wickline.operators.coverage import BRONZE, FROM_CANDLES, FROM_TRADES
-from wickline.operators.layout import lookup_join
+from wickline.operators.joins import lookup_join, missing_from
 from wickline.operators.rows import union_all
 from wickline.schemas import DAILY, INTRADAY, SERIES, conform
 from wickline.scratch import materialize
@@ -67,7 +67,7 @@ def load_charts(lake: Lake, pages: DataFrame, run_date: date, mode: str = "daily
     bars = materialize(feeds.decode_charts(pages, lookback(run_date, **CHART_MODES[mode]), run_date), "charts")
     rows = refine.to_bronze_bars(bars, "indices", FROM_CANDLES, run_date)
     loaded_today = lake.bronze_bars(["indices"]).where(F.col("load_date") == run_date)
-    fresh = rows.join(loaded_today, ["symbol", "datetime", "origin"], "anti").select(rows.columns)
+    fresh = missing_from(rows, loaded_today, ["symbol", "datetime", "origin"])
     outcome, *_ = concurrently(
         lake.spark,
         lambda: store("chart-load", fresh, lake.append_bronze_bars),
@@ -86,7 +86,7 @@ def _store_rates(job: str, lake: Lake, records: DataFrame, first_day: date, run_
     """Append the newest record of each bar that bronze lacks. No load before a bar's own day can hold it."""
     keys = [*SERIES, "datetime"]
     stored = refine.from_bronze_rates(lake.bronze_rates().where(F.col("load_date") >= min(first_day, run_date)))
-    fresh = feeds.newest_records(records, keys).join(stored, keys, "anti")
+    fresh = missing_from(feeds.newest_records(records, keys), stored, keys)
     return store(job, refine.to_bronze_rates(fresh, run_date), lake.append_bronze_rates)
 
 
@@ -152,5 +152,5 @@ def refill_cryptos(lake: Lake, pages: DataFrame, trades: DataFrame, run_date: da
     }
     bars = union_all(*(refine.to_bronze_bars(rows, "cryptos", origin, run_date) for origin, rows in sources.items()))
     wanted, stored = (with_marks(rows).where("datetime > mark") for rows in (bars, lake.bronze_bars(["cryptos"])))
-    fresh = wanted.join(stored, ["symbol", "datetime"], "anti").select(bars.columns)
+    fresh = missing_from(wanted.select(bars.columns), stored, ["symbol", "datetime"])
     return store("crypto-refill", fresh, lake.append_bronze_bars)

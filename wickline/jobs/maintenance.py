@@ -42,10 +42,10 @@ def import_tables(
     """Start an empty lake from existing tables. Archived history stays where it is and only enters the catalog."""
     copies, times = [], []
     if bronze_bars is not None:
-        copies.append(partial(lake.append_bronze_bars, bronze_bars))
+        copies.append(partial(lake.append_bronze_bars, bronze_bars.hint("rebalance", "load_date")))
         times.append(coverage.stage_times(refine.from_bronze_bars(bronze_bars), BRONZE))
     if bronze_rates is not None:
-        copies.append(partial(lake.append_bronze_rates, bronze_rates))
+        copies.append(partial(lake.append_bronze_rates, bronze_rates.hint("rebalance", "load_date")))
         times.append(coverage.stage_times(refine.from_bronze_rates(bronze_rates), BRONZE))
     if silver is not None:
         copies.append(partial(lake.append_silver, silver))

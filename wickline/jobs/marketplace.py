@@ -13,7 +13,10 @@ from wickline.sources.model_store import ModelStore
 from wickline.sources.replacement import VersionedTable
 from wickline.sources.tables import read_if_present
 
-STANDINGS = {**dict.fromkeys((*MODEL, "symbol"), "string"), **dict.fromkeys(("published_by", "votes", "rating_sum"), "bigint")}
+STANDINGS = {
+    **dict.fromkeys((*MODEL, "symbol"), "string"),
+    **dict.fromkeys(("published_by", "votes", "rating_sum"), "bigint"),
+}
 APPLIED_ACTIONS = {"action_id": "bigint", "version": "int"}
 
 

@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
-from wickline.functions.times import ONE_DAY
 from wickline.jobs import Outcome, store
 from wickline.jobs.loads import RATE_HOURS_BACK
 from wickline.operators import coverage, refine
-from wickline.operators.bars import slice_bars
+from wickline.operators.joins import missing_from
 from wickline.schemas import SERIES
 from wickline.sources.lake import AssetTypes, Lake
 
 
-def _promote(job: str, lake: Lake, loaded: DataFrame, wanted: str, run_date: date, keys: Sequence[str] = SERIES) -> Outcome:
+def _promote(
+    lake: Lake, loaded: DataFrame, wanted: str, run_date: date, asset_types: AssetTypes, keys: Sequence[str] = SERIES
+) -> Outcome:
     """Store the first copy of each `wanted` bar that silver lacks.
 
-    Silver itself is checked, but only the tables and dates that the batch touches. So a repeated or
-    resumed run adds no bar twice, even if gold is out of date.
+    Silver itself is checked, though only on the dates that the batch touches. So a repeated or resumed
+    run adds no bar twice, even if gold is out of date.
     """
     tally = loaded.selectExpr(
         "count(*) AS read",
@@ -28,37 +29,40 @@ def _promote(job: str, lake: Lake, loaded: DataFrame, wanted: str, run_date: dat
         f"count_if({wanted}) AS wanted",
         f"to_date(min(IF({wanted}, datetime, NULL))) AS first_day",
         f"to_date(max(IF({wanted}, datetime, NULL))) AS last_day",
-        f"collect_set(IF({wanted}, type, NULL)) AS types",
     ).first()
     fresh = refine.first_copies(loaded.where(wanted), keys)
     if tally.wanted:
-        stored = slice_bars(lake.silver(tally.types), tally.first_day, tally.last_day + ONE_DAY)
-        fresh = fresh.join(stored, [*keys, "datetime"], "anti")
+        stored = lake.silver_between(tally.first_day, datetime.combine(tally.last_day, time.max), asset_types)
+        fresh = missing_from(fresh, stored, [*keys, "datetime"])
     counts = {"read": tally.read, "rejected": tally.rejected, "new": tally.wanted}
-    return store(job, refine.to_silver(fresh, run_date), lake.append_silver, **counts)
+    return store("promotion", refine.to_silver(fresh, run_date), lake.append_silver, **counts)
 
 
 def promote_all(lake: Lake, run_date: date, asset_types: AssetTypes = None) -> Outcome:
     """Promote every bronze bar that silver lacks, whatever its age."""
-    return _promote("promote-all", lake, lake.loaded(asset_types), "datetime IS NOT NULL", run_date, ("type", *SERIES))
+    return _promote(lake, lake.loaded(asset_types), "datetime IS NOT NULL", run_date, asset_types, ("type", *SERIES))
 
 
-def promote_new(lake: Lake, loaded: DataFrame, run_date: date, marks: DataFrame | None = None) -> Outcome:
+def promote_new(
+    lake: Lake, loaded: DataFrame, run_date: date, asset_types: AssetTypes = None, marks: DataFrame | None = None
+) -> Outcome:
     """Promote the loaded bars after their series' mark, by default that of silver in gold."""
-    marked = coverage.with_marks(loaded, lake.marks(coverage.SILVER) if marks is None else marks)
-    return _promote("promote-new", lake, marked, coverage.IS_NEW, run_date)
+    marked = coverage.with_marks(loaded, lake.marks(coverage.SILVER, asset_types) if marks is None else marks)
+    return _promote(lake, marked, coverage.IS_NEW, run_date, asset_types)
 
 
-def promote_recent_rates(lake: Lake, run_date: date, hours: int = RATE_HOURS_BACK, asset_types: AssetTypes = None) -> Outcome:
+def promote_recent_rates(
+    lake: Lake, run_date: date, hours: int = RATE_HOURS_BACK, asset_types: AssetTypes = None
+) -> Outcome:
     """Promote the new bars among the currency and commodity loads of the last `hours`."""
     recent = refine.recent_loads(lake.bronze_rates(asset_types), run_date, hours)
-    return promote_new(lake, refine.from_bronze_rates(recent), run_date)
+    return promote_new(lake, refine.from_bronze_rates(recent), run_date, asset_types)
 
 
 def promote_late(lake: Lake, run_date: date, asset_types: AssetTypes = None) -> Outcome:
     """Fill holes in silver with the bronze bars that arrived after later ones had been promoted."""
-    marked = coverage.with_marks(lake.loaded(asset_types), lake.marks(coverage.SILVER))
-    return _promote("promote-late", lake, marked, coverage.IS_LATE, run_date)
+    marked = coverage.with_marks(lake.loaded(asset_types), lake.marks(coverage.SILVER, asset_types))
+    return _promote(lake, marked, coverage.IS_LATE, run_date, asset_types)
 
 
 def promote_newest_load(lake: Lake, run_date: date, asset_types: AssetTypes = None) -> Outcome:

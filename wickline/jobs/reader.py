@@ -10,7 +10,9 @@ from wickline.operators.coverage import ALL_SYMBOLS, FIRST_YEAR, LAST_YEAR
 from wickline.sources.lake import Lake
 
 
-def read_bars(lake: Lake, table: str, symbol: str = ALL_SYMBOLS, from_year: int = FIRST_YEAR, to_year: int = LAST_YEAR) -> DataFrame:
+def read_bars(
+    lake: Lake, table: str, symbol: str = ALL_SYMBOLS, from_year: int = FIRST_YEAR, to_year: int = LAST_YEAR
+) -> DataFrame:
     """The stored rows of one symbol, or of all, in an inclusive range of years.
 
     Raises ValueError for reversed years, an unknown table or symbol, or years wholly outside the coverage.

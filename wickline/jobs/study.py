@@ -16,6 +16,7 @@ from wickline.models.network import NetworkModels, Trainer
 from wickline.models.selection import eliminate_backward
 from wickline.operators import diagnostics, quality
 from wickline.operators.bars import slice_bars
+from wickline.operators.joins import lookup_join
 from wickline.operators.layout import Layout
 from wickline.operators.rows import union_all
 from wickline.scratch import materialize
@@ -52,7 +53,7 @@ def _choose_predictors(panel: Panel) -> DataFrame:
 def _with_inputs(panel: Panel, choices: DataFrame) -> Panel:
     closes = F.map_from_arrays(F.lit(list(panel.features)), F.array(*panel.features))
     inputs = {name: closes[F.col(use)[place]] for use, names in INPUTS.items() for place, name in enumerate(names)}
-    rows = panel.layout.attach(panel.rows, choices).withColumns(inputs).drop(*INPUTS, *panel.features, "fold")
+    rows = lookup_join(panel.rows, choices, panel.layout).withColumns(inputs).drop(*INPUTS, *panel.features, "fold")
     return replace(panel, rows=materialize(rows, "inputs"), features=list(inputs))
 
 

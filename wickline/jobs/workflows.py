@@ -6,17 +6,18 @@ what is missing, so the way to recover is to run the workflow again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from wickline.jobs import loads, promotion
+from wickline.jobs.loads import RATE_HOURS_BACK
 from wickline.jobs.maintenance import rebuild_gold
 from wickline.operators import coverage, refine
 from wickline.schemas import RATE_TYPES
 from wickline.session import concurrently
-from wickline.sources.lake import Lake
+from wickline.sources.lake import AssetTypes, Lake
 
 
 def historic_backfill(
@@ -40,12 +41,12 @@ def _with_additions(census: DataFrame, loaded: DataFrame, promoted: DataFrame) -
 def daily_cryptos(lake: Lake, pages: DataFrame, trades: DataFrame, run_date: date) -> DataFrame:
     """Refill the cryptos, promote what is new and refresh their coverage; return their census with `rows_added`."""
     refill = loads.refill_cryptos(lake, pages, trades, run_date)
-    promoted = promotion.promote_new(lake, lake.loaded(["cryptos"]), run_date)
+    promoted = promotion.promote_new(lake, lake.loaded(["cryptos"]), run_date, ["cryptos"])
     return _with_additions(rebuild_gold(lake, ["cryptos"]), refine.from_bronze_bars(refill.rows), promoted.rows)
 
 
 def daily_rates(
-    lake: Lake, pages: DataFrame, run_date: date, hours: int = loads.RATE_HOURS_BACK, asset_types: Sequence[str] = RATE_TYPES
+    lake: Lake, pages: DataFrame, run_date: date, hours: int = RATE_HOURS_BACK, asset_types: AssetTypes = RATE_TYPES
 ) -> DataFrame:
     """The same for currencies and commodities."""
     load = loads.load_new_rates(lake, pages, run_date, hours, asset_types=asset_types)

@@ -121,7 +121,12 @@ class ArimaModels(FittedModels):
 
 
 def fit_arima(
-    train: DataFrame, keys: Sequence[str], label: str, order: Order, features: Sequence[str] = (), least_distinct: int = 30
+    train: DataFrame,
+    keys: Sequence[str],
+    label: str,
+    order: Order,
+    features: Sequence[str] = (),
+    least_distinct: int = 30,
 ) -> ArimaModels:
     """Fit ARIMA(p, d, q) to complete daily rows. Series with too few different labels get no model."""
     p, d, q = order

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from wickline.scratch import materialize
 
 
-def fit_classifier(train: DataFrame, features: Sequence[str], label: str = "label", penalty: float = 1.0) -> PipelineModel:
+def fit_classifier(
+    train: DataFrame, features: Sequence[str], label: str = "label", penalty: float = 1.0
+) -> PipelineModel:
     """Minimise the summed log loss plus `penalty` / 2 times the squared weights of the unscaled features."""
     rows = materialize(train.select(*features, label), "samples")
     count = rows.count()
@@ -22,7 +24,9 @@ def fit_classifier(train: DataFrame, features: Sequence[str], label: str = "labe
         raise ValueError("there are no training rows")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     # MLlib averages the loss, so the penalty is divided by the same count.
-    regression = LogisticRegression(labelCol=label, family="multinomial", regParam=penalty / count, standardization=False, tol=1e-7)
+    regression = LogisticRegression(
+        labelCol=label, family="multinomial", regParam=penalty / count, standardization=False, tol=1e-7
+    )
     return PipelineModel([assembler, regression.fit(assembler.transform(rows))])
 
 

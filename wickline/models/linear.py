@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from wickline.functions.numbers import denoised
 from wickline.models.fitted import FittedModels, per_group
 from wickline.models.scaling import moments, standard_scores
-from wickline.operators.layout import By, Layout, lookup_join
+from wickline.operators.joins import lookup_join
+from wickline.operators.layout import By, Layout
 from wickline.scratch import materialize
 
 # Terms whose matrix has a higher condition number have no unique fit.
@@ -113,7 +114,8 @@ class LinearModels(FittedModels):
     degree: int = 1
 
     def _prediction(self) -> str:
-        return " + ".join(f"coefficients[{index}] * {term}" for index, term in enumerate(_terms(self.features, self.degree)))
+        terms = _terms(self.features, self.degree)
+        return " + ".join(f"coefficients[{index}] * {term}" for index, term in enumerate(terms))
 
     def _imperfect(self) -> DataFrame:
         return self.table.where(f"squared_error > {PERFECT_FIT} * squared_spread AND n > size(coefficients)")
@@ -167,7 +169,9 @@ class LinearModels(FittedModels):
         return per_group(self._imperfect(), self.keys, describe, schema).withColumn("p_value", denoised("p_value"))
 
 
-def fit_linear(train: DataFrame, by: By, features: Sequence[str], label: str = "label", degree: int = 1) -> LinearModels:
+def fit_linear(
+    train: DataFrame, by: By, features: Sequence[str], label: str = "label", degree: int = 1
+) -> LinearModels:
     """Fit the label on all products of the features up to `degree`. Series without a unique fit get no model."""
     layout = Layout.of(train, by)
     schema = """n bigint, means array<double>, deviations array<double>, coefficients array<double>,

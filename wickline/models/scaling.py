@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import denoised
 from wickline.models.fitted import FittedModels
-from wickline.operators.layout import lookup_join
+from wickline.operators.joins import lookup_join
 from wickline.scratch import materialize
 
 

@@ -36,7 +36,8 @@ def from_numpy(predict: Callable[[np.ndarray], np.ndarray]) -> Callable[..., Col
     def scored(*columns: pd.Series) -> pd.Series:
         inputs = pd.concat(columns, axis=1).astype(float)
         complete = inputs.dropna()
-        return pd.Series(predict(complete.to_numpy()) if len(complete) else (), complete.index, float).reindex(inputs.index)
+        predictions = predict(complete.to_numpy()) if len(complete) else ()
+        return pd.Series(predictions, complete.index, float).reindex(inputs.index)
 
     return scored
 

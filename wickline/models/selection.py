@@ -32,7 +32,9 @@ def _r2(fitted_on: np.ndarray, scored_on: np.ndarray, subset: Sequence[int]) ->
     return float(np.mean(1 - np.einsum("fi,fij,fj->f", residual, scored_on, residual) / spread))
 
 
-def eliminate_backward(rows: DataFrame, by: By, features: Sequence[str], label: str = "label", folds: int = FOLDS) -> DataFrame:
+def eliminate_backward(
+    rows: DataFrame, by: By, features: Sequence[str], label: str = "label", folds: int = FOLDS
+) -> DataFrame:
     """Drop one predictor at a time, always the one whose removal leaves the best cross-validated R2.
 
     Rows need `split` and, for training rows, `fold` from 0. Gives one row per series and subset size, with
@@ -66,6 +68,8 @@ def eliminate_backward(rows: DataFrame, by: By, features: Sequence[str], label:
 
     parted = rows.withColumn("part", F.expr(f"IF(split = 'test', {folds}, fold)"))
     sums = product_sums(parted, layout, names, label, parts=["part"]).drop("means", "deviations")
-    subsets = per_group(sums, layout.keys, eliminate, "subset_size int, predictors string, cv_r2 double, test_r2 double")
+    subsets = per_group(
+        sums, layout.keys, eliminate, "subset_size int, predictors string, cv_r2 double, test_r2 double"
+    )
     best_first = Window.partitionBy(*layout.keys).orderBy(F.desc("test_r2"), "subset_size")
     return subsets.withColumn("place", F.row_number().over(best_first))

@@ -20,7 +20,7 @@ DEPENDENT = 1e-10
 
 
 def _triangle(y: np.ndarray, lags: int) -> tuple[np.ndarray, int]:
-    """The QR factor of (constant, previous y, previous changes, change), and how many leading columns are independent."""
+    """The QR factor of (constant, previous y, previous changes, change), and its count of independent columns."""
     changes = np.diff(y)
     design = np.column_stack([np.ones(len(changes)), y[:-1], lagged(changes, lags), changes])[lags:]
     triangle = np.linalg.qr(design, mode="r")
@@ -44,7 +44,11 @@ def _dickey_fuller(y: np.ndarray, lags: int | None) -> dict:
     observations = len(y) - 1 - lags
     level = np.linalg.inv(triangle[:-1, :-1])[1]
     error = abs(triangle[-1, -1]) * np.linalg.norm(level) / math.sqrt(observations - lags - 2)
-    return {"lags": lags, "observations": observations, "statistic": level @ triangle[:-1, -1] / error if error else None}
+    return {
+        "lags": lags,
+        "observations": observations,
+        "statistic": level @ triangle[:-1, -1] / error if error else None,
+    }
 
 
 def adf_test(daily: DataFrame, keys: Sequence[str], columns: Sequence[str], lags: int | None = None) -> DataFrame:

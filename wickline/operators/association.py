@@ -22,8 +22,9 @@ def correlations(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     """Per key and pair of columns: `n`, the rows where both are present, and their correlation."""
     pairs = list(combinations(sorted(columns), 2))
     complete = (f"struct(IF(`{b}` IS NULL, NULL, `{a}`) AS x, IF(`{a}` IS NULL, NULL, `{b}`) AS y)" for a, b in pairs)
-    points = rows.selectExpr(*keys, f"posexplode(array({', '.join(complete)})) AS (pair, point)").select(*keys, "pair", "point.*")
-    figures = points.groupBy(*keys, "pair").agg(F.count("x").alias("n"), pearson("x", "y").alias("correlation"))
+    points = rows.selectExpr(*keys, f"posexplode(array({', '.join(complete)})) AS (pair, point)")
+    groups = points.select(*keys, "pair", "point.*").groupBy(*keys, "pair")
+    figures = groups.agg(F.count("x").alias("n"), pearson("x", "y").alias("correlation"))
     first, second = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
     return figures.select(*keys, first.alias("column_a"), second.alias("column_b"), "n", "correlation")
 

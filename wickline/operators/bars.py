@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.numbers import finite, is_price
+from wickline.functions.numbers import finite, is_finite, is_price
 from wickline.functions.times import QUARTER_HOUR, Instant, bucket_start, instant
 from wickline.operators.layout import Layout, by_series
 from wickline.operators.rows import drop_incomplete, first_per
@@ -28,21 +28,14 @@ def slice_bars(
     frequency: str | None = None,
     closed: str = "both",
 ) -> DataFrame:
-    """Bars in a time range; `closed` is both, left, right or neither.
-
-    The range is repeated on `year`, which Spark cannot infer, so that whole folders of a silver table are skipped.
-    """
+    """Bars in a time range, and of some symbols or one frequency. `closed` is both, left, right or neither."""
     if closed not in ("both", "left", "right", "neither"):
         raise ValueError(f"closed must be both, left, right or neither, not {closed!r}")
-    moment, by_year = F.col("datetime"), "year" in bars.columns
+    moment = F.col("datetime")
     if start is not None:
-        start = instant(start)
-        bars = bars.where(moment >= start if closed in ("both", "left") else moment > start)
-        bars = bars.where(f"year >= {start.year}") if by_year else bars
+        bars = bars.where(moment >= instant(start) if closed in ("both", "left") else moment > instant(start))
     if end is not None:
-        end = instant(end)
-        bars = bars.where(moment <= end if closed in ("both", "right") else moment < end)
-        bars = bars.where(f"year <= {end.year}") if by_year else bars
+        bars = bars.where(moment <= instant(end) if closed in ("both", "right") else moment < instant(end))
     if symbols is not None:
         bars = bars.where(F.col("symbol").isin(*symbols))
     return bars if frequency is None else bars.where(F.col("frequency") == frequency)
@@ -129,8 +122,7 @@ def resample_last(
 ) -> DataFrame:
     """Bars on a strict grid. Each column takes its own last finite value; incomplete buckets are dropped."""
     last_values = (
-        F.expr(f"max(IF(abs(double(`{name}`)) < double('inf'), struct(datetime, audit_time, `{name}`), NULL))")[name].alias(name)
-        for name in columns
+        F.max(F.when(is_finite(name), F.struct("datetime", "audit_time", name)))[name].alias(name) for name in columns
     )
     buckets = bars.where("datetime IS NOT NULL").groupBy(*keys, bucket_start("datetime", step).alias("_bucket"))
     return drop_incomplete(buckets.agg(*last_values), columns).withColumnRenamed("_bucket", "datetime")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from wickline.functions import json_values
 from wickline.functions.text import clean_list, is_blank
-from wickline.operators.layout import lookup_join
+from wickline.operators.joins import lookup_join
 from wickline.operators.rows import first_per
-from wickline.schemas import MODEL, SERIES
+from wickline.schemas import MODEL, SERIES, ddl
 from wickline.scratch import materialize
 
 METADATA_FILE = "metadata.json"
-SCRIPT_NAME = r"\A[^/]*\.(py|ipynb)\z"
+SCRIPT_ENDINGS = (".py", ".ipynb")
 # Catalog columns and their keys in a metadata document, which spells frequency in its own way.
 METADATA_KEYS = {
     "description": "description",
@@ -39,8 +39,10 @@ def model_folder() -> Column:
 
 def with_versions(files: DataFrame) -> DataFrame:
     """Add the three names of the version that holds each file, and `file`, its path inside; null for stray files."""
-    parts = F.expr("IF(path LIKE 'models/%/%/%/%', split(path, '/', 5), NULL)")
-    return files.withColumns({name: parts[index] for index, name in enumerate((*MODEL, "file"), start=1)})
+    parted = files.withColumn("_parts", F.split("path", "/", 5))
+    part = "IF(size(_parts) = 5 AND _parts[0] = 'models', _parts[{}], NULL)"
+    named = {name: F.expr(part.format(index)) for index, name in enumerate((*MODEL, "file"), start=1)}
+    return parted.withColumns(named).drop("_parts")
 
 
 def with_rating_summary(models: DataFrame) -> DataFrame:
@@ -49,23 +51,31 @@ def with_rating_summary(models: DataFrame) -> DataFrame:
     return models.withColumn("mean_rating", mean).withColumn("stars", F.expr("int(mean_rating)"))
 
 
+def _files_ending(files: DataFrame, *endings: str) -> DataFrame:
+    """The files directly in a version's folder whose names end in one of these ways."""
+    candidates = files.where(" OR ".join(f"endswith(path, '{ending}')" for ending in endings))
+    return with_versions(candidates).where("NOT contains(file, '/')")
+
+
 def published_models(files: DataFrame) -> DataFrame:
     """One row per version whose folder directly holds readable metadata and a script; `content` is the document."""
-    files = with_versions(files)
-    scripted = files.where(F.col("file").rlike(SCRIPT_NAME)).select(*MODEL).distinct()
-    schema = ", ".join(f"{key} variant" for key in (*METADATA_KEYS.values(), "ratings")) + ", _corrupt_record string"
-    documents = files.where(F.col("file") == METADATA_FILE).join(scripted, list(MODEL), "semi")
+    scripted = _files_ending(files, *SCRIPT_ENDINGS).select(*MODEL).distinct()
+    documents = _files_ending(files, f"/{METADATA_FILE}").join(scripted, list(MODEL), "semi")
+    schema = ddl({**dict.fromkeys((*METADATA_KEYS.values(), "ratings"), "variant"), "_corrupt_record": "string"})
     parsed = documents.withColumn("metadata", json_values.parse_once("content", schema))
     ratings = F.transform(json_values.as_list("metadata.ratings"), lambda rating: json_values.as_number(rating, "int"))
-    return parsed.where("metadata IS NOT NULL AND metadata._corrupt_record IS NULL").select(
+    models = parsed.where("metadata IS NOT NULL AND metadata._corrupt_record IS NULL").select(
         *MODEL,
         *(json_values.as_text(f"metadata.{key}").alias(name) for name, key in METADATA_KEYS.items()),
         F.coalesce(F.array_compact(ratings), F.array()).alias("ratings"),
         "content",
-    ).transform(with_rating_summary)
+    )
+    return with_rating_summary(models)
 
 
-def search(models: DataFrame, name: str = "", user: str = "", min_rating: int = 0, owner: str | None = None) -> DataFrame:
+def search(
+    models: DataFrame, name: str = "", user: str = "", min_rating: int = 0, owner: str | None = None
+) -> DataFrame:
     """Models whose name and user contain the given texts in any case, rated at least `min_rating`.
 
     The mean rating counts to the nearest whole number, halves to even, and as 0 if there is none.
@@ -109,8 +119,8 @@ def submitted_files(accepted: DataFrame) -> DataFrame:
     """Store entries for new versions: metadata without ratings, and the names of the uploads."""
     fields = [F.col(name).alias(key) for name, key in METADATA_KEYS.items()]
     metadata = F.to_json(F.struct(*fields, F.array().cast("array<int>").alias("ratings")))
-    names = f"array_distinct(array_compact(array('{METADATA_FILE}', script_file, IF(model_type = '{RULE_BASED}', NULL, model_file))))"
-    return accepted.withColumn("file", F.explode(F.expr(names))).select(
+    names = F.array(F.lit(METADATA_FILE), "script_file", F.when(F.col("model_type") != RULE_BASED, F.col("model_file")))
+    return accepted.withColumn("file", F.explode(F.array_distinct(F.array_compact(names)))).select(
         F.concat(model_folder(), "file").alias("path"),
         F.col("acted_at").alias("modified_at"),
         F.when(F.col("file") == METADATA_FILE, metadata).alias("content"),
@@ -129,7 +139,9 @@ def holdings(files: DataFrame, signals: DataFrame) -> DataFrame:
     """How many `files` and `signal_rows` are stored for each version."""
     stored = with_versions(files).where("file IS NOT NULL").selectExpr(*MODEL, "true AS is_file")
     entries = stored.unionByName(signals.selectExpr(*MODEL, "false AS is_file"))
-    return entries.groupBy(*MODEL).agg(F.expr("count_if(is_file) AS files"), F.expr("count_if(NOT is_file) AS signal_rows"))
+    return entries.groupBy(*MODEL).agg(
+        F.expr("count_if(is_file) AS files"), F.expr("count_if(NOT is_file) AS signal_rows")
+    )
 
 
 def add_ratings(models: DataFrame, actions: DataFrame) -> DataFrame:
@@ -139,10 +151,12 @@ def add_ratings(models: DataFrame, actions: DataFrame) -> DataFrame:
     """
     hours = actions.where(_IS_VOTE).groupBy(*MODEL, F.date_trunc("hour", "acted_at"))
     hours = hours.agg(
-        F.expr("max(acted_at) AS rated_at"), F.expr("sort_array(collect_list(struct(acted_at, action_id, rating))).rating AS votes")
+        F.expr("max(acted_at) AS rated_at"),
+        F.expr("sort_array(collect_list(struct(acted_at, action_id, rating))).rating AS votes"),
     )
     votes = hours.groupBy(*MODEL).agg(
-        F.expr("max(rated_at) AS rated_at"), F.expr("flatten(sort_array(collect_list(struct(rated_at, votes))).votes) AS votes")
+        F.expr("max(rated_at) AS rated_at"),
+        F.expr("flatten(sort_array(collect_list(struct(rated_at, votes))).votes) AS votes"),
     )
     rated = models.join(votes, list(MODEL), "left").withColumn("votes", F.coalesce("votes", F.array()))
     appended = {"ratings": F.concat("ratings", "votes"), "new_votes": F.size("votes").cast("bigint")}
@@ -152,7 +166,8 @@ def add_ratings(models: DataFrame, actions: DataFrame) -> DataFrame:
 def rated_metadata(rated: DataFrame) -> DataFrame:
     """Store entries for the metadata of models with new votes. Every key but the ratings keeps its value."""
     others = "filter(map_entries(from_json(content, 'map<string, variant>')), entry -> entry.key != 'ratings')"
-    members = f"transform({others}, entry -> to_json(CAST(entry.key AS variant)) || ':' || coalesce(to_json(entry.value), 'null'))"
+    member = "to_json(CAST(entry.key AS variant)) || ':' || coalesce(to_json(entry.value), 'null')"
+    members = f"transform({others}, entry -> {member})"
     document = f"""'{{' || concat_ws(',', {members}, '"ratings":' || to_json(ratings)) || '}}'"""
     return rated.where("new_votes > 0").select(
         F.concat(model_folder(), F.lit(METADATA_FILE)).alias("path"),
@@ -189,7 +204,9 @@ def merge_actions(current: DataFrame, actions: DataFrame) -> DataFrame:
     votes = lookup_join(actions.where(_IS_VOTE), published.selectExpr(*keys, "moment AS since"), keys, "left")
     counted = votes.where("since IS NULL OR moment > since").groupBy(*keys)
     tallies = counted.agg(F.count("*").alias("new_votes"), F.sum("rating").alias("new_sum"))
-    newcomers = published.selectExpr(*keys, "symbol", "moment.action_id AS published_by", "0L AS votes", "0L AS rating_sum")
+    newcomers = published.selectExpr(
+        *keys, "symbol", "moment.action_id AS published_by", "0L AS votes", "0L AS rating_sum"
+    )
     return survivors.unionByName(newcomers).join(tallies, keys, "left").selectExpr(
         *keys,
         "symbol",

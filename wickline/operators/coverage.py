@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.text import table_name
-from wickline.operators.layout import lookup_join
+from wickline.operators.joins import lookup_join
 from wickline.schemas import GOLD, SERIES, conform
 from wickline.scratch import materialize
 
@@ -32,7 +32,9 @@ def stage_times(bars: DataFrame, stage: str) -> DataFrame:
 def census(times: DataFrame) -> DataFrame:
     """First time, last time and row count per stage and series."""
     return times.groupBy(*STAGED_SERIES).agg(
-        F.min("datetime").alias("init_datetime"), F.max("datetime").alias("end_datetime"), F.count("*").alias("row_count")
+        F.min("datetime").alias("init_datetime"),
+        F.max("datetime").alias("end_datetime"),
+        F.count("*").alias("row_count"),
     )
 
 
@@ -41,7 +43,8 @@ def lake_census(loaded: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def to_gold(spans: DataFrame) -> DataFrame:
-    return conform(spans.withColumns({"table_name": table_name("stage", "type"), "frequencies": F.col("frequency")}), GOLD)
+    named = spans.withColumn("table_name", table_name("stage", "type"))
+    return conform(named.withColumnRenamed("frequency", "frequencies"), GOLD)
 
 
 def widen(gold: DataFrame, bars: DataFrame, stage: str) -> DataFrame:
@@ -113,13 +116,12 @@ def resolve_requests(requests: DataFrame, gold: DataFrame) -> DataFrame:
         END AS status""",
         "IF(status = 'ok', filter(spans, span -> span.opens <= to_year AND span.closes >= from_year), NULL) AS hits",
     )
+    years = "least(hit.closes, to_year) - greatest(hit.opens, from_year) + 1"
     return judged.selectExpr(
         *requests.columns,
         "status",
         "aggregate(hits.symbols, 0L, (total, symbols) -> total + symbols) AS symbols",
-        """aggregate(
-            hits, 0L, (total, hit) -> total + hit.symbols * (least(hit.closes, to_year) - greatest(hit.opens, from_year) + 1)
-        ) AS symbol_years""",
+        f"aggregate(hits, 0L, (total, hit) -> total + hit.symbols * ({years})) AS symbol_years",
         "array_min(transform(hits.opens, opens -> greatest(opens, from_year))) AS first_year",
         "array_max(transform(hits.closes, closes -> least(closes, to_year))) AS last_year",
     )

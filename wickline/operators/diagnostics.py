@@ -30,9 +30,11 @@ LOG_GAP_SPREAD = (-0.4803, -0.082676, 0.0030302)
 SHAPIRO_LEAST, SHAPIRO_MOST = 12, 5000
 
 
-def regression_metrics(rows: DataFrame, keys: Sequence[str], label: str = "label", predicted: str = "predicted") -> DataFrame:
+def regression_metrics(
+    rows: DataFrame, keys: Sequence[str], label: str = "label", predicted: str = "predicted"
+) -> DataFrame:
     """Per key, over the rows with both values: n, mse, rmse, r2 (null for a constant label) and wape_pct."""
-    errors = rows.selectExpr(*keys, f"`{label}` AS actual", f"`{predicted}` - `{label}` AS error").where("error IS NOT NULL")
+    errors = rows.selectExpr(*keys, f"`{label}` AS actual", f"`{predicted}` - `{label}` AS error")
     figures = (
         "count(*) AS n",
         "avg(error * error) AS mse",
@@ -40,7 +42,7 @@ def regression_metrics(rows: DataFrame, keys: Sequence[str], label: str = "label
         "IF(min(actual) < max(actual), 1 - try_divide(avg(error * error), var_pop(actual)), NULL) AS r2",
         "try_divide(100 * sum(abs(error)), sum(abs(actual))) AS wape_pct",
     )
-    return errors.groupBy(*keys).agg(*map(F.expr, figures))
+    return errors.where("error IS NOT NULL").groupBy(*keys).agg(*map(F.expr, figures))
 
 
 def holdout_metrics(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,7 +62,9 @@ def histogram(rows: DataFrame, by: Layout, column: str, bins: int = 30) -> DataF
     ranged = by.with_totals(values, low=F.min("value"), high=F.max("value"))
     place = f"int(IF(low = high, 0, least(floor(round({bins} * (value - low) / (high - low), 9)), {bins - 1})))"
     counts = ranged.groupBy(*by.keys, "low", "high", F.expr(place).alias("bin")).count()
-    groups = counts.groupBy(*by.keys, "low", "high").agg(F.expr("map_from_entries(collect_list(struct(bin, `count`))) AS counts"))
+    groups = counts.groupBy(*by.keys, "low", "high").agg(
+        F.expr("map_from_entries(collect_list(struct(bin, `count`))) AS counts")
+    )
     return groups.withColumn("bin", F.expr(f"explode(sequence(0, IF(low = high, 0, {bins - 1})))")).selectExpr(
         *by.keys,
         "bin",
@@ -71,7 +75,9 @@ def histogram(rows: DataFrame, by: Layout, column: str, bins: int = 30) -> DataF
 
 
 @by_series
-def qq_points(rows: DataFrame, by: Layout, column: str, tiebreak: str = "datetime", positions: str = "uniform") -> DataFrame:
+def qq_points(
+    rows: DataFrame, by: Layout, column: str, tiebreak: str = "datetime", positions: str = "uniform"
+) -> DataFrame:
     """Add each value's `position` among the `n` of its group, and the `normal_quantile` to plot it against."""
     ranked = by.split(rows, [column, tiebreak]).numbered().merge()
     placed = ranked.withColumn("_share", F.expr(f"IF(2 * position = n + 1, 0.5D, {PLOTTING_POSITIONS[positions]})"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from functools import reduce, wraps
 from typing import Concatenate, ParamSpec
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.operators.blocks import Blocks
@@ -24,9 +24,8 @@ DEFAULT_BLOCK_ROWS = 100_000
 # The most that a task's even share of a table may be, in blocks.
 TASK_BLOCKS = 20
 
-# A narrow table may be sent to every executor if it has at most this many rows, or is stored in this many bytes.
+# The most rows of a narrow table that may be sent to every executor.
 BROADCAST_ROWS = 200_000
-BROADCAST_BYTES = 2**20
 
 SALT = "_salt"
 _PIECES = "_pieces"
@@ -34,6 +33,10 @@ _PIECES = "_pieces"
 Options = ParamSpec("Options")
 
 
+def configured_block_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
 @dataclass(frozen=True)
 class Layout:
     """How many series a table has, and which of them are too long for one task.
@@ -54,7 +57,7 @@ class Layout:
     def measure(cls, rows: DataFrame, keys: Sequence[str], block_rows: int | None = None) -> Layout:
         """Count rows per series. A series is long if it exceeds both a block and a task's even share."""
         spark = rows.sparkSession
-        block_rows = block_rows or int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+        block_rows = block_rows or configured_block_rows(spark)
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
         figures = sizes.selectExpr("count(*)", "sum(_rows)", "min(_rows)", "max(_rows)").first()
         series, total, shortest, longest = (figure or 0 for figure in figures)
@@ -167,18 +170,3 @@ def by_series(
 def chain(rows: DataFrame, keys: Sequence[str], *steps: Callable[[DataFrame, Layout], DataFrame]) -> DataFrame:
     """Measure a table once and pass it through several operators."""
     return Layout.measure(rows, keys).apply(rows, *steps)
-
-
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    estimated_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimated_bytes <= BROADCAST_BYTES or lookup.count() <= BROADCAST_ROWS
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, by: By, how: str = "inner") -> DataFrame:
-    """Join a narrow table with a few rows per key to a large one in which any key may be hot.
-
-    The lookup is broadcast if its size allows. Beyond that, hot keys are found and salted.
-    """
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(by.keys if isinstance(by, Layout) else by), how)
-    return Layout.of(rows, by).salted_join(rows, lookup, how)

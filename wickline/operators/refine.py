@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.times import calendar_parts, lookback, parse_time, to_epoch
-from wickline.operators.layout import lookup_join
+from wickline.operators.joins import lookup_join
 from wickline.operators.rows import first_per, null_non_finite
 from wickline.schemas import AMOUNTS, BAR_CURRENCY, BRONZE_BARS, BRONZE_RATES, INTRADAY, SERIES, SILVER, conform
 

@@ -17,7 +17,9 @@ from wickline.operators.layout import Layout, by_series
 PAGE_SIZE = 5
 
 
-def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str = "place") -> DataFrame:
+def top_k(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str = "place"
+) -> DataFrame:
     """The first `k` rows of each group, numbered from 1.
 
     Spark applies the limit in every task before the shuffle, so a huge group sends only `k` rows per task.
@@ -36,7 +38,9 @@ def preview(rows: DataFrame, keys: Sequence[str], n: int, tail: bool = False, or
     return top_k(rows, keys, [F.desc(order) if tail else order], n, "position")
 
 
-def paginate(rows: DataFrame, order: Sequence[ColumnOrName], size: int = PAGE_SIZE, page: int | None = None) -> DataFrame:
+def paginate(
+    rows: DataFrame, order: Sequence[ColumnOrName], size: int = PAGE_SIZE, page: int | None = None
+) -> DataFrame:
     """Add position, page and total_pages, all counted from 1. With `page`, keep only that page."""
     numbered, count = number_rows(rows, order, "position")
     paged = numbered.withColumns(

@@ -45,7 +45,10 @@ def decompose(daily: DataFrame, keys: Sequence[str], period: int = 7) -> DataFra
     """
     phased = with_trend(daily, keys, period).withColumn("_phase", F.expr(f"pmod(unix_date(date), {period})"))
     series = by_date(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    means = {f"_mean_{phase}": F.expr(f"avg(IF(_phase = {phase}, value - trend, NULL))").over(series) for phase in range(period)}
+    means = {
+        f"_mean_{phase}": F.expr(f"avg(IF(_phase = {phase}, value - trend, NULL))").over(series)
+        for phase in range(period)
+    }
     seasonal = F.array(*means)[F.col("_phase")] - total(map(F.col, means)) / period
     residue = NOISE * F.abs("value")
     parts = {"seasonal": denoised(seasonal, residue), "residual": denoised(F.expr("value - trend") - seasonal, residue)}
@@ -81,13 +84,16 @@ def autocorrelation(daily: DataFrame, keys: Sequence[str], column: str, lags: in
     window = by_date(keys)
     series = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     present = daily.where(F.col(column).isNotNull())
-    centred = present.select(*keys, "date", F.count("*").over(series).alias("n"), (F.col(column) - F.avg(column).over(series)).alias("y"))
+    centred = present.select(
+        *keys, "date", F.count("*").over(series).alias("n"), (F.col(column) - F.avg(column).over(series)).alias("y")
+    )
     ahead = centred.withColumn("ahead", F.collect_list("y").over(window.rowsBetween(0, lags or MOST_LAGS)))
     reach = lags or "int(ceil(10 * log10(n)))"
     products = ahead.selectExpr(*keys, "n", "y", f"posexplode(slice(ahead, 1, 1 + {reach})) AS (lag, later)")
     sums = products.groupBy(*keys, "n", "lag").agg(F.expr("sum(y * later) AS product"))
     ordered = sums.groupBy(*keys, "n").agg(F.expr("sort_array(collect_list(struct(lag, product))).product AS products"))
-    solved = ordered.withColumn("acf", F.expr("transform(slice(products, 2, size(products)), p -> try_divide(p, products[0]))"))
+    shares = "transform(slice(products, 2, size(products)), product -> try_divide(product, products[0]))"
+    solved = ordered.withColumn("acf", F.expr(shares))
     return solved.selectExpr("*", f"posexplode({_PARTIAL_AUTOCORRELATIONS}) AS (earlier, pacf)").selectExpr(
         *keys,
         "earlier + 1 AS lag",

@@ -18,7 +18,9 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 def all_plans() -> dict[str, Plan]:
     """The public functions of every package here, by name."""
-    packages = (importlib.import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}.") if found.ispkg)
+    packages = (
+        importlib.import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}.") if found.ispkg
+    )
     return {
         name: plan
         for package in packages

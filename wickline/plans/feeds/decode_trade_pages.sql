@@ -4,7 +4,8 @@ WITH typed AS (
         try_cast(record ->> 0 AS DOUBLE) AS price, try_cast(record ->> 1 AS DOUBLE) AS volume
     FROM exchange_records
     WHERE feed = 'trades' AND json_array_length(record) = 7
-        AND json_type(record -> 2) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND json_type(record -> 6) IN ('BIGINT', 'UBIGINT')
+        AND json_type(record -> 2) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            AND json_type(record -> 6) IN ('BIGINT', 'UBIGINT')
 )
 SELECT symbol, trade_id,
     make_timestamptz(((record ->> 2)::DECIMAL(24, 6) * 1000000)::BIGINT) AS time,

@@ -6,7 +6,8 @@ WITH entries AS (
     UNION ALL
     SELECT entry.value ->> 'symbol', base_currency, try_cast((entry.value -> 'price')::VARCHAR AS DOUBLE),
         source, page_id, fetched_at, entry.id
-    FROM (SELECT * FROM readable_pages WHERE feed = 'quotes' AND json_type(document) = 'ARRAY'), json_each(document) AS entry
+    FROM (SELECT * FROM readable_pages WHERE feed = 'quotes' AND json_type(document) = 'ARRAY'),
+        json_each(document) AS entry
 )
 SELECT * EXCLUDE (position)
 FROM entries

@@ -16,8 +16,8 @@ from wickline.sources.tables import read_table
 
 
 def _closes(spark: SparkSession, tables: str) -> DataFrame:
-    bars = read_table(spark, tables, "silver_bars").where(f"base_currency = '{BAR_CURRENCY}' AND frequency = '{INTRADAY}'")
-    return first_stored_closes(bars, ["symbol"])
+    forecast_series = f"base_currency = '{BAR_CURRENCY}' AND frequency = '{INTRADAY}'"
+    return first_stored_closes(read_table(spark, tables, "silver_bars").where(forecast_series), ["symbol"])
 
 
 def _predictions(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,7 +52,9 @@ def forecast_rule_backtest(spark: SparkSession, tables: str) -> DataFrame:
     rules = {"bracket": bracket_positions, "direction": signals.direction}
     positions = union_all(*(rule(paired, runs).withColumn("rule", F.lit(name)) for name, rule in rules.items()))
     results = performance.backtest(positions.where("close IS NOT NULL"), runs.within("rule"))
-    return results.select(*SCORING_RUN, "rule", "bars", "long_bars", "final_balance", "total_return_pct", "max_drawdown_pct")
+    return results.select(
+        *SCORING_RUN, "rule", "bars", "long_bars", "final_balance", "total_return_pct", "max_drawdown_pct"
+    )
 
 
 def forecast_comparison(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,7 +69,8 @@ def forecast_error_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 def forecast_error_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """Each run's errors in thirty bins of equal width."""
-    return diagnostics.histogram(_errors(spark, tables), _runs(spark, tables), "error").withColumnRenamed("rows", "errors")
+    bins = diagnostics.histogram(_errors(spark, tables), _runs(spark, tables), "error")
+    return bins.withColumnRenamed("rows", "errors")
 
 
 def forecast_error_tests(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,7 +13,8 @@ WITH RECURSIVE numbered AS MATERIALIZED (
             WHEN entry IS NULL THEN if(predicted > previous, previous, NULL)
             WHEN previous > 0.95 * entry AND previous < 1.1 * entry THEN entry
         END
-    FROM states JOIN numbered AS bar ON bar.run_id = states.run_id AND bar.symbol = states.symbol AND bar.i = states.i + 1
+    FROM states
+    JOIN numbered AS bar ON bar.run_id = states.run_id AND bar.symbol = states.symbol AND bar.i = states.i + 1
 )
 SELECT run_id, symbol, datetime, predicted, close, (entry + predicted + previous IS NOT NULL)::INTEGER AS signal
 FROM numbered JOIN states USING (run_id, symbol, i)

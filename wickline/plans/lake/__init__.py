@@ -47,6 +47,10 @@ def _bronze_cryptos(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "bronze_bars").where("asset_type = 'cryptos'")
 
 
+def _silver_cryptos(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "silver_bars").where("type = 'cryptos'")
+
+
 def _silver_rates(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "silver_bars").where(F.col("type").isin(*RATE_TYPES))
 
@@ -68,7 +72,8 @@ def historic_index_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def index_chart_load(spark: SparkSession, tables: str) -> DataFrame:
     """Load three years of index bars from chart responses into bronze."""
-    return loads.load_charts(_lake(spark), read_table(spark, tables, "feed_pages"), RUN_DATE, "historic").rows.drop("asset_type")
+    pages = read_table(spark, tables, "feed_pages")
+    return loads.load_charts(_lake(spark), pages, RUN_DATE, "historic").rows.drop("asset_type")
 
 
 def historic_rates_load(spark: SparkSession, tables: str) -> DataFrame:
@@ -115,7 +120,8 @@ def promote_rates_to_silver(spark: SparkSession, tables: str) -> DataFrame:
 def late_bar_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """The late bronze bars that are inserted into holes in silver."""
     bronze, silver = (read_table(spark, tables, name) for name in ("bronze_bars", "silver_bars"))
-    return promotion.promote_late(maintenance.import_tables(_lake(spark), bronze_bars=bronze, silver=silver), RUN_DATE).rows
+    lake = maintenance.import_tables(_lake(spark), bronze_bars=bronze, silver=silver)
+    return promotion.promote_late(lake, RUN_DATE).rows
 
 
 def gold_coverage_rebuild(spark: SparkSession, tables: str) -> DataFrame:
@@ -127,15 +133,16 @@ def gold_coverage_rebuild(spark: SparkSession, tables: str) -> DataFrame:
 
 def silver_batch_purge(spark: SparkSession, tables: str) -> DataFrame:
     """The crypto table after removing the bars of 2024-03-31 that were stored again on 2024-09-21."""
-    cryptos = read_table(spark, tables, "silver_bars").where("type = 'cryptos'")
-    lake = maintenance.import_tables(_lake(spark), silver=cryptos)
-    return maintenance.purge_batch(lake, "silver_t_cryptos", audit_date=date(2024, 9, 21), bar_date=date(2024, 3, 31)).rows
+    lake = maintenance.import_tables(_lake(spark), silver=_silver_cryptos(spark, tables))
+    stored_on, bars_of = date(2024, 9, 21), date(2024, 3, 31)
+    return maintenance.purge_batch(lake, "silver_t_cryptos", stored_on, bars_of).rows
 
 
 def historic_backfill_workflow(spark: SparkSession, tables: str) -> DataFrame:
     """Build a lake from nothing; the span and row count of every series in bronze and silver."""
     folders = {asset_type: _landed_files(spark, tables, asset_type) for asset_type in BAR_TYPES}
-    return workflows.historic_backfill(_lake(spark), folders, read_table(spark, tables, "feed_pages"), *RATE_HISTORY, RUN_DATE)
+    pages = read_table(spark, tables, "feed_pages")
+    return workflows.historic_backfill(_lake(spark), folders, pages, *RATE_HISTORY, RUN_DATE)
 
 
 def crypto_daily_workflow(spark: SparkSession, tables: str) -> DataFrame:
@@ -150,14 +157,14 @@ def rates_daily_workflow(spark: SparkSession, tables: str) -> DataFrame:
     """The daily currency and commodity run; each series' span, row count and added rows in bronze and silver."""
     bronze = read_table(spark, tables, "bronze_rates")
     lake = maintenance.import_tables(_lake(spark), bronze_rates=bronze, silver=_silver_rates(spark, tables))
-    census = workflows.daily_rates(lake, read_table(spark, tables, "feed_pages"), RUN_DATE)
+    census = workflows.daily_rates(lake, read_table(spark, tables, "feed_pages"), RUN_DATE, asset_types=None)
     across_types = (merge(name).alias(name) for merge, name in zip((F.min, F.max, F.sum, F.sum), _SPAN_AND_COUNTS))
     return census.groupBy("stage", *SERIES).agg(*across_types)
 
 
 def read_bars_checked(spark: SparkSession, tables: str) -> DataFrame:
     """All crypto bars of 2024, read through the catalog."""
-    lake = maintenance.import_tables(_lake(spark), silver=read_table(spark, tables, "silver_bars").where("type = 'cryptos'"))
+    lake = maintenance.import_tables(_lake(spark), silver=_silver_cryptos(spark, tables))
     return read_bars(lake, "silver_t_cryptos", from_year=2024, to_year=2024)
 
 

@@ -1,7 +1,8 @@
 -- One bronze row for every line of the historic bar files that is not blank.
 WITH split AS (
     SELECT folder, file_name,
-        list_transform(string_split(line, ','), lambda f: nullif(regexp_replace(f, '^\s+|\s+$', '', 'g'), '')) AS fields,
+        list_transform(string_split(line, ','),
+            lambda f: nullif(regexp_replace(f, '^\s+|\s+$', '', 'g'), '')) AS fields,
         list_transform(fields, lambda f: if(isfinite(try_cast(f AS DOUBLE)), try_cast(f AS DOUBLE), NULL)) AS numbers
     FROM csv_lines
     WHERE folder IN ('cryptos', 'indices') AND regexp_matches(line, '\S')

@@ -7,4 +7,6 @@ LEFT JOIN (
     SELECT symbol, base_currency, frequency, max(datetime) AS mark FROM loaded_rates GROUP BY ALL
 ) USING (symbol, base_currency, frequency)
 WHERE instant::DATE BETWEEN '2024-09-07' AND '2024-09-23' AND (mark IS NULL OR instant > mark)
-QUALIFY row_number() OVER (PARTITION BY symbol, base_currency, frequency, instant ORDER BY page_id DESC, position DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY symbol, base_currency, frequency, instant ORDER BY page_id DESC, position DESC
+) = 1

@@ -10,7 +10,8 @@ WITH cleaned AS (
     )
     WHERE datetime IS NOT NULL
 )
-SELECT kind, mark, symbol, base_currency, type, datetime, datetime::DATE AS date, strftime(datetime, '%H:%M:%S') AS time,
+SELECT kind, mark, symbol, base_currency, type, datetime, datetime::DATE AS date,
+    strftime(datetime, '%H:%M:%S') AS time,
     frequency, year(datetime)::INTEGER AS year, month(datetime)::INTEGER AS month, day(datetime)::INTEGER AS day,
     open, high, low, close, volume, trades, DATE '2024-09-23' AS audit_time
 FROM cleaned LEFT JOIN silver_marks USING (symbol, base_currency, frequency)

@@ -1,11 +1,13 @@
 -- uses: loaded_rates, incremental_rates_load, time_spellings
 WITH bronze AS (
-    SELECT symbol, base_currency, frequency, datetime, false AS added, load_date FROM loaded_rates WHERE datetime IS NOT NULL
+    SELECT symbol, base_currency, frequency, datetime, false AS added, load_date
+    FROM loaded_rates WHERE datetime IS NOT NULL
     UNION ALL
     SELECT symbol, base_currency, frequency, instant, true, load_date
     FROM incremental_rates_load JOIN time_spellings ON datetime = time_text
 ), stored AS (
-    SELECT symbol, base_currency, frequency, datetime, false AS added FROM silver_bars WHERE type IN ('forex', 'commodities')
+    SELECT symbol, base_currency, frequency, datetime, false AS added
+    FROM silver_bars WHERE type IN ('forex', 'commodities')
 ), promoted AS (
     SELECT DISTINCT symbol, base_currency, frequency, datetime, true AS added
     FROM bronze LEFT JOIN (

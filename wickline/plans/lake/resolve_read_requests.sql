@@ -11,7 +11,8 @@ WITH covered AS (
     WHERE endpoint = 'reader'
 ), clamped AS (
     SELECT call_id, since, until, known, opens, ends, greatest(since, opens) AS low, least(until, ends) AS high
-    FROM asked LEFT JOIN covered ON asked.table_name = covered.table_name AND asked.symbol IN (covered.symbol, 'ALL_SYMBOLS')
+    FROM asked
+    LEFT JOIN covered ON asked.table_name = covered.table_name AND asked.symbol IN (covered.symbol, 'ALL_SYMBOLS')
 )
 SELECT call_id,
     CASE

@@ -4,5 +4,6 @@ SELECT symbol, base_currency, frequency, datetime, open, high, low, close, volum
 FROM (
     SELECT * FROM later
     UNION ALL BY NAME
-    SELECT * FROM silver_bars WHERE type IN ('forex', 'commodities') AND year(datetime) NOT IN (SELECT year(datetime) FROM later)
+    SELECT * FROM silver_bars
+    WHERE type IN ('forex', 'commodities') AND year(datetime) NOT IN (SELECT year(datetime) FROM later)
 )

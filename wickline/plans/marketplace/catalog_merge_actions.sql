@@ -13,7 +13,11 @@ WITH RECURSIVE steps AS MATERIALIZED (
     UNION ALL
     SELECT now.model, now.step, kind != 'delete' AND (present OR complete),
         if(present, was.symbol, now.symbol), if(present, published_by, action_id),
-        CASE WHEN NOT present THEN [] WHEN kind = 'rate' AND rating BETWEEN 1 AND 5 THEN list_append(ratings, rating) ELSE ratings END
+        CASE
+            WHEN NOT present THEN []
+            WHEN kind = 'rate' AND rating BETWEEN 1 AND 5 THEN list_append(ratings, rating)
+            ELSE ratings
+        END
     FROM states AS was JOIN steps AS now ON now.model = was.model AND now.step = was.step + 1
 )
 SELECT model[1] AS username, model[2] AS model_name, model[3] AS model_version, symbol, published_by,

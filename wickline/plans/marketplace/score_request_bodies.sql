@@ -1,5 +1,6 @@
 WITH bodies AS (
-    SELECT call_id, if(json_valid(body), json_extract(body, '$.inputs[*]'), []) AS entries FROM sdk_calls WHERE endpoint = 'predict'
+    SELECT call_id, if(json_valid(body), json_extract(body, '$.inputs[*]'), []) AS entries
+    FROM sdk_calls WHERE endpoint = 'predict'
 ), inputs AS (
     SELECT call_id, row_no, [try_cast(value::VARCHAR AS DOUBLE) FOR value IN json_extract(entry, '$[*]')] AS x
     FROM bodies, unnest(entries) WITH ORDINALITY AS numbered(entry, row_no)

@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT *, if(frequency = '1day', 86400, 900)::BIGINT * 1000000 AS step,
-        epoch_us(datetime) - lag(epoch_us(datetime)) OVER (PARTITION BY symbol, base_currency, frequency ORDER BY datetime) AS gap
+        epoch_us(datetime) - lag(epoch_us(datetime))
+            OVER (PARTITION BY symbol, base_currency, frequency ORDER BY datetime) AS gap
     FROM (SELECT DISTINCT symbol, base_currency, frequency, datetime FROM silver_bars)
 )
 SELECT symbol, base_currency, frequency, count(*) AS bars, count(*) FILTER (gap = step) AS regular_gaps,

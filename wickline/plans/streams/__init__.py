@@ -37,7 +37,8 @@ def stream_promote_bars(spark: SparkSession, tables: str) -> DataFrame:
     bronze, (inbox, root, checkpoint) = read_table(spark, tables, "bronze_bars"), _folders(spark)
     lake = import_tables(Lake(spark, root), silver=read_table(spark, tables, "silver_bars"))
     replay(bronze, F.unix_date("load_date"), inbox, lambda: stream_promotion(lake, inbox, checkpoint, RUN_DATE))
-    return newer_than(lake.silver().where(F.col("audit_time") == RUN_DATE), starting_marks(lake, checkpoint)).select(*SILVER)
+    stored_today = lake.silver().where(F.col("audit_time") == RUN_DATE)
+    return newer_than(stored_today, starting_marks(lake, checkpoint)).select(*SILVER)
 
 
 def stream_equity(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from wickline.jobs.forecasting import forecast_holdout
 from wickline.models import stationarity
 from wickline.operators import association, bars, diagnostics, panels, seasonality, signals
 from wickline.operators.calendars import daily_layout, daily_values
+from wickline.operators.rows import drop_incomplete, union_all
 from wickline.plans.settings import (
     ARIMA_ORDER,
     ARIMAX_PREDICTORS,
@@ -24,11 +26,13 @@ from wickline.plans.settings import (
 )
 from wickline.schemas import SERIES
 from wickline.scratch import materialize, scratch_path
+from wickline.session import concurrently
 from wickline.sources import exports
 from wickline.sources.tables import read_table
 
 # Flatter series than this are not worth testing.
 LEAST_DISTINCT_VALUES = 100
+ARIMAX_FEATURES = [panels.close_column(name) for name in ARIMAX_PREDICTORS]
 
 
 def _daily(spark: SparkSession, tables: str) -> DataFrame:
@@ -44,7 +48,8 @@ def _predictor_bars(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _forecast(daily: DataFrame, keys: Sequence[str], label: str, features: Sequence[str] = ()) -> DataFrame:
-    return forecast_holdout(daily, keys, label, ARIMA_ORDER, TRAINING_DAYS, scratch_path(daily.sparkSession, "arima"), features)
+    output = scratch_path(daily.sparkSession, "arima")
+    return forecast_holdout(daily, keys, label, ARIMA_ORDER, TRAINING_DAYS, output, features)
 
 
 def daily_panel(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,6 +59,12 @@ def daily_panel(spark: SparkSession, tables: str) -> DataFrame:
     return panels.align_daily(closes, COIN, predictors.where(F.col("date") > DAILY_PANEL_AFTER))
 
 
+def daily_panel_correlations(spark: SparkSession, tables: str) -> DataFrame:
+    """The correlation matrix of each coin's daily panel, for choosing forecast predictors that are not redundant."""
+    panel = daily_panel(spark, tables)
+    return association.correlations(panel, COIN, panel.drop(*COIN, "date").columns)
+
+
 def cross_asset_correlations(spark: SparkSession, tables: str) -> DataFrame:
     """The correlation of every series' daily close with that of each predictor."""
     closes = bars.daily_closes(read_table(spark, tables, "silver_bars"))
@@ -96,11 +107,24 @@ def arima_forecast(spark: SparkSession, tables: str) -> DataFrame:
 
 def arimax_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Forecasts of each coin's daily close from four other closes, with ARIMA errors."""
-    return _forecast(daily_panel(spark, tables), COIN, "label", [panels.close_column(name) for name in ARIMAX_PREDICTORS])
+    return _forecast(daily_panel(spark, tables), COIN, "label", ARIMAX_FEATURES)
+
+
+def arima_model_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the other closes help: each coin's hold-out errors with and without them, on the same days."""
+    panel = daily_panel(spark, tables).select(*COIN, "date", "label", *ARIMAX_FEATURES)
+    days = materialize(drop_incomplete(panel, ARIMAX_FEATURES), "days")
+
+    def errors(model: str, features: Sequence[str]) -> DataFrame:
+        forecasts = _forecast(days, COIN, "label", features).withColumn("model", F.lit(model))
+        return diagnostics.regression_metrics(forecasts, [*COIN, "model"], "actual", "forecast")
+
+    return union_all(*concurrently(spark, partial(errors, "arima", ()), partial(errors, "arimax", ARIMAX_FEATURES)))
 
 
 def arimax_strategy_signals(spark: SparkSession, tables: str) -> DataFrame:
-    """Go long whenever that forecast rises during the evaluation period; kept as CSV."""
-    forecasts = arimax_forecast(spark, tables).selectExpr(*COIN, "timestamp(date) AS datetime", "actual AS close", "forecast")
-    positions = signals.direction(bars.slice_bars(forecasts, *EVALUATION_PERIOD), daily_layout(forecasts, COIN), "forecast")
+    """Go long whenever the ARIMAX forecast rises during the evaluation period; kept as CSV."""
+    forecasts = arimax_forecast(spark, tables)
+    timed = forecasts.selectExpr(*COIN, "timestamp(date) AS datetime", "actual AS close", "forecast")
+    positions = signals.direction(bars.slice_bars(timed, *EVALUATION_PERIOD), daily_layout(timed, COIN), "forecast")
     return exports.keep_as_csv(positions, scratch_path(spark, "arimax-signals"))

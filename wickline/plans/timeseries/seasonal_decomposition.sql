@@ -3,7 +3,9 @@ WITH trended AS (
     SELECT symbol, base_currency, frequency, date, close_forward AS value, dayofweek(date) AS weekday,
         if(count(*) OVER week = 7, avg(close_forward) OVER week, NULL) AS trend
     FROM daily_calendar_fill
-    WINDOW week AS (PARTITION BY symbol, base_currency, frequency ORDER BY date ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
+    WINDOW week AS (
+        PARTITION BY symbol, base_currency, frequency ORDER BY date ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING
+    )
     QUALIFY count(*) OVER (PARTITION BY symbol, base_currency, frequency) >= 14
 ), seasons AS (
     SELECT symbol, base_currency, frequency, weekday,

@@ -1,17 +1,25 @@
-"""Rule-based strategies and backtests."""
+"""Strategies and backtests."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.jobs.evaluation import backtest_runs
 from wickline.operators import performance, signals, strategies
 from wickline.operators.bars import trade_closes
 from wickline.operators.layout import chain
+from wickline.operators.rows import union_all
 from wickline.operators.strategies import Market
+from wickline.plans import Plan
+from wickline.plans.regression import network_strategy_signals
 from wickline.plans.settings import EVALUATION_PERIOD
+from wickline.plans.timeseries import arimax_strategy_signals
 from wickline.schemas import MODEL, SERIES
 from wickline.scratch import materialize
+from wickline.session import concurrently
 from wickline.sources.tables import read_table
 
 
@@ -40,6 +48,17 @@ def strategy_comparison(spark: SparkSession, tables: str) -> DataFrame:
     return ranked.select(*SERIES, "strategy", "bars", "final_balance", "total_return_pct", "max_drawdown_pct", "place")
 
 
+def model_strategy_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """What the two strategies built on fitted models, the network and ARIMAX, earned on each coin."""
+
+    def result(strategy: str, plan: Plan) -> DataFrame:
+        return performance.backtest(plan(spark, tables).withColumn("strategy", F.lit(strategy)), ["symbol", "strategy"])
+
+    plans = {"network": network_strategy_signals, "arimax": arimax_strategy_signals}
+    results = union_all(*concurrently(spark, *(partial(result, *named) for named in plans.items())))
+    return results.select("symbol", "strategy", "bars", "final_balance", "total_return_pct", "max_drawdown_pct")
+
+
 def trades_to_rsi_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """From raw executions to a verdict: how the RSI strategy did on each symbol."""
     closes = materialize(trade_closes(read_table(spark, tables, "trades")), "closes")
@@ -61,7 +80,9 @@ def backtest_summary(spark: SparkSession, tables: str) -> DataFrame:
 def risk_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Sharpe and Sortino ratios, win ratio, worst drawdown and cumulative return of every stored run."""
     runs = backtest_runs(read_table(spark, tables, "model_signals"))
-    return runs.selectExpr(*MODEL, "sharpe", "sortino", "win_ratio_pct", "max_drawdown_pct", "total_return_pct AS cumulative_return_pct")
+    return runs.selectExpr(
+        *MODEL, "sharpe", "sortino", "win_ratio_pct", "max_drawdown_pct", "total_return_pct AS cumulative_return_pct"
+    )
 
 
 def daily_equity(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH daily AS (
     FROM equity_curves
     GROUP BY ALL
 ), calendar AS (
-    SELECT username, model_name, model_version, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+    SELECT username, model_name, model_version,
+        unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
     FROM daily
     GROUP BY username, model_name, model_version
 )

@@ -5,12 +5,17 @@ WITH cleaned AS (
     QUALIFY row_number() OVER (PARTITION BY username, model_name, model_version, datetime ORDER BY close, position) = 1
 ), factors AS (
     SELECT *,
-        CASE lag(position) OVER w WHEN 1 THEN close / lag(close) OVER w WHEN -1 THEN lag(close) OVER w / close WHEN 0 THEN 1 END AS factor
+        CASE lag(position) OVER w
+            WHEN 1 THEN close / lag(close) OVER w
+            WHEN -1 THEN lag(close) OVER w / close
+            WHEN 0 THEN 1
+        END AS factor
     FROM cleaned
     WINDOW w AS (PARTITION BY username, model_name, model_version ORDER BY datetime)
 ), grown AS (
     SELECT username, model_name, model_version, datetime, close, position AS signal,
-        10000 * product(coalesce(factor, 1)) OVER (PARTITION BY username, model_name, model_version ORDER BY datetime) AS portfolio_value,
+        10000 * product(coalesce(factor, 1))
+            OVER (PARTITION BY username, model_name, model_version ORDER BY datetime) AS portfolio_value,
         factor - 1 AS bar_return
     FROM factors
 )

@@ -2,7 +2,8 @@
 WITH runs AS (
     SELECT username, model_name, model_version, (avg(bar_return) - 0.01 / 252) * sqrt(252) AS excess,
         stddev_samp(bar_return) AS deviation, stddev_samp(bar_return) FILTER (bar_return < 0) AS downside,
-        avg(100 * (bar_return > 0)::INTEGER) AS wins, min(drawdown) AS worst, arg_max(portfolio_value, datetime) AS balance
+        avg(100 * (bar_return > 0)::INTEGER) AS wins, min(drawdown) AS worst,
+        arg_max(portfolio_value, datetime) AS balance
     FROM equity_curves
     GROUP BY ALL
 )

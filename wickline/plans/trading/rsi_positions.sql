@@ -19,5 +19,10 @@ WITH closes AS (
     WINDOW w AS (PARTITION BY source, symbol, base_currency, frequency ORDER BY datetime)
 )
 SELECT source, symbol, base_currency, frequency, datetime, close,
-    CASE WHEN i < 200 THEN 0 WHEN rsi < 30 AND trend > 1e-10 THEN 1 WHEN rsi > 80 AND trend < -1e-10 THEN -1 ELSE 0 END AS signal
+    CASE
+        WHEN i < 200 THEN 0
+        WHEN rsi < 30 AND trend > 1e-10 THEN 1
+        WHEN rsi > 80 AND trend < -1e-10 THEN -1
+        ELSE 0
+    END AS signal
 FROM measured

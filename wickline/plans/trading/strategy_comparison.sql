@@ -19,5 +19,6 @@ WITH positions AS (
     GROUP BY ALL
 )
 SELECT *,
-    (row_number() OVER (PARTITION BY symbol, base_currency, frequency ORDER BY final_balance DESC, strategy))::INTEGER AS place
+    (row_number()
+        OVER (PARTITION BY symbol, base_currency, frequency ORDER BY final_balance DESC, strategy))::INTEGER AS place
 FROM results

@@ -9,5 +9,6 @@ WITH orders AS (
     WINDOW w AS (PARTITION BY symbol, base_currency, frequency ORDER BY datetime)
 )
 SELECT symbol, base_currency, frequency, datetime, close,
-    coalesce(last_value(wanted IGNORE NULLS) OVER (PARTITION BY symbol, base_currency, frequency ORDER BY datetime), 0) AS signal
+    coalesce(last_value(wanted IGNORE NULLS) OVER (PARTITION BY symbol, base_currency, frequency ORDER BY datetime),
+        0) AS signal
 FROM orders

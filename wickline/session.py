@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,11 +18,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Prices compress well and touch many folders, so even a small shuffle is worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    # The streams emit updates at once; expired state can wait for the next batch that has data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
-# These can only be given when a session starts.
+# Given only to the sessions that the library starts itself.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -30,6 +29,11 @@ STARTUP_SETTINGS = {
     # Jobs share many stages. These two let them, and the batches of a stream, share the compiled code too.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Days of trade ids are too much streaming state for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -42,6 +46,17 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a prepared session on whatever master spark-submit names."""
     builder = SparkSession.builder.appName("wickline").config(map={**STARTUP_SETTINGS, **(settings or {})})

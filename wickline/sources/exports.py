@@ -23,6 +23,8 @@ LOSSLESS_CSV = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# What an overwrite replaces.
+WHOLE_TABLE = {"partitionOverwriteMode": "static"}
 ONLY_WRITTEN_FOLDERS = {"partitionOverwriteMode": "dynamic"}
 
 
@@ -37,12 +39,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read back everything that `write_csv` or `write_run_csv` put under a folder."""
+    """Read back everything that `write_csv` or `write_run_csv` put under a folder. Headers must match the schema."""
     if not files.exists(spark, path):
         return empty(spark, schema)
     # No field can equal this marker, so only an unquoted empty field is null.
     reader = spark.read.options(**LOSSLESS_CSV, multiLine=True, recursiveFileLookup=True, nullValue=uuid.uuid4().hex)
-    return reader.schema(ddl(schema)).csv(path)
+    return reader.schema(ddl(schema)).csv(path, enforceSchema=False)
 
 
 def keep_as_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -51,16 +53,21 @@ def keep_as_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, dict(rows.dtypes))
 
 
-def write_run_csv(signals: DataFrame, path: str, keys: Sequence[str] = MODEL) -> None:
-    """Write each run to a folder of its own, replacing only the runs that are present.
-
-    A folder is named by a readable form of the run's names and a hash of them, which is valid and
-    distinct on any file system. The exact names are in the rows.
-    """
+def with_run_folder(rows: DataFrame, keys: Sequence[str] = MODEL) -> DataFrame:
+    """Add `run`: a readable form of the run's names and a hash of them, valid and distinct on any file system."""
     readable = F.substring(F.regexp_replace(F.concat_ws("_", *keys), r"[^\w.]+", "-"), 1, 100)
-    folder = F.concat_ws("_", readable, F.md5(F.to_json(F.struct(*keys))))
-    grouped = signals.hint("rebalance", *keys).withColumn("run", folder).sortWithinPartitions("run", "datetime")
-    grouped.write.partitionBy("run").options(**LOSSLESS_CSV, **ONLY_WRITTEN_FOLDERS).mode("overwrite").csv(path)
+    return rows.withColumn("run", F.concat_ws("_", readable, F.hex(F.xxhash64(*keys))))
+
+
+def write_run_folders(signals: DataFrame, path: str) -> None:
+    """Write rows from the tasks that hold them into their `run` folders, replacing only the runs that are present."""
+    writer = signals.sortWithinPartitions("run", "datetime").write.partitionBy("run")
+    writer.options(**LOSSLESS_CSV, **ONLY_WRITTEN_FOLDERS).mode("overwrite").csv(path)
+
+
+def write_run_csv(signals: DataFrame, path: str, keys: Sequence[str] = MODEL) -> None:
+    """Write each run to a folder of its own, in few files. The exact names are in the rows."""
+    write_run_folders(with_run_folder(signals.hint("rebalance", *keys), keys), path)
 
 
 def write_json(rows: DataFrame, path: str) -> None:
@@ -73,7 +80,7 @@ def write_snapshot(rows: DataFrame, path: str, year_of: str | None = None) -> No
     if year_of is None:
         writer = rows.write
     else:
-        writer = by_folder(rows.withColumn("year", F.year(year_of)), ["year"]).options(**ONLY_WRITTEN_FOLDERS)
+        writer = rows.withColumn("year", F.year(year_of)).write.partitionBy("year").options(**ONLY_WRITTEN_FOLDERS)
     writer.mode("overwrite").parquet(path, compression="snappy")
 
 

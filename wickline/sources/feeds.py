@@ -46,7 +46,9 @@ def _entries(pages: DataFrame, entries: Column, *names: str) -> DataFrame:
     return pages.select(*_PAGE, F.posexplode(entries).alias("position", *names))
 
 
-def newest_records(records: DataFrame, keys: Sequence[str], order: Sequence[str] = ("page_id", "position")) -> DataFrame:
+def newest_records(
+    records: DataFrame, keys: Sequence[str], order: Sequence[str] = ("page_id", "position")
+) -> DataFrame:
     return first_per(records, keys, [F.desc(name) for name in order])
 
 
@@ -82,11 +84,12 @@ def decode_candles(pages: DataFrame, end: Instant) -> DataFrame:
         "page_id",
         "position",
         "symbol",
-        from_epoch(js.as_whole_number("time")).alias("datetime"),
+        from_epoch(js.as_number("time", "bigint")).alias("datetime"),
         *(js.as_loose_number(name).alias(name) for name in AMOUNTS),
         js.whole(js.as_loose_number("count"), "int").alias("trades"),
     )
-    return newest_records(bars.where(F.col("datetime") <= instant(end)), ["symbol", "datetime"]).drop("page_id", "position")
+    in_range = bars.where(F.col("datetime") <= instant(end))
+    return newest_records(in_range, ["symbol", "datetime"]).drop("page_id", "position")
 
 
 def decode_trades(pages: DataFrame) -> DataFrame:
@@ -95,12 +98,13 @@ def decode_trades(pages: DataFrame) -> DataFrame:
         "page_id",
         "position",
         "symbol",
-        js.as_whole_number("trade_id").alias("trade_id"),
+        js.as_number("trade_id", "bigint").alias("trade_id"),
         from_epoch(js.as_number("time", "decimal(18, 6)")).alias("time"),
         *(js.as_loose_number(name).alias(name) for name in ("price", "volume")),
         *(js.as_text(name).alias(name) for name in ("buy_sell", "market_limit", "miscellaneous")),
     )
-    return newest_records(trades.dropna(subset=["trade_id", "time"]), ["symbol", "trade_id"]).drop("page_id", "position")
+    identified = trades.dropna(subset=["trade_id", "time"])
+    return newest_records(identified, ["symbol", "trade_id"]).drop("page_id", "position")
 
 
 def decode_charts(pages: DataFrame, start: Instant, end: Instant) -> DataFrame:
@@ -112,7 +116,7 @@ def decode_charts(pages: DataFrame, start: Instant, end: Instant) -> DataFrame:
         "page_id",
         "position",
         "symbol",
-        from_epoch(js.as_whole_number("bar.time")).alias("datetime"),
+        from_epoch(js.as_number("bar.time", "bigint")).alias("datetime"),
         *(js.as_number(f"bar.{name}").alias(name) for name in AMOUNTS),
         F.lit(None).cast("int").alias("trades"),
     )
@@ -142,9 +146,10 @@ def _rate_history_records(pages: DataFrame) -> DataFrame:
 def decode_daily(pages: DataFrame, start: date, end: date) -> DataFrame:
     """Daily history of both providers, one row per feed, symbol, base currency and date in the inclusive range."""
     records = bar_records(pages, DAILY).unionByName(_rate_history_records(pages), allowMissingColumns=True)
-    dated = records.withColumn("date", F.to_date(parse_exactly("time_text", DATE_TEXT))).where(F.col("date").between(start, end))
+    dated = records.withColumn("date", F.to_date(parse_exactly("time_text", DATE_TEXT)))
+    in_range = dated.where(F.col("date").between(start, end))
     keys = ["feed", "symbol", "base_currency", "frequency", "date"]
-    return newest_records(dated, keys, ("page_id", "position", "place")).select(*keys, *AMOUNTS)
+    return newest_records(in_range, keys, ("page_id", "position", "place")).select(*keys, *AMOUNTS)
 
 
 def decode_quotes(pages: DataFrame) -> DataFrame:

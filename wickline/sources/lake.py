@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline import files
+from wickline.functions.times import Instant, instant
 from wickline.operators import coverage, refine
+from wickline.operators.bars import slice_bars
 from wickline.schemas import BAR_TYPES, BRONZE_BARS, BRONZE_RATES, GOLD, SILVER, Schema, conform, ddl, empty
 from wickline.session import prepare
-from wickline.sources.exports import by_folder
+from wickline.sources.exports import WHOLE_TABLE, by_folder
 from wickline.sources.replacement import rewrite
 
 AssetTypes = Sequence[str] | None
@@ -70,6 +72,11 @@ class Lake:
         # A folder name cannot tell empty text from null, and a symbol is never null.
         return self._read("silver", "type", SILVER, asset_types).fillna({"symbol": ""})
 
+    def silver_between(self, start: Instant, end: Instant, asset_types: AssetTypes = None) -> DataFrame:
+        """Silver in an inclusive time range. Spark cannot infer the years, so they are named to skip whole folders."""
+        years = F.col("year").between(instant(start).year, instant(end).year)
+        return slice_bars(self.silver(asset_types).where(years), start, end)
+
     def gold(self, asset_types: AssetTypes = None) -> DataFrame:
         """The catalog of all stages."""
         return self._read("gold", "type", GOLD, asset_types)
@@ -85,13 +92,15 @@ class Lake:
         """Each series' latest time in a stage, according to gold."""
         return coverage.marks(self.gold(asset_types), stage)
 
+    def _append_bronze(self, rows: DataFrame, kind: str) -> None:
+        # A load has one date, so every task can write its rows without a shuffle.
+        rows.write.partitionBy("asset_type", "load_date").mode("append").parquet(f"{self.root}/bronze/{kind}")
+
     def append_bronze_bars(self, rows: DataFrame) -> None:
-        writer = by_folder(conform(rows, BRONZE_BARS), ["asset_type", "load_date"])
-        writer.mode("append").parquet(f"{self.root}/bronze/bars")
+        self._append_bronze(conform(rows, BRONZE_BARS), "bars")
 
     def append_bronze_rates(self, rows: DataFrame) -> None:
-        typed = conform(rows, BRONZE_RATES).withColumn("asset_type", F.lower("type"))
-        by_folder(typed, ["asset_type", "load_date"]).mode("append").parquet(f"{self.root}/bronze/rates")
+        self._append_bronze(conform(rows, BRONZE_RATES).withColumn("asset_type", F.lower("type")), "rates")
 
     def append_silver(self, rows: DataFrame) -> None:
         writer = by_folder(conform(rows, SILVER), ["type", "symbol", "year"], _SILVER_ORDER)
@@ -101,7 +110,7 @@ class Lake:
         """Replace one silver table in place with `repair` of itself. Folders that end up empty disappear."""
 
         def overwrite(rows: DataFrame) -> None:
-            writer = by_folder(rows.drop("type"), ["symbol", "year"], _SILVER_ORDER).option("partitionOverwriteMode", "static")
+            writer = by_folder(rows.drop("type"), ["symbol", "year"], _SILVER_ORDER).options(**WHOLE_TABLE)
             writer.mode("overwrite").parquet(f"{self.root}/silver/type={asset_type}")
 
         staging = f"{self.root}/staging/silver_t_{asset_type}"
@@ -111,7 +120,7 @@ class Lake:
         """Replace the coverage of these asset types and leave the others alone. `rows` must not read gold."""
 
         def overwrite(part: DataFrame, folders: Sequence[str], path: str) -> None:
-            by_folder(part, folders).option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+            by_folder(part, folders).options(**WHOLE_TABLE).mode("overwrite").parquet(path)
 
         rows = conform(rows, GOLD)
         if asset_types is None:

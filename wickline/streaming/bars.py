@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +18,27 @@ from wickline.streaming import arriving, start
 BAR_REVISIONS = {name: SILVER[name] for name in ("symbol", "datetime", *MEASURES)} | {"batch": "bigint"}
 
 
+def _interval(length: timedelta) -> str:
+    return f"{microseconds(length)} microseconds"
+
+
 def stream_bars(
-    spark: SparkSession, inbox: str, table: str, checkpoint: str, lateness: timedelta, step: timedelta = QUARTER_HOUR, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    checkpoint: str,
+    lateness: timedelta,
+    step: timedelta = QUARTER_HOUR,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of bars current. Repeated trades count once; those more than `lateness` behind may be lost.
 
     Each batch stores the bars it changed in a folder of its own. Open buckets therefore show at once, and a
     replayed batch only overwrites itself. Read the table with `current_bars`.
     """
-    trades = usable_trades(arriving(spark, inbox, TRADES)).withWatermark("time", f"{math.ceil(lateness.total_seconds())} seconds")
-    buckets = trades.dropDuplicates(["symbol", "trade_id", "time"]).groupBy("symbol", F.window("time", f"{microseconds(step)} microseconds"))
+    trades = usable_trades(arriving(spark, inbox, TRADES)).withWatermark("time", _interval(lateness))
+    distinct = trades.dropDuplicates(["symbol", "trade_id", "time"])
+    buckets = distinct.groupBy("symbol", F.window("time", _interval(step)))
     bars = buckets.agg(*bar_measures()).select("symbol", F.col("window.start").alias("datetime"), *MEASURES)
 
     def store(changed: DataFrame, batch: int) -> None:
@@ -39,4 +49,5 @@ def stream_bars(
 
 def current_bars(spark: SparkSession, table: str) -> DataFrame:
     """The latest revision of every bar."""
-    return first_per(read_if_present(spark, table, BAR_REVISIONS), ["symbol", "datetime"], [F.desc("batch")]).drop("batch")
+    revisions = read_if_present(spark, table, BAR_REVISIONS)
+    return first_per(revisions, ["symbol", "datetime"], [F.desc("batch")]).drop("batch")

@@ -53,7 +53,9 @@ def advance(accounts: DataFrame, signals: DataFrame, initial: float = INITIAL_BA
     )
 
 
-def stream_accounts(spark: SparkSession, inbox: str, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def stream_accounts(
+    spark: SparkSession, inbox: str, table: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Batch n turns version n - 1 of the table into version n, so a replayed batch counts no bar twice."""
 
     def fold(signals: DataFrame, batch: int) -> None:

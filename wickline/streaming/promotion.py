@@ -30,7 +30,9 @@ def starting_marks(lake: Lake, checkpoint: str) -> DataFrame:
     return marks.read(0)
 
 
-def stream_promotion(lake: Lake, inbox: str, checkpoint: str, run_date: date, every: str | None = None) -> StreamingQuery:
+def stream_promotion(
+    lake: Lake, inbox: str, checkpoint: str, run_date: date, every: str | None = None
+) -> StreamingQuery:
     """Append each new crypto or index bar to silver once, and keep gold in step. A replayed batch adds nothing."""
     starting_marks(lake, checkpoint)
 
@@ -38,7 +40,7 @@ def stream_promotion(lake: Lake, inbox: str, checkpoint: str, run_date: date, ev
         target = replace(lake, spark=bronze.sparkSession)
         marks, loaded = starting_marks(target, checkpoint), refine.from_bronze_bars(bronze)
         # Gold follows every new bar, not only those stored just now: a failed attempt may have stored the others.
-        if promote_new(target, loaded, run_date, marks).counts["new"]:
+        if promote_new(target, loaded, run_date, marks=marks).counts["new"]:
             extend_gold(target, coverage.newer_than(loaded, marks), coverage.SILVER)
 
     return start(arriving(lake.spark, inbox, BRONZE_BARS), promote, checkpoint, every)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def replay(history: DataFrame, arrival: Column, inbox: str, job: Callable[[], StreamingQuery], deliveries: int = 3) -> None:
+def replay(
+    history: DataFrame, arrival: Column, inbox: str, job: Callable[[], StreamingQuery], deliveries: int = 3
+) -> None:
     """Deliver every row to the inbox, in equal ranges of the whole number `arrival`, and drain it after each range.
 
     `job` starts the stream, which resumes from its checkpoint every time. Rows without an arrival come first.
