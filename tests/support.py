@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 from functools import cache
+from io import StringIO
 
 import duckdb
 import numpy as np
@@ -108,6 +110,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             ), f"{name}: {got.combine_chunks().diff(wanted.cast(got.type).combine_chunks())[:300]}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 @cache
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from support import assert_same_rows, column_of, series, tuples
+from support import assert_same_rows, column_of, physical_plan, series, tuples
 
 from wickline.operators import (
     association,
@@ -93,8 +93,8 @@ def test_only_long_series_are_split(whole, split):
 
 
 def test_no_block_exceeds_its_size_and_borrowed_rows(closes, split):
-    blocks = split.split(closes, before=5, after=2)
-    assert blocks.rows.groupBy(*blocks.group).count().agg(F.max("count")).first()[0] == BLOCK_ROWS + 7
+    blocks = split.split(closes, before=10, after=2)
+    assert blocks.rows.groupBy(*blocks.group).count().agg(F.max("count")).first()[0] == BLOCK_ROWS + 12
 
 
 def test_rows_are_numbered_across_tasks(spark):
@@ -109,7 +109,7 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, closes, split, monkeyp
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     joined = lookup_join(closes, facts, split, how)
-    assert layout.SALT in joined._jdf.queryExecution().analyzed().toString()
+    assert layout.SALT in physical_plan(joined)
     assert_same_rows(joined, closes.join(facts, KEYS, how))
 
 

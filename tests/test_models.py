@@ -69,6 +69,8 @@ def test_polynomial_fit_finds_products(spark):
     rows = panel(spark, lambda a, b, c: a * b + c * c, noise=0)
     scored = frame(fit_linear(rows.where("split = 'train'"), KEYS, FEATURES, degree=2).predict(rows))
     np.testing.assert_allclose(scored.predicted, scored.label, atol=1e-10)
+    summary = fit_linear(panel(spark, lambda a, b, c: a * b + c * c), KEYS, FEATURES, degree=2).summary()
+    assert tuples(summary.where("coefficient > 0.5"), "term") == [("a * b",), ("c * c",)]
 
 
 def test_scalers_keep_their_training_statistics(spark, tmp_path):

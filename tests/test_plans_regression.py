@@ -54,6 +54,21 @@ def test_linear_price_model(spark, tables):
             assert figures == close_to([len(side), error**2, error, bf.r2(side.label, predicted)])
 
 
+def test_altcoin_linear_model(spark, tables):
+    closes = defined("index_panels", tables).query("period == 'training'").sort_values("datetime")
+    closes["leader"] = closes.datetime.map(closes[closes.symbol == "KVXUSD"].set_index("datetime").close)
+    closes["leader"] = closes.groupby("symbol").leader.transform(lambda values: values.ffill().bfill())
+    panel = defined("training_panel", tables).merge(closes[["symbol", "datetime", "leader"]])
+    features, expected = ["leader", "larch_close", "alder_close"], {}
+    for symbol, rows in panel[panel.symbol != "KVXUSD"].groupby("symbol"):
+        if len(rows) >= 100 and rows[["label", *features]].nunique().min() >= 20:
+            train, test = rows[rows.draw >= 30], rows[rows.draw < 30]
+            predicted = bf.with_constant(test[features]) @ bf.least_squares(train[features], train.label)
+            expected[symbol] = bf.rmse(test.label, predicted)
+    result = frame(regression.altcoin_linear_model(spark, tables))
+    assert expected and dict(zip(result.symbol, result.test_rmse)) == close_to(expected)
+
+
 def test_polynomial_price_model(spark, tables):
     for rows, got in per_coin(frame(regression.polynomial_price_model(spark, tables)), tables, LINEAR):
         train, y = (rows.draw >= 20).to_numpy(), rows.label.to_numpy()

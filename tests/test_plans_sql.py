@@ -1,11 +1,25 @@
-"""Every plan with a SQL definition returns exactly its rows."""
+"""Every plan with a SQL definition returns exactly its rows, by means that scale."""
+
+import re
 
 import pytest
-from support import assert_same_rows, run_sql
+from support import assert_same_rows, physical_plan, run_sql
 
+from wickline.operators.layout import BLOCK_ROWS_SETTING
 from wickline.plans import all_plans, definitions
+from wickline.session import setting
 
 
 @pytest.mark.parametrize("name", [name for name in all_plans() if name in definitions.names()])
 def test_plan_equals_its_definition(spark, tables, name):
-    assert_same_rows(all_plans()[name](spark, tables), run_sql(definitions.sql(name), tables))
+    result = all_plans()[name](spark, tables)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", physical_plan(result))
+    assert_same_rows(result, run_sql(definitions.sql(name), tables))
+
+
+@pytest.mark.parametrize("name", ["moving_averages_rsi", "rsi_trend_signals", "risk_metrics", "daily_equity"])
+def test_short_series_share_one_shuffle_inside_the_jvm(spark, tables, name):
+    with setting(spark, BLOCK_ROWS_SETTING, str(10**9)):
+        plan = physical_plan(all_plans()[name](spark, tables))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1 and "Arrow" not in plan
+    assert "GreaterThan(close,0.0)" in plan and "volume" not in plan

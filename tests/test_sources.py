@@ -192,6 +192,17 @@ def test_snapshots_replace_their_years_or_everything(spark, tmp_path):
     assert tuples(spark.read.parquet(str(flat)), "close") == [(3,)]
 
 
+@pytest.mark.parametrize("write", [exports.write_csv, exports.write_json, exports.write_snapshot])
+def test_an_export_replaces_an_earlier_one_but_no_other_files(spark, tmp_path, write):
+    for _ in range(2):
+        write(spark.range(3).coalesce(1), str(tmp_path))
+    assert len(list(tmp_path.glob("part-*"))) == 1
+    (tmp_path / "parts.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write(spark.range(3), str(tmp_path))
+    assert (tmp_path / "parts.txt").read_text() == "keep"
+
+
 def test_a_folder_of_models_reads_as_a_catalog(spark, tmp_path):
     for version, names in {"v2 beta": ["metadata.json", "run.py"], "3": ["metadata.json", "model.bin"]}.items():
         folder = tmp_path / "models" / "ana" / "Trend, slow" / version

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 COMPLETE = "_COMPLETE"
+# A glob for the names that start with none of "part-", "_" and ".".
+_NOT_WRITTEN_BY_SPARK = "{[^_.p]*,p,p[^a]*,pa,pa[^r]*,par,par[^t]*,part,part[^-]*}"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -33,6 +35,12 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def ensure_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to go on if a folder holds anything but an earlier export, as it would after a mistyped path."""
+    if any_match(spark, f"{folder}/{_NOT_WRITTEN_BY_SPARK}"):
+        raise FileExistsError(f"{folder} holds other files and will not be replaced")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)

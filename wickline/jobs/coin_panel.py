@@ -1,4 +1,4 @@
-"""The panel on which coins' prices are explained by stock indices."""
+"""The panel on which coins' prices are explained by stock indices or by other coins."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ def coin_bars(silver: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Panel:
-    """One row per coin and bar, with its close and one of the `features` for each index."""
+    """One row per coin and bar, with its close and one of the `features` for each predictor."""
 
     rows: DataFrame
     layout: Layout
@@ -38,18 +38,19 @@ class Panel:
 
     @classmethod
     def build(
-        cls, coins: DataFrame, macro: DataFrame, indices: Sequence[str], period: Period, labelled: bool = True
+        cls, coins: DataFrame, others: DataFrame, predictors: Sequence[str], period: Period, labelled: bool = True
     ) -> Panel:
-        """A labelled panel also has the next close as `label`, and a `draw` for repeatable hold-outs.
+        """Align the closes of the `predictors`, symbols among the bars of `others`, on every coin.
 
-        Index closes are carried forward. Only the rows before an index's first match look ahead to it.
+        They are carried forward; only the rows before a predictor's first match look ahead to it. A labelled
+        panel also has the next close as `label`, and a `draw` for repeatable hold-outs.
         """
         coins = slice_bars(coins, *period)
         layout = Layout.measure(coins, COIN)
-        predictors = panels.pivot_closes(slice_bars(macro, *period), indices)
-        align = partial(panels.align, predictors=predictors, fill=(FORWARD, BACKWARD), horizon=int(labelled))
+        closes = panels.pivot_closes(slice_bars(others, *period), predictors)
+        align = partial(panels.align, predictors=closes, fill=(FORWARD, BACKWARD), horizon=int(labelled))
         rows = layout.apply(coins, close_series, align)
-        features = [panels.close_column(name) for name in indices]
+        features = [panels.close_column(name) for name in predictors]
         return cls(rows.withColumn("draw", draw(COIN)) if labelled else rows, layout, features)
 
     def for_training(self, test_percent: int = 30) -> Panel:

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wickline import files
+from wickline.sources.exports import replacing
 
 _DESCRIPTION = "_model.json"
 
@@ -27,7 +28,7 @@ class FittedModels:
     features: Sequence[str]
 
     def save(self, path: str) -> None:
-        self.table.write.mode("overwrite").parquet(path)
+        replacing(self.table, path).parquet(path)
         settings = {field.name: getattr(self, field.name) for field in fields(self) if field.name != "table"}
         description = {"kind": type(self).__name__, "schema": self.table.schema.toDDL(), "settings": settings}
         files.write_text(self.table.sparkSession, f"{path}/{_DESCRIPTION}", json.dumps(description))

@@ -29,11 +29,15 @@ CONDITION_LIMIT = 1e7
 PERFECT_FIT = 1e-12
 
 
+def _products(factors: Sequence[str], degree: int, constant: str) -> list[str]:
+    """The constant, then every product of up to `degree` factors."""
+    by_size = (combinations_with_replacement(factors, size) for size in range(degree + 1))
+    return [" * ".join(product) or constant for products in by_size for product in products]
+
+
 def _terms(features: Sequence[str], degree: int) -> list[str]:
-    """SQL for the constant and for every product of up to `degree` standardised features."""
-    scores = standard_scores(features)
-    products = (combinations_with_replacement(scores, size) for size in range(degree + 1))
-    return [" * ".join(factors) or "1D" for of_one_size in products for factors in of_one_size]
+    """SQL for a model's terms, on rows that carry `means` and `deviations`."""
+    return _products(standard_scores(features), degree, "1D")
 
 
 def product_sums(
@@ -138,15 +142,18 @@ class LinearModels(FittedModels):
         return measured.select(*rows.columns, "fitted", "leverage", studentized.alias("studentized"))
 
     def summary(self) -> DataFrame:
-        """The regression table of each imperfect fit, one row per term, in the features' own units."""
-        if self.degree != 1:
-            raise ValueError("a regression table needs a model of degree 1")
-        names = ["intercept", *self.features]
+        """The regression table of each imperfect fit, one row per term.
+
+        Coefficients are in the features' own units for degree 1, and refer to standard scores for higher degrees.
+        """
+        names, is_linear = _products(self.features, self.degree, "intercept"), self.degree == 1
 
         def describe(group: pa.Table) -> Iterator[dict]:
             (model,) = group.to_pylist()
-            unscale = np.diag([1, *(1 / np.array(model["deviations"]))])
-            unscale[0, 1:] = -np.divide(model["means"], model["deviations"])
+            unscale = np.eye(len(names))
+            if is_linear:
+                unscale[0, 1:] = np.negative(model["means"])
+                unscale[:, 1:] /= model["deviations"]
             n, freedom = model["n"], model["n"] - len(names)
             covariance = unscale @ np.reshape(model["inverse_gram"], unscale.shape) @ unscale.T
             errors = np.sqrt(np.diag(covariance) * model["squared_error"] / freedom)

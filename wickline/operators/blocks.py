@@ -20,6 +20,10 @@ BLOCK = "_block"
 _ROW = "_row"
 _BORROWED = "_borrowed"
 
+# Blocks reach tasks by hash, which only evens out if there are many; yet each should dwarf what it borrows.
+BLOCKS_PER_TASK = 16
+OWN_PER_BORROWED = 8
+
 FORWARD, BACKWARD = "forward", "backward"
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -55,9 +59,10 @@ class Blocks:
     order: tuple[str, ...]
     is_cut: bool = False
 
-    def cut(self, size: int, tasks: int, before: int, after: int) -> Blocks:
-        """Blocks of `size` rows, each with copies of the `before` rows before it and the `after` rows after it."""
-        numbered, _ = number_rows(self.rows, [*self.keys, *self.order], _ROW, tasks)
+    def cut(self, most_rows: int, tasks: int, before: int, after: int) -> Blocks:
+        """Blocks of up to `most_rows`, each with copies of the `before` rows before it and the `after` rows after."""
+        numbered, count = number_rows(self.rows, [*self.keys, *self.order], _ROW, tasks)
+        size = min(most_rows, max(1, count // (tasks * BLOCKS_PER_TASK), OWN_PER_BORROWED * (before + after)))
         needed_by = F.expr(f"sequence(greatest({_ROW} - {after}, 0) DIV {size}, ({_ROW} + {before}) DIV {size})")
         copies = numbered.withColumn(BLOCK, F.explode(needed_by))
         copies = copies.withColumn(_BORROWED, F.expr(f"{BLOCK} != {_ROW} DIV {size}"))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.numbers import finite
+from wickline.functions.numbers import is_finite
 from wickline.functions.times import ONE_DAY, QUARTER_HOUR, microseconds
 from wickline.operators.layout import By, Layout, by_series
 from wickline.schemas import DAILY, MEASURES, SERIES
@@ -33,26 +33,36 @@ def duplicates(bars: DataFrame, keys: Sequence[str] = SERIES, columns: Sequence[
     return times.where("copies > 1")
 
 
-def _long_form(rows: DataFrame, kept: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per input row and column, with the `raw` number and its finite `value`."""
-    numbers = rows.select(*kept, *(F.col(name).cast("double") for name in columns))
-    return numbers.unpivot(list(kept), list(columns), "column_name", "raw").withColumn("value", finite("raw"))
+def _describe(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], figures: Mapping[str, str]
+) -> DataFrame:
+    """One row per key and column. Each figure is SQL in `{raw}`, the number, and `{value}`, the number if finite.
+
+    All columns are aggregated side by side and only the results are turned into rows.
+    """
+    structs = []
+    for name in columns:
+        raw = f"double(`{name}`)"
+        value = f"IF(abs({raw}) < double('inf'), {raw}, NULL)"
+        fields = (f"{figure.format(raw=raw, value=value)} AS {alias}" for alias, figure in figures.items())
+        structs.append(F.struct(F.lit(name).alias("column_name"), *map(F.expr, fields)))
+    return rows.groupBy(*keys).agg(F.array(*structs).alias("_columns")).select(*keys, F.inline("_columns"))
 
 
 def column_summary(bars: DataFrame, keys: Sequence[str] = SERIES, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Per series and column: its span, its missing and infinite values, and the moments and extremes of the rest."""
-    figures = (
-        "count(*) AS row_count",
-        "min(datetime) AS first_datetime",
-        "max(datetime) AS last_datetime",
-        "count_if(raw IS NULL OR isnan(raw)) AS missing",
-        "count_if(abs(raw) = double('inf')) AS infinite",
-        "avg(value) AS mean",
-        "IF(count(value) > 1 AND min(value) = max(value), 0D, stddev_samp(value)) AS sd",
-        "min(value) AS minimum",
-        "max(value) AS maximum",
-    )
-    return _long_form(bars, [*keys, "datetime"], columns).groupBy(*keys, "column_name").agg(*map(F.expr, figures))
+    figures = {
+        "row_count": "count(*)",
+        "first_datetime": "min(datetime)",
+        "last_datetime": "max(datetime)",
+        "missing": "count_if({raw} IS NULL OR isnan({raw}))",
+        "infinite": "count_if(abs({raw}) = double('inf'))",
+        "mean": "avg({value})",
+        "sd": "stddev_samp({value}) * int(min({value}) < max({value}))",
+        "minimum": "min({value})",
+        "maximum": "max({value})",
+    }
+    return _describe(bars, keys, columns, figures)
 
 
 @by_series
@@ -62,7 +72,8 @@ def exact_quartiles(rows: DataFrame, by: Layout, columns: Sequence[str]) -> Data
     Distinct values are counted and ranked. Unlike `percentile`, this never holds a series in memory.
     """
     layout = by.within("column_name")
-    values = _long_form(by.gather(rows.select(*by.keys, *columns)), by.keys, columns).where("value IS NOT NULL")
+    numbers = by.gather(rows.select(*by.keys, *(F.col(name).cast("double") for name in columns)))
+    values = numbers.unpivot(list(by.keys), list(columns), "column_name", "value").where(is_finite("value"))
     counts = values.groupBy(*layout.keys, "value").agg(F.count("*").alias("copies"))
     ranked = layout.split(counts, ["value"]).numbered("reach", copies="copies").merge()
 
@@ -83,14 +94,15 @@ def profile(bars: DataFrame, by: By = SERIES, columns: Sequence[str] = MEASURES)
 
 def quick_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], accuracy: int = 1000) -> DataFrame:
     """Counts, exact extremes and quartiles whose rank is off by at most 1 / `accuracy`, in one pass."""
-    quartiles = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
-    return _long_form(rows, keys, columns).groupBy(*keys, "column_name").agg(
-        F.expr("count(value) AS n"),
-        F.expr("count_if(value IS NULL) AS unusable"),
-        F.expr("min(value) AS minimum"),
-        *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
-        F.expr("max(value) AS maximum"),
-    )
+    quartiles = f"percentile_approx({{value}}, array{tuple(QUARTILES.values())}, {accuracy})"
+    figures = {
+        "n": "count({value})",
+        "unusable": "count_if({value} IS NULL)",
+        "minimum": "min({value})",
+        **{name: f"{quartiles}[{index}]" for index, name in enumerate(QUARTILES)},
+        "maximum": "max({value})",
+    }
+    return _describe(rows, keys, columns, figures)
 
 
 @by_series

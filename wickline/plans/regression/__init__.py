@@ -18,9 +18,11 @@ from wickline.operators import association, diagnostics
 from wickline.operators.bracket import bracket_positions
 from wickline.operators.rows import random_split, top_k
 from wickline.plans.settings import (
+    ALTCOIN_PREDICTORS,
     EVALUATION_PERIOD,
     FORWARD_PERIOD,
     INDICES,
+    LEADING_COIN,
     LINEAR_INDICES,
     NETWORK_INDICES,
     TRAINING_PERIOD,
@@ -78,18 +80,29 @@ def forest_importance(spark: SparkSession, tables: str) -> DataFrame:
     return rank_predictors(panel.rows, panel.layout, panel.features)
 
 
-def linear_price_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Fit and save a linear model per coin; its coefficients and its errors on both sides of the split."""
-    panel = _panel(spark, tables, LINEAR_INDICES).for_training()
+def _linear_report(panel: Panel) -> DataFrame:
     models = fit_linear(panel.train, panel.layout, panel.features)
-    models.save(scratch_path(spark, "linear"))
-    names = ("intercept", *(f"{name.lower()}_coef" for name in LINEAR_INDICES))
+    models.save(scratch_path(panel.rows.sparkSession, "linear"))
+    names = ("intercept", *(name.replace("_close", "_coef") for name in panel.features))
     coefficients = (F.col("coefficients")[index].alias(name) for index, name in enumerate(names))
     errors = (f"{side}_{name}" for side in ("train", "test") for name in ("mse", "rmse", "r2"))
-    metrics = diagnostics.holdout_metrics(models.predict(panel.rows), COIN)
+    metrics = diagnostics.holdout_metrics(models.predict(panel.rows, panel.layout), COIN)
     return metrics.join(models.table, list(COIN)).select(*COIN, "train_rows", "test_rows", *coefficients, *errors)
 
 
+def linear_price_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Fit and save a linear model per coin; its coefficients and its errors on both sides of the split."""
+    return _linear_report(_panel(spark, tables, LINEAR_INDICES).for_training())
+
+
+def altcoin_linear_model(spark: SparkSession, tables: str) -> DataFrame:
+    """The same for all coins but the leading one, whose close joins two indices as a predictor."""
+    coins, macro = _bars(spark, tables)
+    others = coins.where(F.col("symbol") != LEADING_COIN)
+    panel = Panel.build(others, macro.unionByName(coins), ALTCOIN_PREDICTORS, TRAINING_PERIOD)
+    return _linear_report(panel.for_training())
+
+
 def polynomial_price_model(spark: SparkSession, tables: str) -> DataFrame:
     """Fit a quadratic model per coin on an 80/20 split; its errors and their autocorrelation."""
     panel = _panel(spark, tables, LINEAR_INDICES).for_training(test_percent=20)

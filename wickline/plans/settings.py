@@ -10,10 +10,12 @@ RATE_HISTORY = (date(2023, 7, 1), date(2024, 8, 29))
 INDICES = ("Alder", "Birch", "Cedar", "Hazel", "Larch", "Maple", "Rowan")
 CURRENCIES = ("USDQEL", "USDQFR", "USDQPD", "USDQYN")
 COMMODITIES = ("BRQUSD", "GSQUSD", "ORQUSD", "PTQUSD")
+LEADING_COIN = "KVXUSD"
 
 # The predictors of each kind of model.
 LINEAR_INDICES = ("Rowan", "Birch", "Alder")
 NETWORK_INDICES = ("Alder", "Rowan", "Larch", "Birch", "Hazel")
+ALTCOIN_PREDICTORS = (LEADING_COIN, "Larch", "Alder")
 ARIMAX_PREDICTORS = ("Alder", "ORQUSD", "Birch", "USDQEL")
 
 # Inclusive periods.

@@ -33,9 +33,15 @@ def by_folder(rows: DataFrame, folders: Sequence[str], order: Sequence[str] = ()
     return rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier flat export, but never a folder with other content."""
+    files.ensure_replaceable(rows.sparkSession, path)
+    return rows.write.mode("overwrite")
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a folder of headered CSV."""
-    rows.write.options(**LOSSLESS_CSV).mode("overwrite").csv(path)
+    replacing(rows, path).options(**LOSSLESS_CSV).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -72,13 +78,13 @@ def write_run_csv(signals: DataFrame, path: str, keys: Sequence[str] = MODEL) ->
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Replace a folder of JSON documents, one per line."""
-    rows.write.mode("overwrite").json(path, timestampFormat=LOSSLESS_CSV["timestampFormat"])
+    replacing(rows, path).json(path, timestampFormat=LOSSLESS_CSV["timestampFormat"])
 
 
 def write_snapshot(rows: DataFrame, path: str, year_of: str | None = None) -> None:
     """Write Snappy Parquet: flat and replaced whole, or by the year of a column, replacing only the years present."""
     if year_of is None:
-        writer = rows.write
+        writer = replacing(rows, path)
     else:
         writer = rows.withColumn("year", F.year(year_of)).write.partitionBy("year").options(**ONLY_WRITTEN_FOLDERS)
     writer.mode("overwrite").parquet(path, compression="snappy")
