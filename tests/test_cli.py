@@ -1,10 +1,12 @@
 import inspect
 
 import pytest
-from support import tuples
+from support import table, tuples
 
 from wickline import cli
+from wickline.schemas import SDK_CALLS
 from wickline.scratch import CHECKPOINT_SETTING, scratch_path, shared_folder
+from wickline.sources.bar_files import SAMPLE_CLASSES
 
 
 def run(spark, line):
@@ -22,6 +24,17 @@ def test_from_files_to_a_checked_read(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/out"), "symbol", "year", "close") == [("Oak", 2024, 3)]
 
 
+def test_from_samples_to_answered_requests(spark, tmp_path):
+    (tmp_path / "samples").mkdir()
+    lines = [f"{10 * code + n / 20},0,0,0,{name}" for name, code in SAMPLE_CLASSES.items() for n in range(20)]
+    (tmp_path / "samples" / "a.csv").write_text("\n".join(["x1,x2,x3,x4,class", *lines]))
+    call = {"call_id": 1, "endpoint": "predict", "body": '{"inputs": [[21, 0, 0, 0], [0, 0, 0, 0]]}'}
+    table(spark, SDK_CALLS, [call]).write.parquet(f"{tmp_path}/calls")
+    run(spark, f"train-classifier --source {tmp_path}/samples --model {tmp_path}/model")
+    run(spark, f"score-requests --calls {tmp_path}/calls --model {tmp_path}/model --output {tmp_path}/out")
+    assert tuples(spark.read.parquet(f"{tmp_path}/out"), "row_no", "prediction") == [(1, 2), (2, 0)]
+
+
 def test_every_option_belongs_to_a_command():
     used = {name for job in cli.COMMANDS.values() for name in inspect.signature(job).parameters}
     assert used - {"spark"} == set(cli.OPTIONS)

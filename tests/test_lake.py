@@ -182,6 +182,16 @@ def test_purge_empties_folders_and_recovers_from_a_failed_replacement(spark, lak
     assert purge().counts == {"before": 4, "matched": 1, "after": 3}
 
 
+def test_gold_forgets_a_table_that_was_emptied(spark, lake):
+    silver = table(spark, SILVER, [silver_bar("A", bar_time(0)), silver_bar("Oak", bar_time(0), type="indices")])
+    maintenance.import_tables(
+        lake, bronze_bars=table(spark, BRONZE_BARS, [bronze_bar("A", bar_time(0))]), silver=silver
+    )
+    lake.rewrite_silver("cryptos", lambda stored: stored.limit(0))
+    maintenance.rebuild_gold(lake, ["cryptos"])
+    assert tuples(lake.gold(), "table_name") == [("bronze_t_cryptos",), ("silver_t_indices",)]
+
+
 @pytest.fixture
 def stocked(spark, lake):
     stored = [("A", "2019-05-01"), ("A", "2021-05-01"), ("B", "2024-05-01")]

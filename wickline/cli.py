@@ -8,9 +8,11 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wickline.jobs import evaluation, loads, maintenance, marketplace, promotion, workflows
+from wickline.jobs import evaluation, loads, maintenance, marketplace, promotion, starter, workflows
 from wickline.jobs.reader import read_bars
 from wickline.operators import catalog
 from wickline.operators.coverage import ALL_SYMBOLS, FIRST_YEAR, LAST_YEAR
@@ -18,6 +20,7 @@ from wickline.operators.rows import paginate
 from wickline.plans import all_plans
 from wickline.schemas import DAILY, INTRADAY, MODEL, RATE_TYPES, ddl
 from wickline.session import build_session
+from wickline.sources.bar_files import SAMPLE_FEATURES, read_samples
 from wickline.sources.lake import Lake
 from wickline.sources.model_store import ModelStore, scan_model_folder
 from wickline.sources.tables import TABLES
@@ -32,6 +35,8 @@ OPTIONS = {
     "pages": {"help": "Parquet table of landed provider responses"},
     "trades": {"help": "Parquet table of raw trades"},
     "actions": {"help": "Parquet table of marketplace actions"},
+    "calls": {"help": "Parquet table of logged client requests"},
+    "model": {"help": "folder of a saved classifier"},
     "source": {"help": "folder to read"},
     "cryptos": {"help": "folder of crypto bar files"},
     "indices": {"help": "folder of index bar files"},
@@ -63,7 +68,7 @@ OPTIONS = {
     "page": {"type": int, "help": "only this page, counted from 1"},
     "plan": {"choices": list(all_plans()), "metavar": "PLAN", "help": "one of: %(choices)s"},
 }
-TABLE_OPTIONS = {"pages": "feed_pages", "trades": "trades", "actions": "model_actions"}
+TABLE_OPTIONS = {"pages": "feed_pages", "trades": "trades", "actions": "model_actions", "calls": "sdk_calls"}
 
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
 
@@ -207,6 +212,19 @@ def evaluate_models(store, lake, target, start=evaluation.EVALUATION_START, end=
     evaluation.evaluate_models(store.files.read(), bars, target, start, end)
 
 
+@command
+def train_classifier(spark, source, model):
+    """Train the starter classifier on headered CSV samples, with a fifth of them held out."""
+    held_out = F.pmod(F.xxhash64(*SAMPLE_FEATURES), F.lit(100)) < 20
+    return starter.train_starter(read_samples(spark, source), held_out, model)
+
+
+@command
+def score_requests(calls, model):
+    """Answer logged prediction requests with a saved classifier."""
+    return starter.answer_requests(calls, PipelineModel.load(model), SAMPLE_FEATURES)
+
+
 @command
 def stream_trades(spark, inbox, target, checkpoint, lateness_hours=96.0, every=None):
     """Build bars from arriving trades."""

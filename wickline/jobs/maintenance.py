@@ -29,7 +29,7 @@ def rebuild_gold(lake: Lake, asset_types: AssetTypes = None) -> DataFrame:
 
 def extend_gold(lake: Lake, bars: DataFrame, stage: str) -> None:
     """Stretch the coverage over bars that were just stored. Doing so twice changes nothing."""
-    lake.replace_gold(materialize(coverage.widen(lake.gold(), bars, stage), "gold"))
+    lake.write_gold(coverage.widen(lake.gold(), bars, stage))
 
 
 def import_tables(
@@ -50,7 +50,7 @@ def import_tables(
     if silver is not None:
         copies.append(partial(lake.append_silver, silver))
     times += [coverage.stage_times(rows, SILVER) for rows in (silver, archived_silver) if rows is not None]
-    concurrently(lake.spark, *copies, lambda: lake.replace_gold(coverage.to_gold(coverage.census(union_all(*times)))))
+    concurrently(lake.spark, *copies, lambda: lake.write_gold(coverage.to_gold(coverage.census(union_all(*times)))))
     return lake
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions import json_values
 from wickline.functions.text import clean_list, is_blank
-from wickline.operators.joins import lookup_join
+from wickline.operators.joins import lookup_join, missing_from
 from wickline.operators.rows import first_per
 from wickline.schemas import MODEL, SERIES, ddl
 from wickline.scratch import materialize
@@ -199,7 +199,7 @@ def merge_actions(current: DataFrame, actions: DataFrame) -> DataFrame:
     survivors = current.join(deletes, keys, "anti")
     forms = actions.where((F.col("kind") == "publish") & _is_complete()).select(*keys, "symbol", "moment")
     forms = lookup_join(forms, deletes, keys, "left").where("deleted IS NULL OR moment > deleted")
-    published = materialize(first_per(forms, keys, ["moment"]).join(survivors, keys, "anti"), "published")
+    published = materialize(missing_from(first_per(forms, keys, ["moment"]), survivors, keys), "published")
 
     votes = lookup_join(actions.where(_IS_VOTE), published.selectExpr(*keys, "moment AS since"), keys, "left")
     counted = votes.where("since IS NULL OR moment > since").groupBy(*keys)

@@ -31,8 +31,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, by: By, how: str = "inner")
 
 
 def missing_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored yet. Stored copies of a key collapse before they are shuffled."""
-    return rows.join(stored.select(*keys).distinct(), list(keys), "anti").select(rows.columns)
+    """The rows whose key is not stored yet, for rows that were just reduced to one per key.
+
+    Copies on both sides collapse before the shuffle. An anti join would undo that, because Spark moves
+    it ahead of the step that drops the copies.
+    """
+    known = stored.select(*keys).distinct().withColumn("_stored", F.lit(True))
+    return rows.join(known, list(keys), "left").where("_stored IS NULL").select(rows.columns)
 
 
 def hand_out(rows: DataFrame, recipients: DataFrame, keys: Sequence[str]) -> DataFrame:

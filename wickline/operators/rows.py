@@ -22,7 +22,7 @@ def top_k(
 ) -> DataFrame:
     """The first `k` rows of each group, numbered from 1.
 
-    Spark applies the limit in every task before the shuffle, so a huge group sends only `k` rows per task.
+    Up to a `k` of 1000 Spark applies the limit before the shuffle, so a huge group sends only `k` rows per task.
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= k)

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.jobs import evaluation, marketplace
-from wickline.models import classifier, scoring
+from wickline.jobs.starter import answer_requests, train_starter
+from wickline.models import scoring
 from wickline.operators import catalog
 from wickline.operators.rows import paginate
 from wickline.schemas import MODEL, MODEL_SIGNALS
 from wickline.scratch import scratch_path
 from wickline.sources import exports
-from wickline.sources.bar_files import SAMPLE_CLASSES, SAMPLE_FEATURES, decode_samples
+from wickline.sources.bar_files import SAMPLE_FEATURES, decode_samples
 from wickline.sources.model_store import ModelStore
 from wickline.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def _store(spark: SparkSession, tables: str) -> ModelStore:
     store = ModelStore(spark, scratch_path(spark, "model-store"))
@@ -89,17 +85,13 @@ def signal_export_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
 
 def score_request_bodies(spark: SparkSession, tables: str) -> DataFrame:
     """Answer every logged prediction request with the two starter functions."""
-    calls = read_table(spark, tables, "sdk_calls").where("endpoint = 'predict'").select("call_id", "body")
     features = ("x0", "x1", "x2")
-    scored = scoring.score(scoring.request_rows(calls, features), scoring.starter_rule, features)
+    scored = answer_requests(read_table(spark, tables, "sdk_calls"), scoring.starter_rule, features)
     return scoring.score(scored, scoring.starter_line, ["x0"], "linear_prediction").drop(*features)
 
 
 def starter_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Train the starter classifier on four lines in five, save it, and classify the fifth with the reloaded copy."""
     samples = decode_samples(read_table(spark, tables, "csv_lines").where("folder = 'samples'"))
-    held_out, path = F.col("line_no") % 5 == 0, scratch_path(spark, "classifier")
-    classifier.fit_classifier(samples.where(~held_out), SAMPLE_FEATURES).save(path)
-    classified = classifier.classify(samples.where(held_out), PipelineModel.load(path), len(SAMPLE_CLASSES))
-    log.info("hold-out accuracy: %s", classifier.accuracy(classified))
+    classified = train_starter(samples, F.col("line_no") % 5 == 0, scratch_path(spark, "classifier"))
     return classified.drop(*SAMPLE_FEATURES)

@@ -23,11 +23,12 @@ from wickline.operators import coverage, refine
 from wickline.operators.bars import slice_bars
 from wickline.schemas import BAR_TYPES, BRONZE_BARS, BRONZE_RATES, GOLD, SILVER, Schema, conform, ddl, empty
 from wickline.session import prepare
-from wickline.sources.exports import WHOLE_TABLE, by_folder
+from wickline.sources.exports import ONLY_WRITTEN_FOLDERS, WHOLE_TABLE, by_folder
 from wickline.sources.replacement import rewrite
 
 AssetTypes = Sequence[str] | None
 
+_GOLD_FOLDERS = ["type", "stage"]
 _SILVER_ORDER = ("base_currency", "frequency", "datetime")
 
 
@@ -116,14 +117,16 @@ class Lake:
         staging = f"{self.root}/staging/silver_t_{asset_type}"
         rewrite(self.spark, staging, SILVER, lambda: repair(self.silver([asset_type])), overwrite)
 
-    def replace_gold(self, rows: DataFrame, asset_types: AssetTypes = None) -> None:
-        """Replace the coverage of these asset types and leave the others alone. `rows` must not read gold."""
-
-        def overwrite(part: DataFrame, folders: Sequence[str], path: str) -> None:
-            by_folder(part, folders).options(**WHOLE_TABLE).mode("overwrite").parquet(path)
+    def write_gold(self, rows: DataFrame) -> None:
+        """Replace the coverage of each asset type and stage in `rows`. The old files stay until the new are written."""
+        writer = by_folder(conform(rows, GOLD), _GOLD_FOLDERS).options(**ONLY_WRITTEN_FOLDERS)
+        writer.mode("overwrite").parquet(f"{self.root}/gold")
 
-        rows = conform(rows, GOLD)
-        if asset_types is None:
-            overwrite(rows, ["type", "stage"], f"{self.root}/gold")
-        for name in asset_types or ():
-            overwrite(rows.where(F.col("type") == name).drop("type"), ["stage"], f"{self.root}/gold/type={name}")
+    def replace_gold(self, rows: DataFrame, asset_types: AssetTypes = None) -> None:
+        """Make `rows` the whole coverage of these asset types, so that a stage without rows ends up empty."""
+        held = self.gold(asset_types)
+        emptied = held.select(_GOLD_FOLDERS).subtract(rows.select(_GOLD_FOLDERS)).collect() if held.inputFiles() else []
+        self.write_gold(rows)
+        for asset_type, stage in emptied:
+            nothing = empty(self.spark, GOLD).drop(*_GOLD_FOLDERS)
+            nothing.write.mode("overwrite").parquet(f"{self.root}/gold/type={asset_type}/stage={stage}")

@@ -12,6 +12,7 @@ from wickline.functions.times import QUARTER_HOUR, microseconds
 from wickline.operators.bars import bar_measures, usable_trades
 from wickline.operators.rows import first_per
 from wickline.schemas import MEASURES, SILVER, TRADES
+from wickline.session import setting
 from wickline.sources.tables import read_if_present
 from wickline.streaming import arriving, start
 
@@ -30,11 +31,15 @@ def stream_bars(
     lateness: timedelta,
     step: timedelta = QUARTER_HOUR,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a table of bars current. Repeated trades count once; those more than `lateness` behind may be lost.
 
     Each batch stores the bars it changed in a folder of its own. Open buckets therefore show at once, and a
     replayed batch only overwrites itself. Read the table with `current_bars`.
+
+    The state holds every trade id within `lateness`, in `state_partitions` parts (by default one per core).
+    That number is fixed by the first start from a checkpoint.
     """
     trades = usable_trades(arriving(spark, inbox, TRADES)).withWatermark("time", _interval(lateness))
     distinct = trades.dropDuplicates(["symbol", "trade_id", "time"])
@@ -44,7 +49,8 @@ def stream_bars(
     def store(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{table}/batch={batch}")
 
-    return start(bars, store, checkpoint, every)
+    with setting(spark, "spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism)):
+        return start(bars, store, checkpoint, every)
 
 
 def current_bars(spark: SparkSession, table: str) -> DataFrame:
