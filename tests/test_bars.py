@@ -66,7 +66,7 @@ def test_profile_and_duplicates_of_odd_values(copies):
         (7, 2, 1, 0, 3.75, 5.5, 7),
         (7, 7, 0, None, None, None, None),
     ]
-    assert tuples(quality.duplicates(copies.union(copies)), "copies", "versions") == [(2, 1), (4, 2), (8, 4)]
+    assert tuples(quality.duplicates(copies.union(copies), SERIES), "copies", "versions") == [(2, 1), (4, 2), (8, 4)]
     assert tuples(quality.series_counts(copies, ["symbol"])) == [("A", 7)]
 
 

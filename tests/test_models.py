@@ -65,6 +65,17 @@ def test_degenerate_series_get_no_model_or_no_table(spark):
     ) == [("perfect", "a,b")]
 
 
+def test_summing_error_does_not_pass_for_independence(spark):
+    def step(salt):
+        return f"5000 + pmod(hash(id DIV 4000, {salt}), 1000) / 7"
+
+    rows = spark.range(0, 1_600_000, numPartitions=4).selectExpr(
+        "string(id DIV 200000) AS symbol", f"{step(1)} AS a", f"{step(2)} AS b", "a - 2 * b AS c", "sin(id) AS label"
+    )
+    assert fit_linear(rows, KEYS, FEATURES).table.isEmpty()
+    assert fit_linear(rows, KEYS, ["a", "b"]).table.count() == 8
+
+
 def test_polynomial_fit_finds_products(spark):
     rows = panel(spark, lambda a, b, c: a * b + c * c, noise=0)
     scored = frame(fit_linear(rows.where("split = 'train'"), KEYS, FEATURES, degree=2).predict(rows))

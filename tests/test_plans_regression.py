@@ -70,10 +70,15 @@ def test_altcoin_linear_model(spark, tables):
 
 
 def test_polynomial_price_model(spark, tables):
-    for rows, got in per_coin(frame(regression.polynomial_price_model(spark, tables)), tables, LINEAR):
-        train, y = (rows.draw >= 20).to_numpy(), rows.label.to_numpy()
+    result, coins = frame(regression.polynomial_price_model(spark, tables)), trainable(tables, LINEAR)
+    assert len(result) and set(result.symbol) <= set(coins)
+    for symbol, rows in coins.items():
+        got, train, y = result[result.symbol == symbol], (rows.draw >= 20).to_numpy(), rows.label.to_numpy()
         z = standardised(rows, rows[train])
         terms = np.column_stack([z, *(a * b for a, b in combinations_with_replacement(z.T, 2))])
+        assert len(got) == (np.linalg.cond(bf.with_constant(terms[train])) <= 1e7)
+        if got.empty:
+            continue
         predicted = bf.with_constant(terms) @ bf.least_squares(terms[train], y[train])
         error = bf.rmse(y[~train], predicted[~train])
         expected = [train.sum(), (~train).sum(), bf.r2(y[train], predicted[train]), error**2, error]

@@ -1,6 +1,7 @@
 """Indicators, signals and backtests on cases worked out by hand."""
 
 import math
+from dataclasses import replace
 
 import brute_force
 import numpy as np
@@ -88,8 +89,9 @@ def test_bracket_in_blocks_equals_a_plain_walk(spark, volatility, drift):
     walk = 100 * np.exp(np.cumsum(random.normal(drift, volatility, 1200)))
     values = [None if random.random() < 0.05 or 300 < index < 340 else value for index, value in enumerate(walk)]
     predictions = series(spark, "predicted", A=values)
-    positions = bracket_positions(predictions, Layout.measure(predictions, KEYS, block_rows=13))
-    assert column_of(positions, "signal") == brute_force.bracket(values)
+    in_parallel = Layout.measure(predictions, KEYS, block_rows=13)
+    for layout in (in_parallel, replace(in_parallel, long_series=None)):
+        assert column_of(bracket_positions(predictions, layout), "signal") == brute_force.bracket(values)
 
 
 @given(st.lists(st.sampled_from([90.0, 95.0, 96.0, 100.0, 104.0, 110.0, 111.0]), max_size=70))

@@ -35,7 +35,7 @@ INPUTS = {
 
 
 def _data_checks(coins: DataFrame, layout: Layout) -> DataFrame:
-    repeats = quality.duplicates(coins, COIN, ()).groupBy(*COIN).agg(F.count("*").alias("repeated_times"))
+    repeats = quality.duplicates(coins, layout, ()).groupBy(*COIN).agg(F.count("*").alias("repeated_times"))
     cadence = quality.cadence(coins, layout).select(*COIN, "bars", "long_gaps")
     return materialize(cadence.join(repeats, list(COIN), "left").fillna({"repeated_times": 0}), "checks")
 

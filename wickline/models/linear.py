@@ -25,6 +25,8 @@ from wickline.scratch import materialize
 
 # Terms whose matrix has a higher condition number have no unique fit.
 CONDITION_LIMIT = 1e7
+# About the most rows that one task adds up in sequence.
+LONGEST_SUM = 1e7
 # A fit is perfect if it leaves less than this share of the label's variance.
 PERFECT_FIT = 1e-12
 
@@ -68,10 +70,12 @@ def symmetric(triangle: Sequence[float | None]) -> np.ndarray:
 
 
 def has_unique_fit(gram: np.ndarray) -> bool:
+    """Whether the terms are independent by more than the limit, and by more than the error of summing their rows."""
     if not np.isfinite(gram).all():
         return False
     eigenvalues = np.linalg.eigvalsh(gram)
-    return eigenvalues[0] * CONDITION_LIMIT**2 > eigenvalues[-1]
+    summing_error = min(gram[0, 0], LONGEST_SUM) * np.finfo(float).eps / 10
+    return eigenvalues[0] > eigenvalues[-1] * max(CONDITION_LIMIT**-2, summing_error)
 
 
 def _solve(group: pa.Table) -> Iterator[dict]:

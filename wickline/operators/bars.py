@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import finite, is_finite, is_price
 from wickline.functions.times import QUARTER_HOUR, Instant, bucket_start, instant
+from wickline.operators.joins import lookup_join
 from wickline.operators.layout import Layout, by_series
-from wickline.operators.rows import drop_incomplete, first_per
+from wickline.operators.rows import drop_incomplete, first_per, preview
 from wickline.schemas import INTRADAY, MEASURES, SERIES
+from wickline.scratch import materialize
 
 # Among stored copies of a bar, the one stored first counts, and then the lowest close.
 FIRST_STORED_CLOSE = "min(struct(audit_time, close)).close"
@@ -111,6 +113,18 @@ def daily_closes(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     return days.agg(F.expr(LATEST_CLOSE).alias("close"))
 
 
+def latest_closes(bars: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """The `n` newest closes of each series, with `position` counting back from 1.
+
+    They lie within the series' last `n` trading days, so the rest of the history is never shuffled.
+    """
+    priced = _priced(bars, keys)
+    days = priced.select(*keys, F.to_date("datetime").alias("date")).distinct()
+    starts = preview(days, keys, n, tail=True, order="date").groupBy(*keys).agg(F.min("date").alias("since"))
+    recent = lookup_join(priced, materialize(starts, "starts"), keys).where("datetime >= since")
+    return preview(first_stored_closes(recent, keys), keys, n, tail=True).select(*keys, "position", "datetime", "close")
+
+
 def last_bar_of_day(bars: DataFrame, keys: Sequence[str] = ("symbol", "base_currency")) -> DataFrame:
     """The last whole row of each key and date, whatever its prices."""
     order = [F.desc("datetime"), "audit_time", F.asc_nulls_last("close"), "frequency", "type"]

@@ -58,6 +58,7 @@ class _Trades:
 
     def __init__(self, block: pa.Table, bracket: Bracket):
         predicted, previous = block["predicted"].to_numpy(), block["_previous"].to_numpy()
+        self.bracket = bracket
         self.active = ~(np.isnan(predicted) | np.isnan(previous))
         self.prices = previous[self.active]
         self.opens = np.flatnonzero(predicted[self.active] > self.prices)
@@ -67,16 +68,18 @@ class _Trades:
     def first_after(self, row: np.ndarray | int) -> np.ndarray:
         return np.searchsorted(self.opens, row, side="right")
 
-    def signals(self, inherited_exit: int) -> np.ndarray:
-        held = np.zeros(len(self.prices), np.int32)
-        held[: max(inherited_exit, 0)] = 1
-        trade = self.first_after(inherited_exit)
+    def run(self, entry: float) -> tuple[np.ndarray, float]:
+        """The block's signals and the entry price held at its end, given the one held at its start (NaN for none)."""
+        flat_after = -1 if np.isnan(entry) else self.bracket.exit(self.prices, entry)
+        held = np.arange(len(self.prices)) < flat_after
+        trade = self.first_after(flat_after)
         while trade < len(self.opens):
-            held[self.opens[trade] : self.closes[trade]] = 1
+            entry, flat_after = self.prices[self.opens[trade]], self.closes[trade]
+            held[self.opens[trade] : flat_after] = True
             trade = self.following[trade]
         signals = np.zeros(len(self.active), np.int32)
         signals[self.active] = held
-        return signals
+        return signals, entry if flat_after == len(self.prices) else np.nan
 
     def final_entries(self, flat_after: np.ndarray) -> np.ndarray:
         """The entry price held at the end (NaN for none), given that nothing is held after each of these rows."""
@@ -127,12 +130,16 @@ def bracket_positions(forecasts: DataFrame, by: Layout, bracket: Bracket = Brack
     closes once the previous prediction leaves the bracket. A row that lacks either prediction has
     signal 0 and changes nothing. Real prices play no part.
     """
+    stretch = by.block_rows
 
     def trade(block: pa.Table) -> pa.Table:
         block = block.sort_by("datetime")
-        trades, entry = _Trades(block, bracket), block["_entry"][0].as_py()
-        signals = trades.signals(-1 if np.isnan(entry) else bracket.exit(trades.prices, entry))
-        return block.drop_columns(["_previous", "_entry"]).append_column("signal", pa.array(signals))
+        entry, signals = block["_entry"][0].as_py(), []
+        # The search for exits needs memory beyond the rows themselves, so it takes a stretch at a time.
+        for start in range(0, block.num_rows, stretch):
+            held, entry = _Trades(block.slice(start, stretch), bracket).run(entry)
+            signals.append(held)
+        return block.drop_columns(["_previous", "_entry"]).append_column("signal", pa.chunked_array(signals))
 
     blocks = by.split(forecasts, before=1)
     blocks = blocks.add(_previous=F.lag("predicted").over(blocks.window)).owned()

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import finite
-from wickline.schemas import SCORING_RUN
+from wickline.operators.bars import first_stored_closes
+from wickline.operators.joins import lookup_join
+from wickline.schemas import BAR_CURRENCY, INTRADAY, SCORING_RUN
 
 
 def clean_forecasts(forecasts: DataFrame) -> DataFrame:
@@ -14,6 +16,14 @@ def clean_forecasts(forecasts: DataFrame) -> DataFrame:
     return forecasts.groupBy(*SCORING_RUN, "datetime").agg(F.min(finite("predicted")).alias("predicted"))
 
 
+def actual_closes(bars: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The 15-minute closes of the forecast symbols. History that no forecast reaches is dropped before the shuffle."""
+    reach = forecasts.groupBy("symbol").agg(F.min("datetime").alias("opens"), F.max("datetime").alias("ends"))
+    series = bars.where(f"base_currency = '{BAR_CURRENCY}' AND frequency = '{INTRADAY}'")
+    reached = lookup_join(series, reach, ["symbol"]).where("datetime BETWEEN opens AND ends")
+    return first_stored_closes(reached, ["symbol"])
+
+
 def with_actuals(forecasts: DataFrame, closes: DataFrame) -> DataFrame:
     """Add the symbol's `close` at exactly each forecast's datetime, or null."""
     return forecasts.join(closes, ["symbol", "datetime"], "left").select(*forecasts.columns, "close")

@@ -19,12 +19,14 @@ def series_counts(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 
-def duplicates(bars: DataFrame, keys: Sequence[str] = SERIES, columns: Sequence[str] = MEASURES) -> DataFrame:
+@by_series
+def duplicates(bars: DataFrame, by: Layout, columns: Sequence[str] = MEASURES) -> DataFrame:
     """The times stored more than once: how many copies, how many different `versions`, and when they were stored."""
-    versions = bars.groupBy(*keys, "datetime", *columns).agg(
+    copies = by.gather(bars.select(*by.keys, "datetime", "audit_time", *columns))
+    versions = copies.groupBy(*by.keys, "datetime", *columns).agg(
         F.count("*").alias("copies"), F.min("audit_time").alias("first_audit"), F.max("audit_time").alias("last_audit")
     )
-    times = versions.groupBy(*keys, "datetime").agg(
+    times = versions.groupBy(*by.keys, "datetime").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
         F.min("first_audit").alias("first_audit"),

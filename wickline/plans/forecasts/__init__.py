@@ -6,22 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators import diagnostics, forecasts, performance, signals
-from wickline.operators.bars import first_stored_closes
 from wickline.operators.bracket import bracket_positions
 from wickline.operators.layout import Layout
 from wickline.operators.rows import union_all
-from wickline.schemas import BAR_CURRENCY, INTRADAY, SCORING_RUN
+from wickline.schemas import SCORING_RUN
 from wickline.scratch import materialize
 from wickline.sources.tables import read_table
 
 
-def _closes(spark: SparkSession, tables: str) -> DataFrame:
-    forecast_series = f"base_currency = '{BAR_CURRENCY}' AND frequency = '{INTRADAY}'"
-    return first_stored_closes(read_table(spark, tables, "silver_bars").where(forecast_series), ["symbol"])
-
-
-def _predictions(spark: SparkSession, tables: str) -> DataFrame:
-    return forecasts.clean_forecasts(read_table(spark, tables, "model_forecasts"))
+def _predictions_and_closes(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    stored = read_table(spark, tables, "model_forecasts")
+    return forecasts.clean_forecasts(stored), forecasts.actual_closes(read_table(spark, tables, "silver_bars"), stored)
 
 
 def _runs(spark: SparkSession, tables: str) -> Layout:
@@ -29,11 +24,11 @@ def _runs(spark: SparkSession, tables: str) -> Layout:
 
 
 def _paired(spark: SparkSession, tables: str) -> DataFrame:
-    return forecasts.with_actuals(_predictions(spark, tables), _closes(spark, tables))
+    return forecasts.with_actuals(*_predictions_and_closes(spark, tables))
 
 
 def _errors(spark: SparkSession, tables: str) -> DataFrame:
-    return forecasts.forecast_errors(_predictions(spark, tables), _closes(spark, tables))
+    return forecasts.forecast_errors(*_predictions_and_closes(spark, tables))
 
 
 def bracket_signals(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,20 +41,22 @@ def direction_signals(spark: SparkSession, tables: str) -> DataFrame:
     return signals.direction(_paired(spark, tables), _runs(spark, tables))
 
 
-def forecast_rule_backtest(spark: SparkSession, tables: str) -> DataFrame:
-    """What each scoring run would have earned at the real closes under the bracket rule and the direction rule."""
-    paired, runs = materialize(_paired(spark, tables), "paired"), _runs(spark, tables)
+def _both_rules(paired: DataFrame, runs: Layout) -> DataFrame:
     rules = {"bracket": bracket_positions, "direction": signals.direction}
     positions = union_all(*(rule(paired, runs).withColumn("rule", F.lit(name)) for name, rule in rules.items()))
-    results = performance.backtest(positions.where("close IS NOT NULL"), runs.within("rule"))
-    return results.select(
-        *SCORING_RUN, "rule", "bars", "long_bars", "final_balance", "total_return_pct", "max_drawdown_pct"
-    )
+    return performance.backtest(positions.where("close IS NOT NULL"), runs.within("rule"))
+
+
+def forecast_rule_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """What each scoring run would have earned at the real closes under the bracket rule and the direction rule."""
+    results = _runs(spark, tables).apply(materialize(_paired(spark, tables), "paired"), _both_rules)
+    figures = ("bars", "long_bars", "final_balance", "total_return_pct", "max_drawdown_pct")
+    return results.select(*SCORING_RUN, "rule", *figures)
 
 
 def forecast_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """Every real close in a run's span beside its prediction."""
-    return forecasts.compare_forecast(_predictions(spark, tables), _closes(spark, tables))
+    return forecasts.compare_forecast(*_predictions_and_closes(spark, tables))
 
 
 def forecast_error_metrics(spark: SparkSession, tables: str) -> DataFrame:

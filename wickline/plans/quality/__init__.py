@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.functions.times import compose_time
 from wickline.operators import bars, quality
 from wickline.operators.calendars import regularize
-from wickline.operators.rows import preview
 from wickline.schemas import SERIES
 from wickline.sources.tables import read_table
 
 
 def duplicate_bar_report(spark: SparkSession, tables: str) -> DataFrame:
     """The bar times stored more than once, and whether the copies agree."""
-    return quality.duplicates(read_table(spark, tables, "silver_bars"))
+    return quality.duplicates(read_table(spark, tables, "silver_bars"), SERIES)
 
 
 def series_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,5 +51,4 @@ def daily_calendar_fill(spark: SparkSession, tables: str) -> DataFrame:
 
 def series_tail(spark: SparkSession, tables: str) -> DataFrame:
     """The fifteen newest closes of every series."""
-    closes = bars.first_stored_closes(read_table(spark, tables, "silver_bars"))
-    return preview(closes, SERIES, 15, tail=True).select(*SERIES, "position", "datetime", "close")
+    return bars.latest_closes(read_table(spark, tables, "silver_bars"), SERIES, 15)
