@@ -5,9 +5,11 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
-from support import bar_time, silver_bar, table, tuples
+from support import bar_time, column_of, silver_bar, table, tuples
 
 from wickline.jobs import evaluation, marketplace
+from wickline.jobs.model_strategies import price_model_strategy
+from wickline.models.linear import fit_linear
 from wickline.operators import catalog
 from wickline.schemas import MODEL, MODEL_ACTIONS, MODEL_FILES, MODEL_SIGNALS, SILVER
 from wickline.sources import exports
@@ -169,3 +171,20 @@ def test_evaluation_shares_signals_and_reports_the_rest(spark, tmp_path):
         ("other", "no known strategy"),
         ("unlisted", "no bars in the period"),
     ]
+
+
+def test_evaluation_trades_a_fitted_price_model(spark, tmp_path):
+    levels = [100.0, 101.0, 111.0, 112.0, 113.0, 100.0, 99.0]
+    index, coin = (
+        table(spark, SILVER, [silver_bar(symbol, bar_time(step), level) for step, level in enumerate(levels)])
+        for symbol in ("Oak", "A")
+    )
+    history = table(spark, "symbol string, oak_close double, label double", [("A", x, 2 * x) for x in levels])
+    signals = evaluation.evaluate_models(
+        files_of(spark, model("u/m/1", "line.py", symbol="A", base_currency="USD", frecuency="15min")),
+        coin,
+        str(tmp_path),
+        known={"line.py": price_model_strategy(index, ["Oak"])},
+        fitted={"line.py": fit_linear(history, ["symbol"], ["oak_close"])},
+    )
+    assert column_of(signals, "signal") == [0, 1, 1, 0, 1, 1, 0]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.jobs.coin_panel import COIN, Panel, coin_bars
+from wickline.jobs.model_strategies import trade_predictions
 from wickline.jobs.study import study_coins
 from wickline.models.forest import rank_predictors
 from wickline.models.linear import LinearModels, fit_linear
@@ -15,7 +16,6 @@ from wickline.models.network import NetworkModels, Trainer
 from wickline.models.scaling import fit_scalers
 from wickline.models.selection import eliminate_backward
 from wickline.operators import association, diagnostics
-from wickline.operators.bracket import bracket_positions
 from wickline.operators.rows import random_split, top_k
 from wickline.plans.settings import (
     ALTCOIN_PREDICTORS,
@@ -167,8 +167,7 @@ def network_strategy_signals(spark: SparkSession, tables: str) -> DataFrame:
     output = scratch_path(spark, "network-strategy")
     networks = _saved_networks(_panel(spark, tables, NETWORK_INDICES).for_training(), f"{output}/models")
     later = Panel.build(*_bars(spark, tables), NETWORK_INDICES, EVALUATION_PERIOD, labelled=False)
-    predictions = networks.predict(later.rows, later.layout).select(*COIN, "datetime", "close", "predicted")
-    return exports.keep_as_csv(bracket_positions(predictions, later.layout), f"{output}/signals")
+    return exports.keep_as_csv(trade_predictions(later, networks), f"{output}/signals")
 
 
 def coin_model_study(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from wickline.jobs.coin_panel import COIN, coin_bars
 from wickline.jobs.forecasting import forecast_holdout
+from wickline.jobs.model_strategies import trade_forecasts
 from wickline.models import stationarity
-from wickline.operators import association, bars, diagnostics, panels, seasonality, signals
+from wickline.operators import association, bars, diagnostics, panels, seasonality
 from wickline.operators.calendars import daily_layout, daily_values
 from wickline.operators.rows import drop_incomplete, union_all
 from wickline.plans.settings import (
@@ -124,7 +125,5 @@ def arima_model_comparison(spark: SparkSession, tables: str) -> DataFrame:
 
 def arimax_strategy_signals(spark: SparkSession, tables: str) -> DataFrame:
     """Go long whenever the ARIMAX forecast rises during the evaluation period; kept as CSV."""
-    forecasts = arimax_forecast(spark, tables)
-    timed = forecasts.selectExpr(*COIN, "timestamp(date) AS datetime", "actual AS close", "forecast")
-    positions = signals.direction(bars.slice_bars(timed, *EVALUATION_PERIOD), daily_layout(timed, COIN), "forecast")
+    positions = trade_forecasts(arimax_forecast(spark, tables), EVALUATION_PERIOD)
     return exports.keep_as_csv(positions, scratch_path(spark, "arimax-signals"))
