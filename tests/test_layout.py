@@ -87,9 +87,21 @@ def test_split_equals_whole(closes, whole, split, name):
     assert_same_rows(OPERATORS[name](table, split), expected, tolerance=1e-10)
 
 
-def test_only_long_series_are_split(whole, split):
-    assert whole.long_series is None
-    assert tuples(split.long_series, "symbol") == [("hot",), ("warm",)]
+@pytest.mark.parametrize("named_series", [0, 2, 32])
+def test_only_long_series_are_split_however_they_are_listed(closes, whole, monkeypatch, named_series):
+    monkeypatch.setattr(layout, "NAMED_SERIES", named_series)
+    parts = Layout.measure(closes, KEYS, BLOCK_ROWS).parts(closes)
+    assert [tuples(part.groupBy("symbol").count()) for part, _ in parts] == [
+        [("pair", 2), ("short", 60), ("single", 1)],
+        [("hot", 1500), ("warm", 900)],
+    ]
+    assert whole.all_short
+
+
+def test_rows_with_a_null_key_are_not_lost(closes, whole):
+    unnamed = closes.withColumn("symbol", F.nullif("symbol", F.lit("hot")))
+    curves = (performance.equity_curve(unnamed, by) for by in (Layout.measure(unnamed, KEYS, BLOCK_ROWS), whole))
+    assert_same_rows(*curves)
 
 
 def test_no_block_exceeds_its_size_and_borrowed_rows(closes, split):

@@ -188,7 +188,7 @@ class Trainer:
                     trained.append(net | {"weights": learned, "seen": seen})
             return pa.Table.from_pylist(trained, started.schema)
 
-        return _by_shard(points, networks, self.shards, train, extended(networks, {}))
+        return _by_shard(points, networks, self.shards, train, networks.schema.toDDL())
 
     def _train_sharded(self, points: DataFrame, networks: DataFrame) -> DataFrame:
         """Train a copy of each network on every shard, and at each stop replace the copies by their weighted mean."""

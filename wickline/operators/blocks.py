@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ BLOCKS_PER_TASK = 16
 OWN_PER_BORROWED = 8
 
 FORWARD, BACKWARD = "forward", "backward"
+# Per direction: SQL for the nearest value, and the aggregate that finds the one a block hands on.
+# Looking ahead with `lead` takes linear time, where a frame that reaches to the end is quadratic.
+_FILLS = {FORWARD: ("lag({}) IGNORE NULLS", "max_by"), BACKWARD: ("lead({}) IGNORE NULLS", "min_by")}
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -66,7 +69,7 @@ class Blocks:
         needed_by = F.expr(f"sequence(greatest({_ROW} - {after}, 0) DIV {size}, ({_ROW} + {before}) DIV {size})")
         copies = numbered.withColumn(BLOCK, F.explode(needed_by))
         copies = copies.withColumn(_BORROWED, F.expr(f"{BLOCK} != {_ROW} DIV {size}"))
-        return replace(self, rows=copies, is_cut=True)
+        return replace(self, rows=copies.drop(_ROW), is_cut=True)
 
     @property
     def group(self) -> list[str]:
@@ -98,7 +101,7 @@ class Blocks:
 
     def merge(self) -> DataFrame:
         """Back to a plain table."""
-        return self.owned().rows.drop(BLOCK, _ROW) if self.is_cut else self.rows
+        return self.owned().rows.drop(BLOCK) if self.is_cut else self.rows
 
     @property
     def _across(self) -> WindowSpec:
@@ -133,7 +136,7 @@ class Blocks:
         if not self.is_cut:
             return local
         earlier, start = self._across.rowsBetween(_FIRST, -1), F.col("_start")
-        summaries = local._summaries(_gain=F.max_by(growth, _ROW), _high=F.max(growth))
+        summaries = local._summaries(_gain=F.product(factor), _high=F.max(growth))
         summaries = summaries.withColumn("_start", F.coalesce(F.product("_gain").over(earlier), F.lit(1.0)))
         summaries = summaries.withColumn("_record", F.max(start * F.col("_high")).over(earlier))
         scaled = {growth: start * F.col(growth), peak: F.greatest("_record", start * F.col(peak))}
@@ -141,20 +144,17 @@ class Blocks:
 
     def filled(self, columns: Sequence[str], ways: Sequence[str] = (FORWARD,)) -> Blocks:
         """Replace nulls with the nearest value of the series in the first of the `ways` that has one."""
-        # Looking ahead with `lead` takes linear time, where a frame that reaches to the end is quadratic.
-        nearest = {FORWARD: "lag({}) IGNORE NULLS", BACKWARD: "lead({}) IGNORE NULLS"}
-        edge = {FORWARD: "max_by", BACKWARD: "min_by"}
-        local, carried, choices = {}, {}, {name: [name] for name in columns}
-        window = self.window
-        for name in columns:
-            for way in ways:
-                local[f"_{name}_{way}"] = F.expr(nearest[way].format(f"`{name}`")).over(window)
-                choices[name].append(f"_{name}_{way}")
-                if self.is_cut:
-                    outermost = f"{edge[way]}(`{name}`, IF(`{name}` IS NULL, NULL, {_ROW}))"
-                    carried[f"_{name}_far_{way}"] = F.expr(nearest[way].format(outermost)).over(self._across)
-                    choices[name].append(f"_{name}_far_{way}")
+        (order,), window = self.order, self.window
+        inside, beyond, choices = {}, {}, {name: [name] for name in columns}
+        for name, way in product(columns, ways):
+            nearest, edge = _FILLS[way]
+            inside[f"_{name}_{way}"] = F.expr(nearest.format(f"`{name}`")).over(window)
+            choices[name].append(f"_{name}_{way}")
+            if self.is_cut:
+                handed_on = f"{edge}(`{name}`, IF(`{name}` IS NULL, NULL, `{order}`))"
+                beyond[f"_{name}_far_{way}"] = F.expr(nearest.format(handed_on)).over(self._across)
+                choices[name].append(f"_{name}_far_{way}")
         result = {name: F.coalesce(*candidates) for name, candidates in choices.items()}
-        blocks = self.owned().add(**local)
-        blocks = blocks._corrected(self.owned()._summaries(**carried), **result) if carried else blocks.add(**result)
-        return blocks.drop(*local)
+        blocks = self.owned().add(**inside)
+        blocks = blocks._corrected(self.owned()._summaries(**beyond), **result) if beyond else blocks.add(**result)
+        return blocks.drop(*inside)

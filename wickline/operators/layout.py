@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce, wraps
+from operator import and_, or_
 from typing import Concatenate, ParamSpec
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +27,8 @@ TASK_BLOCKS = 20
 
 # The most rows of a narrow table that may be sent to every executor.
 BROADCAST_ROWS = 200_000
+# The most series that a filter may list by name.
+NAMED_SERIES = 32
 
 SALT = "_salt"
 _PIECES = "_pieces"
@@ -37,6 +40,38 @@ def configured_block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
+@dataclass(frozen=True)
+class LongSeries:
+    """The keys of the long series, each with the number of blocks that it fills.
+
+    If they are few, `condition` names them outright. Unlike a join, that lets a scan skip the other series' files.
+    """
+
+    table: DataFrame
+    condition: Column | None
+
+    @classmethod
+    def fix(cls, found: DataFrame, at_most: int) -> LongSeries:
+        if at_most > NAMED_SERIES:
+            found = materialize(found, "long-series")
+            at_most = found.count()
+        if at_most > NAMED_SERIES:
+            return cls(F.broadcast(found) if at_most <= BROADCAST_ROWS else found, None)
+        few = found.toArrow()
+        names = few.drop_columns(_PIECES).to_pylist()
+        tests = (reduce(and_, (F.col(key).eqNullSafe(value) for key, value in name.items())) for name in names)
+        return cls(F.broadcast(found.sparkSession.createDataFrame(few)), reduce(or_, tests))
+
+    def match(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.table, self.table.drop(_PIECES).columns, how)
+
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of all other series, and the rows of these."""
+        if self.condition is not None:
+            return rows.where(~self.condition), rows.where(self.condition)
+        return self.match(rows, "anti").select(rows.columns), self.match(rows, "semi").select(rows.columns)
+
+
 @dataclass(frozen=True)
 class Layout:
     """How many series a table has, and which of them are too long for one task.
@@ -50,7 +85,7 @@ class Layout:
     longest: int
     tasks: int
     block_rows: int
-    long_series: DataFrame | None = None
+    long_series: LongSeries | None = None
     all_long: bool = False
 
     @classmethod
@@ -58,19 +93,17 @@ class Layout:
         """Count rows per series. A series is long if it exceeds both a block and a task's even share."""
         spark = rows.sparkSession
         block_rows = block_rows or configured_block_rows(spark)
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        # Rows with a null key count as none, which keeps them clear of the joins that long series need.
+        sizes = rows.groupBy(*keys).agg(F.expr(f"count(`{'`, `'.join(keys)}`) AS _rows"))
         figures = sizes.selectExpr("count(*)", "sum(_rows)", "min(_rows)", "max(_rows)").first()
         series, total, shortest, longest = (figure or 0 for figure in figures)
         tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / (block_rows * TASK_BLOCKS)))
         layout, limit = cls(tuple(keys), series, longest, tasks, block_rows), max(block_rows, total // tasks)
         if longest <= limit:
             return layout
-        long_series = sizes.where(f"_rows > {limit}").selectExpr(*keys, f"ceil(_rows / {block_rows}) AS {_PIECES}")
-        long_series = materialize(long_series, "long-series")
+        found = sizes.where(f"_rows > {limit}").selectExpr(*keys, f"ceil(_rows / {block_rows}) AS {_PIECES}")
         # Each long series exceeds a task's share, so there are no more of them than tasks.
-        if tasks <= BROADCAST_ROWS:
-            long_series = F.broadcast(long_series)
-        return replace(layout, long_series=long_series, all_long=shortest > limit)
+        return replace(layout, long_series=LongSeries.fix(found, at_most=tasks), all_long=shortest > limit)
 
     @classmethod
     def bounded(cls, rows: DataFrame, keys: Sequence[str], longest: int) -> Layout:
@@ -90,14 +123,11 @@ class Layout:
         """The layout of a handful of finer groups inside each series."""
         return replace(self, keys=(*self.keys, *columns))
 
-    def _match(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(self.long_series, self.long_series.drop(_PIECES).columns, how)
-
     def parts(self, rows: DataFrame) -> list[tuple[DataFrame, Layout]]:
         """The rows of the short series and those of the long ones, where there are any, each with its layout."""
         if self.all_short or self.all_long:
             return [(rows, self)]
-        short, long = (self._match(rows, how).select(rows.columns) for how in ("anti", "semi"))
+        short, long = self.long_series.separate(rows)
         return [(short, replace(self, long_series=None)), (long, replace(self, all_long=True))]
 
     def apply(self, rows: DataFrame, *steps: Callable[[DataFrame, Layout], DataFrame]) -> DataFrame:
@@ -121,7 +151,8 @@ class Layout:
     def _with_salt(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         if self.all_short:
             return rows.withColumn(SALT, F.expr("0L"))
-        return self._match(rows, "left").select(*rows.columns, salt(F.coalesce(_PIECES, F.lit(1))).alias(SALT))
+        pieces = F.coalesce(_PIECES, F.lit(1))
+        return self.long_series.match(rows, "left").select(*rows.columns, salt(pieces).alias(SALT))
 
     def salted(self, rows: DataFrame) -> DataFrame:
         """Add a salt that deals the rows of a long series, by their content, into groups of about a block."""

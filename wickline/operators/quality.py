@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wickline.functions.numbers import is_finite
 from wickline.functions.times import ONE_DAY, QUARTER_HOUR, microseconds
 from wickline.operators.layout import By, Layout, by_series
+from wickline.operators.rows import long_form
 from wickline.schemas import DAILY, MEASURES, SERIES
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -74,8 +75,8 @@ def exact_quartiles(rows: DataFrame, by: Layout, columns: Sequence[str]) -> Data
     Distinct values are counted and ranked. Unlike `percentile`, this never holds a series in memory.
     """
     layout = by.within("column_name")
-    numbers = by.gather(rows.select(*by.keys, *(F.col(name).cast("double") for name in columns)))
-    values = numbers.unpivot(list(by.keys), list(columns), "column_name", "value").where(is_finite("value"))
+    gathered = by.gather(rows.select(*by.keys, *columns))
+    values = long_form(gathered, by.keys, columns, "column_name").where(is_finite("value"))
     counts = values.groupBy(*layout.keys, "value").agg(F.count("*").alias("copies"))
     ranked = layout.split(counts, ["value"]).numbered("reach", copies="copies").merge()
 

@@ -57,6 +57,12 @@ def union_all(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def long_form(rows: DataFrame, kept: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
+    """One row per numeric column, with its name and `value`. Unlike `unpivot`, this keeps the partitioning."""
+    entries = (F.struct(F.lit(source).alias(name), F.col(source).cast("double").alias("value")) for source in columns)
+    return rows.select(*kept, F.inline(F.array(*entries)))
+
+
 def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*columns).distinct()
 

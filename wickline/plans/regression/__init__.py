@@ -16,7 +16,7 @@ from wickline.models.network import NetworkModels, Trainer
 from wickline.models.scaling import fit_scalers
 from wickline.models.selection import eliminate_backward
 from wickline.operators import association, diagnostics
-from wickline.operators.rows import random_split, top_k
+from wickline.operators.rows import long_form, random_split, top_k
 from wickline.plans.settings import (
     ALTCOIN_PREDICTORS,
     EVALUATION_PERIOD,
@@ -64,7 +64,7 @@ def panel_correlations(spark: SparkSession, tables: str) -> DataFrame:
 def hex_density(spark: SparkSession, tables: str) -> DataFrame:
     """Counts per hexagonal cell of each coin's price against each linear predictor."""
     panel = _panel(spark, tables, LINEAR_INDICES)
-    points = panel.rows.unpivot([*COIN, "label"], panel.features, "predictor", "value")
+    points = long_form(panel.rows, [*COIN, "label"], panel.features, "predictor")
     return association.hex_counts(points, panel.layout.within("predictor"), "value", "label")
 
 

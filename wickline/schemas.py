@@ -121,7 +121,7 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
 
 def extended(rows: DataFrame, added: Schema) -> str:
     """The schema of a table with some more columns, as the output of a grouped function."""
-    return ddl({**dict(rows.dtypes), **added})
+    return f"{rows.schema.toDDL()}, {ddl(added)}"
 
 
 def empty(spark: SparkSession, schema: Schema) -> DataFrame:
