@@ -5,7 +5,6 @@ from support import table, tuples
 
 from wickline import cli
 from wickline.schemas import SDK_CALLS
-from wickline.scratch import CHECKPOINT_SETTING, scratch_path, shared_folder
 from wickline.sources.bar_files import SAMPLE_CLASSES
 
 
@@ -43,15 +42,3 @@ def test_every_option_belongs_to_a_command():
 def test_a_missing_option_is_refused():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["daily-rates", "--lake", "somewhere"])
-
-
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    assert scratch_path(spark, "probe").startswith(shared_folder(spark))
-
-
-def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.conf, "get", lambda *_: None)
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(spark)

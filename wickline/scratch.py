@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +18,8 @@ from wickline import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,14 +32,34 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts as long as the application."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = f"{shared_folder(spark).rstrip('/')}/wickline-{uuid.uuid4().hex}"
+def _current_folder(spark: SparkSession) -> str:
+    if scoped := _scope.get():
+        return scoped
+    application, shared = spark.sparkContext.applicationId, shared_folder(spark)
+    if (application, shared) not in _application_folders:
+        folder = f"{shared.rstrip('/')}/wickline-{uuid.uuid4().hex}"
         files.make_transient_folder(spark, folder)
-        _application_folders[application] = folder
-    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex[:12]}"
+        _application_folders[application, shared] = folder
+    return _application_folders[application, shared]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space of a block when it ends, for applications that run for a long time.
+
+    Results made inside must be written or collected inside.
+    """
+    with files.staging_folder(spark, _current_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts as long as the enclosing `scratch_scope`, or else as the application."""
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.schemas import Schema, ddl
+from wickline.scratch import scratch_scope
 from wickline.session import prepare, setting
 
 
@@ -19,7 +20,14 @@ def start(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Pass each batch to `handle`: at an interval such as "1 minute", or without one until the inbox is drained."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, number)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy).option(
+        "checkpointLocation", checkpoint
+    )
     # Updates are emitted at once, so expired state can wait for the next batch that has data.
     with setting(rows.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
