@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from wickline.operators.calendars import monthly_inventory
 from wickline.plans.settings import RATE_HISTORY, RUN_DATE
 from wickline.schemas import AMOUNTS, BAR_TYPES, INTRADAY, RATE_TYPES, SERIES, SILVER
 from wickline.scratch import scratch_path
+from wickline.session import concurrently
 from wickline.sources.bar_files import land_lines
 from wickline.sources.exports import write_snapshot
 from wickline.sources.lake import Lake
@@ -140,7 +142,8 @@ def silver_batch_purge(spark: SparkSession, tables: str) -> DataFrame:
 
 def historic_backfill_workflow(spark: SparkSession, tables: str) -> DataFrame:
     """Build a lake from nothing; the span and row count of every series in bronze and silver."""
-    folders = {asset_type: _landed_files(spark, tables, asset_type) for asset_type in BAR_TYPES}
+    landed = concurrently(spark, *(partial(_landed_files, spark, tables, asset_type) for asset_type in BAR_TYPES))
+    folders = dict(zip(BAR_TYPES, landed))
     pages = read_table(spark, tables, "feed_pages")
     return workflows.historic_backfill(_lake(spark), folders, pages, *RATE_HISTORY, RUN_DATE)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.jobs.coin_panel import COIN, Panel, coin_bars
+from wickline.jobs.coin_panel import COIN, Panel, Period, coin_bars
 from wickline.jobs.model_strategies import trade_predictions
 from wickline.jobs.study import study_coins
 from wickline.models.forest import rank_predictors
@@ -28,6 +28,7 @@ from wickline.plans.settings import (
     TRAINING_PERIOD,
 )
 from wickline.scratch import materialize, scratch_path
+from wickline.session import concurrently
 from wickline.sources import exports
 from wickline.sources.tables import read_table
 
@@ -40,6 +41,31 @@ def _panel(spark: SparkSession, tables: str, indices: Sequence[str] = INDICES) -
     return Panel.build(*_bars(spark, tables), indices, TRAINING_PERIOD)
 
 
+def _scoring_panel(spark: SparkSession, tables: str, indices: Sequence[str], period: Period) -> Panel:
+    return Panel.build(*_bars(spark, tables), indices, period, labelled=False)
+
+
+def _saved_linear_models(panel: Panel) -> LinearModels:
+    spark = panel.rows.sparkSession
+    path = scratch_path(spark, "linear")
+    fit_linear(panel.train, panel.layout, panel.features).save(path)
+    return LinearModels.load(spark, path)
+
+
+def _saved_networks(panel: Panel, path: str) -> NetworkModels:
+    Trainer(panel.train.drop("fold"), panel.layout, panel.features).fit().save(path)
+    return NetworkModels.load(panel.rows.sparkSession, path)
+
+
+def _linear_report(panel: Panel) -> DataFrame:
+    models = _saved_linear_models(panel)
+    names = ("intercept", *(name.replace("_close", "_coef") for name in panel.features))
+    coefficients = (F.col("coefficients")[index].alias(name) for index, name in enumerate(names))
+    errors = (f"{side}_{name}" for side in ("train", "test") for name in ("mse", "rmse", "r2"))
+    metrics = diagnostics.holdout_metrics(models.predict(panel.rows, panel.layout), COIN)
+    return metrics.join(models.table, list(COIN)).select(*COIN, "train_rows", "test_rows", *coefficients, *errors)
+
+
 def training_panel(spark: SparkSession, tables: str) -> DataFrame:
     """Seven index closes on every coin's bar times, with the next close as label and a draw for hold-outs."""
     panel = _panel(spark, tables)
@@ -80,16 +106,6 @@ def forest_importance(spark: SparkSession, tables: str) -> DataFrame:
     return rank_predictors(panel.rows, panel.layout, panel.features)
 
 
-def _linear_report(panel: Panel) -> DataFrame:
-    models = fit_linear(panel.train, panel.layout, panel.features)
-    models.save(scratch_path(panel.rows.sparkSession, "linear"))
-    names = ("intercept", *(name.replace("_close", "_coef") for name in panel.features))
-    coefficients = (F.col("coefficients")[index].alias(name) for index, name in enumerate(names))
-    errors = (f"{side}_{name}" for side in ("train", "test") for name in ("mse", "rmse", "r2"))
-    metrics = diagnostics.holdout_metrics(models.predict(panel.rows, panel.layout), COIN)
-    return metrics.join(models.table, list(COIN)).select(*COIN, "train_rows", "test_rows", *coefficients, *errors)
-
-
 def linear_price_model(spark: SparkSession, tables: str) -> DataFrame:
     """Fit and save a linear model per coin; its coefficients and its errors on both sides of the split."""
     return _linear_report(_panel(spark, tables, LINEAR_INDICES).for_training())
@@ -132,10 +148,12 @@ def studentized_residual_qq(spark: SparkSession, tables: str) -> DataFrame:
 
 def linear_forward_test(spark: SparkSession, tables: str) -> DataFrame:
     """Score the months after training with the reloaded linear models, beside the real closes."""
-    panel, path = _panel(spark, tables, LINEAR_INDICES).for_training(), scratch_path(spark, "linear")
-    fit_linear(panel.train, panel.layout, panel.features).save(path)
-    later = Panel.build(*_bars(spark, tables), LINEAR_INDICES, FORWARD_PERIOD, labelled=False)
-    scored = LinearModels.load(spark, path).predict(later.rows)
+    models, later = concurrently(
+        spark,
+        lambda: _saved_linear_models(_panel(spark, tables, LINEAR_INDICES).for_training()),
+        lambda: _scoring_panel(spark, tables, LINEAR_INDICES, FORWARD_PERIOD),
+    )
+    scored = models.predict(later.rows, later.layout)
     return scored.selectExpr(*COIN, "datetime", "close", "predicted", "close - predicted AS difference")
 
 
@@ -148,11 +166,6 @@ def network_grid_search(spark: SparkSession, tables: str) -> DataFrame:
     return scores
 
 
-def _saved_networks(panel: Panel, path: str) -> NetworkModels:
-    Trainer(panel.train.drop("fold"), panel.layout, panel.features).fit().save(path)
-    return NetworkModels.load(panel.rows.sparkSession, path)
-
-
 def network_price_model(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save a network per coin, report its errors, and give its predictions on the hold-out."""
     panel, output = _panel(spark, tables, NETWORK_INDICES).for_training(), scratch_path(spark, "networks")
@@ -165,8 +178,11 @@ def network_price_model(spark: SparkSession, tables: str) -> DataFrame:
 def network_strategy_signals(spark: SparkSession, tables: str) -> DataFrame:
     """Score the evaluation period with the reloaded networks and trade inside a bracket; kept as CSV."""
     output = scratch_path(spark, "network-strategy")
-    networks = _saved_networks(_panel(spark, tables, NETWORK_INDICES).for_training(), f"{output}/models")
-    later = Panel.build(*_bars(spark, tables), NETWORK_INDICES, EVALUATION_PERIOD, labelled=False)
+    networks, later = concurrently(
+        spark,
+        lambda: _saved_networks(_panel(spark, tables, NETWORK_INDICES).for_training(), f"{output}/models"),
+        lambda: _scoring_panel(spark, tables, NETWORK_INDICES, EVALUATION_PERIOD),
+    )
     return exports.keep_as_csv(trade_predictions(later, networks), f"{output}/signals")
 
 
