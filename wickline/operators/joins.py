@@ -13,6 +13,7 @@ from wickline.scratch import materialize
 
 # A table that Spark estimates at this size or less is broadcast without counting its rows.
 BROADCAST_BYTES = 2**20
+TILES_PER_TASK = 4
 
 
 def _fits_broadcast(lookup: DataFrame) -> bool:
@@ -43,23 +44,24 @@ def missing_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
 def hand_out(rows: DataFrame, recipients: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every recipient the rows of its key: an inner join whose result may dwarf both inputs.
 
-    Spark balances a join by its inputs, which says nothing here. So each key's result is cut into tiles of
-    about one block, by rows and by recipients. A recipient's rows stay in one task unless they exceed a block,
-    so they can be written out without another shuffle. Both inputs are read twice and should be stored tables.
+    Spark balances a join by its inputs, which says nothing here. So each key's result is cut into tiles: a stretch of
+    its rows for a group of its recipients. A stretch is shuffled once per group, not once per recipient, and ends up
+    in one task, ready to be written. Both inputs are read twice and should be stored tables.
     """
     spark, keys = rows.sparkSession, list(keys)
-    block = configured_block_rows(spark)
     sides = {"_row": rows, "_recipient": recipients}
     row_counts, recipient_counts = (side.groupBy(*keys).agg(F.count("*").alias(name)) for name, side in sides.items())
-    tiling = row_counts.join(recipient_counts, keys).selectExpr(
+    sizes = materialize(row_counts.join(recipient_counts, keys), "join-sizes")
+    result_rows = sizes.selectExpr("sum(double(_row) * _recipient)").first()[0] or 0
+
+    block = configured_block_rows(spark)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(result_rows / (block * TASK_BLOCKS)))
+    tile, stretch = max(block, result_rows // (tasks * TILES_PER_TASK)), math.ceil(block / TILES_PER_TASK)
+    tiling = sizes.selectExpr(
         *keys,
-        "double(_row) * _recipient AS _result",
-        f"ceil(_row / {block}) AS _row_parts",
-        f"ceil(least(_row, {block}) * _recipient / {block}) AS _recipient_parts",
+        f"ceil(_row / {stretch}) AS _row_parts",
+        f"ceil(least(_row, {stretch}) * _recipient / {tile}D) AS _recipient_parts",
     )
-    tiling = materialize(tiling, "tiling")
-    result_rows = tiling.agg(F.sum("_result")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(result_rows / (block * TASK_BLOCKS)))
 
     def tiled(own: str, other: str) -> DataFrame:
         columns = sides[own].columns
