@@ -176,7 +176,9 @@ def test_purge_empties_folders_and_recovers_from_a_failed_replacement(spark, lak
             lake_module, "by_folder", lambda rows, *layout: write(rows.where("raise_error('made-up failure')"), *layout)
         )
         purge()
-    assert purge().counts == {"before": 2, "matched": 0, "after": 2}
+    with pytest.raises(RuntimeError, match="stopped half-way"):
+        lake.silver()
+    assert purge().counts == {"before": 4, "matched": 1, "after": 2}
     assert not list(Path(lake.root).glob("silver/**/symbol=GONE"))
     lake.append_silver(table(spark, SILVER, [silver_bar("LATER", bar_time(0)), silver_bar("GONE", bar_time(0), **bad)]))
     assert purge().counts == {"before": 4, "matched": 1, "after": 3}

@@ -2,6 +2,7 @@
 
 import json
 import random
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,6 +122,21 @@ def test_votes_change_nothing_but_the_ratings(spark, store):
     assert len(stored) == 4 and json.loads(stored["models/u/m/1/metadata.json"]) == metadata | {"ratings": [1, 3, 2, 5]}
 
 
+def test_votes_count_once_after_a_failed_attempt(spark, store, monkeypatch):
+    @contextmanager
+    def stopping_before_the_end(_, parent):
+        yield f"{parent}/attempt"
+        raise ConnectionError
+
+    store.files.append(files_of(spark, model("u/m/1", ratings=[1])))
+    votes = actions_of(spark, ("rate", "u/m/1", {"rating": 5}))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("wickline.files.staging_folder", stopping_before_the_end)
+        marketplace.rate(store, votes)
+    marketplace.rate(store, votes)
+    assert tuples(catalog.published_models(store.files.read()), "ratings") == [([1, 5],)]
+
+
 def test_merging_in_parts_and_again_equals_one_replay(spark, tmp_path):
     chance, kinds = random.Random(5), ["publish", "rate", "rate", "rate", "delete"]
     log = [

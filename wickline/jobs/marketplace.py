@@ -32,18 +32,20 @@ def register(store: ModelStore, actions: DataFrame) -> DataFrame:
 def remove(store: ModelStore, actions: DataFrame) -> None:
     """Take the files and signals of every deleted version out of the store."""
     deleted = catalog.deleted_versions(actions)
+    files, signals = store.files.rewriter, store.signals.rewriter
     concurrently(
         store.spark,
-        lambda: store.files.rewrite(lambda files: catalog.without_versions(catalog.with_versions(files), deleted)),
-        lambda: store.signals.rewrite(lambda signals: catalog.without_versions(signals, deleted)),
+        lambda: files.apply(lambda stored: catalog.without_versions(catalog.with_versions(stored), deleted)),
+        lambda: signals.apply(lambda stored: catalog.without_versions(stored, deleted)),
     )
 
 
 def rate(store: ModelStore, actions: DataFrame) -> DataFrame:
-    """Append a batch of votes to the stored metadata and return all models. Pass each vote only once."""
+    """Append a batch of votes to the stored metadata and return all models. Repeat a batch only if it failed."""
+    store.files.rewriter.undo_unfinished()
     rated = materialize(catalog.add_ratings(catalog.published_models(store.files.read()), actions), "rated")
     updates = catalog.rated_metadata(rated)
-    store.files.rewrite(lambda files: files.join(updates, "path", "anti").unionByName(updates))
+    store.files.rewriter.apply(lambda stored: stored.join(updates, "path", "anti").unionByName(updates))
     return rated
 
 

@@ -51,7 +51,7 @@ class LongSeries:
     condition: Column | None
 
     @classmethod
-    def fix(cls, found: DataFrame, at_most: int) -> LongSeries:
+    def of(cls, found: DataFrame, at_most: int) -> LongSeries:
         if at_most > NAMED_SERIES:
             found = materialize(found, "long-series")
             at_most = found.count()
@@ -103,7 +103,7 @@ class Layout:
             return layout
         found = sizes.where(f"_rows > {limit}").selectExpr(*keys, f"ceil(_rows / {block_rows}) AS {_PIECES}")
         # Each long series exceeds a task's share, so there are no more of them than tasks.
-        return replace(layout, long_series=LongSeries.fix(found, at_most=tasks), all_long=shortest > limit)
+        return replace(layout, long_series=LongSeries.of(found, at_most=tasks), all_long=shortest > limit)
 
     @classmethod
     def bounded(cls, rows: DataFrame, keys: Sequence[str], longest: int) -> Layout:

@@ -24,7 +24,7 @@ from wickline.operators.bars import slice_bars
 from wickline.schemas import BAR_TYPES, BRONZE_BARS, BRONZE_RATES, GOLD, SILVER, Schema, conform, ddl, empty
 from wickline.session import prepare
 from wickline.sources.exports import ONLY_WRITTEN_FOLDERS, WHOLE_TABLE, by_folder
-from wickline.sources.replacement import rewrite
+from wickline.sources.replacement import Rewriter, ensure_intact
 
 AssetTypes = Sequence[str] | None
 
@@ -59,6 +59,9 @@ class Lake:
         reader = self.spark.read.schema(ddl({**schema, type_column: "string"})).option("basePath", base)
         return reader.parquet(*folders).select(*schema)
 
+    def _staging(self, asset_type: str) -> str:
+        return f"{self.root}/staging/silver_t_{asset_type}"
+
     def bronze_bars(self, asset_types: AssetTypes = None) -> DataFrame:
         return self._read("bronze/bars", "asset_type", BRONZE_BARS, asset_types)
 
@@ -70,6 +73,8 @@ class Lake:
         return refine.from_bronze(self.bronze_bars(asset_types), self.bronze_rates(asset_types))
 
     def silver(self, asset_types: AssetTypes = None) -> DataFrame:
+        for asset_type in asset_types or ["*"]:
+            ensure_intact(self.spark, self._staging(asset_type))
         # A folder name cannot tell empty text from null, and a symbol is never null.
         return self._read("silver", "type", SILVER, asset_types).fillna({"symbol": ""})
 
@@ -114,8 +119,8 @@ class Lake:
             writer = by_folder(rows.drop("type"), ["symbol", "year"], _SILVER_ORDER).options(**WHOLE_TABLE)
             writer.mode("overwrite").parquet(f"{self.root}/silver/type={asset_type}")
 
-        staging = f"{self.root}/staging/silver_t_{asset_type}"
-        rewrite(self.spark, staging, SILVER, lambda: repair(self.silver([asset_type])), overwrite)
+        staging = self._staging(asset_type)
+        Rewriter(self.spark, staging, SILVER, lambda: self.silver([asset_type]), overwrite).apply(repair)
 
     def write_gold(self, rows: DataFrame) -> None:
         """Replace the coverage of each asset type and stage in `rows`. The old files stay until the new are written."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.catalog import METADATA_FILE
 from wickline.schemas import MODEL_FILES, MODEL_SIGNALS, Schema, conform
-from wickline.sources.replacement import rewrite
+from wickline.sources.replacement import Rewriter, ensure_intact
 from wickline.sources.tables import read_if_present
 
 
@@ -34,21 +33,23 @@ class StoreTable:
     name: str
     schema: Schema
 
+    @property
+    def path(self) -> str:
+        return f"{self.root}/{self.name}"
+
+    @property
+    def rewriter(self) -> Rewriter:
+        def overwrite(rows: DataFrame) -> None:
+            rows.write.mode("overwrite").parquet(self.path)
+
+        return Rewriter(self.spark, f"{self.root}/staging/{self.name}", self.schema, self.read, overwrite)
+
     def read(self) -> DataFrame:
-        return read_if_present(self.spark, f"{self.root}/{self.name}", self.schema)
+        ensure_intact(self.spark, self.rewriter.staging)
+        return read_if_present(self.spark, self.path, self.schema)
 
     def append(self, rows: DataFrame) -> None:
-        conform(rows, self.schema).write.mode("append").parquet(f"{self.root}/{self.name}")
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the table with `change` of itself."""
-        rewrite(
-            self.spark,
-            f"{self.root}/staging/{self.name}",
-            self.schema,
-            lambda: change(self.read()),
-            lambda rows: rows.write.mode("overwrite").parquet(f"{self.root}/{self.name}"),
-        )
+        conform(rows, self.schema).write.mode("append").parquet(self.path)
 
 
 @dataclass(frozen=True)

@@ -10,32 +10,48 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline import files
 from wickline.schemas import Schema, conform, ddl, empty
 
-_RESTORED = "_RESTORED"
+_UNDONE = "_UNDONE"
 
 
-def rewrite(
-    spark: SparkSession,
-    staging: str,
-    schema: Schema,
-    compute: Callable[[], DataFrame],
-    overwrite: Callable[[DataFrame], None],
-) -> None:
-    """Overwrite a table with `compute()`, keeping a complete copy under `staging` until that has succeeded.
+def unfinished(spark: SparkSession, staging: str) -> list[str]:
+    """The backups left by rewrites that stopped half-way and have not been undone."""
+    backups = files.matches(spark, f"{staging}/*")
+    return [path for path in backups if files.is_complete(spark, path) and not files.exists(spark, f"{path}/{_UNDONE}")]
 
-    If an earlier attempt stopped half-way, the table is first restored from the copy that it left.
+
+def ensure_intact(spark: SparkSession, staging: str) -> None:
+    if backups := unfinished(spark, staging):
+        raise RuntimeError(f"a rewrite stopped half-way; run it again to restore the table from {backups[0]}")
+
+
+@dataclass(frozen=True)
+class Rewriter:
+    """Replaces a table in place, keeping a backup under `staging` until the replacement is written.
+
+    A rewrite that failed is undone before the next begins, so running a job again applies its change once.
     """
 
-    def overwrite_from(copy: str) -> None:
-        overwrite(spark.read.schema(ddl(schema)).parquet(f"{copy}/rows"))
-
-    for left_behind in files.matches(spark, f"{staging}/*"):
-        if files.is_complete(spark, left_behind) and not files.exists(spark, f"{left_behind}/{_RESTORED}"):
-            overwrite_from(left_behind)
-            files.write_text(spark, f"{left_behind}/{_RESTORED}", "")
-    with files.staging_folder(spark, staging) as copy:
-        conform(compute(), schema).write.parquet(f"{copy}/rows")
-        files.mark_complete(spark, copy)
-        overwrite_from(copy)
+    spark: SparkSession
+    staging: str
+    schema: Schema
+    read: Callable[[], DataFrame]
+    overwrite: Callable[[DataFrame], None]
+
+    def _backed_up(self, backup: str) -> DataFrame:
+        return self.spark.read.schema(ddl(self.schema)).parquet(f"{backup}/rows")
+
+    def undo_unfinished(self) -> None:
+        for backup in unfinished(self.spark, self.staging):
+            self.overwrite(self._backed_up(backup))
+            files.write_text(self.spark, f"{backup}/{_UNDONE}", "")
+
+    def apply(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        self.undo_unfinished()
+        with files.staging_folder(self.spark, self.staging) as backup:
+            self.read().write.parquet(f"{backup}/rows")
+            changed = conform(change(self._backed_up(backup)), self.schema)
+            files.mark_complete(self.spark, backup)
+            self.overwrite(changed)
 
 
 @dataclass(frozen=True)
