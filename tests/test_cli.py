@@ -1,10 +1,10 @@
 import inspect
 
 import pytest
-from support import table, tuples
+from support import bar_time, silver_bar, table, tuples
 
 from wickline import cli
-from wickline.schemas import SDK_CALLS
+from wickline.schemas import SDK_CALLS, SILVER
 from wickline.sources.bar_files import SAMPLE_CLASSES
 
 
@@ -23,6 +23,19 @@ def test_from_files_to_a_checked_read(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/out"), "symbol", "year", "close") == [("Oak", 2024, 3)]
 
 
+def test_from_a_model_folder_to_its_report(spark, lake, tmp_path):
+    folder = tmp_path / "models" / "ana" / "dip" / "1"
+    folder.mkdir(parents=True)
+    (folder / "rsi_trend.py").write_text("# made up for the test")
+    (folder / "metadata.json").write_text('{"symbol": "A", "base_currency": "USD", "frecuency": "15min"}')
+    lake.append_silver(table(spark, SILVER, [silver_bar("A", bar_time(index)) for index in range(-2, 3)]))
+    store, target = f"--store {tmp_path}/store", f"--target {tmp_path}/evaluation"
+    run(spark, f"import-models {store} --source {tmp_path}")
+    run(spark, f"evaluate-models {store} --lake {lake.root} {target}")
+    run(spark, f"report-models {store} {target} --output {tmp_path}/out")
+    assert tuples(spark.read.parquet(f"{tmp_path}/out"), "model_name", "bars", "final_balance") == [("dip", 3, 10000)]
+
+
 def test_from_samples_to_answered_requests(spark, tmp_path):
     (tmp_path / "samples").mkdir()
     lines = [f"{10 * code + n / 20},0,0,0,{name}" for name, code in SAMPLE_CLASSES.items() for n in range(20)]

@@ -18,9 +18,10 @@ from wickline.operators import catalog
 from wickline.operators.coverage import ALL_SYMBOLS, FIRST_YEAR, LAST_YEAR
 from wickline.operators.rows import paginate
 from wickline.plans import all_plans
-from wickline.schemas import DAILY, INTRADAY, MODEL, RATE_TYPES, ddl
+from wickline.schemas import DAILY, INTRADAY, MODEL, MODEL_SIGNALS, RATE_TYPES, ddl
 from wickline.session import build_session
 from wickline.sources.bar_files import SAMPLE_FEATURES, read_samples
+from wickline.sources.exports import read_csv
 from wickline.sources.lake import Lake
 from wickline.sources.model_store import ModelStore, scan_model_folder
 from wickline.sources.tables import TABLES
@@ -212,6 +213,13 @@ def evaluate_models(store, lake, target, start=evaluation.EVALUATION_START, end=
     evaluation.evaluate_models(store.files.read(), bars, target, start, end)
 
 
+@command
+def report_models(store, target):
+    """Show every model's rating beside the backtest of the signals that the evaluation left in <target>."""
+    signals = read_csv(store.spark, f"{target}/signals", MODEL_SIGNALS)
+    return evaluation.overview(store.files.read(), signals)
+
+
 @command
 def train_classifier(spark, source, model):
     """Train the starter classifier on headered CSV samples, with a fifth of them held out."""

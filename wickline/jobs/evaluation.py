@@ -77,4 +77,6 @@ def backtest_runs(signals: DataFrame) -> DataFrame:
 
 def overview(files: DataFrame, signals: DataFrame) -> DataFrame:
     """Every published model with its rating and the backtest of its stored signals."""
-    return catalog.published_models(files).join(backtest_runs(signals), list(MODEL), "left").fillna({"bars": 0})
+    models = catalog.published_models(files).join(backtest_runs(signals), list(MODEL), "left").fillna({"bars": 0})
+    figures = ("bars", "final_balance", "total_return_pct", "sharpe", "sortino", "win_ratio_pct", "max_drawdown_pct")
+    return models.select(*MODEL, "symbol", "mean_rating", *figures)

@@ -70,9 +70,7 @@ def evaluate_published_models(spark: SparkSession, tables: str) -> DataFrame:
 
 def marketplace_report(spark: SparkSession, tables: str) -> DataFrame:
     """Every published model with its rating, backtest result and risk figures."""
-    models = evaluation.overview(read_table(spark, tables, "model_files"), read_table(spark, tables, "model_signals"))
-    figures = ("bars", "final_balance", "total_return_pct", "sharpe", "sortino", "win_ratio_pct", "max_drawdown_pct")
-    return models.select(*MODEL, "symbol", "mean_rating", *figures)
+    return evaluation.overview(read_table(spark, tables, "model_files"), read_table(spark, tables, "model_signals"))
 
 
 def signal_export_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
