@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 from functools import cache
 from io import StringIO
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -19,7 +20,6 @@ from pyspark.sql.types import StructType
 
 from wickline import schemas
 from wickline.plans import definitions
-from wickline.sources.tables import TABLES
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -120,9 +120,8 @@ def physical_plan(rows: DataFrame) -> str:
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = f"{folder}/{name}.parquet"
-            connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
