@@ -83,12 +83,14 @@ class Vocabulary:
 
     def longest_pieces(self, data: np.ndarray) -> np.ndarray:
         """The longest piece that starts at each byte of `data`, which must end in a byte that no piece has."""
-        found, places, nodes, depth = self.byte_ids.take(data), np.arange(len(data)), np.zeros(len(data), int), 0
+        found, places, nodes, depth = np.full(len(data), _NONE), np.arange(len(data)), np.zeros(len(data), int), 0
         while len(places):
             children = self.base.take(nodes) + data[depth:].take(places)
             alive = np.flatnonzero(self.parent.take(children) == nodes)
             places, nodes, depth = places.take(alive), children.take(alive), depth + 1
             found[places] = self.longest.take(nodes)
+        unmatched = np.flatnonzero(found == _NONE)
+        found[unmatched] = self.byte_ids.take(data[unmatched])
         return found
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
