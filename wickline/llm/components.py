@@ -1,13 +1,15 @@
 """Connected components of a graph that no task, and no single node's neighbourhood, has to hold.
 
-Every node has a home partition. In a round, each partition joins up the links that touch its nodes. It then links
-every node it saw to the smallest connected node of the same home, and those to the smallest of all. A giant component
-thus stays spread over the partitions (after Park, Park, Myaeng and Kang, 2016).
+Large-star and small-star rounds alternate (Kiveris and others, 2014), so the number of links never grows. Every node
+has a home partition. A partition joins up its links, and then links every node to the smallest connected node of the
+same home, and only those to the smallest of all. A giant component thus stays spread over the partitions (Park, Park,
+Myaeng and Kang, 2016).
 """
 
 from __future__ import annotations
 
 import math
+from itertools import chain, cycle
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ from wickline.scratch import materialize
 
 LINKS_PER_TASK = 500_000
 
+_STATE = "node long, parent long, root long, home boolean, settled boolean"
+
 
 def smallest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
     """For each node number, the smallest one that the links join it to."""
@@ -30,46 +34,65 @@ def smallest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.nd
     return root
 
 
+def _relinked(left: np.ndarray, right: np.ndarray, is_own: np.ndarray, homes: np.ndarray) -> np.ndarray:
+    """A new parent for every node, which replaces the partition's own links.
+
+    If a link of another partition leads from a group to a smaller node, the group moves there. Only the node at that
+    link, the bridge, needs no new one.
+    """
+    count, every = len(homes), np.arange(len(homes))
+    root, exits = smallest_connected(left[is_own], right[is_own], count), np.full(count, count * count)
+    np.minimum.at(exits, root[left[~is_own]], right[~is_own] * count + left[~is_own])
+    beyond, bridge = np.divmod(exits[root], count)
+
+    _, heads, group = np.unique(root * (homes.max() + 1) + homes, return_index=True, return_inverse=True)
+    parent = heads[group]
+    parent[heads] = np.minimum(root, beyond)[heads]
+    return np.where((beyond < root) & (bridge == every), every, parent)
+
+
 def contract(links: pa.Table) -> pa.Table:
     """One partition's round: a row for each node that it saw.
 
     The partition is settled if every link that leaves it has the root as its smaller end. Once all partitions are,
-    both ends of every link agree on their root.
+    each having seen all links of its nodes, both ends of every link agree on their root.
     """
     ends, homes = (
         np.concatenate([links[name].to_numpy() for name in names])
         for names in (("node", "parent"), ("node_home", "parent_home"))
     )
     nodes, first, numbers = np.unique(ends, return_index=True, return_inverse=True)
-    (left, right), homes = numbers.reshape(2, -1), homes[first]
+    (left, right), homes, partition = numbers.reshape(2, -1), homes[first], links["partition"][0].as_py()
     root = smallest_connected(left, right, len(nodes))
-
-    _, heads, group = np.unique(root * (homes.max() + 1) + homes, return_index=True, return_inverse=True)
-    parent = heads[group]
-    parent[heads] = root[heads]
     smaller = np.minimum(left, right)[homes[left] != homes[right]]
-    settled = np.full(len(nodes), (root[smaller] == smaller).all())
-    at_home = homes == links["partition"][0].as_py()
-    return pa.table({"node": nodes, "parent": nodes[parent], "root": nodes[root], "home": at_home, "settled": settled})
+    return pa.table(
+        {
+            "node": nodes,
+            "parent": nodes[_relinked(left, right, links["owner"].to_numpy() == partition, homes)],
+            "root": nodes[root],
+            "home": homes == partition,
+            "settled": np.full(len(nodes), (root[smaller] == smaller).all()),
+        }
+    )
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """`doc_id` and `component_id`, the smallest id it can reach, for every id in a stored table of two id columns.
 
-    Links have no direction and may repeat; those with a null end are ignored. Each round is stored, so a lost
-    executor costs at most that round.
+    Links have no direction and may repeat; those with a null end, or from an id to itself, are ignored. Each round is
+    stored, so a lost executor costs at most that round.
     """
-    links = links.toDF("node", "parent").dropna()
+    links = links.toDF("node", "parent").where("node != parent")
     partitions = max(math.ceil(links.count() / links_per_task), 1)
     homes = {f"{end}_home": F.pmod(F.xxhash64(end), partitions) for end in ("node", "parent")}
-    # The first round deals the links out evenly, which breaks up the neighbourhoods of hubs.
-    targets, sees_all_links = F.pmod(F.xxhash64("node", "parent"), partitions), partitions == 1
-    while True:
-        dealt = links.withColumns(homes).withColumn("partition", targets).groupBy("partition")
-        state = materialize(
-            dealt.applyInArrow(contract, "node long, parent long, root long, home boolean, settled boolean"), "links"
-        )
-        if sees_all_links and state.where("NOT settled").count() == 0:
+    # Each round names the partition that owns a link, and one that also sees it. The first deals the links out
+    # evenly, which breaks up the neighbourhoods of hubs.
+    dealing = (F.pmod(F.xxhash64("node", "parent"), partitions),) * 2
+    large_star, small_star = (F.col("parent_home"), F.col("node_home")), (F.col("node_home"),) * 2
+    for turn in chain([dealing], cycle([large_star, small_star])):
+        routes = {"owner": turn[0], "partition": F.explode(F.array_distinct(F.array(*turn)))}
+        dealt = links.withColumns(homes).withColumns(routes).groupBy("partition")
+        state = materialize(dealt.applyInArrow(contract, _STATE), "links")
+        if (turn is large_star or partitions == 1) and state.where("NOT settled").count() == 0:
             return state.where("home").selectExpr("node AS doc_id", "root AS component_id")
         links = state.where("node != parent").select("node", "parent")
-        targets, sees_all_links = F.explode(F.array_distinct(F.array(*homes))), True
