@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, fields
 from typing import Any, Self
 
@@ -16,7 +16,11 @@ from pyspark.sql.types import StructType
 from wickline import files
 from wickline.sources.exports import replacing
 
+Records = Iterator[dict[str, Any]]
+
 _DESCRIPTION = "_model.json"
+# Records leave a task in batches of about this many bytes.
+_BATCH_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -66,3 +70,31 @@ def per_group(
         return pa.Table.from_pylist([key | record for record in compute(group)], arrow_schema)
 
     return rows.groupBy(*keys).applyInArrow(run, output)
+
+
+def _values(column: pa.Array) -> list:
+    """Plain values, except that a list of numbers becomes an array. A null list is empty."""
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    inner, ends = column.flatten(), np.cumsum(column.value_lengths().fill_null(0)).tolist()
+    inner = _values(inner) if pa.types.is_list(inner.type) else inner.to_numpy(zero_copy_only=False)
+    return [inner[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def per_task(rows: DataFrame, compute: Callable[[Records], Records], schema: str) -> DataFrame:
+    """Stream each task's rows through `compute`, for rows that hold large arrays. Both sides have a column `key`."""
+    output = StructType([rows.schema["key"], *StructType.fromDDL(schema).fields])
+    arrow_schema = to_arrow_schema(output)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (dict(zip(batch.column_names, row)) for batch in batches for row in zip(*map(_values, batch.columns)))
+        waiting, size = [], 0
+        for record in compute(given):
+            waiting.append(record)
+            size += sum(getattr(value, "nbytes", 8) for value in record.values())
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
+                waiting, size = [], 0
+        yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
+
+    return rows.mapInArrow(run, output)

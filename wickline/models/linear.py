@@ -1,7 +1,8 @@
 """Least squares for every series at once.
 
-Spark sums the products of the standardised terms, which takes one row per series and task through
-the shuffle. Only that small matrix is solved in Python.
+Each task reduces its rows of a series to the triangular factor of their QR decomposition, so one small row per series
+and task goes through the shuffle. Stacked factors have the factor of all their rows (Demmel and others, 2012). Unlike
+sums of products, this does not square the condition number, and is as precise for a long series as for a short one.
 """
 
 from __future__ import annotations
@@ -15,20 +16,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wickline.functions.numbers import denoised
-from wickline.models.fitted import FittedModels, per_group
+from wickline.models.fitted import FittedModels, matrix, per_group
 from wickline.models.scaling import moments, standard_scores
 from wickline.operators.joins import lookup_join
 from wickline.operators.layout import By, Layout
+from wickline.schemas import ddl, extended
 from wickline.scratch import materialize
 
 # Terms whose matrix has a higher condition number have no unique fit.
 CONDITION_LIMIT = 1e7
-# About the most rows that one task adds up in sequence.
-LONGEST_SUM = 1e7
 # A fit is perfect if it leaves less than this share of the label's variance.
 PERFECT_FIT = 1e-12
+# How many factors a task keeps before passing them on, and in how many groups those of a long series are first merged.
+HELD_FACTORS, MERGE_GROUPS = 10_000, 1024
+
+_FACTOR = {"factor": "array<double>", "n": "bigint", "low": "double", "high": "double"}
 
 
 def _products(factors: Sequence[str], degree: int, constant: str) -> list[str]:
@@ -42,58 +48,90 @@ def _terms(features: Sequence[str], degree: int) -> list[str]:
     return _products(standard_scores(features), degree, "1D")
 
 
-def product_sums(
-    rows: DataFrame, layout: Layout, features: Sequence[str], label: str, degree: int = 1, parts: Sequence[str] = ()
+@dataclass(frozen=True)
+class Factor:
+    """Rows of terms and a label (last), reduced to a square triangle with the same fits; with the label's extremes."""
+
+    triangle: np.ndarray
+    n: int
+    low: float
+    high: float
+
+    @classmethod
+    def merged(cls, parts: Sequence[Factor]) -> Factor:
+        size = parts[0].triangle.shape[1]
+        triangle = np.linalg.qr(np.vstack([*(part.triangle for part in parts), np.zeros((size, size))]), mode="r")
+        counts, lows, highs = zip(*((part.n, part.low, part.high) for part in parts))
+        return cls(triangle, sum(counts), min(lows), max(highs))
+
+    @classmethod
+    def of(cls, stored: pa.Table) -> Factor:
+        """The merger of some rows of `partial_factors`."""
+        triangles = np.array(stored["factor"].to_pylist())
+        squares = triangles.reshape(len(triangles), math.isqrt(triangles.shape[1]), -1)
+        return cls.merged(list(map(cls, squares, *(stored[name].to_pylist() for name in ("n", "low", "high")))))
+
+    def record(self) -> dict:
+        return {"factor": self.triangle.ravel(), "n": self.n, "low": self.low, "high": self.high}
+
+    @property
+    def has_unique_fit(self) -> bool:
+        return np.isfinite(self.triangle).all() and np.linalg.cond(self.triangle[:-1, :-1]) <= CONDITION_LIMIT
+
+    @property
+    def squared_spread(self) -> float:
+        """The label's squared deviations from its mean. The first term is the constant."""
+        return float(np.square(self.triangle[1:, -1]).sum()) if self.low < self.high else 0.0
+
+
+def partial_factors(
+    rows: DataFrame, layout: Layout, columns: Sequence[str], scales: DataFrame, degree: int, parts: Sequence[str] = ()
 ) -> DataFrame:
-    """Per series and part: `sums`, the upper triangle of the products of all terms and the centred label.
-
-    Also gives the series' `means` and `deviations` (label last), and whether the label `varies` in the part.
-    """
-    columns = [*features, label]
-    complete = rows.select(*layout.keys, *parts, *columns).dropna(subset=columns)
-    terms = [*_terms(features, degree), f"`{label}` - means[{len(features)}]"]
-    design = layout.attach(complete, moments(complete, layout.keys, columns))
-    design = design.selectExpr("*", *(f"{term} AS _term_{index}" for index, term in enumerate(terms)))
-    pairs = combinations_with_replacement(range(len(terms)), 2)
-    figures = [f"array({', '.join(f'sum(_term_{a} * _term_{b})' for a, b in pairs)}) AS sums"]
-    for name in ("means", "deviations"):
-        figures.append(f"array({', '.join(f'max({name}[{index}])' for index in range(len(columns)))}) AS {name}")
-    figures.append(f"min(`{label}`) < max(`{label}`) AS varies")
-    return design.groupBy(*layout.keys, *parts).agg(*map(F.expr, figures))
-
-
-def symmetric(triangle: Sequence[float | None]) -> np.ndarray:
-    size = math.isqrt(2 * len(triangle))
-    upper = np.zeros((size, size))
-    upper[np.triu_indices(size)] = np.array(triangle, float)
-    return upper + np.triu(upper, 1).T
-
-
-def has_unique_fit(gram: np.ndarray) -> bool:
-    """Whether the terms are independent by more than the limit, and by more than the error of summing their rows."""
-    if not np.isfinite(gram).all():
-        return False
-    eigenvalues = np.linalg.eigvalsh(gram)
-    summing_error = min(gram[0, 0], LONGEST_SUM) * np.finfo(float).eps / 10
-    return eigenvalues[0] > eigenvalues[-1] * max(CONDITION_LIMIT**-2, summing_error)
+    """A `Factor` for each series, part and task. The terms are standardised by `scales`, and the label (last) centred."""
+    keys, terms = [*layout.keys, *parts], [*_terms(columns[:-1], degree), f"`{columns[-1]}` - element_at(means, -1)"]
+    names = [f"_term_{index}" for index in range(len(terms))]
+    scaled = layout.attach(rows.select(*keys, *columns), scales.drop("n"))
+    design = scaled.selectExpr(*keys, *(f"{term} AS {name}" for term, name in zip(terms, names))).dropna(subset=names)
+    schema = StructType.fromDDL(extended(design.select(keys), _FACTOR))
+    arrow_schema = to_arrow_schema(schema)
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def passed_on() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([dict(zip(keys, key)) | held.pop(key).record() for key in list(held)], arrow_schema)
+
+        held: dict[tuple, Factor] = {}
+        for batch in batches:
+            values, numbered = matrix(batch, names), pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
+            for *key, members in zip(*(groups[name].to_pylist() for name in keys), groups["_row_list"]):
+                block, earlier = values[members.values.to_numpy()], held.get(key := tuple(key))
+                fresh = Factor(block, len(block), block[:, -1].min(), block[:, -1].max())
+                held[key] = Factor.merged([earlier, fresh] if earlier else [fresh])
+            if len(held) >= HELD_FACTORS:
+                yield passed_on()
+        yield passed_on()
+
+    factors = design.mapInArrow(reduce, schema)
+    if layout.all_short:
+        return factors
+    dealt = factors.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
+    return per_group(dealt, [*keys, "_group"], lambda some: [Factor.of(some).record()], ddl(_FACTOR)).drop("_group")
 
 
 def _solve(group: pa.Table) -> Iterator[dict]:
-    (series,) = group.to_pylist()
-    sums = symmetric(series["sums"])
-    gram, moment, spread = sums[:-1, :-1], sums[:-1, -1], sums[-1, -1]
-    if has_unique_fit(gram):
-        coefficients = np.linalg.solve(gram, moment)
-        squared_error = max(spread - coefficients @ moment, 0.0)
-        coefficients[0] += series["means"][-1]
+    factor, (*means, centre), (*deviations, _) = Factor.of(group), group["means"][0].as_py(), group["deviations"][0].as_py()
+    if factor.has_unique_fit:
+        inverse = np.linalg.inv(factor.triangle[:-1, :-1])
+        coefficients = np.linalg.solve(factor.triangle[:-1, :-1], factor.triangle[:-1, -1])
+        coefficients[0] += centre
         yield {
-            "n": int(gram[0, 0]),
-            "means": series["means"][:-1],
-            "deviations": series["deviations"][:-1],
+            "n": factor.n,
+            "means": means,
+            "deviations": deviations,
             "coefficients": coefficients,
-            "inverse_gram": np.linalg.inv(gram).ravel(),
-            "squared_error": squared_error,
-            "squared_spread": spread,
+            "inverse_factor": inverse.ravel(),
+            "squared_error": min(factor.triangle[-1, -1] ** 2, factor.squared_spread),
+            "squared_spread": factor.squared_spread,
         }
 
 
@@ -137,7 +175,8 @@ class LinearModels(FittedModels):
         """Add `fitted`, `leverage` and the `studentized` residual to the training rows of imperfect fits."""
         terms = _terms(self.features, self.degree)
         size = len(terms)
-        leverage = (f"_term_{a} * _term_{b} * inverse_gram[{a * size + b}]" for a in range(size) for b in range(size))
+        rotated = (" + ".join(f"_term_{a} * inverse_factor[{a * size + b}]" for a in range(b + 1)) for b in range(size))
+        leverage = (f"pow({value}, 2)" for value in rotated)
         joined = lookup_join(rows, self._imperfect(), self.keys)
         joined = joined.selectExpr("*", *(f"{term} AS _term_{index}" for index, term in enumerate(terms)))
         measured = joined.selectExpr("*", f"{self._prediction()} AS fitted", f"{' + '.join(leverage)} AS leverage")
@@ -159,8 +198,8 @@ class LinearModels(FittedModels):
                 unscale[0, 1:] = np.negative(model["means"])
                 unscale[:, 1:] /= model["deviations"]
             n, freedom = model["n"], model["n"] - len(names)
-            covariance = unscale @ np.reshape(model["inverse_gram"], unscale.shape) @ unscale.T
-            errors = np.sqrt(np.diag(covariance) * model["squared_error"] / freedom)
+            sensitivity = np.linalg.norm(unscale @ np.reshape(model["inverse_factor"], unscale.shape), axis=1)
+            errors = sensitivity * math.sqrt(model["squared_error"] / freedom)
             unexplained = model["squared_error"] / model["squared_spread"]
             for name, coefficient, error in zip(names, unscale @ model["coefficients"], errors):
                 yield {
@@ -181,11 +220,23 @@ class LinearModels(FittedModels):
 
 
 def fit_linear(
-    train: DataFrame, by: By, features: Sequence[str], label: str = "label", degree: int = 1
+    train: DataFrame,
+    by: By,
+    features: Sequence[str],
+    label: str = "label",
+    degree: int = 1,
+    scales: DataFrame | None = None,
+    parts: Sequence[str] = (),
 ) -> LinearModels:
-    """Fit the label on all products of the features up to `degree`. Series without a unique fit get no model."""
-    layout = Layout.of(train, by)
+    """Fit the label on all products of the features up to `degree`. Series without a unique fit get no model.
+
+    `scales` are the `moments` of features and label to standardise by; by default those of the rows themselves.
+    With `parts`, each value of those columns gets a model of its own within the series.
+    """
+    layout, columns = Layout.of(train, by), [*features, label]
+    scales = scales or materialize(moments(train.dropna(subset=columns), layout.keys, columns), "scales")
+    factors = layout.attach(partial_factors(train, layout, columns, scales, degree, parts), scales.drop("n"))
     schema = """n bigint, means array<double>, deviations array<double>, coefficients array<double>,
-        inverse_gram array<double>, squared_error double, squared_spread double"""
-    solved = per_group(product_sums(train, layout, features, label, degree), layout.keys, _solve, schema)
-    return LinearModels(materialize(solved, "linear-models"), layout.keys, features, degree)
+        inverse_factor array<double>, squared_error double, squared_spread double"""
+    keys = [*layout.keys, *parts]
+    return LinearModels(materialize(per_group(factors, keys, _solve, schema), "linear-models"), keys, features, degree)

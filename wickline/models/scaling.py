@@ -15,10 +15,11 @@ from wickline.scratch import materialize
 
 
 def moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, the arrays `means` and `deviations` (population; null for a constant column)."""
+    """Per key, the row count `n` and the arrays `means` and `deviations` (population; null for a constant column)."""
     means = ", ".join(f"avg(`{name}`)" for name in columns)
     deviations = ", ".join(f"IF(min(`{name}`) < max(`{name}`), stddev_pop(`{name}`), NULL)" for name in columns)
-    return rows.groupBy(*keys).agg(F.expr(f"array({means}) AS means"), F.expr(f"array({deviations}) AS deviations"))
+    figures = ("count(*) AS n", f"array({means}) AS means", f"array({deviations}) AS deviations")
+    return rows.groupBy(*keys).agg(*map(F.expr, figures))
 
 
 def standard_scores(columns: Sequence[str]) -> list[str]:

@@ -1,7 +1,7 @@
-"""Choosing predictors by backward elimination.
+"""Cross-validating least squares, and choosing predictors by backward elimination.
 
-Sums of products add up across folds and hold the sums of every subset of predictors. One aggregation per
-fold therefore fits and scores all candidates, and the rows are not read again.
+The QR factors of the folds merge into those of any union of folds, and hold the fits of every subset of predictors.
+One pass over the rows therefore fits and scores all candidates.
 """
 
 from __future__ import annotations
@@ -10,26 +10,59 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.models.fitted import per_group
-from wickline.models.linear import has_unique_fit, product_sums, symmetric
+from wickline.models.linear import Factor, partial_factors
+from wickline.models.scaling import moments
 from wickline.operators.layout import By, Layout
+from wickline.scratch import materialize
 
 FOLDS = 5
 # Scores this close are a tie.
 TIE = 1e-9
 
 
-def _r2(fitted_on: np.ndarray, scored_on: np.ndarray, subset: Sequence[int]) -> float:
-    """Mean R2 over stacked pairs of product sums, fitting on the first of each pair and scoring on the second."""
-    terms = [0, *(1 + index for index in subset)]
-    residual = np.zeros(fitted_on.shape[:2])
-    residual[:, terms] = np.linalg.solve(fitted_on[:, terms][:, :, terms], fitted_on[:, terms, -1:])[:, :, 0]
-    residual[:, -1] = -1
-    spread = scored_on[:, -1, -1] - scored_on[:, 0, -1] ** 2 / scored_on[:, 0, 0]
-    return float(np.mean(1 - np.einsum("fi,fij,fj->f", residual, scored_on, residual) / spread))
+def _r2(trials: Sequence[tuple[Factor, Factor]], subset: Sequence[int]) -> float:
+    """Mean R2 over pairs of factors, fitting the constant and some terms on the first and scoring on the second."""
+    columns, scores = [0, *(1 + index for index in subset), -1], []
+    for fitted_on, scored_on in trials:
+        triangle = np.linalg.qr(fitted_on.triangle[:, columns], mode="r")
+        errors = scored_on.triangle[:, columns] @ [*np.linalg.solve(triangle[:-1, :-1], triangle[:-1, -1]), -1]
+        scores.append(1 - errors @ errors / scored_on.squared_spread)
+    return float(np.mean(scores))
+
+
+def _part_factors(rows: DataFrame, layout: Layout, columns: Sequence[str], part: str, degree: int = 1) -> DataFrame:
+    scales = materialize(moments(rows.dropna(subset=columns), layout.keys, columns), "scales")
+    return partial_factors(rows.withColumn("part", F.expr(part)), layout, columns, scales, degree, ["part"])
+
+
+def _scorable_parts(group: pa.Table, count: int) -> list[Factor]:
+    """The factors of the parts from 0, or none if one is missing or has a constant label."""
+    present = [Factor.of(rows) for part in range(count) if len(rows := group.filter(pc.equal(group["part"], part)))]
+    return present if len(present) == count and all(part.squared_spread for part in present) else []
+
+
+def _fold_trials(folds: Sequence[Factor]) -> list[tuple[Factor, Factor]]:
+    """Each fold beside the merger of the others, or nothing if one of those has no unique fit."""
+    trials = [(Factor.merged([other for other in folds if other is not fold]), fold) for fold in folds]
+    return trials if all(others.has_unique_fit for others, _ in trials) else []
+
+
+def cross_validate(
+    train: DataFrame, by: By, features: Sequence[str], label: str = "label", degree: int = 1, folds: int = FOLDS
+) -> DataFrame:
+    """Per series `cv_r2`: the mean R2 on each `fold` of a fit on the others. Series without one are left out."""
+    layout = Layout.of(train, by)
+
+    def score(group: pa.Table) -> Iterator[dict]:
+        if trials := _fold_trials(parts := _scorable_parts(group, folds)):
+            yield {"cv_r2": _r2(trials, range(len(parts[0].triangle) - 2))}
+
+    return per_group(_part_factors(train, layout, [*features, label], "fold", degree), layout.keys, score, "cv_r2 double")
 
 
 def eliminate_backward(
@@ -44,32 +77,25 @@ def eliminate_backward(
     layout, names = Layout.of(rows, by), sorted(features)
 
     def eliminate(group: pa.Table) -> Iterator[dict]:
-        parts = group.sort_by("part").to_pylist()
-        if len(parts) <= folds or not all(part["varies"] for part in parts):
-            return
-        sums = np.array([symmetric(part["sums"]) for part in parts])
-        held_out, test = sums[:folds], sums[folds:]
-        train = held_out.sum(axis=0, keepdims=True)
-        others = train - held_out
-        if not all(has_unique_fit(part[:-1, :-1]) for part in others):
+        parts = _scorable_parts(group, folds + 1)
+        if not (trials := _fold_trials(parts[:folds])):
             return
+        hold_out = [(Factor.merged(parts[:folds]), parts[folds])]
         subset = list(range(len(names)))
         while len(subset) > 1:
             candidates = [[index for index in subset if index != dropped] for dropped in subset]
-            scores = np.array([_r2(others, held_out, candidate) for candidate in candidates])
+            scores = np.array([_r2(trials, candidate) for candidate in candidates])
             best = np.flatnonzero(scores >= scores.max() - TIE)[-1]
             subset = candidates[best]
             yield {
                 "subset_size": len(subset),
                 "predictors": ",".join(names[index] for index in subset),
                 "cv_r2": scores[best],
-                "test_r2": _r2(train, test, subset),
+                "test_r2": _r2(hold_out, subset),
             }
 
-    parted = rows.withColumn("part", F.expr(f"IF(split = 'test', {folds}, fold)"))
-    sums = product_sums(parted, layout, names, label, parts=["part"]).drop("means", "deviations")
-    subsets = per_group(
-        sums, layout.keys, eliminate, "subset_size int, predictors string, cv_r2 double, test_r2 double"
-    )
+    factors = _part_factors(rows, layout, [*names, label], f"IF(split = 'test', {folds}, fold)")
+    schema = "subset_size int, predictors string, cv_r2 double, test_r2 double"
+    subsets = per_group(factors, layout.keys, eliminate, schema)
     best_first = Window.partitionBy(*layout.keys).orderBy(F.desc("test_r2"), "subset_size")
     return subsets.withColumn("place", F.row_number().over(best_first))
