@@ -1,114 +1,170 @@
 """Random-forest importance of predictors, for every series at once.
 
-The trees split on binned predictors, so rows that share all their bins are interchangeable. Spark reduces
-each series to one weighted point per occupied cell of that grid, and a task grows the forest on those
-points. Every row counts, yet no task holds much more than `most_cells` points: a series that occupies
-too many cells gets wider bins.
+All trees of all series grow together, one level per Spark job. Each shard of a series routes its rows through the
+trees so far and sums their labels per tree, node, predictor and bin. Those sums are added up by series and tree, and
+give the next splits. Bins come from exact ranks, bootstrap weights from a hash of the row, and all sums are whole
+numbers. So the forest does not depend on outliers among the predictors, on the shards or on the order of the rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.models.fitted import matrix, per_group, spread
+from wickline.models.fitted import Records, per_task, spread
+from wickline.models.linear import fit_linear
+from wickline.models.scaling import moments, standard_scores
 from wickline.operators.layout import By, Layout
+from wickline.operators.rows import union_all
+from wickline.scratch import materialize
 
-# Trees are grown together until they cover about this many points.
-POINTS_AT_ONCE = 2**15
+# Labels are counted in this many steps per standard deviation.
+UNIT = 2**16
+# How often a bootstrap draws a row follows a Poisson distribution with mean 1.
+_DRAWN_AT_MOST = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
+
+_TREE = "tree int, splits array<int>, means array<double>, removed array<double>, goal double"
+_SUMS = "tree int, cells array<int>, counts array<int>, totals array<double>"
 
 
 @dataclass(frozen=True)
 class Forest:
+    """Every tree grows `least_depth` levels, and on to `most_depth` while it trails least squares by over `shortfall`.
+
+    `splits` lists a tree's nodes level by level, each as predictor * bins + the last bin that goes left. A node that
+    cannot be split sends all bins left. `shard_rows` only spreads the work.
+    """
+
     trees: int = 100
-    depth: int = 10
-    # Each predictor has up to 2 ** bin_bits bins of equal width.
-    bin_bits: int = 5
-    # A node is not split once it holds less than this share of the series' squared error.
-    least_error: float = 0.005
-    most_cells: int = 2**16
+    bins: int = 32
+    least_depth: int = 6
+    most_depth: int = 16
+    shortfall: float = 0.03
+    shard_rows: int = 50_000
     seed: int = 0
 
-    def _best_splits(self, node: np.ndarray, bins: np.ndarray, weight: np.ndarray, y: np.ndarray) -> tuple:
-        """Per node: the predictor and bin after which a split removes most squared error, and how much that is."""
-        width, nodes = 2**self.bin_bits, node.max() + 1
-        places = node * width + bins
-        left_count, left_total = (
-            np.stack([np.bincount(place, amount, nodes * width).reshape(nodes, width) for place in places], 1).cumsum(2)
-            for amount in (weight, weight * y)
-        )
-        count, total = left_count[:, :1, -1:], left_total[:, :1, -1:]
+    def _nodes(self, bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        """Each row's node on the level below the splits, counted from 0."""
+        (predictor, last_left), rows = np.divmod(splits, self.bins), np.arange(len(bins))
+        node = np.zeros(len(bins), int)
+        for _ in range(len(splits).bit_length()):
+            node = 2 * node + 1 + (bins[rows, predictor[node]] > last_left[node])
+        return node - len(splits)
+
+    def sum_cells(self, shards: Records) -> Records:
+        """For each shard and tree, the count and label total of the drawn rows in every occupied cell."""
+        multipliers = np.random.default_rng(self.seed).integers(2**63, size=self.trees, dtype=np.uint64) * 2 + 1
+        for shard in shards:
+            bins = shard["bins"].reshape(len(shard["labels"]), -1)
+            columns = bins + self.bins * np.arange(bins.shape[1])
+            for tree, splits in zip(shard["trees"], shard["splits"]):
+                weights = _DRAWN_AT_MOST.searchsorted(shard["seeds"].view(np.uint64) * multipliers[tree] / 2.0**64)
+                drawn = np.flatnonzero(weights)
+                cells = columns[drawn] + self._nodes(bins[drawn], splits)[:, None] * self.bins * bins.shape[1]
+                counts, totals = (
+                    np.bincount(cells.ravel(), np.repeat(amounts[drawn], bins.shape[1]))
+                    for amounts in (weights, weights * shard["labels"])
+                )
+                used = np.flatnonzero(counts)
+                sums = {"cells": used.astype(np.int32), "counts": counts[used].astype(np.int32), "totals": totals[used]}
+                if len(used):
+                    yield {"key": shard["key"], "tree": tree, **sums}
+
+    def _deepened(self, tree: dict, counts: np.ndarray, totals: np.ndarray) -> dict:
+        """The tree with the best split of each of its lowest nodes. The sums are by node, predictor and bin."""
+        left_count, left_total = (sums.cumsum(axis=2).reshape(len(sums), -1) for sums in (counts, totals))
+        count, total = left_count[:, -1:], left_total[:, -1:]
         balance = left_count * (count - left_count) * count
         gains = (left_total * count - total * left_count) ** 2 / np.where(balance > 0, balance, np.inf)
-        # In single precision equal splits tie exactly, and the first predictor wins.
-        gains = gains.reshape(nodes, -1).astype(np.float32)
-        return *np.divmod(gains.argmax(axis=1), width), gains.max(axis=1)
-
-    def grow(self, bins: np.ndarray, y: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> tuple:
-        """Grow one tree per row of bootstrap weights, level by level and all together.
-
-        `bins` has a row per predictor, and `y` is standardised. Returns the squared error that each tree
-        removes with each predictor, and each tree's prediction for each point.
-        """
-        removed, predictions = np.zeros((len(weights), len(bins))), np.zeros(weights.shape)
-        tree, point = np.indices(weights.shape).reshape(2, -1)
-        node, owners, least_error = tree, np.arange(len(weights)), self.least_error * weights[0].sum()
-        for level in range(self.depth + 1):
-            weight, value = weights[tree, point], y[point]
-            count, total, squares = (np.bincount(node, weight * value**power) for power in range(3))
-            predictions[tree, point] = (total / count)[node]
-            growing = squares - total**2 / count > least_error
-            if level == self.depth or not growing.any():
-                break
-            # A fresh order of predictors on each level keeps ties from always favouring the same one.
-            order, drawn = random.permutation(len(bins)), growing[node] & (weight > 0)
-            numbers = np.cumsum(growing) - 1
-            sample = numbers[node[drawn]], bins[order][:, point[drawn]], weight[drawn], value[drawn]
-            choice, threshold, gain = self._best_splits(*sample)
-            np.add.at(removed, (owners[growing], order[choice]), gain)
-            growing[growing] = gain > 0
-            tree, point, node = (entries[growing[node]] for entries in (tree, point, node))
-            goes_right = bins[order[choice][numbers[node]], point] > threshold[numbers[node]]
-            node, owners = 2 * (np.cumsum(growing) - 1)[node] + goes_right, np.repeat(owners[growing], 2)
-        return removed, predictions
-
-    def explain(self, bins: np.ndarray, y: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each predictor's importance, and the forest's prediction for each point of `counts` rows."""
-        random, shares, predicted = np.random.default_rng(self.seed), np.zeros(len(bins)), np.zeros(len(y))
-        at_once = max(1, POINTS_AT_ONCE // len(y))
-        for first in range(0, self.trees, at_once):
-            weights = random.multinomial(counts.sum(), counts / counts.sum(), min(at_once, self.trees - first))
-            removed, predictions = self.grow(bins, y, weights.astype(float), random)
-            shares += (removed / removed.sum(axis=1, keepdims=True).clip(1e-300)).sum(axis=0)
-            predicted += predictions.sum(axis=0)
-        return shares / (shares.sum() or 1), predicted / self.trees
-
-
-def _binned(rows: DataFrame, layout: Layout, features: Sequence[str], forest: Forest) -> DataFrame:
-    """The rows with each feature replaced by the number of its bin."""
-    bounds = (F.array(*map(end, features)).alias(name) for name, end in (("_low", F.min), ("_high", F.max)))
-    width = 2**forest.bin_bits
-    shares = {name: f"try_divide(`{name}` - _low[{i}], _high[{i}] - _low[{i}])" for i, name in enumerate(features)}
-    bins = {name: F.expr(f"int(least({share} * {width}, {width - 1}))") for name, share in shares.items()}
-    binned = layout.attach(rows, rows.groupBy(*layout.keys).agg(*bounds)).withColumns(bins)
-
-    # Dropping `enough` bits leaves so few cells that any series fits; most need to drop none.
-    enough = max(0, forest.bin_bits - (forest.most_cells.bit_length() - 1) // len(features))
-    if layout.longest <= forest.most_cells or not enough:
-        return binned
-
-    def fits_without(bits: int) -> Column:
-        cell = F.xxhash64(*(F.shiftright(name, bits) for name in features))
-        return F.when(F.approx_count_distinct(cell) <= forest.most_cells, bits)
-
-    fewest = F.coalesce(*map(fits_without, range(enough)), F.lit(enough)).alias("_dropped")
-    widened = {name: F.expr(f"shiftright(`{name}`, _dropped)") for name in features}
-    return layout.attach(binned, binned.groupBy(*layout.keys).agg(fewest)).withColumns(widened)
+        # Each tree and level starts at another predictor, so that ties do not always favour the same one.
+        shift = self.bins * (tree["tree"] + len(counts).bit_length())
+        best, gain = (np.roll(gains, -shift, axis=1).argmax(axis=1) + shift) % gains.shape[1], gains.max(axis=1)
+        best[gain == 0] = self.bins - 1
+
+        def sides(left: np.ndarray) -> np.ndarray:
+            chosen = left[np.arange(len(best)), best]
+            return np.column_stack((chosen, left[:, -1] - chosen)).ravel()
+
+        return tree | {
+            "splits": np.concatenate((tree["splits"], best), dtype=np.int32),
+            "means": sides(left_total) / np.maximum(sides(left_count), 1),
+            "removed": tree["removed"] + np.bincount(best // self.bins, gain / max(count.sum(), 1), counts.shape[1]),
+        }
+
+    def split(self, records: Records) -> Records:
+        """Take each tree followed by its shards' sums, and give it one level deeper."""
+        for _, entries in groupby(records, itemgetter("key", "tree")):
+            tree = next(entries)
+            counts, totals = np.zeros((2, len(tree["splits"]) + 1, len(tree["removed"]), self.bins))
+            for sums in entries:
+                counts.ravel()[sums["cells"]] += sums["counts"]
+                totals.ravel()[sums["cells"]] += sums["totals"]
+            yield self._deepened(tree, counts, totals)
+
+    def sum_errors(self, shards: Records) -> Records:
+        for shard in shards:
+            bins = shard["bins"].reshape(len(shard["labels"]), -1)
+            votes = sum(means[self._nodes(bins, splits)] for splits, means in zip(shard["splits"], shard["means"]))
+            errors = (shard["labels"] - votes / self.trees) / UNIT
+            yield {"key": shard["key"], "n": len(errors), "squared_error": errors @ errors}
+
+
+def _bin_starts(rows: DataFrame, layout: Layout, features: Sequence[str], bins: int) -> DataFrame:
+    """Per series, `_starts`: for each feature the least value of every bin. Bins hold equally many rows, but for ties."""
+
+    def ranked(values: DataFrame, part: Layout) -> DataFrame:
+        return part.split(values, ["_value"]).numbered("_position", "_n", "count").merge()
+
+    values = rows.select(*layout.keys, F.posexplode(F.array(*features)).alias("_feature", "_value"))
+    distinct = layout.within("_feature").apply(values.groupBy(values.columns).count(), ranked)
+    binned = distinct.groupBy(*layout.keys, "_feature", F.expr(f"(2 * _position - count) * {bins} DIV (2 * _n)"))
+    lists = (F.sort_array(F.collect_list(F.when(F.col("_feature") == i, F.col("_value")))) for i in range(len(features)))
+    return binned.agg(F.min("_value").alias("_value")).groupBy(*layout.keys).agg(F.array(*lists).alias("_starts"))
+
+
+def _shards(rows: DataFrame, layout: Layout, columns: Sequence[str], scales: DataFrame, forest: Forest) -> DataFrame:
+    """One stored row per shard of a series, with the bins, labels and seeds of its rows. The label is the last column."""
+    *features, _ = columns
+    described = scales.join(_bin_starts(rows, layout, features, forest.bins), list(layout.keys))
+    bins = (f"size(filter(_starts[{i}], _start -> _start <= `{name}`)) - 1" for i, name in enumerate(features))
+    entries = layout.salted_join(rows, described).select(
+        F.struct(*layout.keys).alias("key"),
+        F.expr(f"pmod(_seed, ceil(n / {forest.shard_rows})) AS shard"),
+        F.expr(f"array({', '.join(bins)}) AS bins"),
+        F.expr(f"rint({UNIT} * {standard_scores(columns)[-1]}) AS label"),
+        "_seed",
+    )
+    packed = entries.groupBy("key", "shard").agg(F.expr("collect_list(struct(bins, label, _seed)) AS entries"))
+    arrays = packed.selectExpr("key", "flatten(entries.bins) AS bins", "entries.label AS labels", "entries._seed AS seeds")
+    return materialize(arrays, "forest-shards")
+
+
+def _with_trees(shards: DataFrame, trees: DataFrame, *columns: str) -> DataFrame:
+    forests = trees.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("tree", *columns))).alias("forest"))
+    lists = (F.col(f"forest.{name}").alias(name) for name in columns)
+    return shards.join(forests.select("key", F.col("forest.tree").alias("trees"), *lists), "key")
+
+
+def _grow(shards: DataFrame, growing: DataFrame, forest: Forest) -> Iterator[DataFrame]:
+    """The trees that are finished at each level. Every level is stored, so a lost executor costs at most that one."""
+    is_enough = F.expr(f"aggregate(removed, 0D, (total, part) -> total + part) >= goal * {UNIT**2}")
+    for depth in range(1, forest.most_depth + 1):
+        sums = per_task(_with_trees(shards, growing, "splits"), forest.sum_cells, _SUMS)
+        together = spread(growing.unionByName(sums, allowMissingColumns=True), ["key", "tree"])
+        ordered = together.sortWithinPartitions("key", "tree", F.isnotnull("cells"))
+        growing = materialize(per_task(ordered, forest.split, _TREE), "trees")
+        if depth >= forest.least_depth:
+            yield growing.where(is_enough)
+            if (growing := growing.where(~is_enough)).isEmpty():
+                return
+    yield growing
 
 
 def rank_predictors(
@@ -116,27 +172,28 @@ def rank_predictors(
 ) -> DataFrame:
     """One row per series and predictor: `importance` and `place`, with the series' `n` and the forest's `train_r2`.
 
-    Importance is the predictor's share of the squared error that a tree removes, averaged over the trees.
+    Importance is the predictor's share of the squared error that a tree removes, averaged over the trees that remove
+    any. Series whose label is constant, or whose predictors all are, give no rows.
     """
-    layout = Layout.of(rows, by)
-
-    def rank(cells: pa.Table) -> Iterator[dict]:
-        cells = cells.sort_by([(name, "ascending") for name in features])
-        counts, means, variances = (cells[name].to_numpy() for name in ("_rows", "_mean", "_variance"))
-        centred = means - np.average(means, weights=counts)
-        variance = np.average(variances + centred**2, weights=counts)
-        if variance > 0:
-            # Single precision hides the order in which Spark summed, so reruns grow the same trees.
-            y = (centred / np.sqrt(variance)).astype(np.float32).astype(float)
-            importances, predicted = forest.explain(matrix(cells, features).T.astype(np.intp), y, counts)
-            r2 = 1 - np.average(variances / variance + (y - predicted) ** 2, weights=counts)
-            for name, importance in zip(features, importances):
-                yield {"predictor": name, "n": counts.sum(), "importance": importance, "train_r2": r2}
-
-    complete = rows.select(*layout.keys, *features, label).dropna(subset=[*features, label])
-    cells = _binned(complete, layout, features, forest).groupBy(*layout.keys, *features)
-    cells = cells.agg(F.count("*").alias("_rows"), F.avg(label).alias("_mean"), F.var_pop(label).alias("_variance"))
-    schema = "predictor string, n bigint, importance double, train_r2 double"
-    ranked = per_group(spread(cells, layout.keys), layout.keys, rank, schema)
-    place = F.row_number().over(Window.partitionBy(*layout.keys).orderBy(F.desc("importance"), "predictor"))
-    return ranked.select(*layout.keys, "predictor", "n", "importance", place.alias("place"), "train_r2")
+    layout, columns = Layout.of(rows, by), [*features, label]
+    complete = rows.select(*layout.keys, *columns, F.xxhash64(*rows.columns).alias("_seed")).dropna(subset=columns)
+    scales = materialize(moments(complete, layout.keys, columns).where(f"deviations[{len(features)}] > 0"), "scales")
+    shards = _shards(complete, layout, columns, scales, forest)
+
+    lines = fit_linear(complete, layout, features, label, scales=scales).table
+    roots = scales.select(*layout.keys).join(lines, list(layout.keys), "left").select(
+        F.struct(*layout.keys).alias("key"),
+        F.expr(f"explode(sequence(0, {forest.trees - 1})) AS tree"),
+        F.expr("CAST(array() AS array<int>) AS splits"),
+        F.expr(f"array_repeat(0D, {len(features)}) AS removed"),
+        F.expr(f"coalesce(round(1 - squared_error / squared_spread - {forest.shortfall}, 6), 0) AS goal"),
+    )
+    trees = union_all(*_grow(shards, roots, forest))
+
+    errors = per_task(_with_trees(shards, trees, "splits", "means"), forest.sum_errors, "n long, squared_error double")
+    fits = errors.groupBy("key").agg(F.sum("n").alias("n"), F.expr("round(1 - sum(squared_error) / sum(n), 12) AS train_r2"))
+    shares = trees.selectExpr("key", "aggregate(removed, 0D, (a, b) -> a + b) AS total", "posexplode(removed)")
+    named = shares.where("total > 0").groupBy("key", F.lit(list(features))[F.col("pos")].alias("predictor"))
+    ranked = named.agg(F.expr("round(avg(col / total), 12) AS importance")).join(fits, "key")
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("importance"), "predictor"))
+    return ranked.select("key.*", "predictor", "n", "importance", place.alias("place"), "train_r2")
