@@ -14,7 +14,7 @@ from wickline.models.forest import Forest, rank_predictors
 from wickline.models.linear import LinearModels, fit_linear
 from wickline.models.network import NetworkModels, Trainer, Training
 from wickline.models.scaling import Scalers, fit_scalers
-from wickline.models.selection import eliminate_backward
+from wickline.models.selection import cross_validate, eliminate_backward
 from wickline.models.stationarity import adf_test
 from wickline.operators import association, diagnostics, seasonality
 from wickline.operators.layout import Layout
@@ -90,27 +90,59 @@ def test_scalers_keep_their_training_statistics(spark, tmp_path):
     assert tuples(scaled, "symbol", "z") == [("A", 0), ("A", 3), ("flat", None), ("unseen", None)]
 
 
-@pytest.mark.parametrize("forest", [Forest(trees=20), Forest(trees=20, most_cells=600)])
-def test_forest_finds_the_planted_order_and_repeats_itself(spark, forest):
-    rows = panel(spark, lambda a, b, c: 3 * np.abs(b) + c, size=3000)
-    ranked = rank_predictors(rows, KEYS, FEATURES, forest=forest)
+def test_an_ill_conditioned_design_fits_at_any_length(spark):
+    rows = panel(spark, lambda a, b, c: a + c, size=400).withColumn("c", F.expr("a + 1e-6 * c"))
+    values = frame(rows)
+    design = bf.with_constant((values[FEATURES] - values[FEATURES].mean()) / values[FEATURES].std(ddof=0))
+    assert 1e6 < np.linalg.cond(design) < 3e6
+    long = rows.withColumns({"symbol": F.lit("long"), "fold": F.expr("explode(sequence(1, 200))")}).repartition(7)
+    beyond = rows.withColumns({"symbol": F.lit("beyond"), "c": F.expr("a + (c - a) / 10")})
+    fitted = tuples(fit_linear(rows.union(long).union(beyond), KEYS, FEATURES).table, "n", "coefficients")
+    assert fitted == [(n, pytest.approx(np.linalg.lstsq(design, values.label)[0], 1e-6, 1e-8)) for n in (400, 80_000)]
+
+
+def test_cross_validation_equals_separate_fits(spark):
+    values = frame(rows := panel(spark, lambda a, b, c: a * b + c))
+    expected = bf.cross_validated_r2(values[FEATURES].to_numpy(), values.label.to_numpy(), values.fold)
+    assert tuples(cross_validate(rows, Layout.measure(rows, KEYS, 50), FEATURES)) == [("A", pytest.approx(expected))]
+
+
+def test_forest_ignores_bad_ticks_and_how_the_rows_are_spread(spark):
+    clean = panel(spark, lambda a, b, c: 3 * np.abs(b) + c, size=3000)
+    spikes = {name: F.when(F.col("datetime") == bar_time(i), 1e6).otherwise(F.col(name)) for i, name in enumerate(FEATURES)}
+    rows = clean.withColumns(spikes)
+    ranked = rank_predictors(rows, KEYS, FEATURES, forest=Forest(trees=20))
     result = frame(ranked, "place")
     assert list(result.predictor) == ["b", "c", "a"] and result.importance[2] < 0.02
-    assert set(result.n) == {3000} and result.train_r2[0] > 0.75
-    assert_same_rows(rank_predictors(rows.repartition(5), KEYS, FEATURES, forest=forest), ranked)
+    assert set(result.n) == {3000} and result.train_r2[0] > 0.9 and result.importance.sum() == pytest.approx(1)
+    in_blocks, in_shards = Layout.measure(rows, KEYS, block_rows=200), Forest(trees=20, shard_rows=400)
+    assert_same_rows(rank_predictors(rows.repartition(5), in_blocks, FEATURES, forest=in_shards), ranked, 1e-11)
 
 
-@pytest.mark.parametrize("training", [Training(), Training(shard_points=250)])
-def test_network_learns_a_curve_whole_and_in_shards(spark, tmp_path, training):
+def test_forest_keeps_up_with_least_squares_on_many_independent_predictors(spark):
+    names = [f"x{index}" for index in range(7)]
+    rows = spark.range(120_000).selectExpr("'A' AS symbol", *(f"hash(id, '{name}') / 1e9 AS {name}" for name in names))
+    result = frame(rank_predictors(rows.withColumn("label", F.expr(" + ".join(names))), KEYS, names, forest=Forest(trees=8)))
+    assert result.train_r2[0] >= 0.95 and list(result.importance) == pytest.approx([1 / 7] * 7, abs=0.01)
+
+
+def test_network_learns_a_curve_whatever_else_is_trained(spark, tmp_path):
     rows = panel(spark, lambda a, b, c: 1000 + 50 * np.abs(a) + 20 * b * b, size=2000)
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
-    Trainer(train, KEYS, FEATURES, training=training).fit().save(str(tmp_path))
+    Trainer(train, KEYS, FEATURES).fit().save(str(tmp_path))
     scored = NetworkModels.load(spark, str(tmp_path)).predict(test)
     assert diagnostics.regression_metrics(scored, KEYS).first().r2 > 0.97
-    again = Trainer(train.repartition(5), KEYS, FEATURES, training=training).fit()
+    again = Trainer(train.union(panel(spark, lambda a, b, c: c, 5000, "B")).repartition(5), KEYS, FEATURES).fit()
     assert_same_rows(again.predict(test, Layout.measure(test, KEYS, block_rows=50)), scored)
 
 
+def test_a_network_is_the_same_in_one_task_and_across_tasks(spark):
+    rows = panel(spark, lambda a, b, c: a * b).union(panel(spark, lambda a, b, c: c, 40, "B"))
+    whole, shared = (Trainer(rows, KEYS, FEATURES, training=Training(4, block_rows=50, task_blocks=n)) for n in (99, 2))
+    assert whole.tasks.all_short and not shared.tasks.all_short
+    assert tuples(whole.fit().table, "symbol", "weights") == tuples(shared.fit().table, "symbol", "weights")
+
+
 def test_network_scoring_of_gaps_and_unknown_series(spark):
     rows = panel(spark, lambda a, b, c: a, size=50)
     networks = Trainer(rows, KEYS, FEATURES).fit("4,4,4")

@@ -1,27 +1,31 @@
 """Small ReLU regression networks, one per series, trained with Adam on squared error.
 
-Spark standardises the rows and merges those with equal inputs into one weighted point, which leaves the
-gradient unchanged. A series with few points trains in one task. A larger one is dealt into shards that
-train side by side and average their weights at regular stops, so no task holds more than a shard.
+Every series gets the same number of passes, and each pass is one step along the gradient of all its rows.
+
+Spark standardises the rows, merges those with equal inputs into one weighted point, and packs the points into blocks
+by a hash. The gradient of a block is rounded to whole numbers, so the sum over blocks is the same in any order. A series
+with few blocks makes all its passes in one task. The blocks of a larger one stay spread over the cluster, and each pass
+is a Spark job. Both give the same network, bit for bit.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
-from operator import itemgetter
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.models.fitted import FittedModels, matrix, spread
+from wickline.models.fitted import FittedModels, Records, matrix, per_group, per_task, spread
 from wickline.models.scaling import moments, standard_scores
 from wickline.models.selection import FOLDS
 from wickline.operators.diagnostics import regression_metrics
+from wickline.operators.joins import lookup_join
 from wickline.operators.layout import SALT, By, Layout
 from wickline.operators.rows import union_all
 from wickline.schemas import extended
@@ -33,7 +37,12 @@ SHAPES = ("4,4,4", "8,7,4", "10,8,5", "20,13,10")
 # How much of Adam's two running means survives a step, and over how many steps its rate warms up.
 MOMENTUM_DECAY, ENERGY_DECAY, WARM_UP_STEPS = 0.9, 0.99, 10
 
+# Gradients are summed in steps of one over this.
+GRADIENT_UNIT = 2**16
+
 _NO_FOLD = -1
+# The networks of one series and shape, one for each fold that is left out, train together as a cohort.
+_STATE = "folds array<int>, state array<float>"
 
 
 def _sizes(inputs: int, layers: str) -> list[int]:
@@ -74,53 +83,84 @@ def _output(network: dict, inputs: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Training:
-    """A series gets as many passes over its points as it takes to make `steps` steps, within the limits."""
+    """The state of stacked networks is their weights and Adam's two running means (Kingma and Ba 2015).
 
-    steps: int = 200
-    least_passes: int = 5
-    most_passes: int = 500
-    batch_points: int = 128
+    A series of more than `task_blocks` blocks may be spread over tasks, which changes nothing in the result.
+    """
+
+    passes: int = 200
     learning_rate: float = 0.03
-    shard_points: int = 20_000
-    stops: int = 5
+    block_rows: int = 1024
+    task_blocks: int = 256
     seed: int = 0
 
-    def first_weights(self, sizes: Sequence[int]) -> np.ndarray:
+    def first_state(self, sizes: Sequence[int], networks: int) -> np.ndarray:
         random = np.random.default_rng(self.seed)
-        layers = (np.append(random.normal(0, math.sqrt(1 / a), a * b), np.full(b, 0.1)) for a, b in pairwise(sizes))
-        return np.concatenate(list(layers))
-
-    def schedule(self, points: int, leg: int, legs: int) -> list[tuple[np.ndarray, float]]:
-        """The points and learning rate of each step in one of `legs` parts. The rate fades over the second half."""
-        batches = math.ceil(points / self.batch_points)
-        passes = max(1, min(self.most_passes // legs, max(self.least_passes // legs, math.ceil(self.steps / batches))))
-        random = np.random.default_rng([self.seed, leg])
-        steps = [batch for _ in range(passes) for batch in np.array_split(random.permutation(points), batches)]
-        fading = (2 * (1 - (leg + step / len(steps)) / legs) for step in range(len(steps)))
-        rates = (self.learning_rate * min(1, fade, step / WARM_UP_STEPS) for step, fade in enumerate(fading, start=1))
-        return list(zip(steps, rates))
-
-
-def _descend(
-    weights: np.ndarray, sizes: Sequence[int], x: np.ndarray, y: np.ndarray, shares: np.ndarray, schedule: Sequence
-) -> None:
-    """Train stacked networks in place (Kingma and Ba 2015)."""
-    layers, momentum, energy = _layers(weights, sizes), np.zeros_like(weights), np.zeros_like(weights)
-    for step, (batch, rate) in enumerate(schedule, start=1):
-        gradient = _gradient(layers, x[batch], y[batch], shares[:, batch])
+        layers = [np.append(random.normal(0, math.sqrt(1 / a), a * b), np.full(b, 0.1)) for a, b in pairwise(sizes)]
+        state = np.zeros((3, networks, sum(map(len, layers))), np.float32)
+        state[0] = np.concatenate(layers)
+        return state
+
+    def step(self, state: np.ndarray, summed: np.ndarray, number: int) -> None:
+        """Make pass `number`, from 1, in place. The rate warms up, and fades over the second half."""
+        (weights, momentum, energy), gradient = state, (summed / GRADIENT_UNIT).astype(np.float32)
         momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
         energy += (1 - ENERGY_DECAY) * (gradient * gradient - energy)
-        unbiased_rate = rate * math.sqrt(1 - ENERGY_DECAY**step) / (1 - MOMENTUM_DECAY**step)
+        rate = self.learning_rate * min(1, 2 * (1 - (number - 1) / self.passes), number / WARM_UP_STEPS)
+        unbiased_rate = rate * math.sqrt(1 - ENERGY_DECAY**number) / (1 - MOMENTUM_DECAY**number)
         weights -= unbiased_rate * momentum / (np.sqrt(energy) + 1e-8)
 
 
-def _by_shard(
-    rows: DataFrame, networks: DataFrame, layout: Layout, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Run `work` on each shard of a series' rows together with that series' networks."""
-    shard = [*layout.keys, SALT]
-    left, right = (spread(side, shard).groupBy(*shard) for side in (layout.salted(rows), layout.replicated(networks)))
-    return left.cogroup(right).applyInArrow(work, schema)
+class _Block:
+    """Packed points, each its inputs, label, fold and number of rows."""
+
+    def __init__(self, points: np.ndarray, sizes: Sequence[int], folds: Sequence[int]) -> None:
+        points = points.reshape(-1, sizes[0] + 3)
+        self.x, (self.y, fold, rows) = np.ascontiguousarray(points[:, :-3]), points[:, -3:].T.copy()
+        self.shares = rows * (fold != np.array(folds)[:, None])
+
+    def gradient(self, layers: Sequence[np.ndarray]) -> np.ndarray:
+        return np.rint(_gradient(layers, self.x, self.y, self.shares) * GRADIENT_UNIT).astype(np.int64)
+
+
+@dataclass(frozen=True)
+class _Descent:
+    """What runs in the tasks, on rows that pair a block with a cohort of networks."""
+
+    training: Training
+    inputs: int
+
+    def _state(self, cohort: dict) -> tuple[np.ndarray, list[int]]:
+        sizes, networks = _sizes(self.inputs, cohort["layers"]), len(cohort["folds"])
+        if not len(cohort["state"]):
+            return self.training.first_state(sizes, networks), sizes
+        return np.array(cohort["state"], np.float32).reshape(3, networks, -1), sizes
+
+    def all_passes(self, rows: pa.Table) -> Iterator[dict]:
+        (cohort,) = rows.drop_columns("points").slice(0, 1).to_pylist()
+        state, sizes = self._state(cohort)
+        blocks = [_Block(points.values.to_numpy(), sizes, cohort["folds"]) for points in rows["points"]]
+        layers = _layers(state[0], sizes)
+        for number in range(1, self.training.passes + 1):
+            self.training.step(state, sum(block.gradient(layers) for block in blocks), number)
+        yield cohort | {"state": state.ravel()}
+
+    def sum_gradients(self, rows: Records) -> Records:
+        sums = {}
+        for row in rows:
+            state, sizes = self._state(row)
+            gradient = _Block(row["points"], sizes, row["folds"]).gradient(_layers(state[0], sizes))
+            cohort = {"key": row["key"], "layers": row["layers"], "folds": row["folds"].copy(), "state": state.ravel()}
+            total = sums.setdefault((*row["key"].values(), row["layers"]), cohort | {"gradient": 0})
+            total["gradient"] += gradient.ravel()
+        yield from sums.values()
+
+    def one_pass(self, number: int, sums: pa.Table) -> Iterator[dict]:
+        (cohort,) = sums.drop_columns("gradient").slice(0, 1).to_pylist()
+        state, _ = self._state(cohort)
+        gradient = sum(part.values.to_numpy() for part in sums["gradient"])
+        self.training.step(state, gradient.reshape(state[0].shape), number)
+        yield cohort | {"state": state.ravel()}
 
 
 @dataclass(frozen=True)
@@ -142,7 +182,10 @@ class NetworkModels(FittedModels):
             return scored.append_column("predicted", pa.array(np.concatenate([[], *predictions]), from_pandas=True))
 
         schema = extended(rows, {"layers": "string", "predicted": "double"})
-        return _by_shard(rows, self.table, Layout.of(rows, by or self.keys), score, schema)
+        layout = Layout.of(rows, by or self.keys)
+        shard = [*layout.keys, SALT]
+        left, right = (spread(side, shard).groupBy(*shard) for side in (layout.salted(rows), layout.replicated(self.table)))
+        return left.cogroup(right).applyInArrow(score, schema)
 
 
 class Trainer:
@@ -163,64 +206,50 @@ class Trainer:
         alike = self.rows.groupBy(*self.keys, "fold", *features)
         merged = self.layout.attach(alike.agg(F.avg(label).alias(label), F.count("*").alias("_rows")), self.scales)
         # Single precision hides the order in which Spark summed, so reruns train the same networks.
-        scores = (f"float(coalesce({score}, 0)) AS `{name}`" for name, score in zip(columns, standard_scores(columns)))
-        self.points, self.shards = merged.selectExpr(*self.keys, "fold", *scores, "_rows"), self.layout
-        if self.layout.longest > training.shard_points or not self.layout.all_short:
-            self.points = materialize(self.points, "network-points")
-            self.shards = Layout.measure(self.points, self.keys, training.shard_points)
-
-    def _train_leg(self, points: DataFrame, networks: DataFrame, leg: int = 0, legs: int = 1) -> DataFrame:
-        """Advance each network on each shard; `seen` counts the rows behind that copy."""
-        features, label, training = self.features, self.label, self.training
-
-        def train(shard: pa.Table, started: pa.Table) -> pa.Table:
-            started = started.drop_columns(SALT).sort_by([("layers", "ascending"), ("fold", "ascending")])
-            shard = shard.sort_by([(name, "ascending") for name in (*features, "fold", label)])
-            x = np.ascontiguousarray(matrix(shard, features), np.float32)
-            y, fold, counts = matrix(shard, [label, "fold", "_rows"]).T.astype(np.float32)
-            trained = []
-            for layers, alike in groupby(started.to_pylist() if len(y) else (), itemgetter("layers")):
-                alike, sizes = list(alike), _sizes(len(features), layers)
-                weights = np.array([net["weights"] or training.first_weights(sizes) for net in alike], np.float32)
-                shares = np.array([counts * (fold != net["fold"]) for net in alike])
-                _descend(weights, sizes, x, y, shares / counts.mean(), training.schedule(len(y), leg, legs))
-                for net, learned, seen in zip(alike, weights, shares.sum(axis=1, dtype=float)):
-                    trained.append(net | {"weights": learned, "seen": seen})
-            return pa.Table.from_pylist(trained, started.schema)
-
-        return _by_shard(points, networks, self.shards, train, networks.schema.toDDL())
-
-    def _train_sharded(self, points: DataFrame, networks: DataFrame) -> DataFrame:
-        """Train a copy of each network on every shard, and at each stop replace the copies by their weighted mean."""
-        identity = [*self.keys, "layers", "fold"]
-        for leg in range(self.training.stops):
-            copies = self._train_leg(points, networks, leg, self.training.stops)
-            weights = copies.selectExpr(*identity, "seen", "posexplode(weights)").groupBy(*identity, "pos")
-            means = weights.agg(F.expr("float(try_divide(sum(col * seen), sum(seen))) AS weight"))
-            vectors = F.expr("sort_array(collect_list(struct(pos, weight))).weight AS weights")
-            networks = materialize(means.groupBy(*identity).agg(vectors, F.expr("0D AS seen")), "network-weights")
-        return networks
-
-    def _train(self, wanted: DataFrame) -> DataFrame:
-        """Train a network for each row of (keys, layers, fold), on the points outside that fold."""
-        blank = wanted.selectExpr(*self.keys, "layers", "fold", "CAST(NULL AS array<float>) AS weights", "0D AS seen")
+        point = ", ".join(f"float(coalesce({value}, 0))" for value in (*standard_scores(columns), "fold", "_rows"))
+        block = F.pmod(F.xxhash64(*features, "fold"), F.ceil(F.col("n") / training.block_rows)).alias("_block")
+        packed = merged.groupBy(*self.keys, block).agg(F.expr(f"flatten(sort_array(collect_list(array({point})))) AS points"))
+        self.blocks, self.tasks = packed.drop("_block"), Layout.bounded(train, self.keys, training.task_blocks)
+        if self.layout.longest > training.block_rows * training.task_blocks:
+            self.blocks = materialize(self.blocks, "network-blocks")
+            self.tasks = Layout.measure(self.blocks, self.keys, training.task_blocks)
+
+    def _in_one_task(self, blocks: DataFrame, cohorts: DataFrame, descent: _Descent) -> DataFrame:
+        group = [*self.keys, "layers"]
+        return per_group(spread(blocks.join(cohorts, self.keys), group), group, descent.all_passes, _STATE)
+
+    def _across_tasks(self, blocks: DataFrame, cohorts: DataFrame, descent: _Descent) -> DataFrame:
+        """The blocks stay where they are; a gradient per task and cohort is shuffled. Every pass is stored."""
+        for number in range(1, self.training.passes + 1):
+            paired = lookup_join(blocks, cohorts, self.keys).withColumn("key", F.struct(*self.keys))
+            sums = per_task(paired, descent.sum_gradients, f"layers string, {_STATE}, gradient array<long>")
+            sums = sums.select("key.*", *sums.drop("key").columns)
+            cohorts = per_group(sums, [*self.keys, "layers"], partial(descent.one_pass, number), _STATE)
+            cohorts = materialize(cohorts, "network-states")
+        return cohorts
+
+    def _train(self, shapes: DataFrame, folds: list[int]) -> DataFrame:
+        """Train a network for each row of (keys, layers) and each fold, on the points outside that fold."""
+        blank = shapes.select(*self.keys, "layers", F.lit(folds).alias("folds"), F.array().cast("array<float>").alias("state"))
+        descent = _Descent(self.training, len(self.features))
         trained = [
-            self._train_leg(points, networks) if layout.all_short else self._train_sharded(points, networks)
-            for (points, layout), (networks, _) in zip(self.shards.parts(self.points), self.shards.parts(blank))
+            (self._in_one_task if layout.all_short else self._across_tasks)(blocks, cohorts, descent)
+            for (blocks, layout), (cohorts, _) in zip(self.tasks.parts(self.blocks), self.tasks.parts(blank))
         ]
-        return materialize(union_all(*trained).drop("seen").join(self.scales, self.keys), "networks")
+        networks = union_all(*trained).selectExpr("*", "posexplode(folds) AS (_place, fold)")
+        width = f"int(size(state) / {3 * len(folds)})"
+        weights = networks.selectExpr(*self.keys, "layers", "fold", f"slice(state, _place * {width} + 1, {width}) AS weights")
+        return materialize(self.layout.attach(weights, self.scales.drop("n")), "networks")
 
     def fit(self, layers: str | DataFrame = SHAPES[-1]) -> NetworkModels:
         """Train on all rows: one shape for every series, or each series' own from a table of (keys, layers)."""
         shapes = self.scales.withColumn("layers", F.lit(layers)) if isinstance(layers, str) else layers
-        networks = self._train(shapes.withColumn("fold", F.lit(_NO_FOLD)))
-        return NetworkModels(networks.drop("fold"), self.keys, self.features)
+        return NetworkModels(self._train(shapes, [_NO_FOLD]).drop("fold"), self.keys, self.features)
 
     def search(self, shapes: Sequence[str] = SHAPES, folds: int = FOLDS) -> DataFrame:
         """Cross-validate: per series and `layers`, `cv_r2` and whether it is `chosen`. Ties go to the earlier shape."""
         by_fold, candidates = self.layout.within("fold"), F.lit(list(shapes))
-        wanted = self.scales.withColumn("layers", F.explode(candidates))
-        networks = self._train(wanted.withColumn("fold", F.explode(F.lit(list(range(folds))))))
+        networks = self._train(self.scales.withColumn("layers", F.explode(candidates)), list(range(folds)))
         scored = NetworkModels(networks, by_fold.keys, self.features).predict(self.rows, by_fold)
         scores = regression_metrics(scored, [*by_fold.keys, "layers"], self.label).groupBy(*self.keys, "layers")
         scores = scores.agg(F.sum("n").alias("train_rows"), F.avg("r2").alias("cv_r2"))
