@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -59,6 +59,11 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop the shuffle files of each query in a block as soon as it ends, once its result is stored."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a prepared session on whatever master spark-submit names."""
     builder = SparkSession.builder.appName("wickline").config(map={**STARTUP_SETTINGS, **(settings or {})})
