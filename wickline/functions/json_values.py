@@ -16,9 +16,11 @@ from wickline.functions.numbers import parse_double
 def parse(body: ColumnOrName, schema: str) -> Column:
     """Parse strict JSON with a declared schema. Fields of an invalid document are null."""
     body = column(body)
-    # The parser stops at the end of the document, so text after it has to be refused here.
-    closed = F.when(body.endswith("}") | body.endswith("]") | body.rlike(r"[}\]]\s+\z"), body)
-    return F.from_json(closed, schema, {"allowSingleQuotes": "false"})
+    # The parser stops at the end of the first value. A marker that the text cannot foresee is the second element of
+    # this list only if the text is exactly one value.
+    marker = F.xxhash64(body).cast("string")
+    second = F.get_json_object(F.concat(F.lit("["), body, F.lit(',"'), marker, F.lit('"]')), "$[1]")
+    return F.from_json(F.when(second == marker, body), schema, {"allowSingleQuotes": "false"})
 
 
 def parse_once(body: ColumnOrName, schema: str) -> Column:
@@ -43,7 +45,8 @@ def as_number(value: ColumnOrName, kind: str = "double") -> Column:
 
     Written back as JSON, strings and non-finite values are quoted and so fail the cast.
     """
-    return F.to_json(value).try_cast(kind)
+    text = F.to_json(value)
+    return whole(text.try_cast("decimal(38, 18)"), kind) if kind in ("int", "bigint") else text.try_cast(kind)
 
 
 def as_loose_number(value: ColumnOrName) -> Column:
