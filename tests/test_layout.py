@@ -51,12 +51,14 @@ def split(closes):
     return Layout.measure(closes, KEYS, BLOCK_ROWS)
 
 
+LONG_GAP = "IF(day(datetime) BETWEEN 2 AND 14, NULL, close)"
 OPERATORS = {
     "momentum": indicators.momentum,
     "changes": indicators.changes,
     "rsi": lambda table, by: indicators.rsi(table, by, 14),
     "moving_averages": lambda table, by: indicators.moving_averages(table, by, [3, 37], "predicted"),
     "ema": lambda table, by: indicators.ema(table, by, 2),
+    "ema_across_gaps": lambda table, by: indicators.ema(table.withColumn("close", F.expr(LONG_GAP)), by, 2),
     "trix": lambda table, by: indicators.trix(table, by, 3),
     "turning_points": indicators.peaks_and_troughs,
     "crossovers": indicators.crossovers,

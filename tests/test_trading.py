@@ -144,3 +144,15 @@ def test_a_pandas_rule_sees_its_warm_up_and_model(spark):
     )
     assert set(column_of(strategy(whole, 2), "signal")) == {0, 1}
     assert_same_rows(strategy(split, 2), strategy(whole, 2))
+
+
+def test_a_pandas_rule_with_memory_sees_the_same_history_however_the_series_is_split(spark):
+    def above_mean(closes, _):
+        return closes.assign(signal=(closes.close > closes.close.expanding().mean()).astype(int))
+
+    closes = 50 + np.cumsum(np.random.default_rng(0).normal(size=90))
+    bars = table(spark, SILVER, [silver_bar("A", bar_time(index), close) for index, close in enumerate(closes)])
+    expected = [int(close > closes[max(i // 40 * 40 - 5, 0) : i + 1].mean()) for i, close in enumerate(closes)]
+    for size in (100, 8):
+        market = strategies.Market(bars, Layout.measure(bars, SERIES, size), "2024-01-01", "2024-02-01")
+        assert column_of(strategies.from_pandas(above_mean, warm_up=5, stretch=40)(market), "signal") == expected

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.functions.numbers import compare, denoised, total
+from wickline.functions.numbers import compare, denoised, is_finite, total
 from wickline.operators.blocks import Blocks
 from wickline.operators.layout import Layout, by_series
 from wickline.schemas import extended
@@ -150,9 +150,18 @@ def momentum(closes: DataFrame, by: Layout, lengths: Sequence[int] = (14, 50, 20
 
 @by_series
 def ema(closes: DataFrame, by: Layout, span: int, column: str = "close") -> DataFrame:
-    """Add `ema`: an exponential mean that starts at the first value and shows from the `span`-th on."""
-    blocks = by.split(closes, before=smoothing_memory(span))
-    return _with_recursive(blocks, column, ["ema"], lambda values: [_smooth(values, span)]).merge()
+    """Add `ema`: an exponential mean that starts at the first value, shows from the `span`-th on and holds in gaps."""
+
+    def smoothed(rows: DataFrame) -> DataFrame:
+        blocks = by.split(rows, before=smoothing_memory(span))
+        return _with_recursive(blocks, column, ["ema"], lambda values: [_smooth(values, span)]).merge()
+
+    if by.all_short:
+        return smoothed(closes)
+    # Blocks must borrow values rather than rows, so the gaps stay out until the mean is known.
+    known = F.coalesce(is_finite(column), F.lit(False))
+    with_gaps = smoothed(closes.where(known)).unionByName(closes.where(~known), allowMissingColumns=True)
+    return by.split(with_gaps).filled(["ema"]).merge()
 
 
 @by_series

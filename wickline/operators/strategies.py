@@ -67,20 +67,25 @@ def causal_trix_wave(market: Market, model: None = None) -> DataFrame:
     return signals.trix_wave(market.closes(), market.layout, causal=True)
 
 
-def from_pandas(rule: Callable[[pd.DataFrame, Any], pd.DataFrame], warm_up: int) -> Strategy:
+def from_pandas(rule: Callable[[pd.DataFrame, Any], pd.DataFrame], warm_up: int, stretch: int = 100_000) -> Strategy:
     """Make a strategy of a pandas function from (datetime, close) in time order and a model to (datetime, signal).
 
-    A long series reaches the function in blocks, each preceded by the `warm_up` rows that the rule looks back on.
+    The function is called for every `stretch` rows of a series, counted from its first, together with the `warm_up`
+    rows before them. That is all the history it ever sees, however long the series is and however the work is split.
     """
 
-    def strategy(market: Market, model: Any = None) -> DataFrame:
-        def evaluate(block: pd.DataFrame) -> pd.DataFrame:
-            closes = block[["datetime", "close"]].sort_values("datetime", ignore_index=True)
-            return block.merge(rule(closes, model)[["datetime", "signal"]], on="datetime")
+    def evaluate(rows: pd.DataFrame, model: Any) -> pd.DataFrame:
+        closes = rows[["datetime", "close"]].sort_values("datetime", ignore_index=True)
+        return rows[rows["_own"]].merge(rule(closes, model)[["datetime", "signal"]], on="datetime")
 
-        blocks = market.layout.split(market.closes(), before=warm_up)
-        schema = extended(blocks.rows, {"signal": "int"})
-        return blocks.per_block(lambda groups: groups.applyInPandas(evaluate, schema)).merge()
+    def strategy(market: Market, model: Any = None) -> DataFrame:
+        closes = market.closes()
+        numbered = market.layout.split(closes).numbered("_position", "_n").merge()
+        own, last = f"(_position - 1) DIV {stretch}", f"(least(_position + {warm_up}, _n) - 1) DIV {stretch}"
+        copies = numbered.withColumn("_stretch", F.expr(f"explode(sequence({own}, {last}))"))
+        copies = copies.selectExpr(*closes.columns, "_stretch", f"_stretch = {own} AS _own")
+        calls, schema = copies.groupBy(*market.layout.keys, "_stretch"), extended(copies, {"signal": "int"})
+        return calls.applyInPandas(lambda rows: evaluate(rows, model), schema).drop("_stretch", "_own")
 
     return strategy
 
