@@ -20,6 +20,8 @@ from wickline.scratch import materialize
 FIRST_STORED_CLOSE = "min(struct(audit_time, close)).close"
 # The same rule, applied to the latest bar of a group.
 LATEST_CLOSE = "min(struct(-unix_micros(datetime), audit_time, close)).close"
+# A bucket with more trades than this is shared between tasks.
+TRADE_ID_RANGE = 2**16
 
 
 def slice_bars(
@@ -65,23 +67,25 @@ def bar_measures() -> list[Column]:
     ]
 
 
-def _bucketed(trades: DataFrame, step: timedelta) -> DataFrame:
-    return trades.groupBy("symbol", bucket_start("time", step).alias("datetime")).agg(*bar_measures())
-
-
 def build_bars(trades: DataFrame, step: timedelta = QUARTER_HOUR, before: Instant | None = None) -> DataFrame:
-    """One bar per symbol and bucket that holds a trade and starts before `before`. Repeated trades count once."""
+    """One bar per symbol and bucket that holds a trade and starts before `before`. Repeated trades count once.
+
+    The trades are shuffled once, by bucket and range of ids. There the repeats go and each range becomes one row.
+    """
     trades = usable_trades(trades)
     if before is not None:
         before = instant(before)
         # The plain bound reaches the scan; the one on the bucket is exact.
         trades = trades.where((F.col("time") < before + step) & (bucket_start("time", step) < before))
-    return _bucketed(trades.distinct(), step)
+    places = {"datetime": bucket_start("time", step), "_ids": F.expr(f"trade_id DIV {TRADE_ID_RANGE}")}
+    together = trades.withColumns(places).repartition("symbol", *places)
+    return together.distinct().groupBy("symbol", "datetime").agg(*bar_measures())
 
 
 def trade_closes(trades: DataFrame, step: timedelta = QUARTER_HOUR) -> DataFrame:
     """Only the close of each bar. Repeats cannot change it, which saves the shuffle that removes them."""
-    return _bucketed(usable_trades(trades), step).select("symbol", "datetime", "close")
+    buckets = usable_trades(trades).groupBy("symbol", bucket_start("time", step).alias("datetime"))
+    return buckets.agg(*bar_measures()).select("symbol", "datetime", "close")
 
 
 def _priced(bars: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate, product
+from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -42,11 +43,12 @@ def number_rows(
     ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
     marks = {"_task": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     stored = materialize(ranges.sortWithinPartitions(*order).withColumns(marks), "sorted")
-    sizes = dict(stored.groupBy("_task").count().collect())
-    starts = accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0))), initial=0)
+    sizes = stored.groupBy("_task").count().toArrow().sort_by("_task")
+    counts = sizes["count"].to_numpy()
+    starts = rows.sparkSession.createDataFrame(pa.table({"_task": sizes["_task"], "_start": counts.cumsum() - counts}))
     # The generated ids hold the task above bit 33 and the place within the task below it.
-    number = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_task] + (`{name}` & {2**33 - 1})")
-    return stored.withColumn(name, number).drop("_task"), sum(sizes.values())
+    number = F.expr(f"_start + (`{name}` & {2**33 - 1})")
+    return stored.join(F.broadcast(starts), "_task").withColumn(name, number).drop("_task", "_start"), int(counts.sum())
 
 
 @dataclass(frozen=True)

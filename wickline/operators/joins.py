@@ -13,22 +13,26 @@ from wickline.scratch import materialize
 
 # A table that Spark estimates at this size or less is broadcast without counting its rows.
 BROADCAST_BYTES = 2**20
+# A counted table of few enough rows may take this many times as much on disk.
+COUNTED_ALLOWANCE = 32
 TILES_PER_TASK = 4
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    estimated_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimated_bytes <= BROADCAST_BYTES or lookup.count() <= BROADCAST_ROWS
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, by: By, how: str = "inner") -> DataFrame:
     """Join a narrow table with a few rows per key to a large one.
 
-    The lookup is broadcast if its size allows. Beyond that, hot keys are found and salted.
+    A lookup of unknown size is computed once and measured. It is broadcast if its rows and bytes allow. Beyond that,
+    hot keys are found and salted.
     """
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(by.keys if isinstance(by, Layout) else by), how)
-    return Layout.of(rows, by).salted_join(rows, lookup, how)
+    if _estimated_bytes(lookup) > BROADCAST_BYTES:
+        size = _estimated_bytes(lookup := materialize(lookup, "lookup"))
+        if size > COUNTED_ALLOWANCE * BROADCAST_BYTES or size > BROADCAST_BYTES and lookup.count() > BROADCAST_ROWS:
+            return Layout.of(rows, by).salted_join(rows, lookup, how)
+    return rows.join(F.broadcast(lookup), list(by.keys if isinstance(by, Layout) else by), how)
 
 
 def missing_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
