@@ -3,6 +3,7 @@
 import json
 import random
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,6 +138,43 @@ def test_votes_count_once_after_a_failed_attempt(spark, store, monkeypatch):
     assert tuples(catalog.published_models(store.files.read()), "ratings") == [([1, 5],)]
 
 
+def test_votes_and_deletes_replace_only_their_own_folders_and_count_once(spark, store):
+    def replaced_by(job):
+        before = set(Path(store.root).glob("*/shelf=*/*.parquet"))
+        job(store, actions)
+        return len(before - set(Path(store.root).glob("*/shelf=*/*.parquet")))
+
+    store.files.append(files_of(spark, {path: text for n in range(6) for path, text in model(f"u/m/{n}").items()}))
+    store.signals.append(table(spark, MODEL_SIGNALS, [dict(zip(MODEL, ("u", "m", str(n)))) for n in range(6)]))
+    actions = actions_of(spark, ("rate", "u/m/1", {"rating": 5}), ("delete", "u/m/2", {}))
+    assert [replaced_by(job) for job in (marketplace.rate, marketplace.rate, marketplace.remove)] == [1, 0, 2]
+    ratings = tuples(catalog.published_models(store.files.read()), "model_version", "ratings")
+    assert ratings == [("0", []), ("1", [5]), ("3", []), ("4", []), ("5", [])] and store.signals.read().count() == 5
+
+
+def test_the_weekly_run_survives_a_stop_and_passes_nothing_on_to_a_new_version(spark, store, tmp_path, monkeypatch):
+    def signal(version):
+        return dict(zip(MODEL, ("u", "m", version)), datetime=bar_time(0), close=1.0, signal=1)
+
+    def weekly():
+        report = marketplace.weekly_run(store, actions, bars, str(tmp_path / "weekly"))
+        return tuples(report, "model_version", "published_by", "votes", "evaluated", "bars")
+
+    store.files.append(files_of(spark, model("u/m/1", "rsi_trend.py", ratings=[1]) | model("u/m/2") | model("u/m/3")))
+    store.signals.append(table(spark, MODEL_SIGNALS, map(signal, "1234")))
+    bars = table(spark, SILVER, [silver_bar("A", bar_time(index)) for index in range(3)])
+    log = [("delete", "u/m/1", {}), ("publish", "u/m/1", FORM), ("rate", "u/m/1", {"rating": 4}), ("delete", "u/m/2", {})]
+    actions = actions_of(spark, *log, ("publish", "u/m/4", FORM | {"script_file": "rsi_trend.py"}))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(marketplace, "conform", lambda *_: 1 / 0)
+        weekly()
+    assert weekly() == [("1", 1, 1, False, 0), ("3", None, 0, False, 1), ("4", 4, 0, True, 3)]
+    held = tuples(catalog.holdings(store.files.read(), store.signals.read()), "model_version", "files", "signal_rows")
+    assert held == [("1", 2, 0), ("3", 2, 1), ("4", 2, 0)]
+    store.signals.append(table(spark, MODEL_SIGNALS, [signal("1")]))
+    assert weekly() == [("1", 1, 1, False, 1), ("3", None, 0, False, 1), ("4", 4, 0, True, 3)]
+
+
 def test_merging_in_parts_and_again_equals_one_replay(spark, tmp_path):
     chance, kinds = random.Random(5), ["publish", "rate", "rate", "rate", "delete"]
     log = [
@@ -187,6 +225,9 @@ def test_evaluation_shares_signals_and_reports_the_rest(spark, tmp_path):
         ("other", "no known strategy"),
         ("unlisted", "no bars in the period"),
     ]
+    fewer = files_of(spark, model("u/m/1", "above.py", **series) | model("u/m/2", "above.py"))
+    evaluation.evaluate_models(fewer, bars, str(tmp_path), known={"above.py": above}, fitted={"above.py": 0})
+    assert tuples(exports.read_csv(spark, f"{tmp_path}/signals", MODEL_SIGNALS), "model_version") == [("1",)] * 2
 
 
 def test_evaluation_trades_a_fitted_price_model(spark, tmp_path):

@@ -220,6 +220,13 @@ def report_models(store, target):
     return evaluation.overview(store.files.read(), signals)
 
 
+@command
+def weekly_marketplace(store, actions, lake, target, start=evaluation.EVALUATION_START, end=evaluation.EVALUATION_END):
+    """Apply users' actions, evaluate the remaining models and report on them."""
+    bars = lake.silver_between(start, end + timedelta(days=1))
+    return marketplace.weekly_run(store, actions, bars, target, start, end)
+
+
 @command
 def train_classifier(spark, source, model):
     """Train the starter classifier on headered CSV samples, with a fifth of them held out."""

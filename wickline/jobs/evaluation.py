@@ -27,7 +27,8 @@ EVALUATION_START, EVALUATION_END = date(2024, 1, 1), date(2024, 9, 1)
 STRATEGIES: Mapping[str, Strategy] = {"rsi_trend.py": strategies.rsi_trend, "trix_wave.py": strategies.trix_wave}
 
 
-def _with_scripts(files: DataFrame, scripts: list[str]) -> DataFrame:
+def with_scripts(files: DataFrame, scripts: list[str]) -> DataFrame:
+    """Every published model with its type, series and `script`: the first of `scripts` that it holds, or null."""
     held = catalog.with_versions(files).where(F.col("file").isin(scripts)).select(*MODEL, F.col("file").alias("script"))
     chosen = first_per(held, MODEL, [F.array_position(F.lit(scripts), F.col("script"))])
     return catalog.published_models(files).select(*MODEL, "model_type", *SERIES).join(chosen, list(MODEL), "left")
@@ -45,9 +46,23 @@ def evaluate_models(
     """Run each published model's strategy on its series, and replace its CSV export under `<output>/signals`.
 
     `known` maps script names to strategies, and `fitted` to the models that these need. A strategy runs once per
-    series however many models share it. Models that gave no signals are listed in a report, with the reason.
+    series however many models share it. Models that gave no signals are listed in a report, with the reason, and
+    their earlier exports are emptied, as are those of models that no longer exist.
     """
-    models = materialize(_with_scripts(files, list(known)), "models")
+    models = materialize(with_scripts(files, list(known)), "models")
+    return run_strategies(models, bars, output, start, end, known, fitted)
+
+
+def run_strategies(
+    models: DataFrame,
+    bars: DataFrame,
+    output: str,
+    start: Instant,
+    end: Instant,
+    known: Mapping[str, Strategy] = STRATEGIES,
+    fitted: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """`evaluate_models` for a stored table in the shape that `with_scripts` gives."""
 
     def run(script: str) -> DataFrame:
         series = models.where(F.col("script") == script).select(*SERIES).distinct()
@@ -60,7 +75,8 @@ def evaluate_models(
     shared = [*SERIES, "script"]
     tagged = hand_out(signals, exports.with_run_folder(models), shared)
     tagged = conform(tagged, {**MODEL_SIGNALS, "run": "string"})
-    skipped = models.join(signals.select(shared).distinct(), shared, "anti")
+    served, skipped = (models.join(signals.select(shared).distinct(), shared, how) for how in ("semi", "anti"))
+    exports.empty_other_runs(exports.with_run_folder(served), f"{output}/signals", MODEL_SIGNALS)
     reason = "IF(script IS NULL, 'no known strategy', 'no bars in the period') AS reason"
     concurrently(
         spark,
@@ -75,8 +91,12 @@ def backtest_runs(signals: DataFrame) -> DataFrame:
     return chain(signals, MODEL, performance.clean_signals, performance.backtest)
 
 
+def with_backtests(models: DataFrame, signals: DataFrame) -> DataFrame:
+    """Add the backtest of each model's signals; without any, no bars and null figures."""
+    figures = ("bars", "final_balance", "total_return_pct", "sharpe", "sortino", "win_ratio_pct", "max_drawdown_pct")
+    return models.join(backtest_runs(signals).select(*MODEL, *figures), list(MODEL), "left").fillna({"bars": 0})
+
+
 def overview(files: DataFrame, signals: DataFrame) -> DataFrame:
     """Every published model with its rating and the backtest of its stored signals."""
-    models = catalog.published_models(files).join(backtest_runs(signals), list(MODEL), "left").fillna({"bars": 0})
-    figures = ("bars", "final_balance", "total_return_pct", "sharpe", "sortino", "win_ratio_pct", "max_drawdown_pct")
-    return models.select(*MODEL, "symbol", "mean_rating", *figures)
+    return with_backtests(catalog.published_models(files).select(*MODEL, "symbol", "mean_rating"), signals)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.times import Instant
+from wickline.jobs import evaluation
 from wickline.operators import catalog
-from wickline.schemas import MODEL
+from wickline.schemas import MODEL, MODEL_ACTIONS, MODEL_SIGNALS, SERIES, conform
 from wickline.scratch import materialize
 from wickline.session import concurrently
+from wickline.sources.exports import read_csv
 from wickline.sources.model_store import ModelStore
 from wickline.sources.replacement import VersionedTable
 from wickline.sources.tables import read_if_present
@@ -29,24 +32,36 @@ def register(store: ModelStore, actions: DataFrame) -> DataFrame:
     return verdicts
 
 
-def remove(store: ModelStore, actions: DataFrame) -> None:
-    """Take the files and signals of every deleted version out of the store."""
-    deleted = catalog.deleted_versions(actions)
-    files, signals = store.files.rewriter, store.signals.rewriter
+def _remove_versions(store: ModelStore, versions: DataFrame) -> None:
+    gone = materialize(versions, "versions")
+    folders = gone.select(catalog.model_folder().alias("path"))
     concurrently(
         store.spark,
-        lambda: files.apply(lambda stored: catalog.without_versions(catalog.with_versions(stored), deleted)),
-        lambda: signals.apply(lambda stored: catalog.without_versions(stored, deleted)),
+        lambda: store.files.rewrite(folders, lambda rows: catalog.without_versions(catalog.with_versions(rows), gone)),
+        lambda: store.signals.rewrite(gone, lambda rows: catalog.without_versions(rows, gone)),
     )
 
 
+def remove(store: ModelStore, actions: DataFrame) -> None:
+    """Take the files and signals of every deleted version out of the store."""
+    _remove_versions(store, catalog.deleted_versions(actions))
+
+
 def rate(store: ModelStore, actions: DataFrame) -> DataFrame:
-    """Append a batch of votes to the stored metadata and return all models. Repeat a batch only if it failed."""
-    store.files.rewriter.undo_unfinished()
-    rated = materialize(catalog.add_ratings(catalog.published_models(store.files.read()), actions), "rated")
+    """Append a batch of votes to the stored metadata and return all models. No vote counts twice."""
+    store.files.undo_unfinished()
+    files = store.files.read()
+    fresh = actions.join(files.select(F.explode("vote_ids").alias("action_id")), "action_id", "anti")
+    rated = materialize(catalog.add_ratings(catalog.published_models(files), fresh), "rated")
     updates = catalog.rated_metadata(rated)
-    store.files.rewriter.apply(lambda stored: stored.join(updates, "path", "anti").unionByName(updates))
-    return rated
+
+    def updated(stored: DataFrame) -> DataFrame:
+        extended = updates.join(stored.selectExpr("path", "coalesce(vote_ids, array()) AS earlier").distinct(), "path")
+        extended = extended.withColumn("vote_ids", F.concat("earlier", "vote_ids")).drop("earlier")
+        return stored.join(updates, "path", "anti").unionByName(extended)
+
+    store.files.rewrite(updates, updated)
+    return rated.drop("vote_ids")
 
 
 def merge_log(folder: str, files: DataFrame, actions: DataFrame) -> DataFrame:
@@ -64,3 +79,51 @@ def merge_log(folder: str, files: DataFrame, actions: DataFrame) -> DataFrame:
     pending.select("action_id").write.mode("overwrite").parquet(f"{folder}/applied/version={version + 1}")
     standings.write(catalog.merge_actions(current, pending), version + 1)
     return standings.read(version + 1).withColumn("mean_rating", F.try_divide("rating_sum", "votes")).drop("rating_sum")
+
+
+def _follow_catalog(store: ModelStore, models: DataFrame, actions: DataFrame, journal: str) -> DataFrame:
+    """Make the store hold the versions of a merged catalog; return the forms by which these were published.
+
+    Deletes and publishes enter the `journal` only once the store reflects them. Until then, repeating them is harmless.
+    """
+    done = read_if_present(store.spark, journal, MODEL_ACTIONS)
+    pending = materialize(actions.where("kind IN ('publish', 'delete')").join(done, "action_id", "anti"), "pending")
+    accepted = models.selectExpr("published_by AS action_id").dropna()
+    newcomers = pending.join(accepted, "action_id", "semi")
+    _remove_versions(store, catalog.deleted_versions(pending).union(newcomers.select(*MODEL)))
+    store.files.append(catalog.submitted_files(newcomers).join(store.files.read(), "path", "anti"))
+    conform(pending, MODEL_ACTIONS).write.mode("append").parquet(journal)
+    return read_if_present(store.spark, journal, MODEL_ACTIONS).join(accepted, "action_id", "semi")
+
+
+def weekly_run(
+    store: ModelStore,
+    actions: DataFrame,
+    bars: DataFrame,
+    folder: str,
+    start: Instant = evaluation.EVALUATION_START,
+    end: Instant = evaluation.EVALUATION_END,
+) -> DataFrame:
+    """Merge the action log, evaluate the remaining models, and list each with its rating, backtest and risk.
+
+    The catalog and the exported signals are kept in `folder`. A model that is `evaluated` is judged by the signals of
+    its strategy, any other by those in the store. A version that is published anew inherits nothing. After a stop the
+    run is simply repeated: no action applies twice.
+    """
+    store.files.undo_unfinished()
+    models = merge_log(f"{folder}/catalog", store.files.read(), actions)
+    forms = _follow_catalog(store, models, actions, f"{folder}/catalog/journal")
+
+    scripts = list(evaluation.STRATEGIES)
+    script = F.when(F.col("script_file").isin(scripts), F.col("script_file")).alias("script")
+    older = evaluation.with_scripts(store.files.read(), scripts)
+    older = older.join(models.where("published_by IS NULL"), list(MODEL), "semi")
+    runnable = materialize(older.unionByName(forms.select(*MODEL, "model_type", *SERIES, script)), "models")
+    evaluation.run_strategies(runnable, bars, folder, start, end)
+
+    evaluated = runnable.where("script IS NOT NULL").select(*MODEL)
+    own = catalog.without_versions(store.signals.read(), evaluated)
+    signals = read_csv(store.spark, f"{folder}/signals", MODEL_SIGNALS).unionByName(own)
+    flags = runnable.selectExpr(*MODEL, "script IS NOT NULL AS evaluated")
+    positions = materialize(signals.select(*MODEL, "datetime", "close", "signal"), "positions")
+    return evaluation.with_backtests(models.join(flags, list(MODEL), "left").fillna({"evaluated": False}), positions)

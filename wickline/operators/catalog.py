@@ -147,16 +147,19 @@ def holdings(files: DataFrame, signals: DataFrame) -> DataFrame:
 def add_ratings(models: DataFrame, actions: DataFrame) -> DataFrame:
     """Append the valid votes to each model's `ratings` in the order they were cast; add `new_votes` and `rated_at`.
 
-    Votes are ordered hour by hour, so the task that builds a popular model's list receives bare ratings.
+    `vote_ids` lists their actions. Votes are ordered hour by hour, so the task that builds a popular model's list
+    receives bare numbers.
     """
     hours = actions.where(_IS_VOTE).groupBy(*MODEL, F.date_trunc("hour", "acted_at"))
     hours = hours.agg(
         F.expr("max(acted_at) AS rated_at"),
         F.expr("sort_array(collect_list(struct(acted_at, action_id, rating))).rating AS votes"),
+        F.expr("collect_list(action_id) AS vote_ids"),
     )
     votes = hours.groupBy(*MODEL).agg(
         F.expr("max(rated_at) AS rated_at"),
         F.expr("flatten(sort_array(collect_list(struct(rated_at, votes))).votes) AS votes"),
+        F.expr("flatten(collect_list(vote_ids)) AS vote_ids"),
     )
     rated = models.join(votes, list(MODEL), "left").withColumn("votes", F.coalesce("votes", F.array()))
     appended = {"ratings": F.concat("ratings", "votes"), "new_votes": F.size("votes").cast("bigint")}
@@ -173,6 +176,7 @@ def rated_metadata(rated: DataFrame) -> DataFrame:
         F.concat(model_folder(), F.lit(METADATA_FILE)).alias("path"),
         F.col("rated_at").alias("modified_at"),
         F.expr(document).alias("content"),
+        "vote_ids",
     )
 
 

@@ -73,6 +73,14 @@ def marketplace_report(spark: SparkSession, tables: str) -> DataFrame:
     return evaluation.overview(read_table(spark, tables, "model_files"), read_table(spark, tables, "model_signals"))
 
 
+def marketplace_weekly_workflow(spark: SparkSession, tables: str) -> DataFrame:
+    """The weekly run: apply users' actions, evaluate the remaining models, and list each with its backtest and risk."""
+    store = _store(spark, tables)
+    store.signals.append(read_table(spark, tables, "model_signals"))
+    actions, bars = (read_table(spark, tables, name) for name in ("model_actions", "silver_bars"))
+    return marketplace.weekly_run(store, actions, bars, scratch_path(spark, "marketplace"))
+
+
 def signal_export_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     """Export every run's signals as CSV and read them all back, with the model folder that each belongs to."""
     path = scratch_path(spark, "signal-export")

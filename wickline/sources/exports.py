@@ -71,6 +71,16 @@ def write_run_folders(signals: DataFrame, path: str) -> None:
     writer.options(**LOSSLESS_CSV, **ONLY_WRITTEN_FOLDERS).mode("overwrite").csv(path)
 
 
+def empty_other_runs(current: DataFrame, path: str, schema: Schema) -> None:
+    """Replace the export of every run under `path` that is not in `current` with just the header."""
+    spark = current.sparkSession
+    if files.exists(spark, path):
+        listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(path)
+        exported = listing.select(F.regexp_extract("path", "/run=([^/]+)/[^/]+$", 1).alias("run")).where("run != ''")
+        headers = exported.subtract(current.select("run")).withColumn("header", F.lit(",".join(schema)))
+        headers.write.partitionBy("run").options(**ONLY_WRITTEN_FOLDERS).mode("overwrite").text(path)
+
+
 def write_run_csv(signals: DataFrame, path: str, keys: Sequence[str] = MODEL) -> None:
     """Write each run to a folder of its own, in few files. The exact names are in the rows."""
     write_run_folders(with_run_folder(signals.hint("rebalance", *keys), keys), path)

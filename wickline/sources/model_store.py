@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators.catalog import METADATA_FILE
-from wickline.schemas import MODEL_FILES, MODEL_SIGNALS, Schema, conform
-from wickline.sources.replacement import Rewriter, ensure_intact
-from wickline.sources.tables import read_if_present
+from wickline.schemas import MODEL, MODEL_FILES, MODEL_SIGNALS, Schema
+from wickline.sources.replacement import ShelvedTable
+
+# The entry of a metadata file also lists the votes that were added to it, so both change together.
+STORED_FILES = {**MODEL_FILES, "vote_ids": "array<bigint>"}
 
 
 def scan_model_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -26,43 +28,25 @@ def scan_model_folder(spark: SparkSession, root: str) -> DataFrame:
     return entries(METADATA_FILE).unionByName(others, allowMissingColumns=True)
 
 
-@dataclass(frozen=True)
-class StoreTable:
-    spark: SparkSession
-    root: str
-    name: str
-    schema: Schema
-
-    @property
-    def path(self) -> str:
-        return f"{self.root}/{self.name}"
-
-    @property
-    def rewriter(self) -> Rewriter:
-        def overwrite(rows: DataFrame) -> None:
-            rows.write.mode("overwrite").parquet(self.path)
-
-        return Rewriter(self.spark, f"{self.root}/staging/{self.name}", self.schema, self.read, overwrite)
-
-    def read(self) -> DataFrame:
-        ensure_intact(self.spark, self.rewriter.staging)
-        return read_if_present(self.spark, self.path, self.schema)
-
-    def append(self, rows: DataFrame) -> None:
-        conform(rows, self.schema).write.mode("append").parquet(self.path)
-
-
 @dataclass(frozen=True)
 class ModelStore:
-    """Two Parquet tables under one root. Files are rows, so reading the catalog opens no small files."""
+    """Two Parquet tables under one root. Files are rows, so reading the catalog opens no small files.
+
+    Versions are dealt over `shelves` folders by a hash of their names. A store keeps that number for life.
+    """
 
     spark: SparkSession
     root: str
+    shelves: int = 64
+
+    def _table(self, name: str, schema: Schema, version: Column) -> ShelvedTable:
+        folders = f"{self.root}/{name}", f"{self.root}/staging/{name}"
+        return ShelvedTable(self.spark, *folders, schema, F.pmod(version, self.shelves))
 
     @property
-    def files(self) -> StoreTable:
-        return StoreTable(self.spark, self.root, "files", MODEL_FILES)
+    def files(self) -> ShelvedTable:
+        return self._table("files", STORED_FILES, F.hash(F.substring_index("path", "/", 4)))
 
     @property
-    def signals(self) -> StoreTable:
-        return StoreTable(self.spark, self.root, "signals", MODEL_SIGNALS)
+    def signals(self) -> ShelvedTable:
+        return self._table("signals", MODEL_SIGNALS, F.hash(*MODEL))

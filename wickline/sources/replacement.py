@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline import files
 from wickline.schemas import Schema, conform, ddl, empty
+from wickline.sources.exports import ONLY_WRITTEN_FOLDERS, by_folder
+from wickline.sources.tables import read_if_present
 
-_UNDONE = "_UNDONE"
+SHELF = "shelf"
+_UNDONE, _NOTE = "_UNDONE", "_NOTE"
 
 
 def unfinished(spark: SparkSession, staging: str) -> list[str]:
@@ -54,6 +59,56 @@ class Rewriter:
             self.overwrite(changed)
 
 
+@dataclass(frozen=True)
+class ShelvedTable:
+    """A table in numbered folders, of which a change replaces only those that it concerns.
+
+    `shelf` gives each row's folder, as one of a bounded range of integers.
+    """
+
+    spark: SparkSession
+    path: str
+    staging: str
+    schema: Schema
+    shelf: Column
+
+    def rows(self, shelves: Sequence[int] | None = None) -> DataFrame:
+        """What is stored now, even in the middle of a change."""
+        stored = read_if_present(self.spark, self.path, {**self.schema, SHELF: "int"})
+        return (stored if shelves is None else stored.where(F.col(SHELF).isin(*shelves))).drop(SHELF)
+
+    def read(self) -> DataFrame:
+        ensure_intact(self.spark, self.staging)
+        return self.rows()
+
+    def append(self, rows: DataFrame) -> None:
+        """Columns that the rows lack are null."""
+        complete = conform(empty(self.spark, self.schema).unionByName(rows, allowMissingColumns=True), self.schema)
+        by_folder(complete.withColumn(SHELF, self.shelf), [SHELF]).mode("append").parquet(self.path)
+
+    def _shelves(self, rows: DataFrame) -> set[int]:
+        return {shelf for (shelf,) in rows.select(self.shelf).distinct().collect()}
+
+    def _overwrite(self, shelves: set[int], rows: DataFrame) -> None:
+        writer = by_folder(rows.withColumn(SHELF, self.shelf), [SHELF]).options(**ONLY_WRITTEN_FOLDERS)
+        writer.mode("overwrite").parquet(self.path)
+        for emptied in shelves and shelves - self._shelves(rows):
+            empty(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/{SHELF}={emptied}")
+
+    def _rewriter(self, shelves: set[int]) -> Rewriter:
+        read, overwrite = partial(self.rows, sorted(shelves)), partial(self._overwrite, shelves)
+        return Rewriter(self.spark, self.staging, self.schema, read, overwrite)
+
+    def undo_unfinished(self) -> None:
+        self._rewriter(set()).undo_unfinished()
+
+    def rewrite(self, concerned: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the folders that the `concerned` rows belong in with `change` of their content."""
+        self.undo_unfinished()
+        if shelves := self._shelves(concerned):
+            self._rewriter(shelves).apply(change)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table whose versions 0, 1, 2... are each computed from the one before.
@@ -79,6 +134,18 @@ class VersionedTable:
             return empty(self.spark, self.schema)
         return self.spark.read.schema(ddl(self.schema)).parquet(self._folder(version))
 
-    def write(self, rows: DataFrame, version: int) -> None:
+    def stage(self, rows: DataFrame, version: int, note: str = "") -> DataFrame:
+        """Store a version, with a note, without making it the latest yet."""
         conform(rows, self.schema).write.mode("overwrite").parquet(self._folder(version))
+        files.write_text(self.spark, f"{self._folder(version)}/{_NOTE}", note)
+        return self.read(version)
+
+    def commit(self, version: int) -> None:
         files.write_text(self.spark, f"{self._folder(version)}/{files.COMPLETE}_{version}", "")
+
+    def note(self, version: int) -> str:
+        return files.read_text(self.spark, f"{self._folder(version)}/{_NOTE}")
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        self.stage(rows, version)
+        self.commit(version)
