@@ -84,7 +84,7 @@ def test_daily_cryptos_survive_stale_gold_and_a_second_run(spark, lake, monkeypa
     def daily():
         return workflows.daily_cryptos(lake, pages, trades, RUN_DATE)
 
-    stop_at(monkeypatch, workflows, "rebuild_gold", daily)
+    stop_at(monkeypatch, lake_module.Lake, "replace_gold", daily)
     for _ in range(2):
         assert tuples(daily(), "row_count", "rows_added") == [(2, 0)] * 4
     assert tuples(loads.plan_refill(lake, RUN_DATE), "days_behind", "origin") == [(6, "ApiOHLC"), (7, "ApiTrades")]
@@ -94,6 +94,31 @@ def test_daily_cryptos_survive_stale_gold_and_a_second_run(spark, lake, monkeypa
     ]
 
 
+def test_a_daily_run_opens_no_earlier_file_and_equals_a_full_rebuild(spark, lake, monkeypatch):
+    def daily(day):
+        trade = {"symbol": "A", "trade_id": day, "time": at(f"2024-10-{day - 1} 10:07"), "price": 2.0}
+        pages, trades = table(spark, FEED_PAGES, []), table(spark, TRADES, [trade])
+        return tuples(workflows.daily_cryptos(lake, pages, trades, date(2024, 10, day)), *coverage.CENSUS)
+
+    silver = table(spark, SILVER, [silver_bar("A", at("2024-09-01")), silver_bar("OLD", at("2019-01-01"))])
+    bronze = table(spark, BRONZE_BARS, [bronze_bar("A", at("2024-09-20"))])
+    maintenance.import_tables(lake, bronze_bars=bronze, silver=silver)
+    daily(11)
+    # The stored files are spoiled on purpose: the next runs only succeed if they never open them.
+    earlier = {file: file.read_bytes() for file in Path(lake.root).glob("[bs]*/**/*.parquet")}
+    for file in earlier:
+        file.write_text("not Parquet")
+    stop_at(monkeypatch, lake_module.Lake, "replace_gold", lambda: daily(21))
+    census, gold = daily(21), tuples(lake.gold())
+    for file, content in earlier.items():
+        file.write_bytes(content)
+    assert [row[-1] for row in census] == [3, 4, 1]
+    assert census == tuples(maintenance.rebuild_gold(lake)) and gold == tuples(lake.gold())
+
+    lake.rewrite_silver("cryptos", lambda stored: stored.where("symbol = 'A'"))
+    assert [row[-1] for row in daily(21)] == [3, 4]
+
+
 def test_daily_rates_survive_stale_gold_and_leave_other_types_alone(spark, lake, monkeypatch):
     bronze = table(spark, BRONZE_RATES, [rate_bar("20-09-2024")])
     maintenance.import_tables(
@@ -101,7 +126,7 @@ def test_daily_rates_survive_stale_gold_and_leave_other_types_alone(spark, lake,
     )
     times = ("2024-09-06 23:45:00", "2024-09-20 00:00:00", "2024-09-23 23:45:00", "2024-09-24 00:00:00")
     pages = table(spark, FEED_PAGES, [rate_page(1, *times), rate_page(2, *times, symbol="NEW")])
-    stop_at(monkeypatch, workflows, "rebuild_gold", lambda: workflows.daily_rates(lake, pages, RUN_DATE))
+    stop_at(monkeypatch, lake_module.Lake, "replace_gold", lambda: workflows.daily_rates(lake, pages, RUN_DATE))
     stored = sorted(Path(lake.root).glob("[bs]*/**/*.parquet"))
     for _ in range(2):
         assert tuples(workflows.daily_rates(lake, pages, RUN_DATE), "row_count", "rows_added") == [(2, 0)] * 4

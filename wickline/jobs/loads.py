@@ -151,6 +151,9 @@ def refill_cryptos(lake: Lake, pages: DataFrame, trades: DataFrame, run_date: da
         FROM_TRADES: build_bars(with_marks(trades, FROM_TRADES).where("time > mark"), before=run_date),
     }
     bars = union_all(*(refine.to_bronze_bars(rows, "cryptos", origin, run_date) for origin, rows in sources.items()))
-    wanted, stored = (with_marks(rows).where("datetime > mark") for rows in (bars, lake.bronze_bars(["cryptos"])))
-    fresh = missing_from(wanted.select(bars.columns), stored, ["symbol", "datetime"])
+    wanted = materialize(with_marks(bars).where("datetime > mark").select(bars.columns), "wanted")
+    # No load before a bar's own day can hold it.
+    first_day = wanted.agg(F.to_date(F.min("datetime"))).first()[0] or run_date
+    stored = lake.bronze_bars(["cryptos"]).where(F.col("load_date") >= first_day)
+    fresh = missing_from(wanted, stored, ["symbol", "datetime"])
     return store("crypto-refill", fresh, lake.append_bronze_bars)

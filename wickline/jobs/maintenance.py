@@ -20,9 +20,16 @@ from wickline.sources.lake import AssetTypes, Lake, split_table_name
 log = logging.getLogger(__name__)
 
 
-def rebuild_gold(lake: Lake, asset_types: AssetTypes = None) -> DataFrame:
-    """Replace the coverage of some asset types from a scan of their tables; return it with row counts."""
-    census = materialize(coverage.lake_census(lake.loaded(asset_types), lake.silver(asset_types)), "census")
+def rebuild_gold(lake: Lake, asset_types: AssetTypes = None, archived: DataFrame | None = None) -> DataFrame:
+    """Replace the coverage of some asset types from a scan of their tables; return it with row counts.
+
+    `archived` holds the `stage_times` of history that is catalogued but kept outside the lake.
+    """
+    stages = {BRONZE: lake.loaded(asset_types), SILVER: lake.silver(asset_types)}
+    times = [coverage.stage_times(bars, stage) for stage, bars in stages.items()]
+    if archived is not None:
+        times.append(archived if asset_types is None else archived.where(F.col("type").isin(*asset_types)))
+    census = materialize(coverage.census(union_all(*times)), "census")
     lake.replace_gold(coverage.to_gold(census), asset_types)
     return census
 

@@ -1,7 +1,8 @@
 """Load, promotion and coverage in one call.
 
 Each stage reads what the stage before stored, and a failure stops the later ones. Every stage adds only
-what is missing, so the way to recover is to run the workflow again.
+what is missing, so the way to recover is to run the workflow again. The daily workflows keep a `Ledger`, so their
+cost follows the day's data and not the history.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from wickline.jobs import loads, promotion
+from wickline.jobs.ledger import Ledger
 from wickline.jobs.loads import RATE_HOURS_BACK
 from wickline.jobs.maintenance import rebuild_gold
 from wickline.operators import coverage, refine
@@ -40,15 +42,19 @@ def _with_additions(census: DataFrame, loaded: DataFrame, promoted: DataFrame) -
 
 def daily_cryptos(lake: Lake, pages: DataFrame, trades: DataFrame, run_date: date) -> DataFrame:
     """Refill the cryptos, promote what is new and refresh their coverage; return their census with `rows_added`."""
+    ledger = Ledger.open(lake, ["cryptos"])
     refill = loads.refill_cryptos(lake, pages, trades, run_date)
-    promoted = promotion.promote_new(lake, lake.loaded(["cryptos"]), run_date, ["cryptos"])
-    return _with_additions(rebuild_gold(lake, ["cryptos"]), refine.from_bronze_bars(refill.rows), promoted.rows)
+    # A bar after gold's mark can only be in a silver file that gold does not cover yet.
+    recent = ledger.uncounted(coverage.BRONZE, coverage.SILVER)
+    promoted = promotion.promote_new(recent, recent.loaded(["cryptos"]), run_date, ["cryptos"])
+    return _with_additions(ledger.close(), refine.from_bronze_bars(refill.rows), promoted.rows)
 
 
 def daily_rates(
     lake: Lake, pages: DataFrame, run_date: date, hours: int = RATE_HOURS_BACK, asset_types: AssetTypes = RATE_TYPES
 ) -> DataFrame:
     """The same for currencies and commodities."""
+    ledger = Ledger.open(lake, asset_types)
     load = loads.load_new_rates(lake, pages, run_date, hours, asset_types=asset_types)
-    promoted = promotion.promote_recent_rates(lake, run_date, hours, asset_types)
-    return _with_additions(rebuild_gold(lake, asset_types), refine.from_bronze_rates(load.rows), promoted.rows)
+    promoted = promotion.promote_recent_rates(ledger.uncounted(coverage.SILVER), run_date, hours, asset_types)
+    return _with_additions(ledger.close(), refine.from_bronze_rates(load.rows), promoted.rows)

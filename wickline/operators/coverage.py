@@ -14,6 +14,11 @@ from wickline.scratch import materialize
 
 BRONZE, SILVER = "bronze", "silver"
 STAGED_SERIES = ("stage", "type", *SERIES)
+CENSUS = {
+    **dict.fromkeys(STAGED_SERIES, "string"),
+    **dict.fromkeys(("init_datetime", "end_datetime"), "timestamp"),
+    "row_count": "bigint",
+}
 
 ALL_SYMBOLS = "ALL_SYMBOLS"
 FIRST_YEAR, LAST_YEAR = 0, 9999
@@ -38,6 +43,15 @@ def census(times: DataFrame) -> DataFrame:
     )
 
 
+def merge_counts(parts: DataFrame) -> DataFrame:
+    """One census from those of several sets of files."""
+    return parts.groupBy(*STAGED_SERIES).agg(
+        F.min("init_datetime").alias("init_datetime"),
+        F.max("end_datetime").alias("end_datetime"),
+        F.sum("row_count").alias("row_count"),
+    )
+
+
 def lake_census(loaded: DataFrame, silver: DataFrame) -> DataFrame:
     return census(stage_times(loaded, BRONZE).unionByName(stage_times(silver, SILVER)))
 

@@ -57,9 +57,10 @@ def _silver_rates(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "silver_bars").where(F.col("type").isin(*RATE_TYPES))
 
 
-def _catalog(spark: SparkSession, tables: str) -> DataFrame:
+def _bar_times(spark: SparkSession, tables: str) -> DataFrame:
     silver = read_table(spark, tables, "silver_bars").unionByName(read_table(spark, tables, "macro_bars"))
-    return coverage.to_gold(coverage.lake_census(_bronze(spark, tables), silver))
+    loaded = coverage.stage_times(_bronze(spark, tables), coverage.BRONZE)
+    return loaded.unionByName(coverage.stage_times(silver, coverage.SILVER))
 
 
 def historic_crypto_load(spark: SparkSession, tables: str) -> DataFrame:
@@ -115,7 +116,9 @@ def promote_latest_load(spark: SparkSession, tables: str) -> DataFrame:
 def promote_rates_to_silver(spark: SparkSession, tables: str) -> DataFrame:
     """The recent currency and commodity bars that are appended to silver, each once."""
     bronze, silver = (read_table(spark, tables, name) for name in ("bronze_rates", "silver_bars"))
-    lake = maintenance.import_tables(_lake(spark), bronze_rates=bronze, archived_silver=silver)
+    is_rate = ~F.col("type").isin(*BAR_TYPES)
+    history = {"silver": silver.where(is_rate), "archived_silver": silver.where(~is_rate)}
+    lake = maintenance.import_tables(_lake(spark), bronze_rates=bronze, **history)
     return promotion.promote_recent_rates(lake, RUN_DATE).rows
 
 
@@ -129,7 +132,7 @@ def late_bar_backfill(spark: SparkSession, tables: str) -> DataFrame:
 def gold_coverage_rebuild(spark: SparkSession, tables: str) -> DataFrame:
     """Write the first and last time of every bronze and silver series to gold and read it back."""
     lake = _lake(spark)
-    lake.replace_gold(_catalog(spark, tables))
+    maintenance.rebuild_gold(lake, archived=_bar_times(spark, tables))
     return lake.gold()
 
 
@@ -167,14 +170,14 @@ def rates_daily_workflow(spark: SparkSession, tables: str) -> DataFrame:
 
 def read_bars_checked(spark: SparkSession, tables: str) -> DataFrame:
     """All crypto bars of 2024, read through the catalog."""
-    lake = maintenance.import_tables(_lake(spark), silver=_silver_cryptos(spark, tables))
+    lake = maintenance.import_tables(_lake(spark), silver=read_table(spark, tables, "silver_bars"))
     return read_bars(lake, "silver_t_cryptos", from_year=2024, to_year=2024)
 
 
 def resolve_read_requests(spark: SparkSession, tables: str) -> DataFrame:
     """The verdict of the catalog on every logged read request."""
     requests = read_table(spark, tables, "sdk_calls").where("endpoint = 'reader'")
-    resolved = coverage.resolve_requests(requests, _catalog(spark, tables))
+    resolved = coverage.resolve_requests(requests, coverage.to_gold(coverage.census(_bar_times(spark, tables))))
     return resolved.select("call_id", "status", "symbols", "symbol_years", "first_year", "last_year")
 
 

@@ -11,6 +11,7 @@ The asset type is a folder level, so one job can read or write the tables of sev
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -30,6 +31,13 @@ AssetTypes = Sequence[str] | None
 
 _GOLD_FOLDERS = ["type", "stage"]
 _SILVER_ORDER = ("base_currency", "frequency", "datetime")
+# Spark puts the same random name into all files of one write. Any other file counts as a write of its own.
+_WRITE_NAME = r"^(?:part-\d+-)?([0-9a-f-]{36}|.*)"
+
+
+def writes(table: DataFrame) -> Counter[str]:
+    """The number of files that each write has in a table. This takes only the listing."""
+    return Counter(re.match(_WRITE_NAME, path.rpartition("/")[2])[1] for path in table.inputFiles())
 
 
 def split_table_name(name: str) -> tuple[str, str]:
@@ -42,10 +50,14 @@ def split_table_name(name: str) -> tuple[str, str]:
 
 @dataclass(frozen=True)
 class Lake:
-    """Readers take the asset types to cover, by default all. A table that was never written is empty."""
+    """Readers take the asset types to cover, by default all. A table that was never written is empty.
+
+    The files of the writes named in `skipped` are never opened. See `writes`.
+    """
 
     spark: SparkSession
     root: str
+    skipped: frozenset[str] = frozenset()
 
     def __post_init__(self) -> None:
         prepare(self.spark)
@@ -57,7 +69,10 @@ class Lake:
         if not folders:
             return empty(self.spark, schema)
         reader = self.spark.read.schema(ddl({**schema, type_column: "string"})).option("basePath", base)
-        return reader.parquet(*folders).select(*schema)
+        rows = reader.parquet(*folders)
+        if self.skipped:
+            rows = rows.where(~F.regexp_extract("_metadata.file_name", _WRITE_NAME, 1).isin(*self.skipped))
+        return rows.select(*schema)
 
     def _staging(self, asset_type: str) -> str:
         return f"{self.root}/staging/silver_t_{asset_type}"
