@@ -50,6 +50,19 @@ def test_bars_take_in_repeated_and_late_trades(spark, folders):
     assert_same_rows(current_bars(spark, folders[1]), build_bars(table(spark, TRADES, deliveries[0] + deliveries[1])))
 
 
+def test_compaction_bounds_the_revisions_and_spares_other_days(spark, folders):
+    def job():
+        return stream_bars(spark, *folders, lateness=timedelta(hours=1), state_partitions=2, compact_every=2)
+
+    trades = [trade(1, 0, 10.0), trade(2, 0, 11.0), trade(3, 200, 12.0), trade(4, 200, 13.0), trade(5, 200, 9.0)]
+    deliver(spark, TRADES, [[row] for row in trades[:2]], folders, job)
+    first_day = set(Path(folders[1]).glob("settled/*/*.parquet"))
+    deliver(spark, TRADES, [[row] for row in trades[2:]], folders, job)
+    assert first_day and first_day < set(Path(folders[1]).glob("settled/*/*.parquet"))
+    assert len(list(Path(folders[1]).glob("revisions/*"))) == 2
+    assert_same_rows(current_bars(spark, folders[1]), build_bars(table(spark, TRADES, trades)))
+
+
 def test_promotion_adds_each_new_bar_once_and_keeps_gold_in_step(spark, lake, folders):
     inbox, _, checkpoint = folders
     import_tables(lake, silver=table(spark, SILVER, [silver_bar("A", bar_time(1))]))
@@ -65,7 +78,8 @@ def test_promotion_adds_each_new_bar_once_and_keeps_gold_in_step(spark, lake, fo
     assert spans == [("A", bar_time(1), bar_time(5)), ("B", bar_time(0), bar_time(0))]
 
 
-def test_accounts_carry_position_and_peak_across_batches(spark, folders):
+@pytest.mark.parametrize("slots", [1, 16])
+def test_accounts_carry_position_and_peak_across_batches(spark, folders, slots):
     def signal(name, bar, close, position):
         return dict.fromkeys(MODEL, name) | {"datetime": bar_time(bar), "close": close, "signal": position}
 
@@ -73,7 +87,8 @@ def test_accounts_carry_position_and_peak_across_batches(spark, folders):
         [signal("a", 1, 120.0, 1), signal("a", 0, 100.0, 1), signal("a", 2, 108.0, -1), signal("idle", 0, 5.0, 2)],
         [signal("a", 4, 150.0, 0), signal("a", 3, 144.0, 1), signal("a", 2, 108.0, -1)],
     ]
-    deliver(spark, MODEL_SIGNALS, deliveries, folders, lambda: stream_accounts(spark, *folders))
+    deliver(spark, MODEL_SIGNALS, deliveries, folders, lambda: stream_accounts(spark, *folders, compact_every=slots))
+    assert tuples(spark.read.parquet(f"{folders[1]}/revisions/{1 % slots}"), "username") == [("a",)]
     idle, active = tuples(current_accounts(spark, folders[1]), "bars", "last_signal", "balance", "peak", "max_drawdown")
     assert idle == (1, 0, 10000, 10000, 0)
     assert active == pytest.approx((5, 0, 8437.5, 12000, -0.325))

@@ -17,7 +17,7 @@ from wickline.sources.tables import read_table
 from wickline.streaming.bars import current_bars, stream_bars
 from wickline.streaming.equity import current_accounts, stream_accounts
 from wickline.streaming.promotion import starting_marks, stream_promotion
-from wickline.streaming.replay import replay
+from wickline.streaming.replay import longest_lag, replay
 
 
 def _folders(spark: SparkSession) -> list[str]:
@@ -25,10 +25,11 @@ def _folders(spark: SparkSession) -> list[str]:
 
 
 def stream_trade_bars(spark: SparkSession, tables: str) -> DataFrame:
-    """15-minute bars from trades in their order of arrival. Lateness may span the whole table, so no trade is lost."""
+    """15-minute bars from trades in their order of arrival. Lateness just exceeds the longest lag, so none is lost."""
     trades, (inbox, table, checkpoint) = read_table(spark, tables, "trades"), _folders(spark)
-    lateness = timedelta(days=trades.selectExpr("coalesce(datediff(max(time), min(time)), 0) + 1").first()[0])
-    replay(trades, F.col("_metadata.row_index"), inbox, lambda: stream_bars(spark, inbox, table, checkpoint, lateness))
+    arrival = F.col("_metadata.row_index")
+    lateness = longest_lag(trades, arrival, "time") + timedelta(seconds=1)
+    replay(trades, arrival, inbox, lambda: stream_bars(spark, inbox, table, checkpoint, lateness))
     return current_bars(spark, table)
 
 

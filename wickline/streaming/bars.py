@@ -10,13 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickline.functions.times import QUARTER_HOUR, microseconds
 from wickline.operators.bars import bar_measures, usable_trades
-from wickline.operators.rows import first_per
 from wickline.schemas import MEASURES, SILVER, TRADES
 from wickline.session import setting
-from wickline.sources.tables import read_if_present
 from wickline.streaming import arriving, start
+from wickline.streaming.revisions import SLOTS, RevisedTable
 
-BAR_REVISIONS = {name: SILVER[name] for name in ("symbol", "datetime", *MEASURES)} | {"batch": "bigint"}
+BARS = {name: SILVER[name] for name in ("symbol", "datetime", *MEASURES)}
+
+
+def _bar_table(spark: SparkSession, path: str, slots: int = SLOTS) -> RevisedTable:
+    return RevisedTable(spark, path, BARS, ("symbol", "datetime"), F.unix_date(F.to_date("datetime")), slots)
 
 
 def _interval(length: timedelta) -> str:
@@ -32,11 +35,12 @@ def stream_bars(
     step: timedelta = QUARTER_HOUR,
     every: str | None = None,
     state_partitions: int | None = None,
+    compact_every: int = SLOTS,
 ) -> StreamingQuery:
     """Keep a table of bars current. Repeated trades count once; those more than `lateness` behind may be lost.
 
-    Each batch stores the bars it changed in a folder of its own. Open buckets therefore show at once, and a
-    replayed batch only overwrites itself. Read the table with `current_bars`.
+    Each batch stores the bars it changed, so open buckets show at once. Every `compact_every` batches they are merged
+    into a folder per day. Read the table with `current_bars`.
 
     The state holds every trade id within `lateness`, in `state_partitions` parts (by default one per core).
     That number is fixed by the first start from a checkpoint.
@@ -47,7 +51,7 @@ def stream_bars(
     bars = buckets.agg(*bar_measures()).select("symbol", F.col("window.start").alias("datetime"), *MEASURES)
 
     def store(changed: DataFrame, batch: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{table}/batch={batch}")
+        _bar_table(changed.sparkSession, table, compact_every).write(changed, batch)
 
     with setting(spark, "spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism)):
         return start(bars, store, checkpoint, every)
@@ -55,5 +59,4 @@ def stream_bars(
 
 def current_bars(spark: SparkSession, table: str) -> DataFrame:
     """The latest revision of every bar."""
-    revisions = read_if_present(spark, table, BAR_REVISIONS)
-    return first_per(revisions, ["symbol", "datetime"], [F.desc("batch")]).drop("batch")
+    return _bar_table(spark, table).read()

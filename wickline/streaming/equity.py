@@ -14,8 +14,9 @@ from wickline.functions.numbers import denoised
 from wickline.operators.layout import Layout
 from wickline.operators.performance import INITIAL_BALANCE, clean_signals, equity_curve
 from wickline.schemas import MODEL, MODEL_SIGNALS
-from wickline.sources.replacement import VersionedTable
+from wickline.scratch import materialize
 from wickline.streaming import arriving, start
+from wickline.streaming.revisions import SLOTS, RevisedTable
 
 ACCOUNTS = {
     **dict.fromkeys(MODEL, "string"),
@@ -25,6 +26,11 @@ ACCOUNTS = {
     "last_signal": "int",
     **dict.fromkeys(("balance", "peak", "max_drawdown"), "double"),
 }
+ACCOUNT_SHELVES = 64
+
+
+def _account_table(spark: SparkSession, path: str, slots: int = SLOTS) -> RevisedTable:
+    return RevisedTable(spark, path, ACCOUNTS, MODEL, F.pmod(F.hash(*MODEL), ACCOUNT_SHELVES), slots)
 
 
 def advance(accounts: DataFrame, signals: DataFrame, initial: float = INITIAL_BALANCE) -> DataFrame:
@@ -54,16 +60,17 @@ def advance(accounts: DataFrame, signals: DataFrame, initial: float = INITIAL_BA
 
 
 def stream_accounts(
-    spark: SparkSession, inbox: str, table: str, checkpoint: str, every: str | None = None
+    spark: SparkSession, inbox: str, table: str, checkpoint: str, every: str | None = None, compact_every: int = SLOTS
 ) -> StreamingQuery:
-    """Batch n turns version n - 1 of the table into version n, so a replayed batch counts no bar twice."""
+    """Each batch advances and stores only its own runs. Bars never go back, so a replayed batch counts none twice."""
 
     def fold(signals: DataFrame, batch: int) -> None:
-        accounts = VersionedTable(signals.sparkSession, table, ACCOUNTS)
-        accounts.write(advance(accounts.read(batch - 1), signals), batch)
+        accounts = _account_table(signals.sparkSession, table, compact_every)
+        active = accounts.read_for(batch).join(signals.select(*MODEL).distinct(), list(MODEL), "semi")
+        accounts.write(advance(materialize(active, "accounts") if batch else active, signals), batch)
 
     return start(arriving(spark, inbox, MODEL_SIGNALS), fold, checkpoint, every)
 
 
 def current_accounts(spark: SparkSession, table: str) -> DataFrame:
-    return VersionedTable(spark, table, ACCOUNTS).read()
+    return _account_table(spark, table).read()

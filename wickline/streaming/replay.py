@@ -3,21 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+DELIVERIES = 3
+
+
+def _delivery(history: DataFrame, arrival: Column, deliveries: int) -> Column:
+    first, last = (end or 0 for end in history.agg(F.min(arrival), F.max(arrival)).first())
+    return F.floor((F.coalesce(arrival, F.lit(first)) - first) / (last - first + 1) * deliveries)
+
+
+def longest_lag(history: DataFrame, arrival: Column, time: str, deliveries: int = DELIVERIES) -> timedelta:
+    """How far any row of a replay lies behind the newest one of the deliveries before it."""
+    moment, delivery = F.unix_micros(time), _delivery(history, arrival, deliveries)
+    spans = sorted(history.groupBy(delivery).agg(F.min(moment), F.max(moment)).collect())
+    newest = accumulate((last for _, _, last in spans), max)
+    return timedelta(microseconds=max([0, *(seen - first for seen, (_, first, _) in zip(newest, spans[1:]))]))
+
 
 def replay(
-    history: DataFrame, arrival: Column, inbox: str, job: Callable[[], StreamingQuery], deliveries: int = 3
+    history: DataFrame, arrival: Column, inbox: str, job: Callable[[], StreamingQuery], deliveries: int = DELIVERIES
 ) -> None:
     """Deliver every row to the inbox, in equal ranges of the whole number `arrival`, and drain it after each range.
 
     `job` starts the stream, which resumes from its checkpoint every time. Rows without an arrival come first.
     """
-    first, last = (end or 0 for end in history.agg(F.min(arrival), F.max(arrival)).first())
-    delivery = F.floor((F.coalesce(arrival, F.lit(first)) - first) / (last - first + 1) * deliveries)
+    delivery = _delivery(history, arrival, deliveries)
     for number in range(deliveries):
         history.where(delivery == number).write.mode("append").parquet(inbox)
         job().awaitTermination()
