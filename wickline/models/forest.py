@@ -30,8 +30,8 @@ UNIT = 2**16
 # How often a bootstrap draws a row follows a Poisson distribution with mean 1.
 _DRAWN_AT_MOST = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
 
-_TREE = "tree int, splits array<int>, means array<double>, removed array<double>, goal double"
-_SUMS = "tree int, cells array<int>, counts array<int>, totals array<double>"
+_TREE = "tree int, splits array<int>, means array<double>, removed array<double>, goal double, enough boolean"
+_SUMS = "tree int, cells array<int>, counts array<int>, totals array<double>, squares double"
 
 
 @dataclass(frozen=True)
@@ -75,9 +75,9 @@ class Forest:
                 used = np.flatnonzero(counts)
                 sums = {"cells": used.astype(np.int32), "counts": counts[used].astype(np.int32), "totals": totals[used]}
                 if len(used):
-                    yield {"key": shard["key"], "tree": tree, **sums}
+                    yield {"key": shard["key"], "tree": tree, "squares": weights @ shard["labels"] ** 2, **sums}
 
-    def _deepened(self, tree: dict, counts: np.ndarray, totals: np.ndarray) -> dict:
+    def _deepened(self, tree: dict, counts: np.ndarray, totals: np.ndarray, squares: float) -> dict:
         """The tree with the best split of each of its lowest nodes. The sums are by node, predictor and bin."""
         left_count, left_total = (sums.cumsum(axis=2).reshape(len(sums), -1) for sums in (counts, totals))
         count, total = left_count[:, -1:], left_total[:, -1:]
@@ -92,21 +92,24 @@ class Forest:
             chosen = left[np.arange(len(best)), best]
             return np.column_stack((chosen, left[:, -1] - chosen)).ravel()
 
+        removed = tree["removed"] + np.bincount(best // self.bins, gain, counts.shape[1])
         return tree | {
             "splits": np.concatenate((tree["splits"], best), dtype=np.int32),
             "means": sides(left_total) / np.maximum(sides(left_count), 1),
-            "removed": tree["removed"] + np.bincount(best // self.bins, gain / max(count.sum(), 1), counts.shape[1]),
+            "removed": removed,
+            "enough": not gain.any() or removed.sum() >= tree["goal"] * (squares - total.sum() ** 2 / count.sum()),
         }
 
     def split(self, records: Records) -> Records:
         """Take each tree followed by its shards' sums, and give it one level deeper."""
         for _, entries in groupby(records, itemgetter("key", "tree")):
-            tree = next(entries)
+            tree, squares = next(entries), 0.0
             counts, totals = np.zeros((2, len(tree["splits"]) + 1, len(tree["removed"]), self.bins))
             for sums in entries:
                 counts.ravel()[sums["cells"]] += sums["counts"]
                 totals.ravel()[sums["cells"]] += sums["totals"]
-            yield self._deepened(tree, counts, totals)
+                squares += sums["squares"]
+            yield self._deepened(tree, counts, totals, squares)
 
     def sum_errors(self, shards: Records) -> Records:
         for shard in shards:
@@ -154,15 +157,14 @@ def _with_trees(shards: DataFrame, trees: DataFrame, *columns: str) -> DataFrame
 
 def _grow(shards: DataFrame, growing: DataFrame, forest: Forest) -> Iterator[DataFrame]:
     """The trees that are finished at each level. Every level is stored, so a lost executor costs at most that one."""
-    is_enough = F.expr(f"aggregate(removed, 0D, (total, part) -> total + part) >= goal * {UNIT**2}")
     for depth in range(1, forest.most_depth + 1):
         sums = per_task(_with_trees(shards, growing, "splits"), forest.sum_cells, _SUMS)
         together = spread(growing.unionByName(sums, allowMissingColumns=True), ["key", "tree"])
         ordered = together.sortWithinPartitions("key", "tree", F.isnotnull("cells"))
         growing = materialize(per_task(ordered, forest.split, _TREE), "trees")
         if depth >= forest.least_depth:
-            yield growing.where(is_enough)
-            if (growing := growing.where(~is_enough)).isEmpty():
+            yield growing.where("enough")
+            if (growing := growing.where("NOT enough")).isEmpty():
                 return
     yield growing
 
