@@ -143,3 +143,7 @@ def forest_importance(x: np.ndarray, y: np.ndarray, trees: int) -> np.ndarray:
                 nodes += np.split(order[:, feature], [cut + 1])
         total += removed / removed.sum()
     return total / trees
+
+
+def kolmogorov_tail(x: float) -> float:
+    return 2 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * x * x) for k in range(1, 200))

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 from support import data_folder
 
 from wickline.operators.layout import BLOCK_ROWS_SETTING, DEFAULT_BLOCK_ROWS
+from wickline.scratch import scratch_path, scratch_scope
 from wickline.session import local_session
 from wickline.sources.lake import Lake
 
@@ -34,3 +36,10 @@ def tables(pytestconfig: pytest.Config) -> str:
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def scratch(spark: SparkSession) -> Iterator[Path]:
+    """The folder in which the plans of one test leave their models and reports."""
+    with scratch_scope(spark):
+        yield Path(scratch_path(spark, "any")).parent

@@ -128,3 +128,9 @@ def run_sql(statement: str, folder: str) -> pa.Table:
 def defined(name: str, folder: str) -> pd.DataFrame:
     """The rows of a SQL definition."""
     return run_sql(definitions.sql(name), folder).to_pandas()
+
+
+def written(folder: Path, pattern: str) -> pd.DataFrame:
+    """The rows of the headered CSV files in the folders that match a pattern."""
+    parts = [pd.read_csv(file) for file in folder.glob(f"{pattern}/*.csv")]
+    return pd.concat([part for part in parts if len(part)] or parts[:1], ignore_index=True)

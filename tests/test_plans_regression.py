@@ -4,10 +4,12 @@ from itertools import combinations_with_replacement
 
 import brute_force as bf
 import numpy as np
+import pandas as pd
 import pytest
-from support import defined, frame
+from support import defined, frame, written
 
-from wickline.models.network import SHAPES
+from wickline.models.network import SHAPES, NetworkModels
+from wickline.models.scaling import Scalers
 from wickline.plans import regression
 
 LINEAR = ["rowan_close", "birch_close", "alder_close"]
@@ -42,6 +44,10 @@ def standardised(rows, train):
     return ((rows[LINEAR] - train[LINEAR].mean()) / train[LINEAR].std(ddof=0)).to_numpy()
 
 
+def quadratic(z):
+    return np.column_stack([z, *(a * b for a, b in combinations_with_replacement(z.T, 2))])
+
+
 def test_linear_price_model(spark, tables):
     for rows, got in per_coin(frame(regression.linear_price_model(spark, tables)), tables, LINEAR):
         sides = {"train": rows[rows.draw >= 30], "test": rows[rows.draw < 30]}
@@ -54,11 +60,21 @@ def test_linear_price_model(spark, tables):
             assert figures == close_to([len(side), error**2, error, bf.r2(side.label, predicted)])
 
 
-def test_altcoin_linear_model(spark, tables):
-    closes = defined("index_panels", tables).query("period == 'training'").sort_values("datetime")
+def with_leader(tables, period):
+    closes = defined("index_panels", tables).query("period == @period").sort_values("datetime")
     closes["leader"] = closes.datetime.map(closes[closes.symbol == "KVXUSD"].set_index("datetime").close)
-    closes["leader"] = closes.groupby("symbol").leader.transform(lambda values: values.ffill().bfill())
-    panel = defined("training_panel", tables).merge(closes[["symbol", "datetime", "leader"]])
+    return closes.assign(leader=closes.groupby("symbol").leader.transform(lambda values: values.ffill().bfill()))
+
+
+def test_the_training_statistics_are_saved(spark, tables, scratch):
+    regression.holdout_standardize(spark, tables)
+    saved = frame(Scalers.load(spark, str(next(scratch.glob("*/_model.json")).parent)).table, "symbol")
+    means = defined("training_panel", tables).query("draw >= 30").groupby("symbol")[LINEAR].mean()
+    np.testing.assert_allclose(np.stack(saved.means), means)
+
+
+def test_altcoin_linear_model(spark, tables):
+    panel = defined("training_panel", tables).merge(with_leader(tables, "training")[["symbol", "datetime", "leader"]])
     features, expected = ["leader", "larch_close", "alder_close"], {}
     for symbol, rows in panel[panel.symbol != "KVXUSD"].groupby("symbol"):
         if len(rows) >= 100 and rows[["label", *features]].nunique().min() >= 20:
@@ -74,8 +90,7 @@ def test_polynomial_price_model(spark, tables):
     assert len(result) and set(result.symbol) <= set(coins)
     for symbol, rows in coins.items():
         got, train, y = result[result.symbol == symbol], (rows.draw >= 20).to_numpy(), rows.label.to_numpy()
-        z = standardised(rows, rows[train])
-        terms = np.column_stack([z, *(a * b for a, b in combinations_with_replacement(z.T, 2))])
+        terms = quadratic(standardised(rows, rows[train]))
         assert len(got) == (np.linalg.cond(bf.with_constant(terms[train])) <= 1e7)
         if got.empty:
             continue
@@ -86,6 +101,24 @@ def test_polynomial_price_model(spark, tables):
         assert list(got.iloc[0, 1:]) == close_to(expected)
 
 
+def test_polynomial_regression_table(spark, tables):
+    result, seen = frame(regression.polynomial_regression_table(spark, tables)), 0
+    names = "intercept rowan birch alder rowan^2 rowan*birch rowan*alder birch^2 birch*alder alder^2".split()
+    for symbol, rows in trainable(tables, LINEAR).items():
+        for split, side in {"train": rows[rows.draw >= 20], "test": rows[rows.draw < 20]}.items():
+            design, n = bf.with_constant(quadratic(standardised(side, rows[rows.draw >= 20]))), len(side)
+            coefficients = np.linalg.lstsq(design, side.label)[0]
+            if n < 11 or np.linalg.cond(design) > 1e7 or not (r2 := bf.r2(side.label, design @ coefficients)) <= 1 - 1e-9:
+                continue
+            got, seen = result[(result.symbol == symbol) & (result.split == split)].set_index("term").loc[names], seen + 10
+            deviation = bf.rmse(side.label, design @ coefficients) * np.sqrt(n / (n - 10))
+            errors = deviation * np.linalg.norm(np.linalg.pinv(design), axis=1)
+            assert got.iloc[:, 2:5].to_numpy().T == close_to(np.array([coefficients, errors, coefficients / errors]))
+            assert list(got.p_value) == pytest.approx([bf.student_tail(t, n - 10) for t in got.t_value], 1e-5, 1e-9)
+            assert list(got.iloc[0, 6:]) == close_to([n, r2, 1 - (1 - r2) * (n - 1) / (n - 10), r2 / 9 / (1 - r2) * (n - 10)])
+    assert len(result) == seen > 0
+
+
 def test_ols_summary(spark, tables):
     for rows, got in per_coin(frame(regression.ols_summary(spark, tables)), tables, LINEAR):
         got, n, design = got.set_index("term").loc[["intercept", *LINEAR]], len(rows), bf.with_constant(rows[LINEAR])
@@ -158,9 +191,11 @@ def test_forest_importance_agrees_with_exact_trees(spark, tables):
     assert np.mean(agreeing) >= 0.8
 
 
-def test_network_grid_search_keeps_up_with_least_squares(spark, tables):
-    keeping_up = []
-    for rows, got in per_coin(frame(regression.network_grid_search(spark, tables)), tables, NETWORK):
+def test_network_grid_search_keeps_up_with_least_squares(spark, tables, scratch):
+    result, keeping_up = frame(regression.network_grid_search(spark, tables), "symbol"), []
+    saved = frame(NetworkModels.load(spark, str(next(scratch.glob("*/_model.json")).parent)).table, "symbol")
+    assert list(saved.layers) == list(result[result.chosen].layers)
+    for rows, got in per_coin(result, tables, NETWORK):
         train = rows[rows.draw >= 30]
         assert sorted(got.layers) == sorted(SHAPES) and set(got.train_rows) == {len(train)}
         assert got[got.chosen].cv_r2.item() == got.cv_r2.max()
@@ -169,9 +204,11 @@ def test_network_grid_search_keeps_up_with_least_squares(spark, tables):
     assert np.mean(keeping_up) >= 0.8
 
 
-def test_network_price_model_keeps_up_with_least_squares(spark, tables):
-    keeping_up = []
-    for rows, got in per_coin(frame(regression.network_price_model(spark, tables), "datetime"), tables, NETWORK):
+def test_network_price_model_keeps_up_with_least_squares(spark, tables, scratch):
+    result, keeping_up = frame(regression.network_price_model(spark, tables), "datetime"), []
+    report = written(scratch, "*/reports/errors").set_index("symbol")
+    for rows, got in per_coin(result, tables, NETWORK):
+        assert report.test_rmse[rows.symbol.iloc[0]] == close_to(bf.rmse(got.label, got.predicted))
         train, test = rows[rows.draw >= 30], rows[rows.draw < 30]
         assert list(got.datetime) == list(test.datetime) and list(got.label) == list(test.label)
         assert test.assign(predicted=got.predicted.to_numpy()).groupby(NETWORK).predicted.nunique().eq(1).all()
@@ -191,15 +228,70 @@ def test_network_strategy_signals_follow_from_the_predictions(spark, tables):
         assert list(got.signal) == bf.bracket(list(got.predicted))
 
 
+def test_altcoin_network_strategy(spark, tables, scratch):
+    result, keeping_up = frame(regression.altcoin_network_strategy(spark, tables), "datetime"), []
+    panel = defined("training_panel", tables).merge(with_leader(tables, "training")[["symbol", "datetime", "leader"]])
+    features, later = ["leader", "rowan_close", "hazel_close", "larch_close"], with_leader(tables, "forward")
+    shapes = written(scratch, "*/reports/shapes").sort_values("cv_r2").groupby("symbol").layers.last()
+    for symbol, rows in panel[panel.symbol != "KVXUSD"].sort_values("datetime").groupby("symbol"):
+        if len(rows) < 100 or rows.label.nunique() < 20 or rows[features].isna().any(axis=None):
+            continue
+        got, ahead = result[result.symbol == symbol], later[later.symbol == symbol]
+        known = rows.assign(split=np.where(rows.draw < 30, "test", "train"), actual=rows.label)
+        expected = pd.concat([known, ahead.assign(split="forward", actual=ahead.close)])
+        for name, source in {"datetime": "datetime", "split": "split", "actual": "actual", "leader_close": "leader"}.items():
+            np.testing.assert_array_equal(got[name], expected[source])
+        assert list(got.predicted.isna()) == list(expected[features].isna().any(axis=1))
+        traded = got[(got.split == "forward") & (got.datetime <= "2024-09-01")]
+        assert list(got.signal.dropna()) == list(traded.signal) == bf.bracket(list(traded.predicted))
+        assert set(got.layers) == {shapes[symbol]}
+        train, test = rows[rows.draw >= 30], rows[rows.draw < 30]
+        linear = bf.with_constant(test[features]) @ bf.least_squares(train[features], train.label)
+        error = bf.rmse(test.label, got[got.split == "test"].predicted.to_numpy())
+        keeping_up.append(error <= 1.1 * bf.rmse(test.label, linear))
+    assert np.mean(keeping_up) >= 0.8 and len(keeping_up) == result.symbol.nunique()
+    sizes = [len(written(scratch, f"*/{name}")) for name in ("reports/errors", "reports/forward_test", "signals")]
+    assert sizes == [len(keeping_up), (result.split == "forward").sum(), result.signal.count()]
+
+
+def test_model_residual_diagnostics(spark, tables):
+    networks = frame(regression.network_price_model(spark, tables), "datetime").groupby("symbol")
+    errors = {(symbol, "network", "test"): (rows.predicted - rows.label).to_numpy() for symbol, rows in networks}
+    for symbol, rows in trainable(tables, LINEAR).items():
+        for model, percent, expand in (("linear", 30, np.array), ("polynomial", 20, quadratic)):
+            train, y = (rows.draw >= percent).to_numpy(), rows.label.to_numpy()
+            design = bf.with_constant(expand(standardised(rows, rows[train])))
+            if np.linalg.cond(design[train]) <= 1e7:
+                miss = design @ np.linalg.lstsq(design[train], y[train])[0] - y
+                errors |= {(symbol, model, "train"): miss[train], (symbol, model, "test"): miss[~train]}
+    errors = {key: miss for key, miss in errors.items() if len(miss) >= 12}
+    result = frame(regression.model_residual_diagnostics(spark, tables)).set_index(["symbol", "model", "split"])
+    assert set(result.index) == set(errors) | {(symbol, "network", "train") for symbol, _ in networks}
+    for key, miss in errors.items():
+        z, n, ks, (w, p) = (miss - miss.mean()) / miss.std(), len(miss), bf.ks_statistic(miss), bf.shapiro_wilk(miss)
+        shape = n / 6 * (np.mean(z**3) ** 2 + (np.mean(z**4) - 3) ** 2 / 4)
+        expected = [n, bf.rmse(miss, 0), bf.durbin_watson(miss), shape, np.exp(-shape / 2), ks]
+        expected += [bf.kolmogorov_tail(ks * n**0.5), w, p * (p >= 1e-6) if n <= 5000 else np.nan, miss.min(), miss.max()]
+        assert list(result.loc[key].iloc[:-1]) == pytest.approx(expected, rel=1e-6, abs=1e-9, nan_ok=True)
+        bins = np.minimum(np.round(30 * (miss - miss.min()) / np.ptp(miss), 9).astype(int), 29)
+        assert list(result.loc[key].histogram) == list(np.bincount(bins))
+
+
 def test_coin_model_study(spark, tables):
-    for rows, got in per_coin(frame(regression.coin_model_study(spark, tables), "model"), tables, ALL):
+    result = frame(regression.coin_model_study(spark, tables), "model")
+    silver = pd.read_parquet(f"{tables}/silver_bars.parquet")
+    coins = silver.query("type == 'cryptos' and base_currency == 'USD' and frequency == '15min'")
+    assert set(result.symbol) == set(coins.symbol) and list(result.rejected.isna()) == list(result.model.notna())
+    for rows, got in per_coin(result[result.rejected.isna()].astype({"chosen": bool}), tables, ALL):
         assert list(got.model) == ["linear", "network", "polynomial"]
         assert [len(names.split(",")) for names in got.predictors] == [3, 5, 3]
         train, test, names = rows[rows.draw >= 30], rows[rows.draw < 30], got.predictors.iloc[0].split(",")
         errors = bf.with_constant(test[names]) @ bf.least_squares(train[names], train.label) - test.label
         expected = [len(test), bf.rmse(errors, 0), bf.durbin_watson(errors), bf.ks_statistic(errors)]
-        assert list(got[["test_rows", "test_rmse", "durbin_watson", "ks_statistic"]].iloc[0]) == close_to(expected)
-        assert got[got.chosen].test_rmse.item() == got.test_rmse.min()
+        expected.append(bf.cross_validated_r2(train[names].to_numpy(), train.label.to_numpy(), train.draw % 5))
+        figures = ["test_rows", "test_rmse", "test_durbin_watson", "test_ks_statistic", "cv_r2"]
+        assert list(got[figures].iloc[0]) == close_to(expected) and got.layers.iloc[1] in SHAPES
+        assert got[got.chosen].cv_r2.item() == got.cv_r2.max() and set(got.train_histogram.map(sum)) == {len(train)}
         assert got[~got.chosen].forward_rmse.isna().all()
         later = forward_rows(tables, rows.symbol.iloc[0], "2024-09-02").iloc[:-1]
         assert got.forward_rows.sum() == len(later.dropna(subset=got[got.chosen].predictors.item().split(",")))

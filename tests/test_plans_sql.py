@@ -2,21 +2,71 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
-from support import assert_same_rows, physical_plan, run_sql
+from pyspark.sql import DataFrameWriter
+from support import assert_same_rows, data_folder, defined, physical_plan, run_sql, written
 
 from wickline.operators.layout import BLOCK_ROWS_SETTING
 from wickline.plans import all_plans, definitions
+from wickline.schemas import MODEL
 from wickline.session import setting
 
 
+@pytest.fixture(scope="module")
+def odd_tables(tmp_path_factory):
+    """Small tables that are spoiled on purpose, with repeated rows, conflicting copies and missing values."""
+    folder = tmp_path_factory.mktemp("odd")
+    values = {"silver_bars": "close", "macro_bars": "close", "model_signals": "close", "model_forecasts": "predicted"}
+    for name, value in values.items():
+        spoiled = f"""
+            SELECT * REPLACE (if(hash(datetime) % 17 = 0, NULL, {value}) AS {value}) FROM {name}
+            UNION ALL SELECT * FROM {name} WHERE hash(datetime) % 5 = 0
+            UNION ALL SELECT * REPLACE ({value} * 0.99 AS {value}) FROM {name} WHERE hash(datetime) % 7 = 0"""
+        pq.write_table(run_sql(spoiled, data_folder("sf0.001")), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", [name for name in all_plans() if name in definitions.names()])
-def test_plan_equals_its_definition(spark, tables, name):
+def test_plan_equals_its_definition(spark, tables, name, monkeypatch):
+    def recording(writer, *arguments, **options):
+        steps.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    steps, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     result = all_plans()[name](spark, tables)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", physical_plan(result))
+    for step in (*steps, physical_plan(result)):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", step)
     assert_same_rows(result, run_sql(definitions.sql(name), tables))
 
 
+@pytest.mark.parametrize("name", ["training_panel", "strategy_comparison", "bracket_signals", "stream_equity"])
+def test_plan_equals_its_definition_in_small_blocks_and_on_odd_rows(spark, odd_tables, name):
+    with setting(spark, BLOCK_ROWS_SETTING, "20"):
+        assert_same_rows(all_plans()[name](spark, odd_tables), run_sql(definitions.sql(name), odd_tables))
+
+
+def test_the_weekly_report_backtests_the_defined_signals(spark, tables, tmp_path):
+    for source, name in {"weekly_models": "models", "weekly_signals": "model_signals"}.items():
+        pq.write_table(run_sql(definitions.sql(source), tables), tmp_path / f"{name}.parquet")
+    keys = ", ".join(MODEL)
+    report = f"""
+        SELECT {keys}, symbol, published_by, votes, mean_rating, script IS NOT NULL AS evaluated, coalesce(bars, 0) AS bars,
+            final_balance, total_return_pct, sharpe, sortino, win_ratio_pct, max_drawdown_pct
+        FROM models
+        LEFT JOIN ({definitions.sql("backtest_summary")}) USING ({keys})
+        LEFT JOIN ({definitions.sql("risk_metrics")}) USING ({keys})"""
+    assert_same_rows(all_plans()["marketplace_weekly_workflow"](spark, tables), run_sql(report, str(tmp_path)))
+
+
+def test_problem_pages_are_reported(spark, tables, scratch):
+    all_plans()["decode_candle_pages"](spark, tables)
+    problems = defined("feed_page_health", tables).query("feed == 'candles' and status != 'ok'")
+    reported = written(scratch, "*/reports/problem_pages").status.value_counts()
+    assert reported.to_dict() == problems.groupby("status").pages.sum().to_dict() != {}
+
+
 @pytest.mark.parametrize("name", ["moving_averages_rsi", "rsi_trend_signals", "risk_metrics", "daily_equity"])
 def test_short_series_share_one_shuffle_inside_the_jvm(spark, tables, name):
     with setting(spark, BLOCK_ROWS_SETTING, str(10**9)):

@@ -4,8 +4,9 @@ import brute_force as bf
 import numpy as np
 import pandas as pd
 import pytest
-from support import defined, frame
+from support import defined, frame, written
 
+from wickline.models.arima import ArimaModels
 from wickline.plans import forecasts, marketplace, quality, regression, timeseries, trading
 from wickline.schemas import SCORING_RUN, SERIES
 
@@ -66,6 +67,24 @@ def test_stationarity_tests(spark, tables):
             assert row.statistic == pytest.approx(statistic, rel=1e-6) and row.stationary == (statistic < -2.86)
 
 
+def test_stationarity_significance(spark, tables):
+    result = frame(timeseries.stationarity_significance(spark, tables), "component")
+    for parts, got in side_by_side(components(tables), result, SERIES):
+        for y, row in zip(parts.values(), got.itertuples(), strict=True):
+            lags, t = bf.dickey_fuller(y)
+            m = len(y) - 1 - lags
+            z = 2.1659 + 1.4412 * t + 0.038269 * t**2
+            z = z if t <= -1.61 else 1.7339 + 0.93202 * t - 0.12745 * t**2 - 0.010368 * t**3
+            critical = {
+                1: -3.43035 - 6.5393 / m - 16.786 / m**2 - 79.433 / m**3,
+                5: -2.86154 - 2.8903 / m - 4.234 / m**2 - 40.04 / m**3,
+                10: -2.56677 - 1.5384 / m - 2.809 / m**2,
+            }
+            level = next((level for level, value in critical.items() if value > t), np.nan)
+            expected = [m, t, 1 if t > 2.74 else 0 if t < -18.83 else bf.NORMAL.cdf(z), *critical.values(), level]
+            assert list(row[5:]) == pytest.approx(expected, rel=1e-5, abs=1e-9, nan_ok=True)
+
+
 def test_trend_autocorrelation(spark, tables):
     for parts, got in side_by_side(
         components(tables), frame(timeseries.trend_autocorrelation(spark, tables), "lag"), SERIES
@@ -74,20 +93,46 @@ def test_trend_autocorrelation(spark, tables):
             np.testing.assert_allclose(got[name], expected, 1e-6, 1e-10, err_msg=name)
 
 
-def test_arima_order_choice(spark, tables):
-    for parts, got in side_by_side(components(tables), frame(timeseries.arima_order_choice(spark, tables)), SERIES):
-        lags = bf.correlogram(parts["trend_diff"])
-        p, q = (np.argmin([*(np.abs(lags[name]) > lags[f"{name}_band"]), False]) for name in ("pacf", "acf"))
-        d = np.argmax([*(bf.dickey_fuller(parts[name])[1] < -2.86 for name in ("trend", "trend_diff")), True])
-        assert got[["p", "d", "q"]].to_numpy().tolist() == [[p, d, q]]
+def suggested_order(parts):
+    lags = bf.correlogram(parts["trend_diff"])
+    p, q = (np.argmin([*(np.abs(lags[name]) > lags[f"{name}_band"]), False]) for name in ("pacf", "acf"))
+    return [p, np.argmax([*(bf.dickey_fuller(parts[name])[1] < -2.86 for name in ("trend", "trend_diff")), True]), q]
 
 
-def check_forecast(y, x, got, plain_design):
+def test_arima_order_choice(spark, tables):
+    for parts, got in side_by_side(components(tables), frame(timeseries.arima_order_choice(spark, tables)), SERIES):
+        assert got[["p", "d", "q"]].to_numpy().tolist() == [suggested_order(parts)]
+
+
+def test_arima_series_study(spark, tables, scratch):
+    values = {key: rows.close_forward.to_numpy() for key, rows in daily(tables).items()}
+    long = {key: y for key, y in values.items() if len(y) > 592 and len(set(y[:592])) >= 30}
+    studied = {key: (long[key], suggested_order(parts)) for key, parts in components(tables).items() if key in long}
+    improved = []
+    for (y, (p, d, q)), got in side_by_side(studied, frame(timeseries.arima_series_study(spark, tables), "date"), SERIES):
+        model, mean = got.iloc[0], 0 if d else y[:592].mean()
+        assert (model.p, model.d, model.q, len(model.ar), len(model.ma)) == (p, d, q, p, q)
+        shocks, ahead = bf.arma_run(w := np.diff(y[:592] - mean, d), model.ar, model.ma, len(y) - 592)
+        for times in reversed(range(d)):
+            ahead = np.diff(y[:592], times)[-1] + np.cumsum(ahead)
+        np.testing.assert_allclose(got[["actual", "forecast"]].T, [y[592:], ahead + mean], 1e-7)
+        lags = np.array([np.pad(w, (lag, 0))[: len(w)] for lag in range(1, p + 1)]).reshape(p, len(w)).T
+        least = np.sum((w - lags @ np.linalg.lstsq(lags, w)[0]) ** 2)
+        assert shocks @ shocks <= least * (1 + 1e-9)
+        improved += [shocks @ shocks < least * (1 - 1e-9)] * bool(q)
+    saved = ArimaModels.load(spark, str(*scratch.glob("*/models"))).table
+    orders = sorted(order for _, order in studied.values())
+    assert np.mean(improved) > 0.5
+    assert sorted(row.order for row in saved.collect() if row[:3] in studied) == orders
+    assert sorted(written(scratch, "*/reports/errors")[["p", "d", "q"]].to_numpy().tolist()) == orders
+
+
+def check_forecast(y, x, got, plain_design, lags=(2, 6)):
     """The forecast follows from the returned coefficients. Returns their squared shocks over those of the plain fit."""
     model = got.iloc[0]
     explained = x @ model.beta if x.size else np.zeros(len(y))
     shocks, ahead = bf.arma_run(np.diff((y - explained)[:592]), model.ar, model.ma, len(y) - 592)
-    assert (len(model.ar), len(model.ma)) == (2, 6) and list(got.actual) == list(y[592:])
+    assert (len(model.ar), len(model.ma)) == lags and list(got.actual) == list(y[592:])
     np.testing.assert_allclose(got.forecast, y[591] + explained[592:] - explained[591] + np.cumsum(ahead), 1e-7)
     changes = np.diff(y[:592])
     return shocks @ shocks / np.sum((changes - plain_design @ np.linalg.lstsq(plain_design, changes)[0]) ** 2)
@@ -125,12 +170,34 @@ def test_arimax_forecast_and_its_signals(spark, tables):
     assert list(signals.signal) == list(expected.rise > 0)
 
 
-def test_arima_model_comparison(spark, tables):
+def test_altcoin_arimax_strategy(spark, tables, scratch):
+    coins = grouped(defined("altcoin_daily_panel", tables).dropna().sort_values("date"), ["symbol"])
+    long = {key: rows for key, rows in coins.items() if len(rows) > 592 and rows.label[:592].nunique() >= 30}
+    result, ratios = frame(timeseries.altcoin_arimax_strategy(spark, tables), "date"), []
+    report = written(scratch, "*/reports/errors").set_index("symbol")
+    for rows, got in side_by_side(long, result, ["symbol"]):
+        x = rows.iloc[:, 3:].to_numpy()
+        ratios.append(check_forecast(rows.label.to_numpy(), x, got, np.diff(x[:592], axis=0), (1, 5)))
+        rises = got.forecast[pd.to_datetime(got.date).between("2024-01-01", "2024-09-01")].diff().dropna()
+        assert list(got.leader_close) == list(x[592:, 0]) and got.signal.dropna().to_dict() == (rises > 0).to_dict()
+        assert report.rmse[rows.symbol.iloc[0]] == pytest.approx(bf.rmse(got.actual, got.forecast))
+    assert max(ratios) <= 1 + 1e-9 and np.median(ratios) < 1
+    assert len(written(scratch, "*/signals")) == result.signal.count()
+
+
+def test_arima_model_comparison(spark, tables, scratch):
     coins = grouped(frame(timeseries.arimax_forecast(spark, tables)), ["symbol"])
-    for rows, got in side_by_side(coins, frame(timeseries.arima_model_comparison(spark, tables), "model"), ["symbol"]):
+    result = frame(timeseries.arima_model_comparison(spark, tables), "model")
+    saved = pd.concat(frame(ArimaModels.load(spark, str(path)).table) for path in scratch.glob("*/models"))
+    days = defined("daily_panel", tables).dropna(subset=["label", *timeseries.ARIMAX_FEATURES]).sort_values("date")
+    for rows, got in side_by_side(coins, result, ["symbol"]):
         plain, informed = got.itertuples()
         assert (plain.model, informed.model) == ("arima", "arimax") and plain.n == informed.n == len(rows)
-        assert informed.rmse == pytest.approx(bf.rmse(rows.actual, rows.forecast)) and plain.rmse != informed.rmse
+        assert informed.rmse == pytest.approx(bf.rmse(rows.actual, rows.forecast))
+        model = saved[(saved.symbol == plain.symbol) & (saved.beta.map(len) == 0)].iloc[0]
+        y = days[days.symbol == plain.symbol].label.to_numpy()
+        _, ahead = bf.arma_run(np.diff(y[:592]), model.ar, model.ma, len(y) - 592)
+        assert plain.rmse == pytest.approx(bf.rmse(y[592:], y[591] + np.cumsum(ahead)))
 
 
 def test_model_strategy_backtest(spark, tables):

@@ -130,3 +130,10 @@ def normal_cdf(score: str) -> Column:
     vanishing = math.sqrt(-2 * math.log(math.ulp(0.0)))
     tail = f"IF(abs({z}) > {vanishing}D, 0D, exp(-{z} * {z} / 2D) * {_ratio(f'abs({z})', TAIL_AREA)})"
     return F.expr(f"IF({z} > 0D, 1D - {tail}, {tail})")
+
+
+def kolmogorov_tail(x: Column) -> Column:
+    """The upper tail of Kolmogorov's limit distribution, from whichever of its two series converges faster."""
+    odd_terms = sum(F.exp(-((k * math.pi) ** 2) / 8 / (x * x)) for k in (1, 3, 5))
+    alternating = sum((-1) ** (k - 1) * F.exp(-2 * k * k * x * x) for k in range(1, 6))
+    return F.when(x >= 1, 2 * alternating).when(x > 0, 1 - math.sqrt(2 * math.pi) / x * odd_terms).when(x <= 0, 1.0)

@@ -15,7 +15,7 @@ from wickline.operators import panels
 from wickline.operators.bars import close_series, slice_bars
 from wickline.operators.blocks import BACKWARD, FORWARD
 from wickline.operators.layout import Layout
-from wickline.operators.rows import draw, random_split
+from wickline.operators.rows import draw, drop_incomplete, random_split
 from wickline.schemas import BAR_CURRENCY, INTRADAY
 from wickline.scratch import materialize
 
@@ -53,10 +53,14 @@ class Panel:
         features = [panels.close_column(name) for name in predictors]
         return cls(rows.withColumn("draw", draw(COIN)) if labelled else rows, layout, features)
 
-    def for_training(self, test_percent: int = 30) -> Panel:
-        """The coins with enough data for a model, stored for repeated passes, with `split` and `fold`."""
+    def for_training(self, test_percent: int = 30, varied_features: bool = True) -> Panel:
+        """The coins with enough data for a model, stored for repeated passes, with `split` and `fold`.
+
+        Unless `varied_features`, a feature only has to be known and may be constant.
+        """
         rows = materialize(self.rows.drop("close"), "panel")
-        trainable = materialize(panels.trainable_series(rows, COIN, ["label", *self.features]), "trainable")
+        columns = ["label", *(self.features if varied_features else ())]
+        trainable = materialize(panels.trainable_series(drop_incomplete(rows, self.features), COIN, columns), "trainable")
         rows = random_split(self.layout.attach(rows, trainable, "semi"), test_percent)
         return replace(self, rows=rows.withColumn("fold", F.col("draw") % FOLDS).drop("draw"))
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wickline.models.arima import ArimaModels, Order, fit_arima
+from wickline.models import stationarity
+from wickline.models.arima import ORDER_COLUMNS, ArimaModels, Order, fit_arima
+from wickline.operators import seasonality
 from wickline.operators.calendars import daily_layout
 from wickline.operators.diagnostics import regression_metrics
 from wickline.operators.rows import drop_incomplete, split_at_row
@@ -19,19 +20,35 @@ def forecast_holdout(
     daily: DataFrame,
     keys: Sequence[str],
     label: str,
-    order: Order,
+    order: Order | None,
     train_rows: int,
     output: str,
     features: Sequence[str] = (),
 ) -> DataFrame:
     """Fit each series on its first complete rows and forecast the later ones, beside their `actual` value.
 
-    The models are saved under `<output>/models` and forecast from there. Their errors go to a report.
+    Without an `order`, each series has its own in the columns p, d and q. The models are saved under
+    `<output>/models` and forecast from there. Their errors go to a report.
     """
-    complete = drop_incomplete(daily, [label, *features]).select(*keys, "date", F.col(label).alias("actual"), *features)
+    own = () if order else ORDER_COLUMNS
+    complete = drop_incomplete(daily, [label, *features]).withColumnRenamed(label, "actual")
+    complete = complete.select(*keys, "date", *own, "actual", *features)
     days = materialize(split_at_row(complete, daily_layout(daily, keys), train_rows, "date"), "days")
-    fit_arima(days.where("split = 'train'"), keys, "actual", order, features).save(f"{output}/models")
+    fit_arima(days.where("split = 'train'"), keys, "actual", order, features, centred=True).save(f"{output}/models")
     models = ArimaModels.load(daily.sparkSession, f"{output}/models")
-    forecasts = materialize(models.forecast(days.where("split = 'test'").drop("split")).drop(*features), "forecasts")
-    write_report(regression_metrics(forecasts, keys, "actual", "forecast"), output, "errors")
+    forecasts = materialize(models.forecast(days.where("split = 'test'").drop("split")), "forecasts")
+    write_report(regression_metrics(forecasts, [*keys, *own], "actual", "forecast"), output, "errors")
     return forecasts
+
+
+def choose_orders(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The p, d and q that the stationarity and the autocorrelations of each series' trend suggest."""
+    trends = materialize(seasonality.with_trend(daily, keys), "trends")
+    tests = stationarity.adf_test(trends, keys, ["trend", "trend_diff"])
+    return stationarity.suggest_order(seasonality.autocorrelation(trends, keys, "trend_diff"), tests, keys)
+
+
+def study_series(daily: DataFrame, keys: Sequence[str], train_rows: int, output: str) -> DataFrame:
+    """Decompose and test each series of daily values, choose its order, fit that and forecast the later days."""
+    daily = materialize(daily, "daily")
+    return forecast_holdout(daily.join(choose_orders(daily, keys), list(keys)), keys, "value", None, train_rows, output)

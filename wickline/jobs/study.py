@@ -13,12 +13,12 @@ from wickline.jobs.coin_panel import COIN, Panel, Period
 from wickline.models.forest import rank_predictors
 from wickline.models.linear import LinearModels, fit_linear
 from wickline.models.network import NetworkModels, Trainer
-from wickline.models.selection import eliminate_backward
+from wickline.models.selection import cross_validate, eliminate_backward
 from wickline.operators import diagnostics, quality
 from wickline.operators.bars import slice_bars
 from wickline.operators.joins import lookup_join
 from wickline.operators.layout import Layout
-from wickline.operators.rows import union_all
+from wickline.operators.rows import distinct_values, union_all
 from wickline.scratch import materialize
 from wickline.session import concurrently
 
@@ -26,6 +26,7 @@ Models = LinearModels | NetworkModels
 
 FAMILIES = ("linear", "polynomial", "network")
 COIN_MODEL = [*COIN, "model"]
+DIAGNOSES = ("durbin_watson", "jarque_bera_p", "ks_statistic", "ks_p", "shapiro_w", "shapiro_p", "histogram")
 
 # Each coin has its own predictors, so the models read them from these neutral columns.
 INPUTS = {
@@ -53,34 +54,56 @@ def _choose_predictors(panel: Panel) -> DataFrame:
 def _with_inputs(panel: Panel, choices: DataFrame) -> Panel:
     closes = F.map_from_arrays(F.lit(list(panel.features)), F.array(*panel.features))
     inputs = {name: closes[F.col(use)[place]] for use, names in INPUTS.items() for place, name in enumerate(names)}
-    rows = lookup_join(panel.rows, choices, panel.layout).withColumns(inputs).drop(*INPUTS, *panel.features, "fold")
+    rows = lookup_join(panel.rows, choices, panel.layout).withColumns(inputs).drop(*INPUTS, *panel.features)
     return replace(panel, rows=materialize(rows, "inputs"), features=list(inputs))
 
 
-def _fit(family: str, panel: Panel) -> Models:
+def _fit(family: str, panel: Panel) -> tuple[Models, DataFrame]:
+    """The family's models, and their `cv_r2` on the training rows. A network has the `layers` that score best."""
     if family == "network":
-        return Trainer(panel.train, panel.layout, INPUTS["network"]).fit()
-    return fit_linear(panel.train, panel.layout, INPUTS["regression"], degree=2 if family == "polynomial" else 1)
+        trainer = Trainer(panel.train, panel.layout, INPUTS["network"])
+        scores = trainer.search().where("chosen")
+        models = trainer.fit(scores)
+    else:
+        design = (panel.train, panel.layout, INPUTS["regression"], "label", 2 if family == "polynomial" else 1)
+        models, scores = fit_linear(*design), cross_validate(*design).withColumn("layers", F.lit(None).cast("string"))
+    scores = models.table.select(*COIN).join(scores, list(COIN), "left")
+    return models, materialize(scores.select(*COIN, F.lit(family).alias("model"), "layers", "cv_r2"), "scores")
 
 
-def _predictions(fitted: Sequence[Models], panel: Panel, *kept: str) -> DataFrame:
-    scored = (
-        models.predict(panel.rows, panel.layout).withColumn("model", F.lit(family))
-        for family, models in zip(FAMILIES, fitted)
-    )
-    return union_all(*(rows.select(*COIN_MODEL, *kept, "label", "predicted") for rows in scored))
+def predictions(family: str, models: Models, panel: Panel, *kept: str) -> DataFrame:
+    """The panel's labels beside their prediction, with the family's name as `model`."""
+    scored = models.predict(panel.rows, panel.layout).withColumn("model", F.lit(family))
+    return scored.select(*COIN_MODEL, *kept, "label", "predicted")
+
+
+def diagnose_residuals(scored: DataFrame, layout: Layout) -> DataFrame:
+    """The `error_report` of stored `predictions`, for each coin, model and side of the split."""
+    errors = scored.withColumn("error", F.expr("predicted - label"))
+    return diagnostics.error_report(errors, layout.within("model", "split"))
 
 
 def _diagnose(fitted: Sequence[Models], panel: Panel) -> DataFrame:
-    """Errors on both sides of the split, tests of the hold-out errors, and which model is `chosen`."""
-    scored = materialize(_predictions(fitted, panel, "datetime", "split"), "scored")
-    errors = scored.where("split = 'test'").withColumn("error", F.expr("predicted - label"))
-    tests = diagnostics.error_tests(errors, panel.layout.within("model"))
-    tests = tests.select(*COIN_MODEL, "durbin_watson", "jarque_bera_p", "ks_statistic")
-    metrics = diagnostics.holdout_metrics(scored, COIN_MODEL).drop("train_mse", "test_mse")
-    best_first = Window.partitionBy(*COIN).orderBy(F.asc_nulls_last("test_rmse"), "model")
-    verdicts = metrics.join(tests, COIN_MODEL, "left").withColumn("chosen", F.row_number().over(best_first) == 1)
-    return materialize(verdicts, "verdicts")
+    """Per coin and model, the size of the errors and the tests of them on both sides of the split."""
+    scored = union_all(*(predictions(*fit, panel, "datetime", "split") for fit in zip(FAMILIES, fitted)))
+    scored = materialize(scored, "scored")
+    sides = diagnose_residuals(scored, panel.layout).groupBy(*COIN_MODEL).pivot("split", ["train", "test"])
+    tests = sides.agg(*(F.first(name, ignorenulls=True).alias(name) for name in DIAGNOSES))
+    return diagnostics.holdout_metrics(scored, COIN_MODEL).drop("train_mse", "test_mse").join(tests, COIN_MODEL, "left")
+
+
+def _statuses(coins: DataFrame, checks: DataFrame, trainable: DataFrame, choices: DataFrame) -> DataFrame:
+    """Every coin with its data checks, and the reason if it was `rejected`."""
+    listed = distinct_values(coins, COIN).join(checks, list(COIN), "left")
+    for name, passed in {"trainable": trainable, "selected": choices}.items():
+        listed = listed.join(distinct_values(passed, COIN).withColumn(name, F.lit(True)), list(COIN), "left")
+    reason = """CASE
+        WHEN selected THEN NULL
+        WHEN trainable THEN 'predictors cannot be told apart'
+        WHEN bars > 0 THEN 'too few rows or different values'
+        ELSE 'no bars in the training period'
+    END AS rejected"""
+    return listed.selectExpr(*COIN, reason, *checks.drop(*COIN).columns)
 
 
 def _keep_chosen(family: str, models: Models, verdicts: DataFrame, output: str) -> Models:
@@ -94,8 +117,9 @@ def study_coins(
 ) -> DataFrame:
     """Check each coin's data, choose its predictors, and fit and diagnose a linear, a polynomial and a network model.
 
-    The model with the lowest hold-out error is `chosen`, saved under `output`, reloaded and tried on the
-    forward period. Gives one row per coin and model; the forward figures are null for those not chosen.
+    The model that cross-validates best on the training rows is `chosen`, so the hold-out stays an honest test. It is
+    saved under `output`, reloaded and tried on the forward period. Gives one row per coin and model; the forward
+    figures are null for those not chosen. A coin that cannot be modelled has one row, which says why it was `rejected`.
     """
     spark = coins.sparkSession
     panel = Panel.build(coins, macro, indices, training).for_training()
@@ -105,14 +129,18 @@ def study_coins(
         partial(_choose_predictors, panel),
         partial(Panel.build, coins, macro, indices, forward),
     )
-    panel = _with_inputs(panel, choices)
+    statuses, panel = _statuses(coins, checks, panel.rows, choices), _with_inputs(panel, choices)
     fits = (partial(_fit, family, panel) for family in FAMILIES)
-    later, *fitted = concurrently(spark, partial(_with_inputs, later, choices), *fits)
-    verdicts = _diagnose(fitted, panel)
+    later, *outcomes = concurrently(spark, partial(_with_inputs, later, choices), *fits)
+    fitted, scores = zip(*outcomes)
+    place = F.row_number().over(Window.partitionBy(*COIN).orderBy(F.desc("cv_r2"), "model"))
+    verdicts = union_all(*scores).withColumn("chosen", place == 1).join(_diagnose(fitted, panel), COIN_MODEL)
+    verdicts = materialize(verdicts, "verdicts")
     saved = concurrently(spark, *(partial(_keep_chosen, *fit, verdicts, output) for fit in zip(FAMILIES, fitted)))
-    trial = diagnostics.regression_metrics(_predictions(saved, later), COIN_MODEL)
+    ahead = union_all(*(predictions(*fit, later) for fit in zip(FAMILIES, saved)))
+    trial = diagnostics.regression_metrics(ahead, COIN_MODEL)
     trial = trial.selectExpr(*COIN_MODEL, "n AS forward_rows", "rmse AS forward_rmse", "wape_pct AS forward_wape_pct")
 
     names = "array_join(IF(model = 'network', network, regression), ',') AS predictors"
     named = verdicts.join(choices, list(COIN)).selectExpr(*COIN_MODEL, names, *verdicts.drop(*COIN_MODEL).columns)
-    return checks.join(named, list(COIN)).join(trial, COIN_MODEL, "left")
+    return statuses.join(named, list(COIN), "left").join(trial, COIN_MODEL, "left")

@@ -2,7 +2,7 @@
 
 Spark reduces the bars to one row per series and date, so a series is bounded by the calendar and is fitted
 in one task. Estimates minimise the conditional sum of squared shocks: changes and shocks before the first
-row count as zero. There is no constant term.
+row count as zero. There is no constant term, but a series that is not differenced can be centred on its mean.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wickline.models.fitted import FittedModels, matrix, per_group, spread
-from wickline.schemas import extended
+from wickline.schemas import ddl, extended
 from wickline.scratch import materialize
 
 Order = tuple[int, int, int]
+ORDER_COLUMNS = ("p", "d", "q")
 
 MOST_ITERATIONS = 30
 # The search ends once a step removes less than this share of the squared shocks.
@@ -91,7 +92,7 @@ def _estimate(y: np.ndarray, x: np.ndarray, p: int, q: int) -> tuple[list[np.nda
 
 @dataclass(frozen=True)
 class ArimaModels(FittedModels):
-    """Each row holds `beta`, `ar` and `ma` (lag 1 first), and the state at the end of training."""
+    """Each row holds its `order`, `mean`, `beta`, `ar` and `ma` (lag 1 first), and the state at the end of training."""
 
     def forecast(self, future: DataFrame) -> DataFrame:
         """Add `forecast` and the coefficients to the rows that follow training, one step per row in date order.
@@ -110,7 +111,7 @@ class ArimaModels(FittedModels):
                     changes, shocks = [path[-1], *changes][:-1], [0.0, *shocks][:-1]
                 for level in reversed(model["levels"]):
                     path = level + np.cumsum(path)
-                path = path + (matrix(rows, features) * model["beta"]).sum(axis=1)
+                path = path + (matrix(rows, features) * model["beta"]).sum(axis=1) + model["mean"]
             rows = rows.append_column("forecast", pa.array(path, pa.float64()))
             for name in _COEFFICIENTS:
                 rows = rows.append_column(name, models[name].take(np.zeros(rows.num_rows, int)))
@@ -124,22 +125,28 @@ def fit_arima(
     train: DataFrame,
     keys: Sequence[str],
     label: str,
-    order: Order,
+    order: Order | None,
     features: Sequence[str] = (),
     least_distinct: int = 30,
+    centred: bool = False,
 ) -> ArimaModels:
-    """Fit ARIMA(p, d, q) to complete daily rows. Series with too few different labels get no model."""
-    p, d, q = order
+    """Fit ARIMA(p, d, q) to complete daily rows. Series with too few rows or different labels get no model.
+
+    Without an `order`, each series takes its own from its columns p, d and q.
+    """
 
     def fit(days: pa.Table) -> Iterator[dict]:
         days = days.sort_by("date")
         y, x = days[label].to_numpy(), matrix(days, features)
-        if len(np.unique(y)) >= max(least_distinct, sum(order) + len(features) + 1):
-            coefficients, shocks = _estimate(np.diff(y, d), np.diff(x, d, axis=0), p, q)
-            errors = y - x @ coefficients[0]
+        p, d, q = order or (days[name][0].as_py() for name in ORDER_COLUMNS)
+        if len(np.unique(y)) >= least_distinct and len(y) > p + d + q + len(features):
+            mean = y.mean() if centred and not d else 0.0
+            coefficients, shocks = _estimate(np.diff(y - mean, d), np.diff(x, d, axis=0), p, q)
+            errors = y - mean - x @ coefficients[0]
             state = np.diff(errors, d)[::-1][:p], shocks[::-1][:q], [np.diff(errors, times)[-1] for times in range(d)]
-            yield dict(zip(_COEFFICIENTS + _STATE, map(list, (*coefficients, *state))))
+            arrays = dict(zip(_COEFFICIENTS + _STATE, map(list, (*coefficients, *state))))
+            yield {"order": [p, d, q], "mean": mean, **arrays}
 
-    schema = ", ".join(f"{name} array<double>" for name in _COEFFICIENTS + _STATE)
-    fitted = per_group(spread(train.select(*keys, "date", label, *features), keys), keys, fit, schema)
-    return ArimaModels(materialize(fitted, "arima-models"), keys, features)
+    schema = ddl({"order": "array<int>", "mean": "double", **dict.fromkeys(_COEFFICIENTS + _STATE, "array<double>")})
+    days = train.select(*keys, "date", label, *features, *(() if order else ORDER_COLUMNS))
+    return ArimaModels(materialize(per_group(spread(days, keys), keys, fit, schema), "arima-models"), keys, features)

@@ -10,11 +10,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.distributions import normal_cdf
+from wickline.functions.numbers import denoised, polynomial
 from wickline.models.arima import lagged
 from wickline.models.fitted import per_group, spread
 
 # The 5% critical value of the test with a constant, for large samples.
 CRITICAL_VALUE = -2.86
+# MacKinnon's response surfaces for the test with a constant, constant term first: the critical value at each level
+# in percent, in 1 / observations (2010), and the normal score of the p-value, in the statistic (1994).
+CRITICAL_SURFACES = {
+    1: (-3.43035, -6.5393, -16.786, -79.433),
+    5: (-2.86154, -2.8903, -4.234, -40.04),
+    10: (-2.56677, -1.5384, -2.809, 0.0),
+}
+LOW_SCORE, HIGH_SCORE = (2.1659, 1.4412, 0.038269), (1.7339, 0.93202, -0.12745, -0.010368)
+LEAST_STATISTIC, LAST_LOW_STATISTIC, GREATEST_STATISTIC = -18.83, -1.61, 2.74
 # A regressor depends on the earlier ones if less than this share of its length is left after removing them.
 DEPENDENT = 1e-10
 
@@ -44,11 +55,7 @@ def _dickey_fuller(y: np.ndarray, lags: int | None) -> dict:
     observations = len(y) - 1 - lags
     level = np.linalg.inv(triangle[:-1, :-1])[1]
     error = abs(triangle[-1, -1]) * np.linalg.norm(level) / math.sqrt(observations - lags - 2)
-    return {
-        "lags": lags,
-        "observations": observations,
-        "statistic": level @ triangle[:-1, -1] / error if error else None,
-    }
+    return {"lags": lags, "observations": observations, "statistic": level @ triangle[:-1, -1] / error} if error else {}
 
 
 def adf_test(daily: DataFrame, keys: Sequence[str], columns: Sequence[str], lags: int | None = None) -> DataFrame:
@@ -69,6 +76,21 @@ def adf_test(daily: DataFrame, keys: Sequence[str], columns: Sequence[str], lags
     return tests.withColumn("stationary", F.col("statistic") < CRITICAL_VALUE)
 
 
+def with_significance(tests: DataFrame) -> DataFrame:
+    """Add each test's `p_value`, its critical values, and the strictest level at which it rejects a unit root."""
+    statistic, share = F.col("statistic"), F.when(F.isnotnull("statistic"), 1 / F.col("observations"))
+    low, high = polynomial(statistic, LOW_SCORE), polynomial(statistic, HIGH_SCORE)
+    scored = tests.withColumn("_score", F.when(statistic <= LAST_LOW_STATISTIC, low).otherwise(high))
+    beyond = F.when(statistic > GREATEST_STATISTIC, 1.0).when(statistic < LEAST_STATISTIC, 0.0)
+    critical = {level: polynomial(share, surface) for level, surface in CRITICAL_SURFACES.items()}
+    return scored.select(
+        *tests.columns,
+        beyond.when(statistic.isNotNull(), denoised(normal_cdf("_score"))).alias("p_value"),
+        *(value.alias(f"critical_{level}pct") for level, value in critical.items()),
+        F.coalesce(*(F.when(statistic < value, level) for level, value in critical.items())).alias("rejected_at_pct"),
+    )
+
+
 def suggest_order(correlogram: DataFrame, tests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series, p and q count the leading lags outside the PACF and ACF bands; d makes the trend stationary."""
     leading = "int(coalesce(min(IF(abs({0}) <= {0}_band, lag - 1, NULL)), count(*))) AS {1}"

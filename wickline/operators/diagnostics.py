@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.distributions import normal_cdf, normal_quantile
+from wickline.functions.distributions import kolmogorov_tail, normal_cdf, normal_quantile
 from wickline.functions.numbers import denoised, has_distinct, polynomial, varies
 from wickline.operators.layout import Layout, by_series
 
@@ -179,3 +179,23 @@ def shapiro_wilk(rows: DataFrame, by: Layout, column: str = "error") -> DataFram
     z = (polynomial(log, LOG_GAP_MEAN) - F.expr("ln(greatest(1 - w, 1e-300))")) / F.exp(polynomial(log, LOG_GAP_SPREAD))
     p_value = F.when(F.col("n") <= SHAPIRO_MOST, denoised(normal_cdf("z"), 1e-6))
     return tested.withColumn("z", z).select(*by.keys, "n", "w", p_value.alias("p_value"))
+
+
+@by_series
+def error_report(rows: DataFrame, by: Layout, column: str = "error") -> DataFrame:
+    """All of the above in one row per group: size, autocorrelation, three tests of normality and a `histogram`.
+
+    Groups need at least 12 errors, three of them different. The rows are read several times and should be stored.
+    """
+    keys, errors = list(by.keys), by.gather(_errors(rows, by.keys, column))
+    sizes = errors.groupBy(*keys).agg(F.expr("sqrt(avg(error * error)) AS rmse"))
+    shapiro = shapiro_wilk(errors, by).selectExpr(*keys, "w AS shapiro_w", "p_value AS shapiro_p")
+    shape = histogram(errors, by, "error").groupBy(*keys).agg(
+        F.expr("min(bin_start) AS min_error"),
+        F.expr("max_by(bin_end, bin) AS max_error"),
+        F.expr("sort_array(collect_list(struct(bin, `rows`))).rows AS histogram"),
+    )
+    tests = error_tests(errors, by).join(sizes, keys)
+    tests = tests.select(*keys, "n", "rmse", "durbin_watson", "jarque_bera", "jarque_bera_p", "ks_statistic")
+    ks_p = denoised(kolmogorov_tail(F.expr("sqrt(n) * ks_statistic")))
+    return tests.withColumn("ks_p", ks_p).join(shapiro, keys).join(shape, keys)

@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.jobs import altcoins
 from wickline.jobs.coin_panel import COIN, Panel, Period, coin_bars
 from wickline.jobs.model_strategies import trade_predictions
-from wickline.jobs.study import study_coins
+from wickline.jobs.study import FAMILIES, diagnose_residuals, predictions, study_coins
 from wickline.models.forest import rank_predictors
 from wickline.models.linear import LinearModels, fit_linear
 from wickline.models.network import NetworkModels, Trainer
-from wickline.models.scaling import fit_scalers
+from wickline.models.scaling import fit_scalers, moments
 from wickline.models.selection import eliminate_backward
 from wickline.operators import association, diagnostics
-from wickline.operators.rows import long_form, random_split, top_k
+from wickline.operators.panels import close_column
+from wickline.operators.rows import long_form, random_split, top_k, union_all
 from wickline.plans.settings import (
+    ALTCOIN_NETWORK_INDICES,
     ALTCOIN_PREDICTORS,
     EVALUATION_PERIOD,
     FORWARD_PERIOD,
@@ -32,6 +37,8 @@ from wickline.session import concurrently
 from wickline.sources import exports
 from wickline.sources.tables import read_table
 
+POLYNOMIAL_TEST_PERCENT = 20
+
 
 def _bars(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     return coin_bars(read_table(spark, tables, "silver_bars")), read_table(spark, tables, "macro_bars")
@@ -52,8 +59,12 @@ def _saved_linear_models(panel: Panel) -> LinearModels:
     return LinearModels.load(spark, path)
 
 
+def _networks(panel: Panel) -> NetworkModels:
+    return Trainer(panel.train.drop("fold"), panel.layout, panel.features).fit()
+
+
 def _saved_networks(panel: Panel, path: str) -> NetworkModels:
-    Trainer(panel.train.drop("fold"), panel.layout, panel.features).fit().save(path)
+    _networks(panel).save(path)
     return NetworkModels.load(panel.rows.sparkSession, path)
 
 
@@ -121,7 +132,7 @@ def altcoin_linear_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def polynomial_price_model(spark: SparkSession, tables: str) -> DataFrame:
     """Fit a quadratic model per coin on an 80/20 split; its errors and their autocorrelation."""
-    panel = _panel(spark, tables, LINEAR_INDICES).for_training(test_percent=20)
+    panel = _panel(spark, tables, LINEAR_INDICES).for_training(POLYNOMIAL_TEST_PERCENT)
     scored = fit_linear(panel.train, panel.layout, panel.features, degree=2).predict(panel.rows)
     errors = scored.where("split = 'test'").withColumn("error", F.expr("predicted - label"))
     tests = diagnostics.durbin_watson(errors, panel.layout).withColumnRenamed("durbin_watson", "test_durbin_watson")
@@ -129,6 +140,15 @@ def polynomial_price_model(spark: SparkSession, tables: str) -> DataFrame:
     return diagnostics.holdout_metrics(scored, COIN).select(*COIN, *figures).join(tests, list(COIN), "left")
 
 
+def polynomial_regression_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The regression table of that model, and of the same terms fitted anew on its test rows."""
+    panel = _panel(spark, tables, LINEAR_INDICES).for_training(POLYNOMIAL_TEST_PERCENT)
+    scales = materialize(moments(panel.train, COIN, [*panel.features, "label"]), "scales")
+    table = fit_linear(panel.rows, panel.layout, panel.features, degree=2, scales=scales, parts=["split"]).summary()
+    term = F.regexp_replace(F.regexp_replace("term", "_close| ", ""), r"^(\w+)\*\1$", "$1^2")
+    return table.where("r2 <= 1 - 1e-9").withColumn("term", term)
+
+
 def ols_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The regression table of each coin's linear model, fitted on all its rows."""
     panel = _panel(spark, tables, LINEAR_INDICES).for_training()
@@ -186,6 +206,32 @@ def network_strategy_signals(spark: SparkSession, tables: str) -> DataFrame:
     return exports.keep_as_csv(trade_predictions(later, networks), f"{output}/signals")
 
 
+def altcoin_network_strategy(spark: SparkSession, tables: str) -> DataFrame:
+    """Model every other coin on the leading coin and three indices with its best network; test and trade that."""
+    followers = altcoins.Followers.of(LEADING_COIN, *_bars(spark, tables), ALTCOIN_NETWORK_INDICES)
+    output = scratch_path(spark, "networks")
+    return altcoins.network_strategy(followers, TRAINING_PERIOD, FORWARD_PERIOD, EVALUATION_PERIOD[1], output)
+
+
+def model_residual_diagnostics(spark: SparkSession, tables: str) -> DataFrame:
+    """Histogram, normality and autocorrelation of the errors of each coin's three price models, on either split."""
+    every = _panel(spark, tables, list(dict.fromkeys(NETWORK_INDICES + LINEAR_INDICES)))
+    every = replace(every, rows=materialize(every.rows, "panel"))
+
+    def scored(family: str) -> DataFrame:
+        indices, is_polynomial = NETWORK_INDICES if family == "network" else LINEAR_INDICES, family == "polynomial"
+        panel = replace(every, features=[close_column(name) for name in indices])
+        panel = panel.for_training(POLYNOMIAL_TEST_PERCENT) if is_polynomial else panel.for_training()
+        if family == "network":
+            models = _networks(panel)
+        else:
+            models = fit_linear(panel.train, panel.layout, panel.features, degree=2 if is_polynomial else 1)
+        return materialize(predictions(family, models, panel, "datetime", "split"), "scored")
+
+    families = concurrently(spark, *(partial(scored, family) for family in FAMILIES))
+    return diagnose_residuals(union_all(*families), every.layout)
+
+
 def coin_model_study(spark: SparkSession, tables: str) -> DataFrame:
     """The whole study per coin: data checks, predictor choice, three diagnosed models and a forward test."""
     return study_coins(*_bars(spark, tables), INDICES, TRAINING_PERIOD, FORWARD_PERIOD, scratch_path(spark, "study"))

@@ -16,6 +16,7 @@ LEADING_COIN = "KVXUSD"
 LINEAR_INDICES = ("Rowan", "Birch", "Alder")
 NETWORK_INDICES = ("Alder", "Rowan", "Larch", "Birch", "Hazel")
 ALTCOIN_PREDICTORS = (LEADING_COIN, "Larch", "Alder")
+ALTCOIN_NETWORK_INDICES = ("Rowan", "Hazel", "Larch")
 ARIMAX_PREDICTORS = ("Alder", "ORQUSD", "Birch", "USDQEL")
 
 # Inclusive periods.
@@ -27,3 +28,4 @@ FORWARD_PERIOD = ("2024-01-01", "2024-09-02")
 DAILY_PANEL_AFTER = date(2021, 9, 6)
 TRAINING_DAYS = 592
 ARIMA_ORDER = (2, 1, 6)
+ALTCOIN_ARIMA_ORDER = (1, 1, 5)

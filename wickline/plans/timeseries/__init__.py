@@ -8,14 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.jobs import altcoins
 from wickline.jobs.coin_panel import COIN, coin_bars
-from wickline.jobs.forecasting import forecast_holdout
+from wickline.jobs.forecasting import choose_orders, forecast_holdout, study_series
 from wickline.jobs.model_strategies import trade_forecasts
 from wickline.models import stationarity
 from wickline.operators import association, bars, diagnostics, panels, seasonality
 from wickline.operators.calendars import daily_layout, daily_values
 from wickline.operators.rows import drop_incomplete, union_all
 from wickline.plans.settings import (
+    ALTCOIN_ARIMA_ORDER,
     ARIMA_ORDER,
     ARIMAX_PREDICTORS,
     COMMODITIES,
@@ -23,6 +25,7 @@ from wickline.plans.settings import (
     DAILY_PANEL_AFTER,
     EVALUATION_PERIOD,
     INDICES,
+    LEADING_COIN,
     TRAINING_DAYS,
 )
 from wickline.schemas import SERIES
@@ -50,7 +53,7 @@ def _predictor_bars(spark: SparkSession, tables: str) -> DataFrame:
 
 def _forecast(daily: DataFrame, keys: Sequence[str], label: str, features: Sequence[str] = ()) -> DataFrame:
     output = scratch_path(daily.sparkSession, "arima")
-    return forecast_holdout(daily, keys, label, ARIMA_ORDER, TRAINING_DAYS, output, features)
+    return forecast_holdout(daily, keys, label, ARIMA_ORDER, TRAINING_DAYS, output, features).drop(*features)
 
 
 def daily_panel(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,6 +92,12 @@ def stationarity_tests(spark: SparkSession, tables: str) -> DataFrame:
     return stationarity.adf_test(parts, SERIES, ["trend", "trend_diff", "residual"])
 
 
+def stationarity_significance(spark: SparkSession, tables: str) -> DataFrame:
+    """The p-value and critical values of each of those tests, and the strictest level at which it rejects."""
+    tests = stationarity_tests(spark, tables).select(*SERIES, "component", "observations", "statistic")
+    return stationarity.with_significance(tests)
+
+
 def trend_autocorrelation(spark: SparkSession, tables: str) -> DataFrame:
     """Autocorrelation and partial autocorrelation of each series' differenced trend, with confidence bands."""
     return seasonality.autocorrelation(seasonality.with_trend(_testable(spark, tables), SERIES), SERIES, "trend_diff")
@@ -96,9 +105,12 @@ def trend_autocorrelation(spark: SparkSession, tables: str) -> DataFrame:
 
 def arima_order_choice(spark: SparkSession, tables: str) -> DataFrame:
     """The ARIMA order that each series' stationarity tests and autocorrelations suggest."""
-    trends = materialize(seasonality.with_trend(_testable(spark, tables), SERIES), "trends")
-    tests = stationarity.adf_test(trends, SERIES, ["trend", "trend_diff"])
-    return stationarity.suggest_order(seasonality.autocorrelation(trends, SERIES, "trend_diff"), tests, SERIES)
+    return choose_orders(_testable(spark, tables), SERIES)
+
+
+def arima_series_study(spark: SparkSession, tables: str) -> DataFrame:
+    """Forecasts of each long daily series by ARIMA of the order that its own tests suggest."""
+    return study_series(_testable(spark, tables), SERIES, TRAINING_DAYS, scratch_path(spark, "arima")).drop("beta")
 
 
 def arima_forecast(spark: SparkSession, tables: str) -> DataFrame:
@@ -127,3 +139,13 @@ def arimax_strategy_signals(spark: SparkSession, tables: str) -> DataFrame:
     """Go long whenever the ARIMAX forecast rises during the evaluation period; kept as CSV."""
     positions = trade_forecasts(arimax_forecast(spark, tables), EVALUATION_PERIOD)
     return exports.keep_as_csv(positions, scratch_path(spark, "arimax-signals"))
+
+
+def altcoin_arimax_strategy(spark: SparkSession, tables: str) -> DataFrame:
+    """Forecast every other coin's daily close from the leading coin and four market closes, and go long on rises."""
+    coins, markets = coin_bars(read_table(spark, tables, "silver_bars")), (*INDICES, *CURRENCIES, *COMMODITIES)
+    followers = altcoins.Followers.of(LEADING_COIN, coins, _predictor_bars(spark, tables), markets)
+    daily, output = followers.daily_panel(DAILY_PANEL_AFTER), scratch_path(spark, "arima")
+    return altcoins.arimax_strategy(
+        daily, ARIMAX_PREDICTORS, ALTCOIN_ARIMA_ORDER, TRAINING_DAYS, EVALUATION_PERIOD, output
+    )
