@@ -163,7 +163,8 @@ def test_the_weekly_run_survives_a_stop_and_passes_nothing_on_to_a_new_version(s
     store.files.append(files_of(spark, model("u/m/1", "rsi_trend.py", ratings=[1]) | model("u/m/2") | model("u/m/3")))
     store.signals.append(table(spark, MODEL_SIGNALS, map(signal, "1234")))
     bars = table(spark, SILVER, [silver_bar("A", bar_time(index)) for index in range(3)])
-    log = [("delete", "u/m/1", {}), ("publish", "u/m/1", FORM), ("rate", "u/m/1", {"rating": 4}), ("delete", "u/m/2", {})]
+    log = [("delete", "u/m/1", {}), ("publish", "u/m/1", FORM)]
+    log += [("rate", "u/m/1", {"rating": 4}), ("delete", "u/m/2", {})]
     actions = actions_of(spark, *log, ("publish", "u/m/4", FORM | {"script_file": "rsi_trend.py"}))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(marketplace, "conform", lambda *_: 1 / 0)

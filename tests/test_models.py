@@ -109,7 +109,8 @@ def test_cross_validation_equals_separate_fits(spark):
 
 def test_forest_ignores_bad_ticks_and_how_the_rows_are_spread(spark):
     clean = panel(spark, lambda a, b, c: 3 * np.abs(b) + c, size=3000)
-    spikes = {name: F.when(F.col("datetime") == bar_time(i), 1e6).otherwise(F.col(name)) for i, name in enumerate(FEATURES)}
+    moment = F.col("datetime")
+    spikes = {name: F.when(moment == bar_time(i), 1e6).otherwise(F.col(name)) for i, name in enumerate(FEATURES)}
     rows = clean.withColumns(spikes)
     ranked = rank_predictors(rows, KEYS, FEATURES, forest=Forest(trees=20))
     result = frame(ranked, "place")
@@ -122,7 +123,8 @@ def test_forest_ignores_bad_ticks_and_how_the_rows_are_spread(spark):
 def test_forest_keeps_up_with_least_squares_on_many_independent_predictors(spark):
     names = [f"x{index}" for index in range(7)]
     rows = spark.range(120_000).selectExpr("'A' AS symbol", *(f"hash(id, '{name}') / 1e9 AS {name}" for name in names))
-    result = frame(rank_predictors(rows.withColumn("label", F.expr(" + ".join(names))), KEYS, names, forest=Forest(trees=8)))
+    labelled = rows.withColumn("label", F.expr(" + ".join(names)))
+    result = frame(rank_predictors(labelled, KEYS, names, forest=Forest(trees=8)))
     assert result.train_r2[0] >= 0.95 and list(result.importance) == pytest.approx([1 / 7] * 7, abs=0.01)
 
 

@@ -108,14 +108,17 @@ def test_polynomial_regression_table(spark, tables):
         for split, side in {"train": rows[rows.draw >= 20], "test": rows[rows.draw < 20]}.items():
             design, n = bf.with_constant(quadratic(standardised(side, rows[rows.draw >= 20]))), len(side)
             coefficients = np.linalg.lstsq(design, side.label)[0]
-            if n < 11 or np.linalg.cond(design) > 1e7 or not (r2 := bf.r2(side.label, design @ coefficients)) <= 1 - 1e-9:
+            r2 = bf.r2(side.label, design @ coefficients)
+            if n < 11 or np.linalg.cond(design) > 1e7 or not r2 <= 1 - 1e-9:
                 continue
-            got, seen = result[(result.symbol == symbol) & (result.split == split)].set_index("term").loc[names], seen + 10
+            got = result[(result.symbol == symbol) & (result.split == split)].set_index("term").loc[names]
+            seen += len(got)
             deviation = bf.rmse(side.label, design @ coefficients) * np.sqrt(n / (n - 10))
             errors = deviation * np.linalg.norm(np.linalg.pinv(design), axis=1)
             assert got.iloc[:, 2:5].to_numpy().T == close_to(np.array([coefficients, errors, coefficients / errors]))
             assert list(got.p_value) == pytest.approx([bf.student_tail(t, n - 10) for t in got.t_value], 1e-5, 1e-9)
-            assert list(got.iloc[0, 6:]) == close_to([n, r2, 1 - (1 - r2) * (n - 1) / (n - 10), r2 / 9 / (1 - r2) * (n - 10)])
+            overall = [n, r2, 1 - (1 - r2) * (n - 1) / (n - 10), r2 / 9 / (1 - r2) * (n - 10)]
+            assert list(got.iloc[0, 6:]) == close_to(overall)
     assert len(result) == seen > 0
 
 
@@ -239,8 +242,8 @@ def test_altcoin_network_strategy(spark, tables, scratch):
         got, ahead = result[result.symbol == symbol], later[later.symbol == symbol]
         known = rows.assign(split=np.where(rows.draw < 30, "test", "train"), actual=rows.label)
         expected = pd.concat([known, ahead.assign(split="forward", actual=ahead.close)])
-        for name, source in {"datetime": "datetime", "split": "split", "actual": "actual", "leader_close": "leader"}.items():
-            np.testing.assert_array_equal(got[name], expected[source])
+        for name in ("datetime", "split", "actual", "leader_close"):
+            np.testing.assert_array_equal(got[name], expected[name.removesuffix("_close")])
         assert list(got.predicted.isna()) == list(expected[features].isna().any(axis=1))
         traded = got[(got.split == "forward") & (got.datetime <= "2024-09-01")]
         assert list(got.signal.dropna()) == list(traded.signal) == bf.bracket(list(traded.predicted))
@@ -271,7 +274,8 @@ def test_model_residual_diagnostics(spark, tables):
         z, n, ks, (w, p) = (miss - miss.mean()) / miss.std(), len(miss), bf.ks_statistic(miss), bf.shapiro_wilk(miss)
         shape = n / 6 * (np.mean(z**3) ** 2 + (np.mean(z**4) - 3) ** 2 / 4)
         expected = [n, bf.rmse(miss, 0), bf.durbin_watson(miss), shape, np.exp(-shape / 2), ks]
-        expected += [bf.kolmogorov_tail(ks * n**0.5), w, p * (p >= 1e-6) if n <= 5000 else np.nan, miss.min(), miss.max()]
+        expected += [bf.kolmogorov_tail(ks * n**0.5), w, p * (p >= 1e-6) if n <= 5000 else np.nan]
+        expected += [miss.min(), miss.max()]
         assert list(result.loc[key].iloc[:-1]) == pytest.approx(expected, rel=1e-6, abs=1e-9, nan_ok=True)
         bins = np.minimum(np.round(30 * (miss - miss.min()) / np.ptp(miss), 9).astype(int), 29)
         assert list(result.loc[key].histogram) == list(np.bincount(bins))

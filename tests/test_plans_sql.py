@@ -52,7 +52,8 @@ def test_the_weekly_report_backtests_the_defined_signals(spark, tables, tmp_path
         pq.write_table(run_sql(definitions.sql(source), tables), tmp_path / f"{name}.parquet")
     keys = ", ".join(MODEL)
     report = f"""
-        SELECT {keys}, symbol, published_by, votes, mean_rating, script IS NOT NULL AS evaluated, coalesce(bars, 0) AS bars,
+        SELECT {keys}, symbol, published_by, votes, mean_rating,
+            script IS NOT NULL AS evaluated, coalesce(bars, 0) AS bars,
             final_balance, total_return_pct, sharpe, sortino, win_ratio_pct, max_drawdown_pct
         FROM models
         LEFT JOIN ({definitions.sql("backtest_summary")}) USING ({keys})

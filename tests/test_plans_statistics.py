@@ -109,7 +109,8 @@ def test_arima_series_study(spark, tables, scratch):
     long = {key: y for key, y in values.items() if len(y) > 592 and len(set(y[:592])) >= 30}
     studied = {key: (long[key], suggested_order(parts)) for key, parts in components(tables).items() if key in long}
     improved = []
-    for (y, (p, d, q)), got in side_by_side(studied, frame(timeseries.arima_series_study(spark, tables), "date"), SERIES):
+    result = frame(timeseries.arima_series_study(spark, tables), "date")
+    for (y, (p, d, q)), got in side_by_side(studied, result, SERIES):
         model, mean = got.iloc[0], 0 if d else y[:592].mean()
         assert (model.p, model.d, model.q, len(model.ar), len(model.ma)) == (p, d, q, p, q)
         shocks, ahead = bf.arma_run(w := np.diff(y[:592] - mean, d), model.ar, model.ma, len(y) - 592)

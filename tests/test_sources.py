@@ -31,7 +31,8 @@ def test_a_body_must_be_exactly_one_json_value(spark):
     endings = [" \n", "}", "]", body, f",{body}", " <html>]", ',"0"]']
     pages = table(spark, FEED_PAGES, [page(n, "candles", body + ending, f"S{n}") for n, ending in enumerate(endings)])
     assert tuples(feeds.decode_candles(pages, "2025-01-01"), "symbol", "datetime") == [("S0", bar_time(0))]
-    assert [status for _, status in tuples(feeds.page_statuses(pages), "page_id", "status")] == ["ok"] + ["unreadable"] * 6
+    statuses = tuples(feeds.page_statuses(pages), "page_id", "status")
+    assert [status for _, status in statuses] == ["ok"] + ["unreadable"] * 6
 
 
 def test_candles(spark):

@@ -76,9 +76,12 @@ def network_strategy(
 
     def scored(source: Panel, split: str, actual: str) -> DataFrame:
         columns = ("datetime", f"{split} AS split", f"{actual} AS actual", panels.close_column(LEADER), "layers")
-        return materialize(networks.predict(source.rows, source.layout).selectExpr(*COIN, *columns, "predicted"), "scored")
+        rows = networks.predict(source.rows, source.layout)
+        return materialize(rows.selectExpr(*COIN, *columns, "predicted"), "scored")
 
-    known, ahead = concurrently(spark, lambda: scored(panel, "split", "label"), lambda: scored(later, "'forward'", "close"))
+    known, ahead = concurrently(
+        spark, lambda: scored(panel, "split", "label"), lambda: scored(later, "'forward'", "close")
+    )
     closes = ahead.selectExpr(*COIN, "datetime", "actual AS close", "predicted")
     reports = {
         "shapes": scores,

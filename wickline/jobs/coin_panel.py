@@ -60,7 +60,8 @@ class Panel:
         """
         rows = materialize(self.rows.drop("close"), "panel")
         columns = ["label", *(self.features if varied_features else ())]
-        trainable = materialize(panels.trainable_series(drop_incomplete(rows, self.features), COIN, columns), "trainable")
+        complete = drop_incomplete(rows, self.features)
+        trainable = materialize(panels.trainable_series(complete, COIN, columns), "trainable")
         rows = random_split(self.layout.attach(rows, trainable, "semi"), test_percent)
         return replace(self, rows=rows.withColumn("fold", F.col("draw") % FOLDS).drop("draw"))
 

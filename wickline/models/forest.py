@@ -120,7 +120,7 @@ class Forest:
 
 
 def _bin_starts(rows: DataFrame, layout: Layout, features: Sequence[str], bins: int) -> DataFrame:
-    """Per series, `_starts`: for each feature the least value of every bin. Bins hold equally many rows, but for ties."""
+    """Per series, `_starts`: each feature's least value in every bin. Bins hold equally many rows, but for ties."""
 
     def ranked(values: DataFrame, part: Layout) -> DataFrame:
         return part.split(values, ["_value"]).numbered("_position", "_n", "count").merge()
@@ -128,12 +128,12 @@ def _bin_starts(rows: DataFrame, layout: Layout, features: Sequence[str], bins:
     values = rows.select(*layout.keys, F.posexplode(F.array(*features)).alias("_feature", "_value"))
     distinct = layout.within("_feature").apply(values.groupBy(values.columns).count(), ranked)
     binned = distinct.groupBy(*layout.keys, "_feature", F.expr(f"(2 * _position - count) * {bins} DIV (2 * _n)"))
-    lists = (F.sort_array(F.collect_list(F.when(F.col("_feature") == i, F.col("_value")))) for i in range(len(features)))
+    lists = (F.expr(f"sort_array(collect_list(IF(_feature = {i}, _value, NULL)))") for i in range(len(features)))
     return binned.agg(F.min("_value").alias("_value")).groupBy(*layout.keys).agg(F.array(*lists).alias("_starts"))
 
 
 def _shards(rows: DataFrame, layout: Layout, columns: Sequence[str], scales: DataFrame, forest: Forest) -> DataFrame:
-    """One stored row per shard of a series, with the bins, labels and seeds of its rows. The label is the last column."""
+    """One stored row per shard of a series, with the bins, labels and seeds of its rows. The label comes last."""
     *features, _ = columns
     described = scales.join(_bin_starts(rows, layout, features, forest.bins), list(layout.keys))
     bins = (f"size(filter(_starts[{i}], _start -> _start <= `{name}`)) - 1" for i, name in enumerate(features))
@@ -145,7 +145,9 @@ def _shards(rows: DataFrame, layout: Layout, columns: Sequence[str], scales: Dat
         "_seed",
     )
     packed = entries.groupBy("key", "shard").agg(F.expr("collect_list(struct(bins, label, _seed)) AS entries"))
-    arrays = packed.selectExpr("key", "flatten(entries.bins) AS bins", "entries.label AS labels", "entries._seed AS seeds")
+    arrays = packed.selectExpr(
+        "key", "flatten(entries.bins) AS bins", "entries.label AS labels", "entries._seed AS seeds"
+    )
     return materialize(arrays, "forest-shards")
 
 
@@ -193,7 +195,8 @@ def rank_predictors(
     trees = union_all(*_grow(shards, roots, forest))
 
     errors = per_task(_with_trees(shards, trees, "splits", "means"), forest.sum_errors, "n long, squared_error double")
-    fits = errors.groupBy("key").agg(F.sum("n").alias("n"), F.expr("round(1 - sum(squared_error) / sum(n), 12) AS train_r2"))
+    r2 = F.expr("round(1 - sum(squared_error) / sum(n), 12) AS train_r2")
+    fits = errors.groupBy("key").agg(F.sum("n").alias("n"), r2)
     shares = trees.selectExpr("key", "aggregate(removed, 0D, (a, b) -> a + b) AS total", "posexplode(removed)")
     named = shares.where("total > 0").groupBy("key", F.lit(list(features))[F.col("pos")].alias("predictor"))
     ranked = named.agg(F.expr("round(avg(col / total), 12) AS importance")).join(fits, "key")

@@ -87,7 +87,7 @@ class Factor:
 def partial_factors(
     rows: DataFrame, layout: Layout, columns: Sequence[str], scales: DataFrame, degree: int, parts: Sequence[str] = ()
 ) -> DataFrame:
-    """A `Factor` for each series, part and task. The terms are standardised by `scales`, and the label (last) centred."""
+    """A `Factor` per series, part and task. The terms are standardised by `scales`, and the label (last) centred."""
     keys, terms = [*layout.keys, *parts], [*_terms(columns[:-1], degree), f"`{columns[-1]}` - element_at(means, -1)"]
     names = [f"_term_{index}" for index in range(len(terms))]
     scaled = layout.attach(rows.select(*keys, *columns), scales.drop("n"))
@@ -97,11 +97,13 @@ def partial_factors(
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def passed_on() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([dict(zip(keys, key)) | held.pop(key).record() for key in list(held)], arrow_schema)
+            records = [dict(zip(keys, key)) | held.pop(key).record() for key in list(held)]
+            return pa.RecordBatch.from_pylist(records, arrow_schema)
 
         held: dict[tuple, Factor] = {}
         for batch in batches:
-            values, numbered = matrix(batch, names), pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            values = matrix(batch, names)
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
             groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
             for *key, members in zip(*(groups[name].to_pylist() for name in keys), groups["_row_list"]):
                 block, earlier = values[members.values.to_numpy()], held.get(key := tuple(key))
@@ -119,7 +121,8 @@ def partial_factors(
 
 
 def _solve(group: pa.Table) -> Iterator[dict]:
-    factor, (*means, centre), (*deviations, _) = Factor.of(group), group["means"][0].as_py(), group["deviations"][0].as_py()
+    factor = Factor.of(group)
+    (*means, centre), (*deviations, _) = group["means"][0].as_py(), group["deviations"][0].as_py()
     if factor.has_unique_fit:
         inverse = np.linalg.inv(factor.triangle[:-1, :-1])
         coefficients = np.linalg.solve(factor.triangle[:-1, :-1], factor.triangle[:-1, -1])

@@ -3,9 +3,9 @@
 Every series gets the same number of passes, and each pass is one step along the gradient of all its rows.
 
 Spark standardises the rows, merges those with equal inputs into one weighted point, and packs the points into blocks
-by a hash. The gradient of a block is rounded to whole numbers, so the sum over blocks is the same in any order. A series
-with few blocks makes all its passes in one task. The blocks of a larger one stay spread over the cluster, and each pass
-is a Spark job. Both give the same network, bit for bit.
+by a hash. The gradient of a block is rounded to whole numbers, so the sum over blocks is the same in any order. A
+series with few blocks makes all its passes in one task. The blocks of a larger one stay spread over the cluster, and
+each pass is a Spark job. Both give the same network, bit for bit.
 """
 
 from __future__ import annotations
@@ -184,7 +184,8 @@ class NetworkModels(FittedModels):
         schema = extended(rows, {"layers": "string", "predicted": "double"})
         layout = Layout.of(rows, by or self.keys)
         shard = [*layout.keys, SALT]
-        left, right = (spread(side, shard).groupBy(*shard) for side in (layout.salted(rows), layout.replicated(self.table)))
+        sides = layout.salted(rows), layout.replicated(self.table)
+        left, right = (spread(side, shard).groupBy(*shard) for side in sides)
         return left.cogroup(right).applyInArrow(score, schema)
 
 
@@ -208,7 +209,8 @@ class Trainer:
         # Single precision hides the order in which Spark summed, so reruns train the same networks.
         point = ", ".join(f"float(coalesce({value}, 0))" for value in (*standard_scores(columns), "fold", "_rows"))
         block = F.pmod(F.xxhash64(*features, "fold"), F.ceil(F.col("n") / training.block_rows)).alias("_block")
-        packed = merged.groupBy(*self.keys, block).agg(F.expr(f"flatten(sort_array(collect_list(array({point})))) AS points"))
+        points = F.expr(f"flatten(sort_array(collect_list(array({point})))) AS points")
+        packed = merged.groupBy(*self.keys, block).agg(points)
         self.blocks, self.tasks = packed.drop("_block"), Layout.bounded(train, self.keys, training.task_blocks)
         if self.layout.longest > training.block_rows * training.task_blocks:
             self.blocks = materialize(self.blocks, "network-blocks")
@@ -230,7 +232,8 @@ class Trainer:
 
     def _train(self, shapes: DataFrame, folds: list[int]) -> DataFrame:
         """Train a network for each row of (keys, layers) and each fold, on the points outside that fold."""
-        blank = shapes.select(*self.keys, "layers", F.lit(folds).alias("folds"), F.array().cast("array<float>").alias("state"))
+        untrained = F.array().cast("array<float>").alias("state")
+        blank = shapes.select(*self.keys, "layers", F.lit(folds).alias("folds"), untrained)
         descent = _Descent(self.training, len(self.features))
         trained = [
             (self._in_one_task if layout.all_short else self._across_tasks)(blocks, cohorts, descent)
@@ -238,7 +241,8 @@ class Trainer:
         ]
         networks = union_all(*trained).selectExpr("*", "posexplode(folds) AS (_place, fold)")
         width = f"int(size(state) / {3 * len(folds)})"
-        weights = networks.selectExpr(*self.keys, "layers", "fold", f"slice(state, _place * {width} + 1, {width}) AS weights")
+        own_weights = f"slice(state, _place * {width} + 1, {width}) AS weights"
+        weights = networks.selectExpr(*self.keys, "layers", "fold", own_weights)
         return materialize(self.layout.attach(weights, self.scales.drop("n")), "networks")
 
     def fit(self, layers: str | DataFrame = SHAPES[-1]) -> NetworkModels:

@@ -62,7 +62,8 @@ def cross_validate(
         if trials := _fold_trials(parts := _scorable_parts(group, folds)):
             yield {"cv_r2": _r2(trials, range(len(parts[0].triangle) - 2))}
 
-    return per_group(_part_factors(train, layout, [*features, label], "fold", degree), layout.keys, score, "cv_r2 double")
+    factors = _part_factors(train, layout, [*features, label], "fold", degree)
+    return per_group(factors, layout.keys, score, "cv_r2 double")
 
 
 def eliminate_backward(
