@@ -1,6 +1,6 @@
 """Connected components of a graph that no task, and no single node's neighbourhood, has to hold.
 
-Large-star and small-star rounds alternate (Kiveris and others, 2014), so the number of links never grows. Every node
+Large-star and small-star steps alternate (Kiveris and others, 2014), so the number of links never grows. Every node
 has a home partition. A partition joins up its links, and then links every node to the smallest connected node of the
 same home, and only those to the smallest of all. A giant component thus stays spread over the partitions (Park, Park,
 Myaeng and Kang, 2016).
@@ -52,7 +52,7 @@ def _relinked(left: np.ndarray, right: np.ndarray, is_own: np.ndarray, homes: np
 
 
 def contract(links: pa.Table) -> pa.Table:
-    """One partition's round: a row for each node that it saw.
+    """One partition's step: a row for each node that it saw.
 
     The partition is settled if every link that leaves it has the root as its smaller end. Once all partitions are,
     each having seen all links of its nodes, both ends of every link agree on their root.
@@ -79,13 +79,13 @@ def contract(links: pa.Table) -> pa.Table:
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """`doc_id` and `component_id`, the smallest id it can reach, for every id in a stored table of two id columns.
 
-    Links have no direction and may repeat; those with a null end, or from an id to itself, are ignored. Each round is
-    stored, so a lost executor costs at most that round.
+    Links have no direction and may repeat; those with a null end, or from an id to itself, are ignored. Each step is
+    stored, so a lost executor costs at most that step.
     """
     links = links.toDF("node", "parent").where("node != parent")
     partitions = max(math.ceil(links.count() / links_per_task), 1)
     homes = {f"{end}_home": F.pmod(F.xxhash64(end), partitions) for end in ("node", "parent")}
-    # Each round names the partition that owns a link, and one that also sees it. The first deals the links out
+    # Each step names the partition that owns a link, and one that also sees it. The first deals the links out
     # evenly, which breaks up the neighbourhoods of hubs.
     dealing = (F.pmod(F.xxhash64("node", "parent"), partitions),) * 2
     large_star, small_star = (F.col("parent_home"), F.col("node_home")), (F.col("node_home"),) * 2

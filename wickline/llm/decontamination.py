@@ -269,7 +269,8 @@ def find_leaks(
     first is given. Long texts and long items are compared whole.
     """
     texts = id_and_text(docs)
-    scans = (map_texts(texts, BenchmarkIndex(block, rule).matches, MATCHES) for block in _blocks(benchmark, block_chars))
+    indexes = (BenchmarkIndex(block, rule) for block in _blocks(benchmark, block_chars))
+    scans = (map_texts(texts, index.matches, MATCHES) for index in indexes)
     return reduce(DataFrame.unionByName, scans)
 
 

@@ -48,7 +48,8 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     further = (sizes[long] - 1) >> 3
     places = ragged.ranges(starts[long] + 8, further, 8)
     left = np.repeat(ends[long], further) - places
-    total[long] += ragged.sums(salted(lanes[places] & _LOW_BYTES[np.minimum(left, 8)], left), ragged.offsets_of(further))
+    later_lanes = salted(lanes[places] & _LOW_BYTES[np.minimum(left, 8)], left)
+    total[long] += ragged.sums(later_lanes, ragged.offsets_of(further))
     return salted(total, sizes)
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LLOYD_ROUNDS = 12
+LLOYD_ITERATIONS = 12
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -21,7 +21,7 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _clusters(points: np.ndarray, count: int, random: np.random.Generator) -> list[np.ndarray]:
     """Lloyd's algorithm. Equal points are never parted, so there may be fewer clusters than asked for."""
     centres = points[random.choice(len(points), count, replace=False)]
-    for _ in range(LLOYD_ROUNDS):
+    for _ in range(LLOYD_ITERATIONS):
         nearest = squared_distances(points, centres).argmin(axis=1)
         clusters = [points[nearest == centre] for centre in np.flatnonzero(np.bincount(nearest))]
         centres = np.array([cluster.mean(axis=0) for cluster in clusters])

@@ -16,7 +16,7 @@ BACKGROUND_RATE = 0.1
 # How many spans' worth of evidence it takes to move a weight of the classifier from where it starts.
 PRIOR_STRENGTH = 2.0
 
-_MOST_ROUNDS = 500
+_MOST_ITERATIONS = 500
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -35,10 +35,11 @@ def posterior(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each labeler is right when it votes, by expectation-maximisation."""
     reliabilities = np.full(votes.shape[1], PRIOR_RELIABILITY)
-    for _ in range(_MOST_ROUNDS):
+    for _ in range(_MOST_ITERATIONS):
         real = posterior(votes, reliabilities)[:, None]
         right = counts @ ((votes > 0) * real + (votes < 0) * (1 - real)) + PRIOR_RELIABILITY * PRIOR_VOTES
-        before, reliabilities = reliabilities, np.clip(right / (counts @ (votes != 0) + PRIOR_VOTES), *RELIABILITY_RANGE)
+        cast = counts @ (votes != 0) + PRIOR_VOTES
+        before, reliabilities = reliabilities, np.clip(right / cast, *RELIABILITY_RANGE)
         if np.abs(reliabilities - before).max() < 1e-9:
             break
     return reliabilities
@@ -49,10 +50,11 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray,
 
     def loss(weights: np.ndarray) -> float:
         logits = features @ weights
-        return counts @ (np.logaddexp(0, logits) - targets * logits) + PRIOR_STRENGTH / 2 * np.square(weights - start).sum()
+        penalty = PRIOR_STRENGTH / 2 * np.square(weights - start).sum()
+        return counts @ (np.logaddexp(0, logits) - targets * logits) + penalty
 
     weights = start
-    for _ in range(_MOST_ROUNDS):
+    for _ in range(_MOST_ITERATIONS):
         fitted = _sigmoid(features @ weights)
         gradient = features.T @ (counts * (fitted - targets)) + PRIOR_STRENGTH * (weights - start)
         curvature = features.T * (counts * fitted * (1 - fitted)) @ features + PRIOR_STRENGTH * np.eye(len(weights))

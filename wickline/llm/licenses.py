@@ -101,7 +101,9 @@ class WindowBands:
             np.minimum(samples, shingles[:, None] * self.multipliers, out=samples)
         return band_keys(samples, BAND_ROWS).ravel()
 
-    def retrieve(self, shingles: np.ndarray, offsets: np.ndarray, known: np.ndarray) -> Iterator[tuple[Template, int, int]]:
+    def retrieve(
+        self, shingles: np.ndarray, offsets: np.ndarray, known: np.ndarray
+    ) -> Iterator[tuple[Template, int, int]]:
         """Each template that shares a band with a window, and that window's range of shingles.
 
         `known` counts, up to each place, the shingles that occur in any template. A window with too few cannot hold

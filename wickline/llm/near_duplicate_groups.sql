@@ -6,7 +6,8 @@ WITH RECURSIVE split AS (
     SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
     SELECT doc_id, total, place,
-        concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w) AS shingle
+        concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w)
+            AS shingle
     FROM words
     WINDOW w AS (PARTITION BY doc_id ORDER BY place)
 ), shingles AS MATERIALIZED (

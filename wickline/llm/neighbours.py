@@ -71,7 +71,8 @@ class _Block:
         """The columns of `_FOUND`. Whatever is within rounding of the k-th distance is measured again exactly."""
         distances[query_ids[:, None] == self.ids] = np.inf
         last = min(k, len(self.ids)) - 1
-        bounds = np.partition(distances, last, axis=1)[:, last] + 1e-12 * (np.square(queries).sum(axis=1) + self.largest)
+        rounding = 1e-12 * (np.square(queries).sum(axis=1) + self.largest)
+        bounds = np.partition(distances, last, axis=1)[:, last] + rounding
         rows, scores = [], []
         for query, rough, bound in zip(queries, distances, np.minimum(bounds, np.finfo(float).max)):
             close = np.flatnonzero(rough <= bound)

@@ -42,7 +42,7 @@ def read_vocabulary(model_file: str) -> Vocabulary:
     surfaces = [model.id_to_piece(i).replace("▁", " ").encode() if is_text[i] else b"" for i in ids]
     for byte, piece in enumerate(byte_ids):
         surfaces[piece] = bytes([byte])
-    is_text[model.unk_id()], surfaces[model.unk_id()] = False, "�".encode()
+    is_text[model.unk_id()], surfaces[model.unk_id()] = False, "\ufffd".encode()
     scores = _log_probabilities(np.array([model.get_score(i) for i in ids]), is_text)
     return Vocabulary(surfaces, scores, is_text, byte_ids, model.unk_id())
 

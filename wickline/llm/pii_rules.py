@@ -53,24 +53,28 @@ BASE_RULES = {
     "ip": BaseRule(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", lambda text: text.contains("."), _is_address),
     "card": BaseRule(r"[0-9](?:[ -]?[0-9])++", lambda text: text.isNotNull(), _is_card),
     "phone": BaseRule(
-        r"\+[0-9][ ().0-9-]+[0-9]", lambda text: text.contains("+"), lambda value: F.length(_digits(value)).between(8, 15)
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        lambda text: text.contains("+"),
+        lambda value: F.length(_digits(value)).between(8, 15),
     ),
 }
 
 # Gazetteers: common given names and surnames, words that end a street's name, and capitalised words that name nobody.
-GIVEN_NAMES = """Ahmed Alice Ana Andrea Anna Antonio Barbara Carlos Carmen Charles Daniel David Elena Elizabeth Emily Emma
-    Fatima Francisco Hans Isabel James Jane Javier Jean Jennifer John José Joseph Juan Julia Karen Klaus Laura Linda Luis
-    Manuel Maria Marie Mark Mary María Michael Michel Mohammed Monika Nathalie Olivia Patricia Paul Peter Pierre Priya
-    Richard Robert Sarah Sophie Stefan Susan Thomas Ursula Wei William Wolfgang""".split()
-SURNAMES = """Anderson Becker Bernard Brown Chen Davis Doe Dubois Durand Fernández Fischer Garcia García González Jackson
-    Johnson Jones Khan Kim Kumar Lee Lopez López Martin Martinez Martínez Meyer Miller Moore Moreau Müller Nguyen Patel
-    Pérez Rodriguez Rodríguez Rossi Schmidt Schneider Silva Singh Smith Sánchez Taylor Wagner Wang Weber Williams Wilson
-    Zhang""".split()
+GIVEN_NAMES = """Ahmed Alice Ana Andrea Anna Antonio Barbara Carlos Carmen Charles Daniel David Elena Elizabeth Emily
+    Emma Fatima Francisco Hans Isabel James Jane Javier Jean Jennifer John José Joseph Juan Julia Karen Klaus Laura
+    Linda Luis Manuel Maria Marie Mark Mary María Michael Michel Mohammed Monika Nathalie Olivia Patricia Paul Peter
+    Pierre Priya Richard Robert Sarah Sophie Stefan Susan Thomas Ursula Wei William Wolfgang""".split()
+SURNAMES = """Anderson Becker Bernard Brown Chen Davis Doe Dubois Durand Fernández Fischer Garcia García González
+    Jackson Johnson Jones Khan Kim Kumar Lee Lopez López Martin Martinez Martínez Meyer Miller Moore Moreau Müller
+    Nguyen Patel Pérez Rodriguez Rodríguez Rossi Schmidt Schneider Silva Singh Smith Sánchez Taylor Wagner Wang Weber
+    Williams Wilson Zhang""".split()
 STREET_WORDS = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Way".split()
 TITLES = "Contact Dear Dr Frau Hello Herr Hi Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
-FUNCTION_WORDS = "An And As At By Das Der Die El En Et For From In Is It La Le Les Los Of On The This To Un Und With".split()
-THING_WORDS = """Apache Bank City College Commons Company Corporation County Foundation General Inc Institute International
-    License Ltd National New North Public River San Software South State States United University Version""".split()
+FUNCTION_WORDS = """An And As At By Das Der Die El En Et For From In Is It La Le Les Los Of On The This To Un Und
+    With""".split()
+THING_WORDS = """Apache Bank City College Commons Company Corporation County Foundation General Inc Institute
+    International License Ltd National New North Public River San Software South State States United University
+    Version""".split()
 
 # The shapes of what may be personal data. Where several fit at one place, the first counts.
 CANDIDATE_SHAPES = {

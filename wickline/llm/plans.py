@@ -120,10 +120,12 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
 
         def listed(kinds: tuple[str, ...]) -> Column:
             ordered = F.flatten(F.transform(F.lit(list(kinds)), of_kind))
-            return F.array_join(F.transform(ordered, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+            entries = F.transform(ordered, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+            return F.array_join(entries, ",")
 
         counts = (F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS)
-        return F.array(F.struct(*counts, F.sha2(listed(BASE_KINDS), 256).alias("base_sha256"), listed(KINDS).alias("spans")))
+        digest = F.sha2(listed(BASE_KINDS), 256).alias("base_sha256")
+        return F.array(F.struct(*counts, digest, listed(KINDS).alias("spans")))
 
     docs = read_corpus(spark, tables)
     return find_pii(docs, fit_pii(docs)).select("doc_id", F.inline(bind(F.col("spans"), summary)))

@@ -163,7 +163,7 @@ def sample_segmentations(
 
     `sample` counts from 0 in the order drawn, and `ids` are the model's own. `log_prob` is the segmentation's log
     probability; a higher `alpha` favours the likeliest ones more. Weighing each row by exp(`log_prob` -
-    `log_inclusion`) gives unbiased estimates over all segmentations. `round_trip` tells that the ids decode to the text.
+    `log_inclusion`) gives unbiased estimates over all segmentations. `round_trip` says that the ids spell the text.
 
     The draw depends only on `seed`, `doc_id` and the text, so repeated rows and reruns agree. A null id draws as -1.
     A null or empty text has one segmentation, without ids.

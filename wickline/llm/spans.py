@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
 _BLOCK = 128
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 Step = Callable[[Column, Column], Column]
 
