@@ -3,19 +3,21 @@
 Equal shingle sets collapse first. The distinct ones that share a MinHash band meet in a bucket, odd sketches screen
 the pairs of a bucket, and the full sets confirm those that pass. Groups are the connected components of the links.
 
-A group needs only enough links to hold it together, so the pairs of a bucket are never listed. There are three passes:
+A group needs only enough links to hold it together, so pairs never become rows. There are two passes:
 
-1. Every document proposes the most similar of a few anchors of its buckets. That joins the bulk of each group.
-2. Documents outside the largest group of a bucket are screened against all of it and propose their best partner.
-3. The same, but now every pair that passes the screen is confirmed. No link between two groups is left untried.
+1. Every document is confirmed against the most similar of a few anchors of its buckets. That joins the bulk of a group.
+2. Documents outside the largest group of a bucket are screened against all of the bucket. One that passes for any
+   member of another group visits that group, and tries its members until one confirms. No link is left untried.
 
-Buckets are cut into tiles of bounded size, so a group that holds a third of the corpus spreads over the cluster.
+Buckets and groups are cut into tiles of bounded size, so a group that holds a third of the corpus spreads over the
+cluster. Within a tile, each row that `seeks` is compared with the rows before it that are on offer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +25,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm import ragged
-from wickline.llm.batches import Batches, id_and_text, map_batches, map_texts, text_portions
+from wickline.llm.batches import Batches, id_and_text, map_batches, map_texts
 from wickline.llm.components import LINKS_PER_TASK, connected_components
 from wickline.llm.lookups import sized, without_documents
 from wickline.llm.sketches import SIGNATURES, Similarity
+from wickline.llm.texts import Texts
 from wickline.scratch import materialize
 
 _DIGEST = ["digest_a", "digest_b"]
 _TILE = ["bucket", "tile"]
 _PAIRS_AT_ONCE = 2**12
+# In a tile that carries texts, this many shingles take the room of one more row.
+_ROW_SHINGLES = 2048
 
 
 @dataclass(frozen=True)
@@ -52,7 +57,7 @@ class Tiling:
         is_anchor = (order / 2.0**64 + 0.5) * F.col("size") <= self.anchors
         tiles = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
         return members.withColumn("tile", F.explode(tiles)).withColumns(
-            {"component_id": F.col("doc_id"), "offers": is_anchor, "seeks": F.col("tile") == own}
+            {"offers": is_anchor, "seeks": F.col("tile") == own}
         )
 
     def across_groups(self, members: DataFrame) -> DataFrame:
@@ -62,7 +67,8 @@ class Tiling:
         """
         groups = members.groupBy("bucket", "size", "component_id").count().where("count < size")
         largest = groups.groupBy("bucket").agg(F.max(F.struct("count", "component_id")).alias("top"))
-        divided = materialize(largest.selectExpr("bucket", "top.count AS inside", "top.component_id AS main"), "divided")
+        divided = largest.selectExpr("bucket", "top.count AS inside", "top.component_id AS main")
+        divided = materialize(divided, "divided")
 
         outer, inner = self._blocks(F.col("size") - F.col("inside")), self._blocks(F.col("inside"))
         is_inside, draw = F.col("component_id") == F.col("main"), F.xxhash64("bucket", "doc_id")
@@ -72,6 +78,19 @@ class Tiling:
         tile = F.least("own", "other") * (outer + inner) + F.greatest("own", "other")
         return rows.withColumns({"tile": tile, "offers": F.expr("own <= other"), "seeks": F.expr("own >= other")})
 
+    def visiting(self, parties: DataFrame) -> DataFrame:
+        """Each block of the hosts of a bucket, which offer, with each block of its visitors."""
+        offers, weight = F.col("offers"), 1 + F.floor(F.col("n_shingles") / _ROW_SHINGLES)
+        sides = (self._blocks(F.sum(F.when(side, weight))) for side in (offers, ~offers))
+        counts = parties.groupBy("bucket").agg(*sides).toDF("bucket", "hosts", "visitors")
+        counts = materialize(counts.dropna(), "visited")
+        blocks = {
+            "own": F.expr("pmod(xxhash64(doc_id), IF(offers, hosts, visitors))"),
+            "other": F.expr("explode(sequence(0, IF(offers, visitors, hosts) - 1))"),
+        }
+        tile = F.expr("IF(offers, own * visitors + other, other * visitors + own)")
+        return parties.join(sized(counts), "bucket").withColumns(blocks).withColumns({"tile": tile, "seeks": ~offers})
+
 
 def _tile_starts(batch: pa.RecordBatch) -> np.ndarray:
     bucket, tile = (batch[name].to_numpy() for name in _TILE)
@@ -90,68 +109,65 @@ def _whole_tiles(batches: Batches) -> Batches:
     yield from held
 
 
-@dataclass(frozen=True)
-class _Screen:
-    """Compares each seeking row of a tile with the offering rows before it that belong to another group."""
-
-    similarity: Similarity
-    best_only: bool
+def _screened(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Seeking rows, offering rows and estimates of the pairs whose sketches are close enough, the closest first.
 
-    def __call__(self, batches: Batches) -> Iterator[list]:
-        for batch in _whole_tiles(batches):
-            yield [np.concatenate(column) for column in zip(*self._passing(batch))]
-
-    def _passing(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-        ids, group, band, offers, seeks = (
-            batch[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "component_id", "band", "offers", "seeks")
-        )
-        sketches = ragged.from_binary(batch["sketch"])[0].view(np.uint64).reshape(len(ids), -1)
-        bands = None if self.best_only else ragged.from_lists(batch["bands"])[0].reshape(len(ids), -1)
-        starts, offered, least = _tile_starts(batch), ragged.offsets_of(offers), self.similarity.least_estimate
-        first = np.repeat(starts, np.diff(starts, append=len(ids)))
-        counts = seeks * (offered[:-1] - offered[first])
-
-        for rows in ragged.portions(counts, _PAIRS_AT_ONCE):
-            seekers = np.repeat(np.arange(rows.start, rows.stop), counts[rows])
-            pairs = np.stack((seekers, ragged.ranges(first[rows], counts[rows])))
-            left, right = pairs[:, group[pairs[0]] != group[pairs[1]]]
-            estimate = self.similarity.estimate(np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=1))
-            chosen = np.flatnonzero(estimate >= least)
-            if self.best_only:
-                chosen = chosen[np.argsort(-estimate[chosen], kind="stable")]
-                chosen = chosen[np.unique(left[chosen], return_index=True)[1]]
-            else:
-                # A pair meets in every band that it shares. The first of them answers for it.
-                chosen = chosen[(bands[left[chosen]] == bands[right[chosen]]).argmax(axis=1) == band[left[chosen]]]
-            yield ids[left[chosen]], ids[right[chosen]], estimate[chosen]
-
-
-def _candidates(tiles: DataFrame, sets: DataFrame, similarity: Similarity, best_only: bool) -> DataFrame:
-    carried = sets.select("doc_id", "sketch", *(() if best_only else ("bands",)))
-    rows = tiles.select(*_TILE, "band", "doc_id", "component_id", "offers", "seeks").join(carried, "doc_id")
-    ordered = rows.repartition(*_TILE).sortWithinPartitions(*_TILE, F.desc("offers"), F.xxhash64("doc_id"))
-    pairs = map_batches(ordered, _Screen(similarity, best_only), "doc_id long, partner long, estimate double")
-    if best_only:
-        pairs = pairs.groupBy("doc_id").agg(F.max(F.struct("estimate", "partner"))["partner"].alias("partner"))
-    return pairs.select("doc_id", "partner")
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def confirm(batches: Batches) -> Iterator[list]:
-        for batch in batches:
-            for portion in text_portions(batch["text"]):
-                rows = batch[portion]
-                linked = similarity.are_linked(rows["text"], rows["partner_text"])
-                yield rows.select(["doc_id", "partner"]).filter(linked).columns
-
-    partners = texts.selectExpr("doc_id AS partner", "text AS partner_text")
-    both = pairs.join(partners, "partner").join(texts, "doc_id")
-    return materialize(map_batches(both, confirm, "doc_id long, partner long"), "confirmed")
+    All pairs of one seeking row come in the same portion.
+    """
+    offers, seeks = (tiles[name].to_numpy(zero_copy_only=False) for name in ("offers", "seeks"))
+    sketches = ragged.from_binary(tiles["sketch"])[0].view(np.uint64).reshape(len(tiles), -1)
+    starts, offered, least = _tile_starts(tiles), ragged.offsets_of(offers), similarity.least_estimate
+    first = np.repeat(starts, np.diff(starts, append=len(tiles)))
+    counts = seeks * (offered[:-1] - offered[first])
+    for rows in ragged.portions(counts, _PAIRS_AT_ONCE):
+        left = np.repeat(np.arange(rows.start, rows.stop), counts[rows])
+        right = ragged.ranges(first[rows], counts[rows])
+        estimate = similarity.estimate(np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=1))
+        close = np.flatnonzero(estimate >= least)
+        close = close[np.argsort(-estimate[close], kind="stable")]
+        yield left[close], right[close], estimate[close]
+
+
+def _closest_partners(similarity: Similarity, tiles: pa.RecordBatch) -> list[np.ndarray]:
+    ids, found = tiles["doc_id"].to_numpy(), []
+    for left, right, estimate in _screened(tiles, similarity):
+        _, best = np.unique(left, return_index=True)
+        found.append((ids[left[best]], ids[right[best]], estimate[best]))
+    return [np.concatenate(column) for column in zip(*found)]
+
+
+def _groups_to_visit(similarity: Similarity, tiles: pa.RecordBatch) -> list[np.ndarray]:
+    """Of a close pair from two groups, the document of the smaller group visits the larger."""
+    ids, groups, sizes = (tiles[name].to_numpy() for name in ("doc_id", "component_id", "group_size"))
+    _, delegates, rank = np.unique(np.column_stack((sizes, groups)), axis=0, return_index=True, return_inverse=True)
+    visits = []
+    for left, right, _ in _screened(tiles, similarity):
+        visitor, host = np.where(rank[left] < rank[right], left, right), np.maximum(rank[left], rank[right])
+        visits.append(np.unique((visitor * len(ids) + host)[rank[visitor] != host]))
+    visitor, host = np.divmod(np.unique(np.concatenate(visits)), len(ids))
+    return [ids[visitor], groups[delegates[host]]]
+
+
+def _confirmed_links(similarity: Similarity, tiles: pa.RecordBatch) -> list[np.ndarray]:
+    """One link for each visitor that has any. The hosts of a tile are connected already."""
+    (shingles, offsets), ids, linked = similarity.shingle_sets(Texts(tiles["text"])), tiles["doc_id"].to_numpy(), {}
+    sets = np.split(shingles, offsets[1:-1])
+    for visitors, hosts, _ in _screened(tiles, similarity):
+        for visitor, host in zip(visitors.tolist(), hosts.tolist()):
+            if visitor not in linked and similarity.links(sets[visitor], sets[host]):
+                linked[visitor] = host
+    return [ids[list(linked)], ids[list(linked.values())]]
+
+
+def _per_tile(tiles: DataFrame, columns: list[str], kernel: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
+    rows = tiles.select(*_TILE, "doc_id", "offers", "seeks", "sketch", *columns).repartition(*_TILE)
+    ordered = rows.sortWithinPartitions(*_TILE, F.desc("offers"), F.xxhash64("doc_id"))
+    return map_batches(ordered, lambda batches: map(kernel, _whole_tiles(batches)), schema)
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
     """The members of every bucket that has more than one, with its size."""
-    entries = sets.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
+    entries = sets.select("doc_id", F.explode("bands").alias("bucket"))
     shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
     return materialize(entries.join(sized(shared), "bucket"), "members")
 
@@ -161,6 +177,42 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+@dataclass(frozen=True)
+class _Linker:
+    """`members` lists the shared buckets, and `involved` has the text and sketch of the documents in them."""
+
+    members: DataFrame
+    involved: DataFrame
+    similarity: Similarity
+    tiling: Tiling
+
+    def _screen(self, tiles: DataFrame, columns: list[str], kernel: Callable, schema: str) -> DataFrame:
+        with_sketches = tiles.join(self.involved.select("doc_id", "sketch"), "doc_id")
+        return _per_tile(with_sketches, columns, partial(kernel, self.similarity), schema)
+
+    def _confirm(self, visits: DataFrame, hosts: DataFrame, known: DataFrame) -> DataFrame:
+        """The components after each `doc_id` of `visits` has tried the `hosts` of its `bucket`."""
+        visitors = self.involved.join(sized(materialize(visits, "visits")), "doc_id")
+        parties = hosts.withColumn("offers", F.lit(True)).unionByName(visitors.withColumn("offers", F.lit(False)))
+        confirm = partial(_confirmed_links, self.similarity)
+        links = _per_tile(self.tiling.visiting(parties), ["text"], confirm, "doc_id long, partner long")
+        return connected_components(known.union(materialize(links, "confirmed")), self.tiling.links_per_task)
+
+    def join_anchors(self, known: DataFrame) -> DataFrame:
+        tiles, schema = self.tiling.around_anchors(self.members), "doc_id long, partner long, estimate double"
+        proposals = self._screen(tiles, [], _closest_partners, schema).groupBy("doc_id")
+        visits = proposals.agg(F.expr("max(struct(estimate, partner)).partner AS bucket"))
+        return self._confirm(visits, self.involved.withColumn("bucket", F.col("doc_id")), known)
+
+    def join_outsiders(self, components: DataFrame) -> DataFrame:
+        sizes = components.groupBy("component_id").agg(F.count("*").alias("group_size"))
+        tiles = self.tiling.across_groups(_with_component(self.members, components))
+        tiles = tiles.join(sized(materialize(sizes, "groups")), "component_id", "left").fillna({"group_size": 1})
+        visits = self._screen(tiles, ["component_id", "group_size"], _groups_to_visit, "doc_id long, bucket long")
+        hosts = _with_component(self.involved, components).withColumnRenamed("component_id", "bucket")
+        return self._confirm(visits.distinct(), hosts, components)
+
+
 def group_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), tiling: Tiling = Tiling()
 ) -> DataFrame:
@@ -173,22 +225,17 @@ def group_near_duplicates(
     texts = id_and_text(docs)
     signatures = materialize(map_texts(texts, similarity.signatures, SIGNATURES), "signatures")
     linkable = signatures.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    kept = [F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("bands", "sketch"))]
+    kept = [F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch"))]
     sets = materialize(linkable.groupBy(*_DIGEST).agg(F.count("*").alias("holders"), *kept), "sets")
     originals = sized(sets.where("holders > 1").select(*_DIGEST, F.col("doc_id").alias("partner")))
-    components = materialize(linkable.join(originals, _DIGEST).select("doc_id", "partner"), "copies")
+    copies = materialize(linkable.join(originals, _DIGEST).select("doc_id", "partner"), "copies")
 
     members = _shared_buckets(sets)
-    involved = sized(materialize(members.select("doc_id").distinct(), "involved"))
-    texts = materialize(texts.join(involved, "doc_id", "left_semi").distinct(), "texts")
-
-    def joined_by(known: DataFrame, tiles: DataFrame, best_only: bool) -> DataFrame:
-        links = _confirmed(_candidates(tiles, sets, similarity, best_only), texts, similarity)
-        return connected_components(known.union(links), tiling.links_per_task)
-
-    components = joined_by(components, tiling.around_anchors(members), best_only=True)
-    for best_only in (True, False):
-        components = joined_by(components, tiling.across_groups(_with_component(members, components)), best_only)
+    ids = sized(materialize(members.select("doc_id").distinct(), "involved-ids"))
+    texts = texts.join(ids, "doc_id", "left_semi")
+    sketches = sets.select("doc_id", "n_shingles", "sketch").join(ids, "doc_id", "left_semi")
+    linker = _Linker(members, materialize(texts.distinct().join(sketches, "doc_id"), "involved"), similarity, tiling)
+    components = linker.join_outsiders(linker.join_anchors(copies))
 
     result = _with_component(signatures.select("doc_id", "n_shingles"), components)
     return result.withColumn("kept", F.expr("doc_id <=> component_id"))

@@ -109,11 +109,7 @@ class Similarity:
         sketches = ragged.as_binary(self._odd_sketches(samples).ravel(), each * (self.sketch_bits // 8))
         return [rows["doc_id"], np.diff(offsets), *digests, bands, sketches]
 
-    def are_linked(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        """Whether each pair of texts reaches the threshold on their full sets."""
-        texts = pa.concat_arrays([left, right]).fill_null("").dictionary_encode()
-        shingles, offsets = self.shingle_sets(Texts(texts.dictionary))
-        sets, pairs = np.split(shingles, offsets[1:-1]), texts.indices.to_numpy().reshape(2, -1)
-        shared = np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in pairs.T.tolist()])
-        union = np.diff(offsets)[pairs].sum(axis=0) - shared
-        return (100 * shared >= self.percent * union) & (shared > 0)
+    def links(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """Whether two full sets reach the threshold."""
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        return shared > 0 and 100 * shared >= self.percent * (len(one) + len(other) - shared)
