@@ -60,6 +60,17 @@ def test_linear_price_model(spark, tables):
             assert figures == close_to([len(side), error**2, error, bf.r2(side.label, predicted)])
 
 
+def test_linear_split_comparison(spark, tables):
+    for rows, got in per_coin(frame(regression.linear_split_comparison(spark, tables)), tables, LINEAR):
+        expected = {}
+        for method, learned in {"random": rows.draw >= 30, "time": rows.datetime < "2023-05-01"}.items():
+            train, test = rows[learned], rows[~learned]
+            if len(test) and len(train) and np.linalg.matrix_rank(bf.with_constant(train[LINEAR])) == 4:
+                predicted = bf.with_constant(test[LINEAR]) @ bf.least_squares(train[LINEAR], train.label)
+                expected[method] = bf.rmse(test.label, predicted)
+        assert got.set_index("method").test_rmse.dropna().to_dict() == close_to(expected)
+
+
 def with_leader(tables, period):
     closes = defined("index_panels", tables).query("period == @period").sort_values("datetime")
     closes["leader"] = closes.datetime.map(closes[closes.symbol == "KVXUSD"].set_index("datetime").close)

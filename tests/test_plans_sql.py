@@ -18,6 +18,7 @@ def odd_tables(tmp_path_factory):
     """Small tables that are spoiled on purpose, with repeated rows, conflicting copies and missing values."""
     folder = tmp_path_factory.mktemp("odd")
     values = {"silver_bars": "close", "macro_bars": "close", "model_signals": "close", "model_forecasts": "predicted"}
+    (folder / "trades.parquet").symlink_to(f"{data_folder('sf0.001')}/trades.parquet")
     for name, value in values.items():
         spoiled = f"""
             SELECT * REPLACE (if(hash(datetime) % 17 = 0, NULL, {value}) AS {value}) FROM {name}

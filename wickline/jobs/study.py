@@ -95,11 +95,10 @@ def _diagnose(fitted: Sequence[Models], panel: Panel) -> DataFrame:
 def _statuses(coins: DataFrame, checks: DataFrame, trainable: DataFrame, choices: DataFrame) -> DataFrame:
     """Every coin with its data checks, and the reason if it was `rejected`."""
     listed = distinct_values(coins, COIN).join(checks, list(COIN), "left")
-    for name, passed in {"trainable": trainable, "selected": choices}.items():
-        listed = listed.join(distinct_values(passed, COIN).withColumn(name, F.lit(True)), list(COIN), "left")
+    listed = listed.join(quality.series_counts(trainable, COIN), list(COIN), "left").join(choices, list(COIN), "left")
     reason = """CASE
-        WHEN selected THEN NULL
-        WHEN trainable THEN 'predictors cannot be told apart'
+        WHEN regression IS NOT NULL THEN NULL
+        WHEN row_count > 0 THEN 'predictors cannot be told apart'
         WHEN bars > 0 THEN 'too few rows or different values'
         ELSE 'no bars in the training period'
     END AS rejected"""

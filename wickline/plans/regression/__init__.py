@@ -20,13 +20,14 @@ from wickline.models.scaling import fit_scalers, moments
 from wickline.models.selection import eliminate_backward
 from wickline.operators import association, diagnostics
 from wickline.operators.panels import close_column
-from wickline.operators.rows import long_form, random_split, top_k, union_all
+from wickline.operators.rows import long_form, random_split, split_at_time, top_k, union_all
 from wickline.plans.settings import (
     ALTCOIN_NETWORK_INDICES,
     ALTCOIN_PREDICTORS,
     EVALUATION_PERIOD,
     FORWARD_PERIOD,
     INDICES,
+    LAST_TRAINING_TIME,
     LEADING_COIN,
     LINEAR_INDICES,
     NETWORK_INDICES,
@@ -122,6 +123,16 @@ def linear_price_model(spark: SparkSession, tables: str) -> DataFrame:
     return _linear_report(_panel(spark, tables, LINEAR_INDICES).for_training())
 
 
+def linear_split_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """How much a random hold-out flatters that model: its errors beside those when it is tested on the last months."""
+    panel = _panel(spark, tables, LINEAR_INDICES).for_training()
+    splits = {"random": panel.rows, "time": split_at_time(panel.rows, LAST_TRAINING_TIME)}
+    rows = union_all(*(split.withColumn("method", F.lit(method)) for method, split in splits.items()))
+    by_method = panel.layout.within("method")
+    models = fit_linear(rows.where("split = 'train'"), by_method, panel.features)
+    return diagnostics.holdout_metrics(models.predict(rows, by_method), by_method.keys)
+
+
 def altcoin_linear_model(spark: SparkSession, tables: str) -> DataFrame:
     """The same for all coins but the leading one, whose close joins two indices as a predictor."""
     coins, macro = _bars(spark, tables)

@@ -23,6 +23,8 @@ ARIMAX_PREDICTORS = ("Alder", "ORQUSD", "Birch", "USDQEL")
 TRAINING_PERIOD = ("2021-09-15 13:30", "2023-12-31 23:45")
 EVALUATION_PERIOD = ("2024-01-01", "2024-09-01")
 FORWARD_PERIOD = ("2024-01-01", "2024-09-02")
+# Where a split by time divides the training period.
+LAST_TRAINING_TIME = "2023-04-30 23:45"
 
 # Daily panels start after this date, and daily models train on their first rows.
 DAILY_PANEL_AFTER = date(2021, 9, 6)

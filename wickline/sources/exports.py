@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from wickline import files
+from wickline.functions.text import partition_values
 from wickline.schemas import MODEL, Schema, ddl, empty
 
 log = logging.getLogger(__name__)
@@ -76,7 +77,7 @@ def empty_other_runs(current: DataFrame, path: str, schema: Schema) -> None:
     spark = current.sparkSession
     if files.exists(spark, path):
         listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(path)
-        exported = listing.select(F.regexp_extract("path", "/run=([^/]+)/[^/]+$", 1).alias("run")).where("run != ''")
+        exported = listing.select(partition_values(F.substring_index("path", "/", -2))["run"].alias("run")).dropna()
         headers = exported.subtract(current.select("run")).withColumn("header", F.lit(",".join(schema)))
         headers.write.partitionBy("run").options(**ONLY_WRITTEN_FOLDERS).mode("overwrite").text(path)
 
