@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
+import codecs
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wickline.llm import ragged
 from wickline.llm.texts import Texts, is_letter
 
 REMEMBERED_BYTES = 12 * 2**20
-_WORDS_AT_ONCE = 1024
+
+# Latin, Greek or Cyrillic letters. The split pattern leaves such a word in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+")
+
+
+def _byte_alphabet() -> str:
+    """The character that stands for each byte in a byte-level vocabulary: itself if visible, else the next spare."""
+    alphabet = set(ByteLevel.alphabet())
+    spare = iter(sorted(character for character in alphabet if ord(character) > 255))
+    return "".join(chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256))
+
+
+def _stays_apart(token: AddedToken) -> bool:
+    """Whether an added token is never cut, never part of a plain word, and found whatever surrounds it."""
+    is_loose = token.lstrip or token.rstrip or token.single_word
+    return not (is_loose or token.content.isalpha() or set(token.content) & set(" \n.,"))
 
 
 def _splits_into_words(tokenizer: Tokenizer) -> bool:
@@ -23,7 +40,7 @@ def _splits_into_words(tokenizer: Tokenizer) -> bool:
         isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not (splitter.add_prefix_space or tokenizer.normalizer or getattr(tokenizer.model, "dropout", None))
-        and not any(token.lstrip or token.rstrip or token.single_word or set(token.content) & set(" \n.,") for token in added)
+        and all(map(_stays_apart, added))
     )
 
 
@@ -61,12 +78,16 @@ class WordTokenizer:
         self.words, self.ids, self.offsets = pa.array([], pa.large_binary()), np.empty(0, np.int32), np.zeros(1, int)
 
     def _learn(self, words: pa.Array) -> None:
-        ids, counts = [], []
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            strings = [word.decode(errors="replace") for word in words[first : first + _WORDS_AT_ONCE].to_pylist()]
-            for encoding in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False):
-                ids += encoding.ids
-                counts.append(len(encoding))
+        """A plain word goes straight to the library's model, which takes a third of the time of its full pipeline."""
+        ids, counts, merge, alphabet = [], [], self.tokenizer.model.tokenize, _byte_alphabet()
+        for data in words.to_numpy(zero_copy_only=False):
+            word = data.decode(errors="replace")
+            if self.by_words and _PLAIN_WORD.fullmatch(word):
+                found = [token.id for token in merge(codecs.charmap_decode(data, "strict", alphabet)[0])]
+            else:
+                found = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids += found
+            counts.append(len(found))
         self.offsets = np.concatenate((self.offsets[:-1], len(self.ids) + ragged.offsets_of(counts)))
         self.ids = np.concatenate((self.ids, np.array(ids, np.int32)))
 
