@@ -81,7 +81,7 @@ def test_odd_rows(spark):
         (5, None, 30, 0, first, first + len(item)),
         (None, None, 30, 0, 0, len(item)),
     ]
-    clean = decontaminate(docs, items)
+    clean = decontaminate(docs, items, block_chars=10)
     assert tuples(clean, "doc_id") == [(1,), (2,), (6,)] and untouched(clean, docs)
     assert find_leaks(docs, benchmark(spark, [])).isEmpty() and find_leaks(documents(spark, []), items).isEmpty()
 

@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm import ragged
-from wickline.llm.batches import id_and_text, map_texts
+from wickline.llm.batches import id_and_text, map_texts, per_text
 from wickline.llm.hashing import KeyIndex, narrowed, odd_numbers
-from wickline.llm.lookups import without_documents
 from wickline.llm.texts import Texts, Words
+from wickline.scratch import materialize
 
 MATCHES = "doc_id long, item_id long, item_words int, edits int, start long, end long"
 
@@ -37,6 +37,7 @@ SAMPLED_POSITIONS = 6
 TABLES_PER_WALK = 8
 CALIBRATION_TRIALS = 1000
 MOST_WALKS = 1000
+BLOCK_CHARS = 4_000_000
 
 _VOCABULARY_BITS = 20
 _CELLS_AT_ONCE = 2**20
@@ -157,7 +158,7 @@ class WindowIndex:
     @staticmethod
     def slots(words: np.ndarray) -> np.ndarray:
         """Words are odd, so slot 0 is left to the padding."""
-        return (words & (1 << _VOCABULARY_BITS) - 1).astype(np.intp)
+        return (words & (2**_VOCABULARY_BITS - 1)).astype(np.intp)
 
     def collisions(self, words: np.ndarray, slots: np.ndarray) -> Iterator[tuple[int, int]]:
         """The start of each window that collides with a part, and that part.
@@ -229,8 +230,9 @@ class BenchmarkIndex:
                 stretches[row, item].append((max(start - size, first), min(start + 2 * size, last)))
         return stretches
 
-    def matches(self, rows: pa.RecordBatch, texts: Texts) -> list:
-        words, found = Words.without_punctuation(texts), []
+    def _verified(self, words: Words) -> np.ndarray:
+        """The text, item, item length, edits, first word and last word of all matches, as six arrays."""
+        found = []
         for (row, item), stretches in self._candidates(words).items():
             wanted = self._item(item)
             edits, start, end = min(
@@ -240,24 +242,32 @@ class BenchmarkIndex:
             )
             if edits <= self.rule.allowed_edits(len(wanted)):
                 found.append((row, item, len(wanted), edits, start, end - 1))
-        row, item, size, edits, first, last = np.array(found, np.int64).reshape(-1, 6).T
+        return np.array(found, np.int64).reshape(-1, 6).T
+
+    def are_clean(self, texts: Texts) -> pa.Array:
+        holders, *_ = self._verified(Words.without_punctuation(texts))
+        return pa.array(np.bincount(holders, minlength=len(texts)) == 0)
+
+    def matches(self, rows: pa.RecordBatch, texts: Texts) -> list:
+        words = Words.without_punctuation(texts)
+        row, item, size, edits, first, last = self._verified(words)
         return [rows["doc_id"].take(row), self.ids.take(item), size, edits, *words.span(row, first, last)]
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
+def _indexes(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> Iterator[BenchmarkIndex]:
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL")
     block, size = [], 0
     for item_id, text in items.distinct().orderBy("item_id", "text").toLocalIterator():
         if block and size + len(text) > block_chars:
-            yield block
+            yield BenchmarkIndex(block, rule)
             block, size = [], 0
         block.append((item_id, text))
         size += len(text)
-    yield block
+    yield BenchmarkIndex(block, rule)
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_chars: int = 4_000_000
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """One row for each document and item of `benchmark` (`item_id`, `text`) that it holds, with the closest stretch.
 
@@ -269,11 +279,18 @@ def find_leaks(
     first is given. Long texts and long items are compared whole.
     """
     texts = id_and_text(docs)
-    indexes = (BenchmarkIndex(block, rule) for block in _blocks(benchmark, block_chars))
-    scans = (map_texts(texts, index.matches, MATCHES) for index in indexes)
+    scans = (map_texts(texts, index.matches, MATCHES) for index in _indexes(benchmark, rule, block_chars))
     return reduce(DataFrame.unionByName, scans)
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
-    """The documents that hold no item, with all their columns. Rows that share an id stay or go together."""
-    return without_documents(docs, find_leaks(docs, benchmark, rule))
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_chars: int = BLOCK_CHARS
+) -> DataFrame:
+    """The rows in which `find_leaks` finds nothing, with all their columns.
+
+    What one block of items leaves is stored before the next is applied, so a task never holds two blocks.
+    """
+    for number, index in enumerate(_indexes(benchmark, rule, block_chars)):
+        docs = materialize(docs, "decontaminated") if number else docs
+        docs = docs.where(per_text(docs.sparkSession, index.are_clean, "boolean"))
+    return docs
