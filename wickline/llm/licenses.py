@@ -133,11 +133,11 @@ class LicenseIndex:
             groups[template.window].append(template)
         self.groups = [WindowBands(members, rule) for members in groups.values()]
         self.is_known = np.zeros(1 << _KNOWN_BITS, bool)
-        self.is_known[shingles >> 64 - _KNOWN_BITS] = True
+        self.is_known[shingles >> (64 - _KNOWN_BITS)] = True
 
     def _verified(self, shingles: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, str, float]]:
         """Matches by position. Of overlapping ones, that with the most shingles found and the fewest missing stays."""
-        known, found = ragged.offsets_of(self.is_known.take((shingles >> 64 - _KNOWN_BITS).view(np.int64))), set()
+        known, found = ragged.offsets_of(self.is_known.take((shingles >> (64 - _KNOWN_BITS)).view(np.int64))), set()
         for group in self.groups:
             for template, start, end in group.retrieve(shingles, offsets, known):
                 window, size = shingles[start:end].tolist(), len(template.shingles)

@@ -49,7 +49,7 @@ def term_counts(texts: Texts) -> np.ndarray:
     """A row of term counts for each whole text."""
     words = Words.between_spaces(texts)
     rows = ragged.owners(words.offsets)
-    hashed = rows * TERMS + (words.hashes & WORD_TERMS.stop - 1).view(np.int64)
+    hashed = rows * TERMS + (words.hashes & (WORD_TERMS.stop - 1)).view(np.int64)
     forms = rows * TERMS + FORM_TERMS.start + _word_forms(texts, words, rows)
     counts = np.bincount(np.concatenate((hashed, forms)), minlength=len(texts) * TERMS).reshape(len(texts), TERMS)
     for row, text in enumerate(np.split(texts.data, texts.offsets[1:])[:-1]):

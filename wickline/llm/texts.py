@@ -25,7 +25,7 @@ def is_letter(data: np.ndarray) -> np.ndarray:
 
 def is_continuation(data: np.ndarray) -> np.ndarray:
     """Which bytes continue a UTF-8 character."""
-    return data & 0xC0 == 0x80
+    return (data & 0xC0) == 0x80
 
 
 class Texts:
@@ -79,7 +79,7 @@ class Words:
         data = lowered.data
         inside = is_letter(data) | (data - ord("0") < 10) | (data >= 0x80)
         symbols = np.flatnonzero(data[:-1] == 0xC2)
-        marks = np.flatnonzero((data[:-2] | 1 == 0xE3) & (data[1:-1] == 0x80))
+        marks = np.flatnonzero(((data[:-2] == 0xE2) | (data[:-2] == 0xE3)) & (data[1:-1] == 0x80))
         inside[np.concatenate((symbols, symbols + 1, marks, marks + 1, marks + 2))] = False
         return cls._marked(lowered, inside)
 

@@ -29,7 +29,7 @@ from wickline.llm.batches import BATCH_BYTES, Batches, id_and_text, map_batches,
 from wickline.llm.texts import Texts
 from wickline.llm.tokenizing import WordTokenizer
 from wickline.scratch import scratch_path, scratch_scope
-from wickline.session import setting
+from wickline.session import releasing_shuffles
 
 RANKING = "rank long, token_id long, count long"
 BLOCKS = "start long, doc_ids array<long>, lengths array<long>, control binary, data binary"
@@ -37,7 +37,6 @@ BLOCK_IDS = 2**17
 
 # Until the corpus is counted, each block is coded by its own ranking and `start` counts within the segment.
 _DRAFT = f"segment int, {BLOCKS}, ranking array<int>, counts array<long>"
-_RELEASE_SHUFFLE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows are large, so row groups are kept small and checked after every row.
 _PARQUET_OPTIONS = {
     "compression": "none",
@@ -82,7 +81,7 @@ def _draft(texts: DataFrame, definition: str, end_id: int, segment_docs: int) ->
     segments = max(2 * spark.sparkContext.defaultParallelism, math.ceil(texts.count() / segment_docs))
     ordered = texts.repartitionByRange(segments, "doc_id").sortWithinPartitions("doc_id", "text")
     path = scratch_path(spark, "tokens")
-    with setting(spark, _RELEASE_SHUFFLE, "true"):
+    with releasing_shuffles(spark):
         _writer(map_batches(ordered.withColumn("segment", F.spark_partition_id()), tokenize, _DRAFT)).parquet(path)
     return spark.read.schema(_DRAFT).parquet(path)
 

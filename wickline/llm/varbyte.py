@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-_LENGTHS = (np.arange(256)[:, None] >> 2 * np.arange(4) & 3) + 1
+_LENGTHS = ((np.arange(256)[:, None] >> [0, 2, 4, 6]) & 3) + 1
 _STORED = (np.arange(4) < _LENGTHS[:, :, None]).reshape(256, 16)
 
 
