@@ -2,10 +2,14 @@
 
 Each stage takes a session, all that the stage before it kept, and the folder of input tables. Its result is stored
 before the next one starts, so a lost executor never costs more than one stage.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,8 @@ from wickline.llm.pii import fit_pii, mask_pii
 from wickline.llm.plans import PIECE_MODEL, quality_model, read_corpus, tokenizer_file
 from wickline.llm.quality import keep_quality
 from wickline.llm.segmentation import sample_segmentations
-from wickline.scratch import materialize
+from wickline.scratch import scratch_path, scratch_scope
+from wickline.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +59,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the table `documents` through all stages."""
+    """Take the table `documents` through all stages. A stage's working data goes once its result is stored."""
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to training tokens.")
+    parser.add_argument("tables", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
