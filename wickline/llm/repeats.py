@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from wickline.llm import ragged
 from wickline.llm.batches import id_and_text, map_texts
 from wickline.llm.hashing import hash_ranges, mix, salted
-from wickline.llm.lookups import sized
 from wickline.llm.texts import Texts, is_continuation, is_space
 from wickline.scratch import materialize
+from wickline.session import releasing_shuffles
 
 RESULT = "doc_id long, text string, removed_bytes long, shared_bytes long, removed array<struct<start long, end long>>"
 
@@ -147,9 +147,11 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     listed = map_texts(texts.dropna(), chunking.distinct_digests, "doc_id long, digests array<long>")
     chunks = materialize(listed, "chunks").select("doc_id", F.explode("digests").alias("digest"))
     holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = materialize(holders.where("first < last").drop("last"), "shared-chunks")
+    with releasing_shuffles(docs.sparkSession):
+        shared = materialize(holders.where("first < last").drop("last"), "shared-chunks")
 
-    repeated = chunks.join(sized(shared), "digest").groupBy("doc_id").agg(
+    # The shared digests grow with the corpus, so they are never broadcast. Adaptive execution splits the hot ones.
+    repeated = chunks.join(shared, "digest").groupBy("doc_id").agg(
         F.expr("collect_list(digest) FILTER (WHERE doc_id > first) AS borrowed"),
         F.expr("collect_list(digest) FILTER (WHERE doc_id = first) AS lent"),
     )
