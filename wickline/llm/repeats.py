@@ -74,14 +74,16 @@ class Chunking:
 
         candidates = np.flatnonzero(is_candidate)
         spaced = candidates[np.diff(candidates, prepend=-self.min_chunk) >= self.min_chunk]
-        cuts = np.sort(np.concatenate((spaced + 1 - gap * np.searchsorted(origins[1:], spaced, "right"), texts.offsets)))
+        unpadded = spaced + 1 - gap * np.searchsorted(origins[1:], spaced, "right")
+        cuts = np.sort(np.concatenate((unpadded, texts.offsets)))
         cuts = cuts[np.diff(cuts, prepend=-1) > 0]
         return np.sort(np.concatenate((cuts, ragged.subdivided(cuts, self.max_chunk))))
 
     def distinct_digests(self, rows: pa.RecordBatch, texts: Texts) -> list:
         chunks = _Chunks(texts, self)
         first = np.flatnonzero(chunks.is_first)
-        return [rows["doc_id"], ragged.as_lists(chunks.digests[first].view(np.int64), first.searchsorted(chunks.offsets))]
+        digests = ragged.as_lists(chunks.digests[first].view(np.int64), first.searchsorted(chunks.offsets))
+        return [rows["doc_id"], digests]
 
     def remove(self, rows: pa.RecordBatch, texts: Texts) -> list:
         chunks = _Chunks(texts, self)
@@ -130,7 +132,8 @@ def _between_words(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[
     fitness[1:-1] = ~is_continuation(texts.data[1:]) * (1 + is_space(texts.data[:-1]).view(np.uint8))
     fitness[texts.offsets] = 2
     inwards = np.minimum(np.arange(_LONGEST_WORD), (ends - starts)[:, None])
-    starts, ends = starts + fitness[starts[:, None] + inwards].argmax(1), ends - fitness[ends[:, None] - inwards].argmax(1)
+    starts = starts + fitness[starts[:, None] + inwards].argmax(axis=1)
+    ends = ends - fitness[ends[:, None] - inwards].argmax(axis=1)
     return starts[starts < ends], ends[starts < ends]
 
 
