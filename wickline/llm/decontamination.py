@@ -276,7 +276,8 @@ def find_leaks(
 
     Null and empty texts match nothing, on either side, and neither does an empty benchmark. Null ids are reported as
     null. Repeated items count once, and a repeated document row repeats its matches. Of equally close stretches the
-    first is given. Long texts and long items are compared whole.
+    first is given. Long texts and long items are compared whole. Other columns are ignored, and no documents give no
+    rows.
     """
     texts = id_and_text(docs)
     scans = (map_texts(texts, index.matches, MATCHES) for index in _indexes(benchmark, rule, block_chars))

@@ -176,7 +176,7 @@ def scan_licenses(
 
     `templates` gives each license's wordings; those under two words are ignored. Equally good matches of one stretch
     go to the first name. A null or empty text, or no templates, give empty lists. Rows are scanned on their own and
-    whole, so null ids and repeated rows simply come back.
+    whole, so null ids and repeated rows simply come back. Other columns are ignored, and an empty table gives no rows.
     """
     found = map_texts(id_and_text(docs), LicenseIndex(templates, rule).matches, MATCHES)
     return found.select("doc_id", F.sort_array(F.array_distinct("matches.license")).alias("licenses"), "matches")

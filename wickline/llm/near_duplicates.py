@@ -220,7 +220,8 @@ def group_near_duplicates(
 
     A text with fewer words than a shingle has one shingle. A null text, or one without words, has none and is linked
     with nothing; neither is a row without an id, which is kept. Rows that share an id are one document, linked through
-    any of its texts. Long texts are shingled whole.
+    any of its texts. Long texts are shingled whole, and a pair exactly at the threshold is linked. Other columns are
+    ignored, and an empty table gives no rows.
     """
     texts = id_and_text(docs)
     signatures = materialize(map_texts(texts, similarity.signatures, SIGNATURES), "signatures")

@@ -235,6 +235,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, target_
     Both tables have `vec_id` and `embedding`. A query never finds its own id, and ties go to the smaller id. Vectors
     that are null, zero, of an unusual length or without an id, or that hold null or non-finite values, take no part.
     A repeated row is a candidate each time, but a query only once. Without queries or rows the result is empty.
+    Other columns are ignored.
     """
     if k < 1 or not 0 < target_recall <= 1:
         raise ValueError("k must be at least 1 and target_recall lie in (0, 1]")

@@ -102,7 +102,8 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """For every row `doc_id` and its `spans` in order of `start`, the longer first.
 
     A null or empty text has no spans. Rows are searched on their own and whole, so null ids and repeated rows simply
-    come back. Base spans of different kinds may overlap, and win over a candidate at the same place.
+    come back. Base spans of different kinds may overlap, and win over a candidate at the same place. Other columns
+    are ignored, and an empty table gives no rows.
     """
     return docs.select(F.col("doc_id").cast("long"), bind(_text(), model.spans).alias("spans"))
 

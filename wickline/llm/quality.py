@@ -159,7 +159,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     The score is the mean label of the nearest examples, weighted by cosine. Examples tied with the last of them vote
     too. A text that resembles no example, as a null or empty one, gets the mean of all labels, and a model without
-    examples gives 0.5. Long texts are counted whole.
+    examples gives 0.5. Long texts are counted whole. Other columns are ignored, and an empty table gives no rows.
     """
     scored = docs.select(F.col("doc_id").cast("long"), model.column(docs.sparkSession).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -144,7 +144,8 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     passages that the text has in common with other documents, also where it is the one that keeps them.
 
     The first occurrence of every chunk stays. A null text comes back empty. Rows that share an id do not remove text
-    from each other, and a row without an id loses only its own repeats. Long texts are chunked whole.
+    from each other, and a row without an id loses only its own repeats. Long texts are chunked whole. Other columns
+    are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(docs)
     listed = map_texts(texts.dropna(), chunking.distinct_digests, "doc_id long, digests array<long>")

@@ -166,7 +166,8 @@ def sample_segmentations(
     `log_inclusion`) gives unbiased estimates over all segmentations. `round_trip` says that the ids spell the text.
 
     The draw depends only on `seed`, `doc_id` and the text, so repeated rows and reruns agree. A null id draws as -1.
-    A null or empty text has one segmentation, without ids.
+    A null or empty text has one segmentation, without ids. Equally likely segmentations are told apart by the noise.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if samples < 1 or alpha < 0:
         raise ValueError("samples must be at least 1 and alpha not negative")

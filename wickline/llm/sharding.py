@@ -85,7 +85,8 @@ def assign_shards(docs: DataFrame, shards: int, partition_rows: int = 100_000) -
     document larger than a shard can leave a neighbouring shard empty. The documents are shuffled once.
 
     A null text has no bytes, and so checksum 0. Null ids come first. Repeated rows each get a slot, and rows with
-    equal ids are ordered by size and checksum. Equal texts under different ids are not kept together.
+    equal ids are ordered by size and checksum. Equal texts under different ids are not kept together. An empty table
+    gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -91,12 +91,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
 
     The texts are shuffled once and tokenized once. Only a count per token and per segment leaves the cluster.
     A null or empty text is just the end id. Null ids come first, rows with equal ids are ordered by text, and
-    repeated rows are all written. An empty table gives a folder that reads as empty.
+    repeated rows are all written. Other columns are ignored, and an empty table gives a folder that reads as empty.
     """
     spark = docs.sparkSession
     with scratch_scope(spark):
         draft = _draft(id_and_text(docs), Path(tokenizer_file).read_text(encoding="utf-8"), end_id, segment_docs)
         totals = draft.select(F.inline(F.arrays_zip("ranking", "counts"))).groupBy("ranking").agg(F.sum("counts"))
+        # This window has one row per token of the vocabulary.
         ranked = totals.toDF("token_id", "count").selectExpr(
             "row_number() OVER (ORDER BY count DESC, token_id) - 1L AS rank", "bigint(token_id) AS token_id", "count"
         )
