@@ -1,7 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes a session, all that the stage before it kept, and the folder of input tables. Its result is stored
-before the next one starts, so a lost executor never costs more than one stage.
+before the next one starts, so a lost executor never costs more than one stage. All stages take texts whole, and give
+no rows for no rows. All but the last pass on every column, whatever its name.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
@@ -24,28 +25,37 @@ from wickline.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose nearest labelled neighbours are mostly of poor quality."""
+    """Drop the documents whose nearest labelled neighbours are mostly of poor quality.
+
+    A tied vote keeps a document. Null and empty texts follow the majority of all labels, and repeated rows agree.
+    """
     return keep_quality(docs, quality_model(spark, docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Repeated rows stay once. Rows without words or without an id belong to no group, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop each row whose text holds a benchmark item, whatever its id. Null and empty texts stay."""
     return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and keep `n_chars` in step with the text."""
+    """Replace personal data by its kind, and keep `n_chars` in step with the text. All rows stay, nulls as nulls."""
     masked = mask_pii(docs, fit_pii(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw distinct SentencePiece segmentations of each text, and check each by decoding it."""
+    """Draw distinct SentencePiece segmentations of each text, and check each by decoding it.
+
+    A null or empty text gives one row without ids. Repeated rows get the same draws.
+    """
     return sample_segmentations(docs, tokenizer_file(PIECE_MODEL))
 
 
