@@ -237,7 +237,8 @@ def fit_linear(
     With `parts`, each value of those columns gets a model of its own within the series.
     """
     layout, columns = Layout.of(train, by), [*features, label]
-    scales = scales or materialize(moments(train.dropna(subset=columns), layout.keys, columns), "scales")
+    if scales is None:
+        scales = materialize(moments(train.dropna(subset=columns), layout.keys, columns), "scales")
     factors = layout.attach(partial_factors(train, layout, columns, scales, degree, parts), scales.drop("n"))
     schema = """n bigint, means array<double>, deviations array<double>, coefficients array<double>,
         inverse_factor array<double>, squared_error double, squared_spread double"""

@@ -155,7 +155,8 @@ def polynomial_regression_table(spark: SparkSession, tables: str) -> DataFrame:
     """The regression table of that model, and of the same terms fitted anew on its test rows."""
     panel = _panel(spark, tables, LINEAR_INDICES).for_training(POLYNOMIAL_TEST_PERCENT)
     scales = materialize(moments(panel.train, COIN, [*panel.features, "label"]), "scales")
-    table = fit_linear(panel.rows, panel.layout, panel.features, degree=2, scales=scales, parts=["split"]).summary()
+    models = fit_linear(panel.rows, panel.layout, panel.features, degree=2, scales=scales, parts=["split"])
+    table = models.summary().join(models.table.where("split = 'train'"), list(COIN), "semi")
     term = F.regexp_replace(F.regexp_replace("term", "_close| ", ""), r"^(\w+)\*\1$", "$1^2")
     return table.where("r2 <= 1 - 1e-9").withColumn("term", term)
 
