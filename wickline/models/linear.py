@@ -113,7 +113,8 @@ def partial_factors(
                 yield passed_on()
         yield passed_on()
 
-    factors = design.mapInArrow(reduce, schema)
+    # Sorted, a batch holds long runs of a few series instead of a few rows of each.
+    factors = design.sortWithinPartitions(*keys).mapInArrow(reduce, schema)
     if layout.all_short:
         return factors
     dealt = factors.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
