@@ -166,10 +166,10 @@ def _per_tile(tiles: DataFrame, columns: list[str], kernel: Callable[[pa.RecordB
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """The members of every bucket that has more than one, with its size."""
+    """The members of every bucket that has more than one, with its size. There are far too many to broadcast."""
     entries = sets.select("doc_id", F.explode("bands").alias("bucket"))
     shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
-    return materialize(entries.join(sized(shared), "bucket"), "members")
+    return materialize(entries.join(shared, "bucket"), "members")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
