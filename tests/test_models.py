@@ -101,7 +101,8 @@ def test_an_ill_conditioned_design_fits_at_any_length(spark):
     assert fitted == [(n, pytest.approx(np.linalg.lstsq(design, values.label)[0], 1e-6, 1e-8)) for n in (400, 80_000)]
 
 
-def test_cross_validation_equals_separate_fits(spark):
+def test_cross_validation_equals_separate_fits_when_factors_merge_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr("wickline.models.linear.MERGE_GROUPS", 2)
     values = frame(rows := panel(spark, lambda a, b, c: a * b + c))
     expected = bf.cross_validated_r2(values[FEATURES].to_numpy(), values.label.to_numpy(), values.fold)
     assert tuples(cross_validate(rows, Layout.measure(rows, KEYS, 50), FEATURES)) == [("A", pytest.approx(expected))]

@@ -31,7 +31,7 @@ from wickline.scratch import materialize
 CONDITION_LIMIT = 1e7
 # A fit is perfect if it leaves less than this share of the label's variance.
 PERFECT_FIT = 1e-12
-# How many factors a task keeps before passing them on, and in how many groups those of a long series are first merged.
+# How many factors a task keeps before passing them on, and in how many groups those of more tasks are first merged.
 HELD_FACTORS, MERGE_GROUPS = 10_000, 1024
 
 _FACTOR = {"factor": "array<double>", "n": "bigint", "low": "double", "high": "double"}
@@ -115,7 +115,7 @@ def partial_factors(
 
     # Sorted, a batch holds long runs of a few series instead of a few rows of each.
     factors = design.sortWithinPartitions(*keys).mapInArrow(reduce, schema)
-    if layout.all_short:
+    if layout.tasks <= MERGE_GROUPS:
         return factors
     dealt = factors.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
     return per_group(dealt, [*keys, "_group"], lambda some: [Factor.of(some).record()], ddl(_FACTOR)).drop("_group")
