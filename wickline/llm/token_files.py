@@ -78,7 +78,7 @@ def _draft(texts: DataFrame, definition: str, end_id: int, segment_docs: int) ->
                 yield [[value] for value in place + coded]
                 start += len(block)
 
-    segments = max(2 * spark.sparkContext.defaultParallelism, math.ceil(texts.count() / segment_docs))
+    segments = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(texts.count() / segment_docs))
     ordered = texts.repartitionByRange(segments, "doc_id").sortWithinPartitions("doc_id", "text")
     path = scratch_path(spark, "tokens")
     with releasing_shuffles(spark):
