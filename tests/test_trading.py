@@ -101,6 +101,17 @@ def test_exits_found_together_equal_those_found_singly(values):
     assert list(Bracket().exits(prices, rows + 1, prices)) == singly
 
 
+@given(st.lists(st.sampled_from([-5.0, 0.0, 90.0, 95.0, 96.0, 100.0, 104.0, 109.0, 110.0, 111.0]), max_size=20))
+def test_every_exit_is_among_the_possible_ones(values):
+    prices = np.array(values)
+    exits = {Bracket().exit(prices, entry) for entry in (-5.0, 0.0, *np.arange(80, 120, 0.25))}
+    assert exits <= {*Bracket().possible_exits(prices), len(prices)}
+
+
+def test_possible_exits_of_a_steady_rise_end_after_one_bracket():
+    assert list(Bracket().possible_exits(100 * 1.01 ** np.arange(1000))) == list(range(16))
+
+
 def test_equity_follows_the_previous_position(spark):
     curve = performance.equity_curve(run(spark, [100, 110, 99, 90, 100, 120], [1, 1, -1, -1, 0, 0]), KEYS)
     assert column_of(curve, "portfolio_value") == pytest.approx([10000, 11000, 9900, 10890, 9801, 9801])

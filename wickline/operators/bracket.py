@@ -4,7 +4,8 @@ Whether a position closes depends on its entry price, so no window can express t
 traded in one task. A long run is still traded block by block in parallel, in three steps:
 
 1. Each block lists the rows at which an inherited position could close. Only a new high or low of
-   the block can do that. For each, it works out the position with which the block would then end.
+   the block can do that, and only while the block's prices still fit within one bracket. For each
+   such row, it works out the position with which the block would then end.
 2. One pass over these lists finds the position that each block really inherits.
 3. Each block trades from that position.
 """
@@ -52,6 +53,14 @@ class Bracket:
         closing = (prices <= self.floor * entry) | (prices >= self.ceiling * entry)
         return int(np.argmax(np.append(closing, True)))
 
+    def possible_exits(self, prices: np.ndarray) -> np.ndarray:
+        """The rows that `exit` could give for some entry: new highs and lows, until no bracket holds them all."""
+        highs, lows = np.maximum.accumulate(prices), np.minimum.accumulate(prices)
+        # The margin keeps a rounding error from ending the list early.
+        outgrown = self.floor * highs - self.ceiling * lows > 1e-9 * np.abs(highs)
+        end = int(np.argmax(np.append(outgrown, True))) + 1
+        return np.union1d(*(np.unique(extreme[:end], return_index=True)[1] for extreme in (highs, lows)))
+
 
 class _Trades:
     """Every trade that could open in a block: where it opens, where it closes and which trade follows it."""
@@ -96,8 +105,7 @@ def _inherited_entries(blocks: Blocks, bracket: Bracket) -> DataFrame:
 
     def outcomes(block: pa.Table) -> pa.Table:
         trades = _Trades(block.sort_by("datetime"), bracket)
-        extremes = (np.maximum.accumulate(trades.prices), np.minimum.accumulate(trades.prices))
-        records = np.union1d(*(np.unique(extreme, return_index=True)[1] for extreme in extremes))
+        records = bracket.possible_exits(trades.prices)
         summary = block.select(group).slice(0, 1).append_column("records", pa.array([trades.prices[records]]))
         return summary.append_column("ends", pa.array([trades.final_entries(np.append(records, -1))]))
 
