@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from made_up import documents, prose, records, stored
 from tokenizers import Tokenizer
@@ -19,6 +19,7 @@ from wickline.llm.tokenizing import WordTokenizer
 
 FILE = plans.tokenizer_file(plans.BYTE_TOKENIZER)
 FRAGMENTS = [*" \n\t\r.,'!aZ7é語\u00a0\u2003\x1c\x85", "  ", "'s", "'ll", "...", "<|endoftext|>", "word"]
+FRAGMENTS += [*"#-_<|\\×²ßΩж٣\x0b\u0301", "\r\n", "\n\n", "42"]
 
 
 @pytest.fixture(scope="module")
@@ -56,10 +57,23 @@ def test_values_survive_packing(values):
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=5))
+@example(["\n\n", "."])
 def test_word_by_word_gives_the_ids_of_whole_texts(tokenizer, texts):
     assert tokenizer.by_words and agrees(tokenizer, texts)
 
 
+def test_every_short_character_is_split_as_the_library_splits_it(tokenizer):
+    assert agrees(tokenizer, [f"a{c}e {c}{c}1{c}!{c}  {c}\n\n{c} '{c}s" for c in map(chr, range(0x900))])
+
+
+@pytest.mark.parametrize("added, by_words", [("<pad>", True), ("end_here", False), ("<x1>", False), ("<a b>", False)])
+def test_added_tokens_that_a_cut_could_touch_get_whole_texts(added, by_words):
+    library = Tokenizer.from_file(FILE)
+    library.add_tokens([added])
+    tokenizer = WordTokenizer(library.to_str())
+    assert tokenizer.by_words == by_words and agrees(tokenizer, [f"one\n\n{added}two {added}.{added}  3"])
+
+
 def test_a_full_memory_and_another_kind_of_tokenizer(tokenizer, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 100)
     other = WordTokenizer(Path(plans.tokenizer_file("word_bpe_49k.json")).read_text())

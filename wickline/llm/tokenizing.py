@@ -5,6 +5,8 @@ from __future__ import annotations
 import codecs
 import os
 import re
+from itertools import pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +14,41 @@ from tokenizers import AddedToken, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wickline.llm import ragged
-from wickline.llm.texts import Texts, is_letter
+from wickline.llm.texts import Texts, is_continuation
 
 REMEMBERED_BYTES = 12 * 2**20
 
-# Latin, Greek or Cyrillic letters. The split pattern leaves such a word in one piece.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+")
+# The kinds of character that the byte-level split pattern tells apart. The rest are left to the library: other
+# scripts, the apostrophe, which may start a contraction, and the marks that added tokens are spelled with.
+_UNSURE, _BLANK, _LETTER, _DIGIT, _MARK = range(5)
+_CHARACTERS = {
+    _BLANK: r"[ \t\n\r]",
+    _LETTER: "[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]",
+    _DIGIT: "[0-9]",
+    _MARK: r'[!"#$%&()*+,\-.:;=?@\\^`{}~]',
+}
+
+
+def _kind_table() -> np.ndarray:
+    """The kind of every code point that takes one or two bytes."""
+    characters, table = "".join(map(chr, range(0x800))), np.full(0x800, _UNSURE, np.uint8)
+    for kind, pattern in _CHARACTERS.items():
+        table[[match.start() for match in re.finditer(pattern, characters)]] = kind
+    return table
+
+
+_KIND_OF = _kind_table()
+
+
+def _kinds(texts: Texts) -> np.ndarray:
+    """For every byte, the kind of its character."""
+    data, continues = texts.data, np.append(is_continuation(texts.data), False)
+    continues[texts.offsets] = False
+    kinds = _KIND_OF[data] * (data < 0x80)
+    leads = np.flatnonzero((data >= 0xC2) & (data < 0xE0) & continues[1:])
+    code_points = ((data[leads] & 0x1F).astype(int) << 6) | (data[leads + 1] & 0x3F)
+    kinds[leads] = kinds[leads + 1] = _KIND_OF[code_points]
+    return kinds
 
 
 def _byte_alphabet() -> str:
@@ -29,8 +60,9 @@ def _byte_alphabet() -> str:
 
 def _stays_apart(token: AddedToken) -> bool:
     """Whether an added token is never cut, never part of a plain word, and found whatever surrounds it."""
-    is_loose = token.lstrip or token.rstrip or token.single_word
-    return not (is_loose or token.content.isalpha() or set(token.content) & set(" \n.,"))
+    content, is_loose = Texts([token.content]), token.lstrip or token.rstrip or token.single_word
+    kinds = _kinds(content)
+    return not is_loose and kinds[0] == _UNSURE and _BLANK not in kinds and len(_word_cuts(content)) == 2
 
 
 def _splits_into_words(tokenizer: Tokenizer) -> bool:
@@ -47,14 +79,15 @@ def _splits_into_words(tokenizer: Tokenizer) -> bool:
 def _word_cuts(texts: Texts) -> np.ndarray:
     """Places where the byte-level split pattern ends a word whatever else surrounds them.
 
-    These are a space or line feed after a visible ASCII character, a space before an ASCII letter, and a full stop or
-    comma after an ASCII letter.
+    These are the end of a run of letters, digits or marks, and the start of the last blank before such a run. A space
+    there belongs to the run, and any other blank stands alone. No cut touches an unsure character.
     """
-    before, after, letters = texts.data[:-1], texts.data[1:], is_letter(texts.data)
-    is_cut = np.zeros(len(texts.data) + 1, bool)
-    is_cut[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before - ord("!") <= ord("~") - ord("!"))
-    is_cut[:-2] |= (before == ord(" ")) & letters[1:]
-    is_cut[1:-1] |= ((after == ord(".")) | (after == ord(","))) & letters[:-1]
+    kinds, is_cut = _kinds(texts), np.zeros(len(texts.data) + 1, bool)
+    within = np.append(kinds, np.uint8(_UNSURE))
+    within[texts.offsets] = _UNSURE
+    following = within[1:]
+    is_cut[1:] = (kinds != following) & (kinds != _UNSURE) & (following != _UNSURE) & (texts.data != ord(" "))
+    is_cut[:-1] |= (kinds == _BLANK) & (following > _BLANK)
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)
 
@@ -78,15 +111,17 @@ class WordTokenizer:
         self.words, self.ids, self.offsets = pa.array([], pa.large_binary()), np.empty(0, np.int32), np.zeros(1, int)
 
     def _learn(self, words: pa.Array) -> None:
-        """A plain word goes straight to the library's model, which takes a third of the time of its full pipeline."""
-        ids, counts, merge, alphabet = [], [], self.tokenizer.model.tokenize, _byte_alphabet()
-        for data in words.to_numpy(zero_copy_only=False):
-            word = data.decode(errors="replace")
-            if self.by_words and _PLAIN_WORD.fullmatch(word):
-                found = [token.id for token in merge(codecs.charmap_decode(data, "strict", alphabet)[0])]
+        """A word without unsure characters is split no further, so it goes straight to the library's model."""
+        texts, merge, id_of = Texts(words), self.tokenizer.model.tokenize, attrgetter("id")
+        spelled, _ = codecs.charmap_decode(texts.data, "strict", _byte_alphabet())
+        is_plain = self.by_words & ~ragged.sums(_kinds(texts) == _UNSURE, texts.offsets)
+        ids, counts = [], []
+        for (start, end), plain in zip(pairwise(texts.offsets.tolist()), is_plain.tolist()):
+            if plain:
+                ids += map(id_of, found := merge(spelled[start:end]))
             else:
-                found = self.tokenizer.encode(word, add_special_tokens=False).ids
-            ids += found
+                word = texts.data[start:end].tobytes().decode(errors="replace")
+                ids += (found := self.tokenizer.encode(word, add_special_tokens=False).ids)
             counts.append(len(found))
         self.offsets = np.concatenate((self.offsets[:-1], len(self.ids) + ragged.offsets_of(counts)))
         self.ids = np.concatenate((self.ids, np.array(ids, np.int32)))
