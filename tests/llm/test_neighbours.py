@@ -66,6 +66,25 @@ def test_a_common_vector_is_spread_and_ties_go_to_small_ids(spark):
     assert max(index.leaf_sizes.values()) >= 300 and recall(result, points, range(0, 900, 100)) == 1
 
 
+def test_only_the_copies_that_can_win_a_tie_are_searched(spark):
+    common = [(key, [1.0, 1.0]) for key in (0, 0, 0, *range(1, 500))]
+    rows = vectors(spark, [*common, (500, [1.0, 2.0])]).repartition(3)
+    index = VectorIndex.build(rows)
+    assert tuples(index.contenders(2), "vec_id") == [(0,), (0,), (0,), (1,), (2,), (500,)]
+    result = index.search(index.queries_from(rows.where("vec_id IN (0, 499, 500)")), 2, 1)
+    assert tuples(result, "query_id", "vec_id") == [(0, 1), (0, 2), (499, 0), (499, 0), (500, 0), (500, 0)]
+
+
+def test_the_visitors_of_a_popular_cell_are_spread_over_lanes(spark):
+    points = {key: [1.0] * 12 if key % 3 == 0 else point for key, point in enumerate(clustered(900).tolist())}
+    rows = vectors(spark, points.items())
+    index = VectorIndex.build(rows, cell_rows=20)
+    queries = index.queries_from(rows)
+    visitors = index.tiles(queries, 10, 2, lane_queries=16).where("leaf IS NULL").groupBy("tile").count()
+    assert max(count for _, count in tuples(visitors)) < 100
+    assert tuples(index.search(queries, 10, 2, lane_queries=16)) == tuples(index.search(queries, 10, 2))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 0.0, 0.0]]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1.0, 2.0]), (2, [1.0, -2.0]), (None, [1.0, 0.0])]

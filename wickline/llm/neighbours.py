@@ -4,6 +4,9 @@ A k-means tree is fitted on a bounded sample and broadcast. Every vector is file
 leaves are packed into cells of bounded size; a leaf too large for one cell is dealt over several. A query walks the
 tree best bin first and is sent to the cells of the leaves that it visits. How many leaves that must be is measured:
 the exact neighbours of some queries are found by brute force, and the visits are widened until they cover enough.
+
+Any one vector may make up a large share of the rows and of the queries. Only the few copies of it that can win a tie
+are searched, and the visitors of a popular cell are dealt over lanes. One lane of one cell is a tile, the unit of work.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,8 +27,12 @@ from wickline.llm import ragged
 from wickline.llm.batches import Batches, map_batches
 from wickline.llm.hashing import mix
 from wickline.llm.kmeans_tree import KMeansTree, squared_distances
+from wickline.llm.lookups import sized
 from wickline.scratch import materialize
 
+# Each lane gets its own copy of a cell, so a lane should hold many more queries than a cell holds vectors.
+LANE_QUERIES = 2**16
+
 _FOUND = "query_id long, vec_id long, score double, leaf int"
 _QUERIES_AT_ONCE = 256
 
@@ -101,6 +109,68 @@ def _pack(leaf_sizes: dict[int, int], cell_rows: int) -> dict[int, range]:
     return cells
 
 
+def _per_leaf(rows: DataFrame) -> dict[int, int]:
+    """The number of rows of each `leaf`. The tree bounds how many leaves there are."""
+    return dict(rows.groupBy("leaf").count().collect())
+
+
+def _few_at_once(batches: Batches) -> Batches:
+    for batch in batches:
+        yield from (batch.slice(first, _QUERIES_AT_ONCE) for first in range(0, len(batch), _QUERIES_AT_ONCE))
+
+
+def _draws(rows: pa.RecordBatch) -> list[int]:
+    return mix(rows["vec_id"].to_numpy().view(np.uint64)).tolist()
+
+
+class _Grid:
+    """A vector goes to every lane of one cell of its leaf, and a query to one lane of every cell of its leaves."""
+
+    def __init__(self, members: dict[int, int], visitors: dict[int, int], cell_rows: int, lane_queries: int) -> None:
+        self.cells = _pack(members, cell_rows)
+        self.lanes = dict.fromkeys(self.cells.values(), 0)
+        for leaf, cells in self.cells.items():
+            self.lanes[cells] = max(self.lanes[cells], math.ceil(visitors.get(leaf, 0) / lane_queries))
+        self.width = max(self.lanes.values(), default=0)
+
+    def deal(self, batches: Batches) -> Iterator[list]:
+        for vectors in _few_at_once(batches):
+            homes = [self.cells[leaf] for leaf in vectors["leaf"].to_pylist()]
+            chosen = np.array([cells[draw % len(cells)] for cells, draw in zip(homes, _draws(vectors))])
+            lanes = np.array([self.lanes[cells] for cells in homes])
+            copies = vectors.take(np.repeat(np.arange(len(vectors)), lanes))
+            yield [*copies.columns, ragged.ranges(chosen * self.width, lanes)]
+
+    def send(self, batches: Batches) -> Iterator[list]:
+        for routes in _few_at_once(batches):
+            queries = routes.drop_columns(["visits"])
+            for row, (visits, draw) in enumerate(zip(routes["visits"].to_pylist(), _draws(routes))):
+                leaves = defaultdict(list)
+                for leaf in visits:
+                    cells = self.cells.get(leaf, ())
+                    for cell in cells:
+                        leaves[cell * self.width + draw % self.lanes[cells]].append(leaf)
+                yield [*queries.take(np.full(len(leaves), row)).columns, list(leaves.values()), list(leaves)]
+
+
+def _search_tiles(dimensions: int, k: int, batches: Batches) -> Iterator[list]:
+    """A task holds the vectors of one tile at a time, and the tile's queries stream past them."""
+    held, block, current = [], None, None
+    for batch in batches:
+        tile, asks = batch["tile"].to_numpy(), batch["leaf"].is_null().to_numpy(zero_copy_only=False)
+        for start, end in pairwise([*np.flatnonzero(np.diff(2 * tile + asks, prepend=-1)), len(tile)]):
+            if tile[start] != current:
+                held, block, current = [], None, tile[start]
+            if not asks[start]:
+                held.append(batch[start:end])
+            elif held:
+                block = block or _Block(pa.concat_batches(held), dimensions)
+                for asking in _few_at_once([batch[start:end]]):
+                    points = _matrix(asking["embedding"], dimensions)
+                    distances = block.distances_in_leaves(points, asking["visits"])
+                    yield block.nearest(asking["vec_id"].to_numpy(), points, distances, k)
+
+
 @dataclass(frozen=True)
 class Calibration:
     """How many leaves a query visits, and the recall that this gave against brute force."""
@@ -145,7 +215,7 @@ class VectorIndex:
 
         schema = f"vec_id long, embedding {dict(usable.dtypes)['embedding']}, leaf int"
         vectors = materialize(map_batches(usable, file, schema), "vectors")
-        return cls(tree, vectors, dict(vectors.groupBy("leaf").count().collect()), cell_rows)
+        return cls(tree, vectors, _per_leaf(vectors), cell_rows)
 
     @property
     def dimensions(self) -> int:
@@ -179,54 +249,56 @@ class VectorIndex:
         visits = int(np.argmax(recall - 2 * np.sqrt(recall * (1 - recall) / len(needed)) >= target_recall))
         return Calibration(visits, float(recall[visits]))
 
-    def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """The `k` nearest vectors in the first `visits` leaves of each query, or in more if those hold too few.
+    def contenders(self, k: int) -> DataFrame:
+        """The indexed vectors that can be among anyone's `k` nearest.
 
-        A task holds one cell at a time, and the queries that visit the cell stream past it.
+        Ties go to the smaller id and a query passes over only its own, so of equal vectors those are the ones with
+        the first `k + 1` ids. Equality is judged by a 128-bit digest, and each task ranks its own ids first.
         """
+        digest = {f"digest_{half}": F.xxhash64(F.lit(half), "leaf", "embedding") for half in range(2)}
+        marked = self.vectors.withColumns(digest)
+        ids = marked.select(*digest, F.col("vec_id").alias("surplus")).distinct()
+        places = ids.withColumn("place", F.row_number().over(Window.partitionBy(*digest).orderBy("surplus")))
+        first_surplus = materialize(places.where(F.col("place") == k + 2).drop("place"), "surplus")
+        joined = marked.join(sized(first_surplus), list(digest), "left")
+        return joined.where("surplus IS NULL OR vec_id < surplus").select(self.vectors.columns)
+
+    def _routes(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
+        """The queries, stored with their `visits`: the leaves with vectors that each must search."""
         tree, sizes, dimensions = self.tree, self.leaf_sizes, self.dimensions
-        cells = _pack(sizes, self.cell_rows)
 
-        def deal(batches: Batches) -> Iterator[list]:
-            for batch in batches:
-                draws = mix(batch["vec_id"].to_numpy().view(np.uint64)).tolist()
-                chosen = [cells[leaf][draw % len(cells[leaf])] for leaf, draw in zip(batch["leaf"].to_pylist(), draws)]
-                yield [*batch.columns, chosen]
+        def visited(point: np.ndarray) -> Iterator[int]:
+            seen = 0
+            for visit, leaf in enumerate(tree.best_bins(point), 1):
+                if leaf in sizes:
+                    seen += sizes[leaf]
+                    yield leaf
+                if visit >= visits and seen > k:
+                    return
 
         def route(batches: Batches) -> Iterator[list]:
-            for batch in batches:
-                for row, point in enumerate(_matrix(batch["embedding"], dimensions)):
-                    leaves, seen = defaultdict(list), 0
-                    for visit, leaf in enumerate(tree.best_bins(point), 1):
-                        for cell in cells.get(leaf, ()):
-                            leaves[cell].append(leaf)
-                        seen += sizes.get(leaf, 0)
-                        if visit >= visits and seen > k:
-                            break
-                    yield [*batch.take(np.full(len(leaves), row)).columns, list(leaves), list(leaves.values())]
+            for some in _few_at_once(batches):
+                yield [*some.columns, [list(visited(point)) for point in _matrix(some["embedding"], dimensions)]]
 
-        def compare(batches: Batches) -> Iterator[list]:
-            held, block, current = [], None, None
-            for batch in batches:
-                cell, asks = batch["cell"].to_numpy(), batch["leaf"].is_null().to_numpy(zero_copy_only=False)
-                for start, end in pairwise([*np.flatnonzero(np.diff(2 * cell + asks, prepend=-1)), len(cell)]):
-                    if cell[start] != current:
-                        held, block, current = [], None, cell[start]
-                    if not asks[start]:
-                        held.append(batch[start:end])
-                    elif held:
-                        block = block or _Block(pa.concat_batches(held), dimensions)
-                        for first in range(start, end, _QUERIES_AT_ONCE):
-                            asking = batch[first : min(first + _QUERIES_AT_ONCE, end)]
-                            points = _matrix(asking["embedding"], dimensions)
-                            distances = block.distances_in_leaves(points, asking["visits"])
-                            yield block.nearest(asking["vec_id"].to_numpy(), points, distances, k)
-
-        members = map_batches(self.vectors, deal, f"{self.vectors.schema.toDDL()}, cell long")
-        visitors = map_batches(queries, route, f"{queries.schema.toDDL()}, cell long, visits array<int>")
-        met = members.unionByName(visitors, allowMissingColumns=True).repartition("cell")
-        found = map_batches(met.sortWithinPartitions("cell", F.asc_nulls_last("leaf")), compare, _FOUND)
-        return _top(found, k).drop("leaf")
+        return materialize(map_batches(queries, route, f"{queries.schema.toDDL()}, visits array<int>"), "routes")
+
+    def tiles(self, queries: DataFrame, k: int, visits: int, lane_queries: int = LANE_QUERIES) -> DataFrame:
+        """The vectors, which have a `leaf`, and the queries, which have `visits`, in each `tile` where they meet."""
+        contenders, routes = self.contenders(k), self._routes(queries, k, visits)
+        visited = routes.select(F.explode("visits").alias("leaf"))
+        grid = _Grid(_per_leaf(contenders), _per_leaf(visited), self.cell_rows, lane_queries)
+        members = map_batches(contenders, grid.deal, f"{contenders.schema.toDDL()}, tile long")
+        visitors = map_batches(routes, grid.send, f"{routes.schema.toDDL()}, tile long")
+        return members.unionByName(visitors, allowMissingColumns=True)
+
+    def search(self, queries: DataFrame, k: int, visits: int, lane_queries: int = LANE_QUERIES) -> DataFrame:
+        """The `k` nearest vectors in the first `visits` leaves of each query, or in more if those hold too few.
+
+        A tile compares each of its vectors with about `lane_queries` queries at most. That never changes the result.
+        """
+        tiles = self.tiles(queries, k, visits, lane_queries).repartition("tile")
+        ordered = tiles.sortWithinPartitions("tile", F.asc_nulls_last("leaf"))
+        return _top(map_batches(ordered, partial(_search_tiles, self.dimensions, k), _FOUND), k).drop("leaf")
 
 
 def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, target_recall: float = 0.95) -> DataFrame:
