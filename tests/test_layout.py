@@ -127,6 +127,19 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, closes, split, monkeyp
     assert_same_rows(joined, closes.join(facts, KEYS, how))
 
 
+@pytest.mark.parametrize(
+    "name, total, is_salted",
+    [("symbol", "max(close)", False), ("repeat(symbol, 2000)", "max(close)", True), ("symbol", "array(1)", True)],
+)
+def test_totals_of_few_series_are_salted_if_they_may_be_wide(closes, monkeypatch, name, total, is_salted):
+    monkeypatch.setattr(layout, "MOST_BROADCAST_BYTES", 400)
+    named = closes.withColumn("symbol", F.expr(name))
+    totals = materialize(named.groupBy("symbol").agg(F.expr(total).alias("total")), "totals")
+    joined = Layout.measure(named, KEYS, BLOCK_ROWS).attach(named, totals)
+    assert (layout.SALT in physical_plan(joined)) == is_salted
+    assert joined.count() == named.join(totals, KEYS).count()
+
+
 def test_handing_out_rows_equals_a_join_and_spreads_the_hot_key(spark, closes, monkeypatch):
     monkeypatch.setattr(joins, "configured_block_rows", lambda _: 400)
     recipients = spark.range(40).selectExpr(

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.layout import BROADCAST_ROWS, TASK_BLOCKS, By, Layout, configured_block_rows
+from wickline.operators.layout import BROADCAST_ROWS, TASK_BLOCKS, By, Layout, configured_block_rows, estimated_bytes
 from wickline.scratch import materialize
 
 # A table that Spark estimates at this size or less is broadcast without counting its rows.
@@ -18,18 +18,14 @@ COUNTED_ALLOWANCE = 32
 TILES_PER_TASK = 4
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def lookup_join(rows: DataFrame, lookup: DataFrame, by: By, how: str = "inner") -> DataFrame:
     """Join a narrow table with a few rows per key to a large one.
 
     A lookup of unknown size is computed once and measured. It is broadcast if its rows and bytes allow. Beyond that,
     hot keys are found and salted.
     """
-    if _estimated_bytes(lookup) > BROADCAST_BYTES:
-        size = _estimated_bytes(lookup := materialize(lookup, "lookup"))
+    if estimated_bytes(lookup) > BROADCAST_BYTES:
+        size = estimated_bytes(lookup := materialize(lookup, "lookup"))
         if size > COUNTED_ALLOWANCE * BROADCAST_BYTES or size > BROADCAST_BYTES and lookup.count() > BROADCAST_ROWS:
             return Layout.of(rows, by).salted_join(rows, lookup, how)
     return rows.join(F.broadcast(lookup), list(by.keys if isinstance(by, Layout) else by), how)

@@ -16,6 +16,7 @@ from typing import Concatenate, ParamSpec
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from wickline.operators.blocks import Blocks
 from wickline.scratch import materialize
@@ -25,17 +26,24 @@ DEFAULT_BLOCK_ROWS = 100_000
 # The most that a task's even share of a table may be, in blocks.
 TASK_BLOCKS = 20
 
-# The most rows of a narrow table that may be sent to every executor.
+# The most rows, and the most bytes, of a table that may be sent to every executor.
 BROADCAST_ROWS = 200_000
+MOST_BROADCAST_BYTES = 2**25
 # The most series that a filter may list by name.
 NAMED_SERIES = 32
 
 SALT = "_salt"
 _PIECES = "_pieces"
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 Options = ParamSpec("Options")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size. For a stored table it follows the size of the files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def configured_block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
@@ -87,6 +95,7 @@ class Layout:
     block_rows: int
     long_series: LongSeries | None = None
     all_long: bool = False
+    key_bytes: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], block_rows: int | None = None) -> Layout:
@@ -95,10 +104,12 @@ class Layout:
         block_rows = block_rows or configured_block_rows(spark)
         # Rows with a null key count as none, which keeps them clear of the joins that long series need.
         sizes = rows.groupBy(*keys).agg(F.expr(f"count(`{'`, `'.join(keys)}`) AS _rows"))
-        figures = sizes.selectExpr("count(*)", "sum(_rows)", "min(_rows)", "max(_rows)").first()
-        series, total, shortest, longest = (figure or 0 for figure in figures)
+        names = F.sum(F.octet_length(F.concat_ws("", *(F.col(key).cast("string") for key in keys))))
+        figures = sizes.agg(F.count("*"), F.sum("_rows"), F.min("_rows"), F.max("_rows"), names).first()
+        series, total, shortest, longest, key_bytes = (figure or 0 for figure in figures)
         tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / (block_rows * TASK_BLOCKS)))
-        layout, limit = cls(tuple(keys), series, longest, tasks, block_rows), max(block_rows, total // tasks)
+        layout = cls(tuple(keys), series, longest, tasks, block_rows, key_bytes=key_bytes)
+        limit = max(block_rows, total // tasks)
         if longest <= limit:
             return layout
         found = sizes.where(f"_rows > {limit}").selectExpr(*keys, f"ceil(_rows / {block_rows}) AS {_PIECES}")
@@ -168,9 +179,15 @@ class Layout:
             return rows.join(per_series, list(self.keys), how)
         return self.salted(rows).join(self.replicated(per_series), [*self.keys, SALT], how).drop(SALT)
 
+    def _bytes_of(self, totals: DataFrame) -> float:
+        """The size of a table with a row per series. The measurement settles it unless it has lists or other texts."""
+        measured = self.key_bytes + self.series * 8 * len(totals.columns)
+        is_fixed = all(field.name in self.keys or isinstance(field.dataType, _FIXED_WIDTH) for field in totals.schema)
+        return measured if is_fixed else measured + estimated_bytes(totals)
+
     def attach(self, rows: DataFrame, totals: DataFrame, how: str = "inner") -> DataFrame:
-        """Join aggregates of the measured series back to their rows; by broadcast if the series are few enough."""
-        if self.series <= BROADCAST_ROWS:
+        """Join aggregates of the measured series back to their rows; by broadcast if their number and size allow."""
+        if self.series <= BROADCAST_ROWS and self._bytes_of(totals) <= MOST_BROADCAST_BYTES:
             return rows.join(F.broadcast(totals), list(self.keys), how)
         return self.salted_join(rows, totals, how)
 
