@@ -121,6 +121,16 @@ def test_forest_ignores_bad_ticks_and_how_the_rows_are_spread(spark):
     assert_same_rows(rank_predictors(rows.repartition(5), in_blocks, FEATURES, forest=in_shards), ranked, 1e-11)
 
 
+def test_a_lone_shard_grows_the_same_deep_trees_without_storing_every_level(spark, scratch):
+    rows = panel(spark, lambda a, b, c: a * b, 90).union(panel(spark, lambda a, b, c: b + c, 200, "B"))
+    rows = rows.withColumns({name: F.round(name) for name in FEATURES})
+    ranked = rank_predictors(rows, KEYS, FEATURES, forest=Forest(trees=4, most_depth=7))
+    assert len(list(scratch.glob("trees-*"))) == 1
+    mixed = rank_predictors(rows, KEYS, FEATURES, forest=Forest(trees=4, most_depth=7, shard_rows=90))
+    assert_same_rows(mixed, ranked, 1e-11)
+    assert ranked.count() == 6
+
+
 def test_forest_keeps_up_with_least_squares_on_many_independent_predictors(spark):
     names = [f"x{index}" for index in range(7)]
     rows = spark.range(120_000).selectExpr("'A' AS symbol", *(f"hash(id, '{name}') / 1e9 AS {name}" for name in names))

@@ -1,15 +1,16 @@
 """Random-forest importance of predictors, for every series at once.
 
-All trees of all series grow together, one level per Spark job. Each shard of a series routes its rows through the
-trees so far and sums their labels per tree, node, predictor and bin. Those sums are added up by series and tree, and
-give the next splits. Bins come from exact ranks, bootstrap weights from a hash of the row, and all sums are whole
+Spark ranks the predictors into bins and packs each series into shards. A shard routes its rows through the trees so
+far and sums their labels per tree, node, predictor and bin. Those sums give the next splits. Where a series has several
+shards they are added up by series and tree, one level per Spark job. A lone shard has nothing to wait for and goes on
+to the next level at once. Bins come from exact ranks, bootstrap weights from a hash of the row, and all sums are whole
 numbers. So the forest does not depend on outliers among the predictors, on the shards or on the order of the rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -34,6 +35,34 @@ _TREE = "tree int, splits array<int>, means array<double>, removed array<double>
 _SUMS = "tree int, cells array<int>, counts array<int>, totals array<double>, squares double"
 
 
+def _patterns(shard: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct combinations of bins in a shard, and each row's own. No tree can part rows that share one."""
+    bins = shard["bins"].reshape(len(shard["labels"]), -1)
+    order, pattern_of = np.lexsort(bins.T), np.empty(len(bins), int)
+    is_first = np.append(True, np.diff(bins[order], axis=0).any(axis=1))
+    pattern_of[order] = is_first.cumsum() - 1
+    return bins[order[is_first]], pattern_of
+
+
+class _Sample:
+    """The rows of a shard that one tree draws, merged by pattern."""
+
+    def __init__(self, patterns: np.ndarray, counts: np.ndarray, totals: np.ndarray, squares: float, bins: int) -> None:
+        drawn, predictors = np.flatnonzero(counts), patterns.shape[1]
+        self.patterns, self.squares, self.shape = patterns[drawn], squares, (predictors, bins)
+        self.cells = (self.patterns + bins * np.arange(predictors)).ravel()
+        self.amounts = [amounts[drawn].repeat(predictors) for amounts in (counts, totals)]
+
+    def sums(self, node_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first node and all occupied ones, with their counts and label totals by predictor and bin."""
+        occupied, width = np.bincount(node_of, minlength=1) > 0, math.prod(self.shape)
+        occupied[0] = True
+        nodes, starts = np.flatnonzero(occupied), (occupied.cumsum() - 1) * width
+        cells = self.cells + starts[node_of].repeat(self.shape[0])
+        counts, totals = (np.bincount(cells, amounts, len(nodes) * width) for amounts in self.amounts)
+        return nodes, counts.reshape(-1, *self.shape), totals.reshape(-1, *self.shape)
+
+
 @dataclass(frozen=True)
 class Forest:
     """Every tree grows `least_depth` levels, and on to `most_depth` while it trails least squares by over `shortfall`.
@@ -50,52 +79,67 @@ class Forest:
     shard_rows: int = 50_000
     seed: int = 0
 
+    def _children(self, bins: np.ndarray, node: np.ndarray, level: np.ndarray) -> np.ndarray:
+        """Each row's node after the splits of one level. Nodes are counted from 0 on every level."""
+        predictor, last_left = np.divmod(level, self.bins)
+        return 2 * node + (bins.take(np.arange(0, bins.size, bins.shape[1]) + predictor[node]) > last_left[node])
+
     def _nodes(self, bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
-        """Each row's node on the level below the splits, counted from 0."""
-        (predictor, last_left), rows = np.divmod(splits, self.bins), np.arange(len(bins))
+        """Each row's node on the level below the splits."""
         node = np.zeros(len(bins), int)
-        for _ in range(len(splits).bit_length()):
-            node = 2 * node + 1 + (bins[rows, predictor[node]] > last_left[node])
-        return node - len(splits)
+        for depth in range(len(splits).bit_length()):
+            node = self._children(bins, node, splits[2**depth - 1 : 2 ** (depth + 1) - 1])
+        return node
+
+    def _samples(self, shard: dict, trees: Iterable[int]) -> Iterator[_Sample]:
+        multipliers = np.random.default_rng(self.seed).integers(2**63, size=self.trees, dtype=np.uint64) * 2 + 1
+        (patterns, pattern_of), labels = _patterns(shard), shard["labels"]
+        for tree in trees:
+            weights = _DRAWN_AT_MOST.searchsorted(shard["seeds"].view(np.uint64) * multipliers[tree] / 2.0**64)
+            counts, totals = (np.bincount(pattern_of, amounts) for amounts in (weights, weights * labels))
+            yield _Sample(patterns, counts, totals, weights @ labels**2, self.bins)
 
     def sum_cells(self, shards: Records) -> Records:
         """For each shard and tree, the count and label total of the drawn rows in every occupied cell."""
-        multipliers = np.random.default_rng(self.seed).integers(2**63, size=self.trees, dtype=np.uint64) * 2 + 1
         for shard in shards:
-            bins = shard["bins"].reshape(len(shard["labels"]), -1)
-            columns = bins + self.bins * np.arange(bins.shape[1])
-            for tree, splits in zip(shard["trees"], shard["splits"]):
-                weights = _DRAWN_AT_MOST.searchsorted(shard["seeds"].view(np.uint64) * multipliers[tree] / 2.0**64)
-                drawn = np.flatnonzero(weights)
-                cells = columns[drawn] + self._nodes(bins[drawn], splits)[:, None] * self.bins * bins.shape[1]
-                counts, totals = (
-                    np.bincount(cells.ravel(), np.repeat(amounts[drawn], bins.shape[1]))
-                    for amounts in (weights, weights * shard["labels"])
-                )
-                used = np.flatnonzero(counts)
-                sums = {"cells": used.astype(np.int32), "counts": counts[used].astype(np.int32), "totals": totals[used]}
-                if len(used):
-                    yield {"key": shard["key"], "tree": tree, "squares": weights @ shard["labels"] ** 2, **sums}
-
-    def _deepened(self, tree: dict, counts: np.ndarray, totals: np.ndarray, squares: float) -> dict:
-        """The tree with the best split of each of its lowest nodes. The sums are by node, predictor and bin."""
+            for tree, splits, sample in zip(shard["trees"], shard["splits"], self._samples(shard, shard["trees"])):
+                nodes, counts, totals = sample.sums(self._nodes(sample.patterns, splits))
+                if len(used := np.flatnonzero(counts)):
+                    place, cell = np.divmod(used, counts[0].size)
+                    yield {
+                        "key": shard["key"],
+                        "tree": tree,
+                        "cells": (nodes[place] * counts[0].size + cell).astype(np.int32),
+                        "counts": counts.take(used).astype(np.int32),
+                        "totals": totals.take(used),
+                        "squares": sample.squares,
+                    }
+
+    def _deepened(self, tree: dict, nodes: np.ndarray, counts: np.ndarray, totals: np.ndarray, squares: float) -> dict:
+        """The tree with the best split of each of its lowest nodes.
+
+        The sums are by node, predictor and bin. Nodes other than `nodes` are empty, as most of a deep level are.
+        """
+        breadth = len(tree["splits"]) + 1
         left_count, left_total = (sums.cumsum(axis=2).reshape(len(sums), -1) for sums in (counts, totals))
         count, total = left_count[:, -1:], left_total[:, -1:]
         balance = left_count * (count - left_count) * count
         gains = (left_total * count - total * left_count) ** 2 / np.where(balance > 0, balance, np.inf)
         # Each tree and level starts at another predictor, so that ties do not always favour the same one.
-        shift = self.bins * (tree["tree"] + len(counts).bit_length())
+        shift = self.bins * (tree["tree"] + breadth.bit_length())
         best, gain = (np.roll(gains, -shift, axis=1).argmax(axis=1) + shift) % gains.shape[1], gains.max(axis=1)
         best[gain == 0] = self.bins - 1
 
         def sides(left: np.ndarray) -> np.ndarray:
             chosen = left[np.arange(len(best)), best]
-            return np.column_stack((chosen, left[:, -1] - chosen)).ravel()
+            return np.column_stack((chosen, left[:, -1] - chosen))
 
+        level, means = np.full(breadth, self.bins - 1), np.zeros((breadth, 2))
+        level[nodes], means[nodes] = best, sides(left_total) / np.maximum(sides(left_count), 1)
         removed = tree["removed"] + np.bincount(best // self.bins, gain, counts.shape[1])
         return tree | {
-            "splits": np.concatenate((tree["splits"], best), dtype=np.int32),
-            "means": sides(left_total) / np.maximum(sides(left_count), 1),
+            "splits": np.concatenate((tree["splits"], level), dtype=np.int32),
+            "means": means.ravel(),
             "removed": removed,
             "enough": not gain.any() or removed.sum() >= tree["goal"] * (squares - total.sum() ** 2 / count.sum()),
         }
@@ -105,16 +149,32 @@ class Forest:
         for _, entries in groupby(records, itemgetter("key", "tree")):
             tree, squares = next(entries), 0.0
             counts, totals = np.zeros((2, len(tree["splits"]) + 1, len(tree["removed"]), self.bins))
+            occupied = np.arange(len(counts)) == 0
             for sums in entries:
+                occupied[sums["cells"] // counts[0].size] = True
                 counts.ravel()[sums["cells"]] += sums["counts"]
                 totals.ravel()[sums["cells"]] += sums["totals"]
                 squares += sums["squares"]
-            yield self._deepened(tree, counts, totals, squares)
+            yield self._deepened(tree, np.flatnonzero(occupied), counts[occupied], totals[occupied], squares)
+
+    def all_levels(self, shards: Records) -> Records:
+        """The finished trees of series that have one shard each, which carries their `goal`."""
+        for shard in shards:
+            for number, sample in enumerate(self._samples(shard, range(self.trees))):
+                tree = {"key": shard["key"], "tree": number, "goal": shard["goal"]}
+                tree |= {"splits": np.zeros(0, np.int32), "removed": np.zeros(sample.shape[0])}
+                node = np.zeros(len(sample.patterns), int)
+                for depth in range(1, self.most_depth + 1):
+                    tree = self._deepened(tree, *sample.sums(node), sample.squares)
+                    if depth >= self.least_depth and tree["enough"]:
+                        break
+                    node = self._children(sample.patterns, node, tree["splits"][2 ** (depth - 1) - 1 :])
+                yield tree
 
     def sum_errors(self, shards: Records) -> Records:
         for shard in shards:
-            bins = shard["bins"].reshape(len(shard["labels"]), -1)
-            votes = sum(means[self._nodes(bins, splits)] for splits, means in zip(shard["splits"], shard["means"]))
+            (patterns, pattern_of), trees = _patterns(shard), zip(shard["splits"], shard["means"])
+            votes = sum(means[self._nodes(patterns, splits)] for splits, means in trees)[pattern_of]
             errors = (shard["labels"] - votes / self.trees) / UNIT
             yield {"key": shard["key"], "n": len(errors), "squared_error": errors @ errors}
 
@@ -146,7 +206,7 @@ def _shards(rows: DataFrame, layout: Layout, columns: Sequence[str], scales: Dat
     )
     packed = entries.groupBy("key", "shard").agg(F.expr("collect_list(struct(bins, label, _seed)) AS entries"))
     arrays = packed.selectExpr(
-        "key", "flatten(entries.bins) AS bins", "entries.label AS labels", "entries._seed AS seeds"
+        "key", "shard", "flatten(entries.bins) AS bins", "entries.label AS labels", "entries._seed AS seeds"
     )
     return materialize(arrays, "forest-shards")
 
@@ -157,7 +217,7 @@ def _with_trees(shards: DataFrame, trees: DataFrame, *columns: str) -> DataFrame
     return shards.join(forests.select("key", F.col("forest.tree").alias("trees"), *lists), "key")
 
 
-def _grow(shards: DataFrame, growing: DataFrame, forest: Forest) -> Iterator[DataFrame]:
+def _level_by_level(shards: DataFrame, growing: DataFrame, forest: Forest) -> Iterator[DataFrame]:
     """The trees that are finished at each level. Every level is stored, so a lost executor costs at most that one."""
     for depth in range(1, forest.most_depth + 1):
         sums = per_task(_with_trees(shards, growing, "splits"), forest.sum_cells, _SUMS)
@@ -171,6 +231,22 @@ def _grow(shards: DataFrame, growing: DataFrame, forest: Forest) -> Iterator[Dat
     yield growing
 
 
+def _grow(shards: DataFrame, goals: DataFrame, predictors: int, forest: Forest) -> Iterator[DataFrame]:
+    """The finished trees of every series in `goals`, a stored table of `key`, `goal` and the row count `n`."""
+    lone, shared = goals.where(f"n <= {forest.shard_rows}"), goals.where(f"n > {forest.shard_rows}")
+    yield materialize(per_task(spread(shards, ["key"]).join(lone, "key"), forest.all_levels, _TREE), "trees")
+    if not shared.isEmpty():
+        roots = shared.selectExpr(
+            "key",
+            f"explode(sequence(0, {forest.trees - 1})) AS tree",
+            "CAST(array() AS array<int>) AS splits",
+            f"array_repeat(0D, {predictors}) AS removed",
+            "goal",
+        )
+        own_shards = spread(shards.join(shared, "key", "semi"), ["key", "shard"])
+        yield from _level_by_level(materialize(own_shards, "forest-shards"), roots, forest)
+
+
 def rank_predictors(
     rows: DataFrame, by: By, features: Sequence[str], label: str = "label", forest: Forest = Forest()
 ) -> DataFrame:
@@ -185,14 +261,13 @@ def rank_predictors(
     shards = _shards(complete, layout, columns, scales, forest)
 
     lines = fit_linear(complete, layout, features, label, scales=scales).table
-    roots = scales.select(*layout.keys).join(lines, list(layout.keys), "left").select(
+    lines = lines.select(*layout.keys, "squared_error", "squared_spread")
+    goals = scales.select(*layout.keys, "n").join(lines, list(layout.keys), "left").select(
         F.struct(*layout.keys).alias("key"),
-        F.expr(f"explode(sequence(0, {forest.trees - 1})) AS tree"),
-        F.expr("CAST(array() AS array<int>) AS splits"),
-        F.expr(f"array_repeat(0D, {len(features)}) AS removed"),
+        "n",
         F.expr(f"coalesce(round(1 - squared_error / squared_spread - {forest.shortfall}, 6), 0) AS goal"),
     )
-    trees = union_all(*_grow(shards, roots, forest))
+    trees = union_all(*_grow(shards, materialize(goals, "goals"), len(features), forest))
 
     errors = per_task(_with_trees(shards, trees, "splits", "means"), forest.sum_errors, "n long, squared_error double")
     r2 = F.expr("round(1 - sum(squared_error) / sum(n), 12) AS train_r2")
