@@ -25,6 +25,8 @@ BLOCK_ROWS_SETTING = "spark.wickline.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
 # The most that a task's even share of a table may be, in blocks.
 TASK_BLOCKS = 20
+# The same where series are gathered: every later sort and aggregate of that task holds a copy of its rows.
+GATHERED_BLOCKS = 3
 
 # The most rows, and the most bytes, of a table that may be sent to every executor.
 BROADCAST_ROWS = 200_000
@@ -96,10 +98,14 @@ class Layout:
     long_series: LongSeries | None = None
     all_long: bool = False
     key_bytes: int = 0
+    total_rows: int = 0
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], block_rows: int | None = None) -> Layout:
-        """Count rows per series. A series is long if it exceeds both a block and a task's even share."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str], block_rows: int | None = None, fan_out: int = 1) -> Layout:
+        """Count rows per series. A series is long if it exceeds both a block and a task's even share.
+
+        Tasks are sized for work that turns each row into `fan_out` rows.
+        """
         spark = rows.sparkSession
         block_rows = block_rows or configured_block_rows(spark)
         # Rows with a null key count as none, which keeps them clear of the joins that long series need.
@@ -107,8 +113,8 @@ class Layout:
         names = F.sum(F.octet_length(F.concat_ws("", *(F.col(key).cast("string") for key in keys))))
         figures = sizes.agg(F.count("*"), F.sum("_rows"), F.min("_rows"), F.max("_rows"), names).first()
         series, total, shortest, longest, key_bytes = (figure or 0 for figure in figures)
-        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / (block_rows * TASK_BLOCKS)))
-        layout = cls(tuple(keys), series, longest, tasks, block_rows, key_bytes=key_bytes)
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total * fan_out / (block_rows * TASK_BLOCKS)))
+        layout = cls(tuple(keys), series, longest, tasks, block_rows, key_bytes=key_bytes, total_rows=total * fan_out)
         limit = max(block_rows, total // tasks)
         if longest <= limit:
             return layout
@@ -122,9 +128,9 @@ class Layout:
         return cls(tuple(keys), math.inf, longest, rows.sparkSession.sparkContext.defaultParallelism, longest)
 
     @classmethod
-    def of(cls, rows: DataFrame, by: By) -> Layout:
+    def of(cls, rows: DataFrame, by: By, fan_out: int = 1) -> Layout:
         """`by` itself if it is a layout; otherwise the layout of `rows` under those key columns."""
-        return by if isinstance(by, Layout) else cls.measure(rows, by)
+        return by if isinstance(by, Layout) else cls.measure(rows, by, fan_out=fan_out)
 
     @property
     def all_short(self) -> bool:
@@ -152,7 +158,8 @@ class Layout:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each series into one task if all fit, so that later steps by series share this one shuffle."""
-        return rows.repartition(self.tasks, *self.keys) if self.all_short else rows
+        tasks = max(self.tasks, math.ceil(self.total_rows / max(self.block_rows * GATHERED_BLOCKS, 1)))
+        return rows.repartition(tasks, *self.keys) if self.all_short else rows
 
     def split(self, rows: DataFrame, order: Sequence[str] = ("datetime",), before: int = 0, after: int = 0) -> Blocks:
         """Prepare for windows that reach `before` rows back and `after` rows ahead. `order` must be unique."""

@@ -89,7 +89,7 @@ def exact_quartiles(rows: DataFrame, by: Layout, columns: Sequence[str]) -> Data
 
 def profile(bars: DataFrame, by: By = SERIES, columns: Sequence[str] = MEASURES) -> DataFrame:
     """`column_summary` with exact quartiles."""
-    layout = Layout.of(bars, by)
+    layout = Layout.of(bars, by, fan_out=len(columns))
     summary = column_summary(bars, layout.keys, columns)
     described = summary.join(exact_quartiles(bars, layout, columns), [*layout.keys, "column_name"], "left")
     return described.select(*summary.drop("maximum").columns, *QUARTILES, "maximum")
