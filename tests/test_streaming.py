@@ -9,6 +9,7 @@ from support import assert_same_rows, bar_time, bronze_bar, silver_bar, table, t
 from wickline.jobs.maintenance import import_tables
 from wickline.operators.bars import build_bars
 from wickline.schemas import BRONZE_BARS, MODEL, MODEL_SIGNALS, SILVER, TRADES
+from wickline.session import setting
 from wickline.streaming.bars import current_bars, stream_bars
 from wickline.streaming.equity import current_accounts, stream_accounts
 from wickline.streaming.promotion import stream_promotion
@@ -92,3 +93,17 @@ def test_accounts_carry_position_and_peak_across_batches(spark, folders, slots):
     idle, active = tuples(current_accounts(spark, folders[1]), "bars", "last_signal", "balance", "peak", "max_drawdown")
     assert idle == (1, 0, 10000, 10000, 0)
     assert active == pytest.approx((5, 0, 8437.5, 12000, -0.325))
+
+
+def test_promotion_lists_silver_without_a_task_for_every_symbol(spark, lake, folders):
+    inbox, _, checkpoint = folders
+    tracker, symbols = spark.sparkContext.statusTracker(), [f"S{number}" for number in range(70)]
+    import_tables(lake, silver=table(spark, SILVER, [silver_bar(symbol, bar_time(0)) for symbol in symbols]))
+    table(spark, BRONZE_BARS, [bronze_bar("S1", bar_time(1))]).write.parquet(inbox)
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "32"):
+        stream = stream_promotion(lake, inbox, checkpoint, date(2024, 9, 23))
+        stream.awaitTermination()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(stream.runId))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < len(symbols) / 2
+    assert lake.silver().count() == len(symbols) + 1

@@ -38,7 +38,9 @@ def stream_promote_bars(spark: SparkSession, tables: str) -> DataFrame:
     bronze, (inbox, root, checkpoint) = read_table(spark, tables, "bronze_bars"), _folders(spark)
     lake = import_tables(Lake(spark, root), silver=read_table(spark, tables, "silver_bars"))
     replay(bronze, F.unix_date("load_date"), inbox, lambda: stream_promotion(lake, inbox, checkpoint, RUN_DATE))
-    stored_today = lake.silver().where(F.col("audit_time") == RUN_DATE)
+    # No bar can have gone into the folders of earlier years, so their files stay closed.
+    first_year = bronze.agg(F.year(F.min("datetime"))).first()[0]
+    stored_today = lake.silver().where((F.col("year") >= first_year) & (F.col("audit_time") == RUN_DATE))
     return newer_than(stored_today, starting_marks(lake, checkpoint)).select(*SILVER)
 
 

@@ -21,6 +21,10 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
+# By default Spark lists a table with one task per folder. A symbol's folder is listed faster than a task is started.
+LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LEAST_LISTING_TASKS = 32
+
 # Given only to the sessions that the library starts itself.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -42,7 +46,8 @@ STARTUP_SETTINGS = {
 def prepare(spark: SparkSession) -> SparkSession:
     """Make an existing session ready. All calendar arithmetic in the library is in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for name, value in PREFERRED_SETTINGS.items():
+    listing_tasks = max(LEAST_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
+    for name, value in {**PREFERRED_SETTINGS, LISTING_SETTING: str(listing_tasks)}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
