@@ -56,18 +56,37 @@ def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
     return [part.reshape(len(weights), *shape) for part, shape in zip(parts, shapes)]
 
 
-def _gradient(layers: Sequence[np.ndarray], x: np.ndarray, y: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Backpropagation for stacked networks; `shares` weighs each point for each network."""
-    inputs = [x]
-    for layer in layers[:-1]:
-        inputs.append(np.maximum(inputs[-1] @ layer[:, :-1] + layer[:, -1:], 0))
-    error = (inputs[-1] @ layers[-1][:, :-1] + layers[-1][:, -1:] - y[:, None]) * shares[:, :, None]
-    slopes = []
-    for layer, values in zip(reversed(layers), reversed(inputs)):
-        slopes += [np.einsum("npo->no", error), (values.mT @ error).reshape(len(shares), -1)]
-        if values is not x:
-            error = error @ layer[:, :-1].mT * (values > 0)
-    return np.concatenate(slopes[::-1], axis=1)
+class _Backpropagation:
+    """Gradients of stacked networks on up to `points` points at a time, in arrays that serve every block and pass.
+
+    Layers are so narrow that adding and summing biases apart would cost more than the matrix products. So the inputs
+    of a hidden layer end in a column of ones, which makes its bias part of those products.
+    """
+
+    def __init__(self, layers: Sequence[np.ndarray], points: int) -> None:
+        *self.hidden, self.last = layers
+        widths = [*(layer.shape[1] for layer in self.hidden[1:]), self.last.shape[1] - 1]
+        self.values = [np.ones((len(self.last), points, width), np.float32) for width in widths]
+        self.errors = [np.empty_like(values) for values in self.values]
+        self.zeros = [np.zeros_like(values[0]) for values in self.values]
+
+    def gradient(self, x: np.ndarray, y: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """`x` ends in a column of ones; `shares` weighs each point for each network."""
+        inputs, points = [x], len(x)
+        for layer, values, zeros in zip(self.hidden, self.values, self.zeros):
+            values = values[:, :points]
+            np.matmul(inputs[-1], layer, out=values[:, :, : layer.shape[2]])
+            inputs.append(np.maximum(values, zeros[:points], out=values))
+        error = (inputs[-1] @ self.last[:, :-1] + self.last[:, -1:] - y[:, None]) * shares[:, :, None]
+        slopes = [np.einsum("npo->no", error), inputs[-1].mT @ error]
+        passed = np.einsum("np,ni->npi", error[:, :, 0], self.last[:, :-1, 0], out=self.errors[-1][:, :points])
+        for depth, layer in reversed(list(enumerate(self.hidden))):
+            passed *= inputs[depth + 1] > 0
+            error = passed[:, :, : layer.shape[2]]
+            slopes.append(inputs[depth].mT @ error)
+            if depth:
+                passed = np.matmul(error, layer.mT.copy(), out=self.errors[depth - 1][:, :points])
+        return np.concatenate([slope.reshape(len(shares), -1) for slope in reversed(slopes)], axis=1)
 
 
 def _output(network: dict, inputs: np.ndarray) -> np.ndarray:
@@ -116,11 +135,12 @@ class _Block:
 
     def __init__(self, points: np.ndarray, sizes: Sequence[int], folds: Sequence[int]) -> None:
         points = points.reshape(-1, sizes[0] + 3)
-        self.x, (self.y, fold, rows) = np.ascontiguousarray(points[:, :-3]), points[:, -3:].T.copy()
+        self.x = np.column_stack((points[:, :-3], np.ones(len(points), points.dtype)))
+        self.y, fold, rows = points[:, -3:].T.copy()
         self.shares = rows * (fold != np.array(folds)[:, None])
 
-    def gradient(self, layers: Sequence[np.ndarray]) -> np.ndarray:
-        return np.rint(_gradient(layers, self.x, self.y, self.shares) * GRADIENT_UNIT).astype(np.int64)
+    def gradient(self, networks: _Backpropagation) -> np.ndarray:
+        return np.rint(networks.gradient(self.x, self.y, self.shares) * GRADIENT_UNIT).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -140,16 +160,17 @@ class _Descent:
         (cohort,) = rows.drop_columns("points").slice(0, 1).to_pylist()
         state, sizes = self._state(cohort)
         blocks = [_Block(points.values.to_numpy(), sizes, cohort["folds"]) for points in rows["points"]]
-        layers = _layers(state[0], sizes)
+        networks = _Backpropagation(_layers(state[0], sizes), max(len(block.y) for block in blocks))
         for number in range(1, self.training.passes + 1):
-            self.training.step(state, sum(block.gradient(layers) for block in blocks), number)
+            self.training.step(state, sum(block.gradient(networks) for block in blocks), number)
         yield cohort | {"state": state.ravel()}
 
     def sum_gradients(self, rows: Records) -> Records:
         sums = {}
         for row in rows:
             state, sizes = self._state(row)
-            gradient = _Block(row["points"], sizes, row["folds"]).gradient(_layers(state[0], sizes))
+            block = _Block(row["points"], sizes, row["folds"])
+            gradient = block.gradient(_Backpropagation(_layers(state[0], sizes), len(block.y)))
             cohort = {"key": row["key"], "layers": row["layers"], "folds": row["folds"].copy(), "state": state.ravel()}
             total = sums.setdefault((*row["key"].values(), row["layers"]), cohort | {"gradient": 0})
             total["gradient"] += gradient.ravel()
