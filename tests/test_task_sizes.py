@@ -38,3 +38,11 @@ def test_a_profile_of_more_columns_gets_more_tasks(spark):
         return int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1])
 
     assert tasks("open", "high", "close") == 3 * tasks("close")
+
+
+def test_only_repeated_times_reach_the_aggregates_of_the_duplicate_report(spark):
+    copies = [silver_bar("S1", bar_time(2), close) for close in (2.0, None, None, float("nan"), float("nan"))]
+    rows = bars(spark, 60).union(table(spark, SILVER, copies))
+    report = quality.duplicates(rows, SERIES)
+    assert re.findall(r"^\(\d+\) (Filter|HashAggregate)", physical_plan(report), re.MULTILINE)[0] == "Filter"
+    assert tuples(report, "symbol", "datetime", "copies", "versions") == [("S1", bar_time(2), 6, 3)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import is_finite
@@ -24,6 +24,10 @@ def series_counts(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 def duplicates(bars: DataFrame, by: Layout, columns: Sequence[str] = MEASURES) -> DataFrame:
     """The times stored more than once: how many copies, how many different `versions`, and when they were stored."""
     copies = by.gather(bars.select(*by.keys, "datetime", "audit_time", *columns))
+    if by.all_short:
+        # One sort finds the repeated times, so the aggregates need no entry for any other bar.
+        times_stored = F.count("*").over(Window.partitionBy("datetime", *by.keys))
+        copies = copies.withColumn("_stored", times_stored).where("_stored > 1")
     versions = copies.groupBy(*by.keys, "datetime", *columns).agg(
         F.count("*").alias("copies"), F.min("audit_time").alias("first_audit"), F.max("audit_time").alias("last_audit")
     )
