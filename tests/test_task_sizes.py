@@ -1,11 +1,13 @@
 """A table with more series gets more tasks, not larger ones. The bars are made up for these tests."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 from support import bar_time, physical_plan, silver_bar, table, tuples
 
+from wickline.jobs import maintenance
 from wickline.operators import quality
 from wickline.operators.layout import BLOCK_ROWS_SETTING, Layout
 from wickline.schemas import SERIES, SILVER
@@ -46,3 +48,16 @@ def test_only_repeated_times_reach_the_aggregates_of_the_duplicate_report(spark)
     report = quality.duplicates(rows, SERIES)
     assert re.findall(r"^\(\d+\) (Filter|HashAggregate)", physical_plan(report), re.MULTILINE)[0] == "Filter"
     assert tuples(report, "symbol", "datetime", "copies", "versions") == [("S1", bar_time(2), 6, 3)]
+
+
+def test_a_repair_drops_copies_in_tasks_of_a_few_blocks(spark, lake, monkeypatch):
+    purge, sizes = maintenance.purge, []
+
+    def measured(rows, unwanted):
+        sizes.append(largest_task(rows))
+        return purge(rows, unwanted)
+
+    monkeypatch.setattr(maintenance, "purge", measured)
+    lake.append_silver(bars(spark, 60).union(bars(spark, 2)))
+    outcome = maintenance.purge_batch(lake, "silver_t_cryptos", date(2024, 9, 21), date(2024, 1, 1))
+    assert outcome.counts == {"before": 558, "matched": 0, "after": 540} and max(sizes) <= 100

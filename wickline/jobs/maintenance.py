@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from wickline.jobs import Outcome
 from wickline.operators import coverage, refine
 from wickline.operators.coverage import BRONZE, SILVER
+from wickline.operators.layout import chain
 from wickline.operators.rows import purge, union_all
+from wickline.schemas import SERIES
 from wickline.scratch import materialize
 from wickline.session import concurrently
 from wickline.sources.lake import AssetTypes, Lake, split_table_name
@@ -74,7 +76,7 @@ def purge_batch(lake: Lake, table: str, audit_date: date, bar_date: date) -> Out
 
     def repair(stored: DataFrame) -> DataFrame:
         counts.update(stored.agg(F.count("*").alias("before"), F.count_if(batch).alias("matched")).first().asDict())
-        return purge(stored, batch)
+        return chain(stored, SERIES, lambda bars, layout: purge(layout.gather(bars), batch))
 
     lake.rewrite_silver(asset_type, repair)
     repaired = lake.silver([asset_type])
