@@ -10,7 +10,9 @@ from support import at, bar_time, bronze_bar, page, silver_bar, table, tuples
 from wickline.jobs import loads, maintenance, promotion, workflows
 from wickline.jobs.reader import read_bars
 from wickline.operators import coverage
+from wickline.operators.layout import BLOCK_ROWS_SETTING
 from wickline.schemas import BRONZE_BARS, BRONZE_RATES, FEED_PAGES, SILVER, TRADES
+from wickline.session import setting
 from wickline.sources import lake as lake_module
 
 RUN_DATE = date(2024, 9, 23)
@@ -187,6 +189,20 @@ def test_odd_symbols_survive_their_folders(spark, lake):
     assert tuples(lake.silver(), "symbol") == [(symbol,) for symbol in symbols]
 
 
+def test_one_task_writes_all_years_of_a_symbol_unless_it_is_oversized(spark, lake):
+    years = [at(f"{year}-01-01") for year in range(2019, 2025)]
+    bars = [silver_bar(symbol, moment) for symbol in ["A", "B", "C", *["HOT"] * 20] for moment in years]
+    task_bytes = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with setting(spark, BLOCK_ROWS_SETTING, "10"), setting(spark, task_bytes, "1"):
+        lake.append_silver(table(spark, SILVER, bars))
+
+    def tasks(symbol):
+        return {path.name.split("-")[1] for path in Path(lake.root).glob(f"silver/*/symbol={symbol}/*/part-*")}
+
+    assert [len(tasks(symbol)) for symbol in "ABC"] == [1, 1, 1] and len(tasks("HOT")) > 1
+    assert tuples(lake.silver(), "symbol", "datetime") == sorted((bar["symbol"], bar["datetime"]) for bar in bars)
+
+
 def test_purge_empties_folders_and_recovers_from_a_failed_replacement(spark, lake, monkeypatch):
     bad = {"audit_time": date(2024, 9, 21)}
     kept = [silver_bar("A", bar_time(0), float("nan")), silver_bar("A", at("2024-01-02"), **bad)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wickline import files
 from wickline.functions.text import partition_values
+from wickline.operators.layout import Layout, chain
 from wickline.schemas import MODEL, Schema, ddl, empty
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,19 @@ def by_folder(rows: DataFrame, folders: Sequence[str], order: Sequence[str] = ()
     return rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
 
 
+def by_parent_folder(rows: DataFrame, folders: Sequence[str], order: Sequence[str] = ()) -> DataFrameWriter:
+    """The same for many small folders, where making them costs more than filling them. `rows` are read twice.
+
+    Folders with one parent go to one task, so the parent is made once and committed by one rename. Tasks are sized by
+    counted rows, so a growing table gets more tasks and no more files per folder. Only oversized parents are spread.
+    """
+
+    def placed(part: DataFrame, layout: Layout) -> DataFrame:
+        return layout.gather(part) if layout.all_short else part.hint("rebalance", *folders)
+
+    return chain(rows, folders[:-1], placed).sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier flat export, but never a folder with other content."""
     files.ensure_replaceable(rows.sparkSession, path)

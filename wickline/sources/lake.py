@@ -24,7 +24,7 @@ from wickline.operators import coverage, refine
 from wickline.operators.bars import slice_bars
 from wickline.schemas import BAR_TYPES, BRONZE_BARS, BRONZE_RATES, GOLD, SILVER, Schema, conform, ddl, empty
 from wickline.session import prepare
-from wickline.sources.exports import ONLY_WRITTEN_FOLDERS, WHOLE_TABLE, by_folder
+from wickline.sources.exports import ONLY_WRITTEN_FOLDERS, WHOLE_TABLE, by_folder, by_parent_folder
 from wickline.sources.replacement import Rewriter, ensure_intact
 
 AssetTypes = Sequence[str] | None
@@ -124,7 +124,7 @@ class Lake:
         self._append_bronze(conform(rows, BRONZE_RATES).withColumn("asset_type", F.lower("type")), "rates")
 
     def append_silver(self, rows: DataFrame) -> None:
-        writer = by_folder(conform(rows, SILVER), ["type", "symbol", "year"], _SILVER_ORDER)
+        writer = by_parent_folder(conform(rows, SILVER), ["type", "symbol", "year"], _SILVER_ORDER)
         writer.mode("append").parquet(f"{self.root}/silver")
 
     def rewrite_silver(self, asset_type: str, repair: Callable[[DataFrame], DataFrame]) -> None:
